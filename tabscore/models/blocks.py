@@ -1,6 +1,6 @@
 """The Spark jobs behind tree training: cached blocks of patterns, and sums over them.
 
-A tree takes one job per level, and an ensemble thousands. Planning each as a DataFrame query would
+An ensemble takes hundreds of short jobs. Planning each as a DataFrame query would
 cost several times more than running it, so this one module works on an RDD of NumPy blocks. A task
 reads only its block and its arguments, and draws random numbers from seeds that name the block, so a
 lost task can be run again anywhere with the same result.
@@ -15,8 +15,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Observation, Row
-from pyspark.sql import functions as F
+from pyspark.sql import Row
 
 from tabscore.models.features import FeatureSpace
 from tabscore.models.growth import Candidates, Grower, NodeSums
@@ -33,6 +32,8 @@ FAN_IN = 16
 # New trees travel with each job until they add up to this many levels; then the margins are rewritten.
 PENDING_LEVELS = 32
 REWRITES_PER_CHECKPOINT = 10
+# Patterns are summed this many at a time, so that the temporary arrays stay in the processor's cache.
+_CACHED_PATTERNS = 512
 
 # Turns each pattern's target total and row count, and its margin, into a signal and a weight.
 Weigher = Callable[[np.ndarray, np.ndarray, np.random.Generator], np.ndarray]
@@ -59,6 +60,15 @@ class Sapling(NamedTuple):
     seed: tuple[int, ...]
 
 
+class _PackedSums(NamedTuple):
+    """One tree's sums in transit. Deep nodes leave most bins empty, so only the ``filled`` ones travel."""
+
+    filled: np.ndarray
+    values: np.ndarray
+    totals: np.ndarray
+    sizes: np.ndarray
+
+
 class Blocks:
     """The patterns that some splits use, spread by hash over cached blocks. Use it in a ``with`` block.
 
@@ -69,15 +79,13 @@ class Blocks:
         self.spark, self.space, self.splits = patterns.spark, patterns.space, list(splits)
         self.candidates = Candidates(patterns.space)
         means = ", ".join(f"try_divide(sum(total[{index}]), sum(n[{index}]))" for index in range(len(splits)))
-        measured = Observation()
-        tallies = patterns.tally([split.train for split in splits] + [split.test for split in splits])
-        tallies = materialize(tallies.observe(measured, F.expr("count(*) AS size"), F.expr(f"array({means}) AS means")))
-        self.size, self.target_means = measured.get["size"], list(measured.get["means"])
+        tallies = materialize(patterns.tally([split.train for split in splits] + [split.test for split in splits]))
+        self.size, self.target_means = tallies.selectExpr("count(*)", f"array({means})").first()
         if None in self.target_means:
             raise ValueError(f"No rows to train on where {splits[self.target_means.index(None)].train}.")
-        count = max(2, math.ceil(math.sqrt(self.size / TASK_COST_PATTERNS)), math.ceil(self.size / MAX_BLOCK_PATTERNS))
-        self.tallies = tallies.repartition(count, "codes").sortWithinPartitions("codes")
-        self.rdd = self.tallies.rdd.mapPartitionsWithIndex(partial(_pack, self.space, len(splits)))
+        self.count = math.ceil(max(2, math.sqrt(self.size / TASK_COST_PATTERNS), self.size / MAX_BLOCK_PATTERNS))
+        self.tallies = tallies.repartition(self.count, "codes").sortWithinPartitions("codes")
+        self.rdd = self.tallies.rdd.mapPartitionsWithIndex(partial(_to_block, self.space, len(splits)))
 
     def __enter__(self) -> Self:
         self.rdd.persist(StorageLevel.MEMORY_AND_DISK)
@@ -96,6 +104,7 @@ class Margins:
     def __init__(self, blocks: Blocks):
         self._offsets = blocks.candidates.offsets
         self._stored = blocks.rdd
+        self._reduce_depth = math.ceil(math.log(blocks.count, FAN_IN))
         self._cached: list[RDD] = []
         self._pending: list[tuple[int, Tree]] = []
         self._rewrites = 0
@@ -117,13 +126,19 @@ class Margins:
             self._rewrite()
         return self._stored.map(partial(_advance, tuple(self._pending)))
 
+    def step(self, saplings: Sequence[Sapling], weigh: Weigher) -> None:
+        """Run one job that grows each tree by a level and brings its leaf values up to date."""
+        requests = [(split, seed, grower.tree, grower.wanted()) for grower, split, seed in saplings]
+        partial_sums = self.current().map(partial(_sum_block, self._offsets, weigh, requests))
+        packed, width = partial_sums.treeReduce(_add, self._reduce_depth), self._offsets[-1]
+        for sapling, (filled, values, totals, sizes) in zip(saplings, packed, strict=True):
+            histograms = _dense(filled, values)[: len(sapling.grower.wanted()) * width]
+            sapling.grower.accept(NodeSums(histograms.reshape(-1, width), totals, sizes))
+
     def grow(self, saplings: Sequence[Sapling], weigh: Weigher) -> None:
-        """Grow trees to their end together, with one job for each level of all of them."""
-        while growing := [sapling for sapling in saplings if sapling.grower.wanted() is not None]:
-            requests = [(split, seed, grower.tree, grower.wanted()) for grower, split, seed in growing]
-            partial_sums = self.current().map(partial(_node_sums, self._offsets, weigh, requests))
-            for sapling, sums in zip(growing, _add_up(partial_sums), strict=True):
-                sapling.grower.accept(sums)
+        """Grow trees to their end together."""
+        while growing := [sapling for sapling in saplings if not sapling.grower.is_complete]:
+            self.step(growing, weigh)
 
     def _rewrite(self) -> None:
         self._stored = self._stored.map(partial(_advance, tuple(self._pending))).persist(StorageLevel.MEMORY_AND_DISK)
@@ -135,14 +150,7 @@ class Margins:
             self._cached.pop(0).unpersist()
 
 
-def _add_up(partial_sums: RDD) -> list[NodeSums]:
-    def add(left: list[NodeSums], right: list[NodeSums]) -> list[NodeSums]:
-        return [NodeSums(a.histograms + b.histograms, a.sizes + b.sizes) for a, b in zip(left, right, strict=True)]
-
-    return partial_sums.treeReduce(add, depth=math.ceil(math.log(partial_sums.getNumPartitions(), FAN_IN)))
-
-
-def _pack(space: FeatureSpace, splits: int, number: int, rows: Iterable[Row]) -> Iterator[Block]:
+def _to_block(space: FeatureSpace, splits: int, number: int, rows: Iterable[Row]) -> Iterator[Block]:
     if columns := list(zip(*rows, strict=True)):
         codes, counts, totals = columns
         sums = np.ascontiguousarray((np.array(totals) + 1j * np.array(counts)).T)
@@ -158,20 +166,42 @@ def _advance(trees: Sequence[tuple[int, Tree]], block: Block) -> Block:
     return block._replace(margins=margins)
 
 
-def _node_sums(offsets: np.ndarray, weigh: Weigher, requests: Sequence[tuple], block: Block) -> list[NodeSums]:
+def _sum_block(offsets: np.ndarray, weigh: Weigher, requests: Sequence[tuple], block: Block) -> list[_PackedSums]:
     width, results = offsets[-1], []
-    bins = block.codes + offsets[:-1]
+    bins = block.codes + offsets[:-1].astype(np.min_scalar_type(-width))
     for split, seed, tree, nodes in requests:
-        at = tree.route(block.codes)
-        slots = np.full(len(tree.nodes), -1)
-        slots[nodes] = np.arange(len(nodes))
-        slot = slots.take(at)
         sums = weigh(block.train[split], block.margins[split], np.random.default_rng([*seed, 1 + block.number]))
-        rows = np.flatnonzero((slot >= 0) & (sums != 0))
-        places = bins.take(rows, axis=0)
-        if len(nodes) > 1:
-            places += (slot.take(rows) * width)[:, None]
-        histograms = np.zeros(len(nodes) * width, complex)
-        np.add.at(histograms, places.reshape(-1), np.repeat(sums.take(rows), bins.shape[1]))
-        results.append(NodeSums(histograms.reshape(len(nodes), width), np.bincount(at, minlength=len(tree.nodes))))
+        rows = np.flatnonzero(sums != 0)
+        everywhere = tree.route(block.codes)
+        sums, at = sums.take(rows), everywhere.take(rows)
+        totals, starts = np.zeros(len(tree.nodes), complex), np.full(len(tree.nodes), -1)
+        np.add.at(totals, at, sums)
+        starts[nodes] = np.arange(len(nodes)) * width
+        start = starts.take(at)
+        wanted, histograms = np.flatnonzero(start >= 0), np.zeros(len(nodes) * width, complex)
+        for first in range(0, len(wanted), _CACHED_PATTERNS):
+            some = wanted[first : first + _CACHED_PATTERNS]
+            places = bins.take(rows.take(some), axis=0) + start.take(some)[:, None]
+            np.add.at(histograms, places.reshape(-1), sums.take(some).repeat(bins.shape[1]))
+        results.append(_PackedSums(*_sparse(histograms), totals, np.bincount(everywhere, minlength=len(totals))))
     return results
+
+
+def _add(left: list[_PackedSums], right: list[_PackedSums]) -> list[_PackedSums]:
+    return [
+        _PackedSums(
+            *_sparse(_dense(a.filled, a.values) + _dense(b.filled, b.values)), a.totals + b.totals, a.sizes + b.sizes
+        )
+        for a, b in zip(left, right, strict=True)
+    ]
+
+
+def _sparse(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    filled = histograms != 0
+    return np.packbits(filled), histograms.compress(filled)
+
+
+def _dense(filled: np.ndarray, values: np.ndarray) -> np.ndarray:
+    histograms = np.zeros(8 * len(filled), complex)
+    histograms[np.flatnonzero(np.unpackbits(filled).view(bool))] = values
+    return histograms

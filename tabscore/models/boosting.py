@@ -1,10 +1,17 @@
-"""Gradient-boosted trees (Friedman, 2001), fitted for all splits of a cross-validation at once."""
+"""Gradient-boosted trees (Friedman, 2001), fitted for all splits of a cross-validation at once.
+
+Grown one after the other, trees would take a Spark job per level. By default they overlap instead: the
+job that sums one tree's last level also sums the upper levels of the next few, so a tree costs about one
+job whatever its depth. An upper split is then chosen a few trees early, but every leaf value is the
+exact Newton step after all earlier trees.
+"""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from statistics import fmean
 from typing import Self
 
@@ -29,7 +36,8 @@ class BoostParams:
 
     With ``leaves``, trees grow best split first up to that many leaves. ``min_child_weight`` is the
     least summed curvature of the loss in a leaf. Rows and features are sampled per tree, and
-    ``split_features`` (a number or ``"sqrt"``) per node. ``l1`` and ``l2`` penalise leaf values.
+    ``split_features`` (a number or ``"sqrt"``) per node. ``l1`` and ``l2`` penalise leaf values. Without
+    ``overlap``, each tree is begun only when the one before it is complete.
     """
 
     trees: int = 100
@@ -44,6 +52,7 @@ class BoostParams:
     l1: float = 0.0
     l2: float = 1.0
     loss: str = "logistic"
+    overlap: bool = True
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -51,11 +60,19 @@ class BoostParams:
             raise ValueError(f"loss must be one of {list(LOGIT_SCALES)}, not {self.loss!r}.")
         if self.depth < 1 or (self.leaves is not None and self.leaves < 2):
             raise ValueError("A tree needs a depth of at least 1 and at least 2 leaves.")
-        if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1):
-            raise ValueError("row_share and feature_share must be above 0 and at most 1.")
+        if not all(0 < share <= 1 for share in (self.rate, self.row_share, self.feature_share)):
+            raise ValueError("rate, row_share and feature_share must be above 0 and at most 1.")
         if self.loss == "squared" and self.row_share < 1:
             raise ValueError("Rows can be sampled only for a 0/1 target, whose patterns keep both class counts.")
 
+    @property
+    def reachable_depth(self) -> int:
+        return min(self.depth, self.leaves - 1) if self.leaves else self.depth
+
+    def trees_in_flight(self) -> int:
+        """One per level, but so few that the unfinished trees ahead of one add up to at most a full step."""
+        return min(self.reachable_depth, 1 + int(1 / self.rate)) if self.overlap else 1
+
     def growth_rules(self) -> GrowthRules:
         return GrowthRules(
             Newton(self.l1, self.l2),
@@ -75,6 +92,7 @@ class Booster:
         self._blocks, self._params, self._margins = blocks, params, Margins(blocks)
         self._starts = [_start(params.loss, mean) for mean in blocks.target_means]
         self._trees: list[list[Tree]] = [[] for _ in blocks.splits]
+        self._growing: list[list[Sapling]] = []
         for split, start in enumerate(self._starts):
             self._margins.add(split, Tree(leaf_nodes(np.arange(1), np.array([start])), np.zeros((1, 1), bool), 0))
 
@@ -85,19 +103,18 @@ class Booster:
         self._margins.__exit__(*error)
 
     def grow_to(self, trees: int) -> None:
-        """Add trees until every model has ``trees`` of them."""
-        params, rules = self._params, self._params.growth_rules()
-        for number in range(len(self._trees[0]), trees):
-            seeds = [(params.seed, number, split) for split in range(len(self._trees))]
-            saplings = [
-                Sapling(Grower(self._blocks.candidates, rules, np.random.default_rng(seed)), split, seed)
-                for split, seed in enumerate(seeds)
-            ]
-            self._margins.grow(saplings, partial(_gradients, params.loss, params.row_share))
-            for grower, split, _ in saplings:
-                tree = grower.tree.with_values(grower.tree.nodes["value"] * params.rate)
-                self._trees[split].append(tree)
-                self._margins.add(split, tree)
+        """Go on until every model has ``trees`` of its trees. Pausing there does not change the result."""
+        params = self._params
+        weigh = partial(_gradients, params.loss, params.row_share)
+        while (finished := len(self._trees[0])) < min(trees, params.trees):
+            if len(self._growing) < min(params.trees_in_flight(), params.trees - finished):
+                self._growing.append(self._plant(finished + len(self._growing)))
+            oldest, *younger = self._growing
+            self._margins.step([*oldest, *(s for s in chain(*younger) if not s.grower.is_complete)], weigh)
+            if all(sapling.grower.is_complete for sapling in oldest):
+                for grower, split, _ in self._growing.pop(0):
+                    self._trees[split].append(grower.tree.with_values(grower.tree.nodes["value"] * params.rate))
+                    self._margins.add(split, self._trees[split][-1])
 
     def models(self) -> list[TreeEnsemble]:
         scale = LOGIT_SCALES[self._params.loss]
@@ -110,6 +127,13 @@ class Booster:
         """The splits' validation scores after each of the last ``stages`` trees."""
         return staged_scores(self._margins, self.models(), stages)
 
+    def _plant(self, number: int) -> list[Sapling]:
+        rules, seeds = self._params.growth_rules(), [(self._params.seed, number, i) for i in range(len(self._trees))]
+        return [
+            Sapling(Grower(self._blocks.candidates, rules, np.random.default_rng(seed)), split, seed)
+            for split, seed in enumerate(seeds)
+        ]
+
 
 def boost_splits(patterns: Patterns, params: BoostParams, splits: list[Split]) -> list[TreeEnsemble]:
     """Fit one model on the training rows of each split."""

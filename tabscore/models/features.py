@@ -29,6 +29,8 @@ from tabscore.session import run_concurrently
 NUMBER, FLAGS, CATEGORY = "number", "flags", "category"
 # As in MLlib. More bins give finer splits but leave more distinct patterns to train on.
 MAX_BINS = 32
+# A binary search is fastest as nested conditions, until they outgrow generated code.
+_MAX_UNROLLED = 128
 
 
 class Field(NamedTuple):
@@ -48,14 +50,27 @@ class Field(NamedTuple):
             place = F.array_position(constant(list(self.values), "array<string>"), column(self.name).cast("string"))
             return F.coalesce(place, F.lit(0))
         number = f"CAST({quoted(self.name)} AS double)"
+        is_present = F.expr(f"{number} IS NOT NULL AND NOT isnan({number})")
+        bisect = self._unrolled_search if len(self.values) <= _MAX_UNROLLED else self._looped_search
+        return F.when(is_present, bisect(number)).otherwise(0)
 
+    def _unrolled_search(self, number: str) -> Column:
         def search(low: int, high: int) -> str:
             if low == high:
                 return str(low + 1)
             middle = (low + high) // 2
             return f"if({number} <= {self.values[middle]!r}D, {search(low, middle)}, {search(middle + 1, high)})"
 
-        return F.expr(f"if({number} IS NULL OR isnan({number}), 0, {search(0, len(self.values))})")
+        return F.expr(search(0, len(self.values)))
+
+    def _looped_search(self, number: str) -> Column:
+        thresholds = constant(list(self.values), "array<double>")
+        steps = constant([2**power for power in reversed(range(len(self.values).bit_length()))], "array<int>")
+
+        def advance(code: Column, step: Column) -> Column:
+            return F.when(F.expr(number) > F.get(thresholds, code + step - 2), code + step).otherwise(code)
+
+        return F.aggregate(steps, F.lit(1), advance)
 
 
 class Feature(NamedTuple):
@@ -108,6 +123,9 @@ class FeatureSpace:
     def names(self) -> list[str]:
         return [feature.name for feature in self.features]
 
+    def field_names(self, kind: str) -> list[str]:
+        return [field.name for field in self.fields if field.kind == kind]
+
     @property
     def widths(self) -> list[int]:
         """The number of codes in each column of :meth:`expand`."""

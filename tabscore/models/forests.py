@@ -47,6 +47,7 @@ class _Trunk(NamedTuple):
     tree: Tree
     cells: dict[int, int]
     trees: int
+    measures_gains: bool
 
 
 @dataclass(frozen=True)
@@ -83,11 +84,11 @@ class GrownForests:
         splits = max(1, len(by_split) // len(settings))
         return [math.fsum(row.accuracy for row in by_split if row.setting == setting) / splits for setting in settings]
 
-    def importances(self, split: int, setting: int = 0) -> dict[str, float]:
-        """Each feature's share of the fall in impurity, in one split's forest."""
+    def importances(self, setting: int = 0) -> dict[str, float]:
+        """Each feature's share of the fall in impurity, in the forest that measured it."""
         count = len(self.space.features)
         below_trunks = (
-            self.cells.where(f"leaf IS NULL AND split = {split}")
+            self.cells.where("leaf IS NULL")
             .select(F.posexplode(F.slice("sums", setting * count + 1, count)))
             .groupBy("pos")
             .sum("col")
@@ -95,8 +96,8 @@ class GrownForests:
         gains = np.zeros(count)
         for feature, gain in below_trunks.collect():
             gains[feature] = gain
-        for (own_split, _), trunk in self.trunks.items():
-            if own_split == split:
+        for trunk in self.trunks.values():
+            if trunk.measures_gains:
                 np.add.at(gains, trunk.tree.splits()["feature"], trunk.tree.splits()["gain"] * trunk.trees)
         return dict(zip(self.space.names, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
@@ -111,13 +112,15 @@ def shallow_forests(blocks: Blocks, params: ForestParams) -> list[TreeEnsemble]:
     ]
 
 
-def deep_forests(blocks: Blocks, params: ForestParams) -> GrownForests:
-    """Grow one forest per split, and score that split's test patterns while doing so."""
+def deep_forests(blocks: Blocks, params: ForestParams, importance_split: int | None = None) -> GrownForests:
+    """Grow one forest per split and score its test patterns; one of them may also measure importances."""
     tried = features_tried(params.split_features, len(blocks.space.features))
     cell_size = min(MAX_CELL_PATTERNS, MAX_CELL_PAIRS // max(tried, 1), max(blocks.size * 2 // 3, 8))
     count = min(params.trunks, params.trees)
     trunks = {
-        (split, number): _Trunk(grower.tree, grower.small_nodes, len(range(number, params.trees, count)))
+        (split, number): _Trunk(
+            grower.tree, grower.small_nodes, len(range(number, params.trees, count)), split == importance_split
+        )
         for (split, number), grower in _grow_from_histograms(blocks, params, count, cell_size).items()
     }
     context = blocks.spark.sparkContext
@@ -150,7 +153,7 @@ def _grow_from_histograms(
     for split, number in product(range(len(blocks.splits)), range(count)):
         seed = (params.seed, number, split)
         saplings[split, number] = Sapling(Grower(blocks.candidates, rules, np.random.default_rng(seed)), split, seed)
-    widest_level = min(NODES_PER_PASS, 2 ** max(params.depth - 2, 0), math.ceil(blocks.size / max(small_node, 1)))
+    widest_level = min(NODES_PER_PASS, 2 ** (params.depth - 1), math.ceil(blocks.size / max(small_node, 1)))
     batch, queue = max(1, MAX_PASS_ENTRIES // (widest_level * blocks.candidates.offsets[-1])), list(saplings.values())
     with Margins(blocks) as margins:
         for start in range(0, len(queue), batch):
@@ -190,7 +193,8 @@ def _finish_cell(
     order = np.lexsort(codes[:, : len(space.fields)].T)
     train, test = (_pairs(cell[name])[order] for name in ("train", "test"))
     codes, tested = codes[order], np.flatnonzero(test)
-    grower = SubtreeGrower(space, params, codes, np.random.default_rng([params.seed, number, split, 0, 1 + node]))
+    rng = np.random.default_rng([params.seed, number, split, 0, 1 + node])
+    grower = SubtreeGrower(space, params, codes, rng, trunk.measures_gains)
     sums, leaves = grower.grow(
         train * (node in trunk.cells),
         tested,
@@ -205,7 +209,7 @@ def _finish_cell(
         "leaf": leaves + (node << 32),
         "sums": list_array(sums.T),
     }
-    gains = {"split": [split], "sums": [grower.gains.reshape(-1)]}
+    gains = {"split": [split], "sums": [grower.gains.reshape(-1) * trunk.measures_gains]}
     return pa.concat_tables([pa.table(scored), pa.table(gains)], promote_options="default")
 
 

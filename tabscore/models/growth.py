@@ -22,7 +22,7 @@ NOISE = 1e-12
 # The weight with which a level's mean is pulled towards its node's before levels are ordered.
 CATEGORY_SMOOTHING = 10.0
 # The most nodes of one tree that are summed in one job, which bounds the size of its result.
-NODES_PER_PASS = 256
+NODES_PER_PASS = 512
 
 _TINY = 1e-300
 
@@ -108,57 +108,63 @@ class Candidates:
 
 
 class NodeSums(NamedTuple):
-    """The histograms of the requested nodes, and the number of patterns in every node."""
+    """The histograms of the requested nodes, and every leaf's sums and number of patterns."""
 
     histograms: np.ndarray
+    totals: np.ndarray
     sizes: np.ndarray
 
 
-class _Frontier(NamedTuple):
-    """Nodes that await their sums. A sibling's histogram is its parent's minus the summed node's."""
-
-    depth: int
-    summed: np.ndarray
-    siblings: np.ndarray | None = None
-    parents: np.ndarray | None = None
-
-
 class Grower:
-    """One tree that is grown level by level: ask for :meth:`wanted` nodes, then :meth:`accept` their sums."""
+    """One tree that is grown level by level: ask for :meth:`wanted` nodes, then :meth:`accept` their sums.
+
+    ``sums`` and the values of all leaves always follow the sums that were accepted last.
+    """
 
     def __init__(self, candidates: Candidates, rules: GrowthRules, rng: np.random.Generator):
         self.candidates, self.rules, self.rng = candidates, rules, rng
         self.tree = Tree(leaf_nodes(np.arange(1), np.zeros(1)), np.zeros((1, candidates.widest), bool), 0)
         self.sums = np.zeros(1, complex)
         self.small_nodes: dict[int, int] = {}
-        self._frontiers = [_Frontier(0, np.arange(1))]
+        self._waiting = [(0, np.arange(1))]
         drawn = rng.permutation(candidates.feature_count) < max(1, int(rules.feature_share * candidates.feature_count))
         self._allowed = np.flatnonzero(drawn[candidates.feature])
 
-    def wanted(self) -> np.ndarray | None:
-        """The nodes whose histograms are needed next; None once the tree is complete."""
-        return self._frontiers[-1].summed if self._frontiers else None
+    @property
+    def is_complete(self) -> bool:
+        return not self._waiting
+
+    def wanted(self) -> np.ndarray:
+        """The nodes whose histograms are needed next."""
+        return self._waiting[-1][1] if self._waiting else np.arange(0)
 
     def accept(self, result: NodeSums) -> None:
-        depth, nodes, siblings, parents = self._frontiers.pop()
-        histograms = result.histograms
-        if parents is None:
-            self.sums[0] = histograms[0, : self.candidates.offsets[1]].sum()
-            self.tree = self.tree.with_values(self.rules.criterion.value(self.sums))
-        else:
-            nodes, histograms = np.concatenate([nodes, siblings]), np.concatenate([histograms, parents - histograms])
+        self.sums = result.totals
+        self.tree = self.tree.with_values(self.rules.criterion.value(self._with_inner_nodes(self.sums)))
+        if self.is_complete:
+            return
+        depth, nodes = self._waiting.pop()
         small = result.sizes[nodes] <= self.rules.small_node
         self.small_nodes.update(dict.fromkeys(nodes[small].tolist(), depth))
-        open_nodes = ~small & (self.sums[nodes].imag >= 2 * self.rules.min_child_weight)
-        if not (open_nodes.any() and len(self._allowed)):
+        is_open = ~small & (self.sums[nodes].imag >= 2 * self.rules.min_child_weight)
+        if not (is_open.any() and len(self._allowed)):
             return
-        nodes, histograms = nodes[open_nodes], histograms[open_nodes]
-        self._split(nodes, histograms, depth)
-        growing = self.tree.nodes["feature"][nodes] != NO_FEATURE
-        if self.rules.leaves:
-            growing &= self._prune()[nodes]
+        self._split(nodes[is_open], result.histograms[is_open], depth)
+        growing = self._prune() if self.rules.leaves else self.tree.nodes["feature"] != NO_FEATURE
         if depth + 1 < self.rules.depth:
-            self._await_children(nodes[growing], histograms[growing], depth + 1)
+            children = (self.tree.nodes["left"][nodes[growing[nodes]], None] + (0, 1)).reshape(-1)
+            for start in range(0, len(children), NODES_PER_PASS):
+                self._waiting.append((depth + 1, children[start : start + NODES_PER_PASS]))
+
+    def _with_inner_nodes(self, leaf_sums: np.ndarray) -> np.ndarray:
+        """Add the leaves' sums up the tree, where pruning may turn an inner node back into a leaf."""
+        if not self.rules.leaves:
+            return leaf_sums
+        sums, inner = leaf_sums.copy(), np.flatnonzero(self.tree.nodes["feature"] != NO_FEATURE)
+        left = self.tree.nodes["left"][inner]
+        for _ in range(self.tree.depth):
+            sums[inner] = sums[left] + sums[left + 1]
+        return sums
 
     def _split(self, nodes: np.ndarray, histograms: np.ndarray, depth: int) -> None:
         """Give each of ``nodes`` its best split, if it has one."""
@@ -211,7 +217,7 @@ class Grower:
         rules, right = self.rules, totals - left
         with np.errstate(over="ignore", invalid="ignore"):
             gains = rules.criterion.score(left) + rules.criterion.score(right) - rules.criterion.score(totals)
-        usable = np.minimum(left.imag, right.imag) >= max(rules.min_child_weight, NOISE * self.sums[0].imag, _TINY)
+        usable = np.minimum(left.imag, right.imag) >= max(rules.min_child_weight, NOISE * self.sums.imag.sum(), _TINY)
         usable &= gains > rules.min_gain + NOISE * totals.imag
         count = self.candidates.feature_count
         if (tried := features_tried(rules.split_features, count)) < count:
@@ -241,11 +247,3 @@ class Grower:
         dropped = np.flatnonzero(is_split)
         nodes[dropped] = leaf_nodes(dropped, nodes["value"][dropped])
         return np.bincount(kept[:-1], minlength=len(nodes)) > 0
-
-    def _await_children(self, parents: np.ndarray, histograms: np.ndarray, depth: int) -> None:
-        left = self.tree.nodes["left"][parents]
-        right_is_lighter = self.sums[left + 1].imag < self.sums[left].imag
-        lighter, heavier = left + right_is_lighter, left + ~right_is_lighter
-        for start in range(0, len(parents), NODES_PER_PASS):
-            part = slice(start, start + NODES_PER_PASS)
-            self._frontiers.append(_Frontier(depth, lighter[part], heavier[part], histograms[part]))

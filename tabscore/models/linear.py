@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.missing import nan_to_null
-from tabscore.functions.names import column
-from tabscore.models.features import FLAGS, NUMBER, FeatureSpace
+from tabscore.functions.names import column, constant
+from tabscore.models.features import FLAGS, NUMBER, FeatureSpace, Field
 from tabscore.models.leaves import leaf_numbers
 from tabscore.models.patterns import Patterns
 from tabscore.operators.encoding import set_flags
@@ -25,6 +25,16 @@ from tabscore.storage import materialize
 DEFAULT_C, DEFAULT_ITERATIONS = 2, 100
 # Complete sets of flags are collinear. This penalty is just enough to make least squares unique.
 _RIDGE = 1e-6
+# Log-odds that stand in for the infinite intercept of a training set with one class.
+_CERTAIN = 40.0
+
+
+class LogisticModel(NamedTuple):
+    """The intercept, one weight per feature of the space, and the iterations that the fit took."""
+
+    intercept: float
+    weights: tuple[float, ...]
+    iterations: int
 
 
 def fill_with_means(rows: DataFrame, numbers: Sequence[str], basis: str = "true") -> DataFrame:
@@ -43,16 +53,14 @@ def with_vectors(rows: DataFrame, space: FeatureSpace, name: str = "features") -
     """Add a sparse vector of the space's features in their order: numbers as they are, NaN for a gap."""
     whole = [feature for feature in space.features if not feature.level]
     flags = [feature.name for feature in space.features if feature.level]
-    inputs = {}
-    for place, feature in enumerate(whole):
-        field = space.fields[feature.column]
-        inputs[f"_input_{place}"] = (column(field.name) if field.kind == NUMBER else field.code()).cast("double")
-    names = set_flags([field.name for field in space.fields if field.kind == FLAGS]).cast("array<string>")
+    inputs = {f"_input_{feature.column}": _as_number(space.fields[feature.column]) for feature in whole}
+    names = set_flags(space.field_names(FLAGS)).cast("array<string>")
     if space.leaf_trees:
         names = F.concat(names, F.expr("transform(leaves, leaf -> 'f' || leaf)"))
     staged, parts = rows.withColumns({**inputs, "_names": names}), list(inputs)
     if flags:
-        staged, parts = CountVectorizerModel.from_vocabulary(flags, "_names", "_flags").transform(staged), [*parts, "_flags"]
+        staged = CountVectorizerModel.from_vocabulary(flags, "_names", "_flags").transform(staged)
+        parts.append("_flags")
     staged = VectorAssembler(inputCols=parts, outputCol="_vector", handleInvalid="keep").transform(staged)
     places = {feature: place for place, feature in enumerate([*(feature.name for feature in whole), *flags])}
     slicer = VectorSlicer(inputCol="_vector", outputCol=name, indices=[places[feature] for feature in space.names])
@@ -80,7 +88,7 @@ class LogisticTrainer:
 
     def fit(
         self, train: str = "true", c: float = DEFAULT_C, max_iterations: int = DEFAULT_ITERATIONS
-    ) -> LogisticRegressionModel:
+    ) -> LogisticModel:
         """Minimise the summed absolute coefficients plus ``c`` times the summed log loss, unscaled."""
         training = self._table.where(train)
         (rows,) = training.agg(F.sum("_rows")).first()
@@ -95,22 +103,40 @@ class LogisticTrainer:
             standardization=False,
             family="binomial",
         )
-        return estimator.fit(training)
+        model = estimator.fit(training)
+        intercept = min(max(model.intercept, -_CERTAIN), _CERTAIN)
+        return LogisticModel(intercept, tuple(model.coefficients.toArray().tolist()), model.summary.totalIterations)
 
 
-def with_fold_probability(
-    vectors: DataFrame, models: Sequence[LogisticRegressionModel], fold: str = "fold", name: str = "probability"
+def with_logistic_probability(
+    rows: DataFrame, space: FeatureSpace, models: Sequence[LogisticModel], which: Column, name: str = "probability"
 ) -> DataFrame:
-    """Add each row's probability of label 1 under the model that its ``fold`` numbers, in one scan."""
-    scored, choices = vectors, []
-    for number, model in enumerate(models):
-        outputs = {model.probabilityCol: f"_classes_{number}", model.rawPredictionCol: "", model.predictionCol: ""}
-        scored = model.transform(scored, outputs)
-        choices.append(F.when(F.col(fold) == number, vector_to_array(f"_classes_{number}")[1]))
-    return scored.select(*map(column, vectors.columns), F.coalesce(*choices).alias(name))
+    """Add each coded row's probability of label 1 under the model that ``which`` numbers.
+
+    A row looks up only the weights of the flags that it sets, so no vector has to be built.
+    """
+    offsets = np.cumsum([0, *space.widths])
+    weights = np.zeros((len(models), offsets[-1] + 1))
+    weights[:, [offsets[feature.column] + feature.level for feature in space.features]] = [m.weights for m in models]
+    weights[:, -1] = [model.intercept for model in models]
+    terms = [F.expr(f"_weights[{offsets[-1]}]")]
+    for place, field in enumerate(space.fields):
+        if field.kind == FLAGS:
+            terms.append(F.expr(f"_weights[{offsets[place]} + codes[{place}]]"))
+        elif field.name in space.names:
+            terms.append(F.expr(f"_weights[{offsets[place]}]") * _as_number(field))
+    if space.leaf_trees:
+        leaf_weights = f"transform(leaves, (leaf, tree) -> _weights[{offsets[len(space.fields)] + 1} + leaf + tree])"
+        terms.append(F.expr(f"aggregate({leaf_weights}, 0D, (total, weight) -> total + weight)"))
+    own_weights = rows.withColumn("_weights", F.get(constant(weights.tolist(), "array<array<double>>"), which))
+    return own_weights.withColumn(name, 1 / (1 + F.exp(-sum(terms)))).drop("_weights")
 
 
 def fit_least_squares(vectors: DataFrame, target: str, prediction: str) -> LinearRegressionModel:
     """Linear regression with an intercept on the rows that have a ``target``, from one pass of sums."""
     estimator = LinearRegression(labelCol=target, predictionCol=prediction, regParam=_RIDGE)
     return estimator.fit(vectors.where(column(target).isNotNull()))
+
+
+def _as_number(field: Field) -> Column:
+    return (column(field.name) if field.kind == NUMBER else field.code()).cast("double")

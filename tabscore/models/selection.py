@@ -74,9 +74,9 @@ def select_by_panel(patterns: Patterns, train: str, panel: Panel) -> Selection:
     spark, splits = patterns.spark, [*fold_splits(panel.folds, train), Split(train)]
 
     def tune_forest(params: ForestParams) -> tuple[float, dict[str, float]]:
-        grown = deep_forests(blocks, params)
+        grown = deep_forests(blocks, params, importance_split=panel.folds)
         best = first_best(grown.mean_accuracies())
-        return params.min_rows_to_split[best], grown.importances(panel.folds, best)
+        return params.min_rows_to_split[best], grown.importances(best)
 
     def tune_adaboost() -> tuple[float, dict[str, float]]:
         rates = panel.adaboost_rates

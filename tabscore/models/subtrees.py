@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -42,24 +43,44 @@ def resample(sums: np.ndarray, bootstrap: bool, rng: np.random.Generator) -> np.
     return positives + 1j * (positives + rng.poisson(sums.imag - sums.real))
 
 
+class _Level(NamedTuple):
+    """The training patterns of the open nodes, node after node, and each node's start, size and sums."""
+
+    rows: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    totals: np.ndarray
+
+
+class _Splits(NamedTuple):
+    """Splits that send a node's patterns left where a feature is at most a cut, and the sums sent left."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+
+
 class SubtreeGrower:
     """Grows subtrees level by level without storing them; test patterns travel down with the splits.
 
-    The training patterns of all open nodes lie in one array, node after node. ``gains`` collects each
-    setting's fall in impurity per feature.
+    With ``measure_gains``, ``gains`` collects each setting's fall in impurity per feature. Without, a
+    branch that no test pattern enters cannot affect the result and is not grown.
     """
 
-    def __init__(self, space: FeatureSpace, params: ForestParams, codes: np.ndarray, rng: np.random.Generator):
+    def __init__(
+        self, space: FeatureSpace, params: ForestParams, codes: np.ndarray, rng: np.random.Generator, measure_gains: bool
+    ):
         columns, levels = np.array([feature[1:] for feature in space.features], np.int64).reshape(-1, 2).T
-        self.params, self.rng, self.criterion = params, rng, Impurity(params.impurity)
-        self.settings = np.array(params.min_rows_to_split)[:, None]
+        self.params, self.rng, self.measure_gains = params, rng, measure_gains
+        self.criterion, self.settings = Impurity(params.impurity), np.array(params.min_rows_to_split)[:, None]
+        self.gains = np.zeros((len(self.settings), len(columns)))
         self.widths = np.where(levels > 0, 2, np.array(space.widths)[columns])
         values = np.where(levels > 0, codes[:, columns] == levels, codes[:, columns])
         self.values = np.ascontiguousarray(values.T, np.min_scalar_type(self.widths.max(initial=1)))
-        self.gains = np.zeros((len(self.settings), len(columns)))
-        self.numbers = np.flatnonzero(levels == 0)
         flag_bytes = np.packbits(np.pad(values > 0, [(0, 0), (0, -len(columns) % 64)]), axis=1)
-        self.flag_words = np.ascontiguousarray(np.ascontiguousarray(flag_bytes).view(np.uint64).T)
+        self.flag_words = np.ascontiguousarray(flag_bytes).view(np.uint64)
 
     def grow(
         self, train: np.ndarray, tested: np.ndarray, trees: int, depth: int, fallback: float
@@ -78,7 +99,7 @@ class SubtreeGrower:
     def _grow_batch(
         self, samples: np.ndarray, tested: np.ndarray, depth: int, fallback: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        node, rows = np.nonzero(samples)
+        node, rows = np.nonzero(samples != 0)
         weights, totals = samples[node, rows], samples.sum(axis=1)
         test_node, test_rows = np.repeat(np.arange(len(samples)), len(tested)), np.tile(tested, len(samples))
         root_values = np.where(totals.imag > 0, self.criterion.value(totals), fallback)
@@ -87,71 +108,56 @@ class SubtreeGrower:
         for _ in range(depth if len(self.widths) else 0):
             sizes = np.bincount(node, minlength=len(totals))
             is_open = (sizes > 1) & (totals.real > 0) & (totals.real < totals.imag) & (totals.imag >= self.settings.min())
+            is_open &= self.measure_gains or np.bincount(test_node, minlength=len(totals)) > 0
             if not is_open.any():
                 break
-            staying = np.flatnonzero(is_open.take(node))
-            rows, weights, sizes, totals = rows.take(staying), weights.take(staying), sizes[is_open], totals[is_open]
-            feature, cut, left, gain = self._best_splits(rows, weights, sizes, totals)
-            is_split = left.imag > 0
+            stays, in_first_half = is_open.take(node), node < len(totals) // 2
+            order = np.concatenate([np.flatnonzero(stays & in_first_half), np.flatnonzero(stays & ~in_first_half)])
+            rows, weights, sizes, totals = rows.take(order), weights.take(order), sizes[is_open], totals[is_open]
+            best, gain = self._best_splits(_Level(rows, weights, np.cumsum(sizes) - sizes, sizes, totals))
+            is_split = best.left.imag > 0
             applies = is_split & (totals.imag >= self.settings)
             for gains, used in zip(self.gains, applies, strict=True):
-                gains += np.bincount(feature, gain * used, len(gains))
-
-            node = self._children(np.repeat(np.arange(len(sizes)), sizes), rows, feature, cut)
-            order = np.argsort(node >= len(sizes), kind="stable")
-            node, rows, weights = node.take(order), rows.take(order), weights.take(order)
-            totals = np.concatenate([left, (totals - left) * is_split])
+                gains += np.bincount(best.feature, gain * used, len(gains))
 
+            node = self._children(best, best.node.repeat(sizes), rows)
+            totals = np.concatenate([best.left, (totals - best.left) * is_split])
             parent = (np.cumsum(is_open) - 1).take(test_node)
             going = np.flatnonzero(is_open.take(test_node) & is_split.take(parent))
             moving, parent = moving.take(going), parent.take(going)
-            test_node = self._children(parent, test_rows.take(moving), feature, cut)
+            test_node = self._children(best, parent, test_rows.take(moving))
             reached = self.criterion.value(totals).take(test_node)
             for own_shares, used in zip(shares, applies, strict=True):
                 own_shares[moving] = np.where(used.take(parent), reached, own_shares.take(moving))
             leaves[moving], made = made + test_node, made + len(totals)
         return shares, leaves
 
-    def _children(self, node: np.ndarray, rows: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    def _children(self, splits: _Splits, node: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The next level's node for each pattern: all left children first, then all right ones."""
-        value = self.values.reshape(-1).take((feature * self.values.shape[1]).take(node) + rows)
-        return node + len(feature) * (value > cut.take(node))
-
-    def _best_splits(
-        self, rows: np.ndarray, weights: np.ndarray, sizes: np.ndarray, totals: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """Each node's feature, cut, left sums and gain. A node without a split has empty left sums."""
-        starts = np.cumsum(sizes) - sizes
-        node, feature = self._draw_features(rows, starts)
-        lengths, widths = sizes[node], self.widths[feature]
-        first_bin = np.cumsum(widths) - widths
-        entries = np.repeat(starts[node] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-        value = self.values.reshape(-1).take(np.repeat(feature * self.values.shape[1], lengths) + rows.take(entries))
-        running = np.zeros(widths.sum() + 1, complex)
-        np.add.at(running, np.repeat(first_bin + 1, lengths) + value, weights.take(entries))
-        np.cumsum(running, out=running)
-
-        pair = np.repeat(np.arange(len(node)), widths)
-        left, whole = running[1:] - running[first_bin].take(pair), totals[node].take(pair)
-        usable = np.flatnonzero(np.minimum(left.imag, whole.imag - left.imag) >= self.params.min_rows_per_leaf)
-        if self.params.random_cuts:
-            usable = usable[_best_in_runs(pair[usable], self.rng.random(len(usable)))]
-        pair, left, whole = pair[usable], left[usable], whole[usable]
-        gain = self.criterion.score(left) + self.criterion.score(whole - left) - self.criterion.score(totals)[node[pair]]
-        best = _best_in_runs(node[pair], gain)
-        found = (feature[pair[best]], usable[best] - first_bin[pair[best]], left[best], np.maximum(gain[best], 0))
-        per_node = [np.zeros(len(sizes), values.dtype) for values in found]
-        for target, values in zip(per_node, found, strict=True):
-            target[node[pair[best]]] = values
-        return tuple(per_node)
-
-    def _draw_features(self, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        value = self.values.reshape(-1).take((splits.feature * self.values.shape[1]).take(node) + rows)
+        return node + len(splits.node) * (value > splits.cut.take(node))
+
+    def _best_splits(self, level: _Level) -> tuple[_Splits, np.ndarray]:
+        """Every node's best split and its gain. A node without a split sends nothing left."""
+        node, feature = self._draw_features(level)
+        scan = (self.widths[feature] > 2) & (not self.params.random_cuts)
+        found = self._one_cut(level, node[~scan], feature[~scan]), self._every_cut(level, node[scan], feature[scan])
+        options = _Splits(*map(np.concatenate, zip(*found, strict=True)))
+        score, right = self.criterion.score, level.totals.take(options.node) - options.left
+        gain = np.maximum(score(options.left) + score(right) - score(level.totals).take(options.node), 0)
+        gain[np.minimum(options.left.imag, right.imag) < self.params.min_rows_per_leaf] = -1
+        winners = _best_per_group(options.node, gain, len(level.sizes))
+        best = [np.append(values, 0).take(winners) for values in (*options[1:], gain)]
+        return _Splits(np.arange(len(winners)), *best[:-1]), best[-1]
+
+    def _draw_features(self, level: _Level) -> tuple[np.ndarray, np.ndarray]:
         """``(node, feature)`` pairs worth trying: the drawn features that vary, or else one that does."""
-        count, words = len(self.widths), self.flag_words.take(rows, axis=1)
-        changing = np.bitwise_or.reduceat(words, starts, axis=1) ^ np.bitwise_and.reduceat(words, starts, axis=1)
-        varies = np.unpackbits(np.ascontiguousarray(changing.T).view(np.uint8), axis=1, count=count).view(bool)
-        numbers = self.values[self.numbers].take(rows, axis=1)
-        varies[:, self.numbers] = (np.maximum.reduceat(numbers, starts, 1) > np.minimum.reduceat(numbers, starts, 1)).T
+        count, starts, words = len(self.widths), level.starts, self.flag_words.take(level.rows, axis=0)
+        changing = np.bitwise_or.reduceat(words ^ words[starts].repeat(level.sizes, axis=0), starts)
+        varies = np.unpackbits(changing.view(np.uint8), axis=1, count=count).view(bool)
+        for number in np.flatnonzero(self.widths > 2):
+            value = self.values[number].take(level.rows)
+            varies[:, number] = np.maximum.reduceat(value, starts) > np.minimum.reduceat(value, starts)
 
         deck, nodes = np.tile(self.rng.permutation(count), 2), np.arange(len(starts))[:, None]
         tried = features_tried(self.params.split_features, count)
@@ -159,14 +165,44 @@ class SubtreeGrower:
         useful = varies.reshape(-1).take(nodes * count + drawn)
         stuck = np.flatnonzero(~useful.any(axis=1))
         owner, option = np.divmod(np.flatnonzero(varies[stuck]), count)
-        pick = _best_in_runs(owner, self.rng.random(len(owner)))
-        drawn[stuck[owner[pick]], 0], useful[stuck[owner[pick]], 0] = option[pick], True
+        owner, first, choices = np.unique(owner, return_index=True, return_counts=True)
+        drawn[stuck[owner], 0], useful[stuck[owner], 0] = option[first + self.rng.integers(choices)], True
         places = np.flatnonzero(useful)
         return places // tried, drawn.reshape(-1).take(places)
 
-
-def _best_in_runs(keys: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The place of the first highest score in each run of equal ``keys``."""
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    peaks = np.flatnonzero(scores == np.repeat(np.maximum.reduceat(scores, starts), np.diff(starts, append=len(keys))))
-    return peaks[np.diff(keys[peaks], prepend=-1) > 0]
+    def _read(self, level: _Level, node: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The values of each pair's feature in its node, end to end, with their places in the level."""
+        lengths = level.sizes[node]
+        firsts = np.cumsum(lengths) - lengths
+        entries = (level.starts[node] - firsts).repeat(lengths) + np.arange(lengths.sum())
+        value = self.values.reshape(-1).take((feature * self.values.shape[1]).repeat(lengths) + level.rows.take(entries))
+        return value, entries, firsts, lengths
+
+    def _one_cut(self, level: _Level, node: np.ndarray, feature: np.ndarray) -> _Splits:
+        """One random cut between each pair's extremes, which for a flag is its only one."""
+        value, entries, firsts, lengths = self._read(level, node, feature)
+        cut = self.rng.integers(np.minimum.reduceat(value, firsts), np.maximum.reduceat(value, firsts))
+        above = np.flatnonzero(value > cut.astype(value.dtype).repeat(lengths))
+        right = np.add.reduceat(level.weights.take(entries.take(above)), np.searchsorted(above, firsts))
+        return _Splits(node, feature, cut, level.totals[node] - right)
+
+    def _every_cut(self, level: _Level, node: np.ndarray, feature: np.ndarray) -> _Splits:
+        """A cut halfway between every two neighbouring values of each pair."""
+        value, entries, _, lengths = self._read(level, node, feature)
+        width = self.widths.max()
+        sums = np.zeros(len(node) * width, complex)
+        np.add.at(sums, (np.arange(len(node)) * width).repeat(lengths) + value, level.weights.take(entries))
+        filled = np.flatnonzero(sums != 0)
+        pair, code = np.divmod(filled, width)
+        left = np.cumsum(sums.take(filled)) - (np.cumsum(level.totals[node]) - level.totals[node]).take(pair)
+        inner = np.flatnonzero(pair[:-1] == pair[1:])
+        return _Splits(node[pair[inner]], feature[pair[inner]], (code[inner] + code[inner + 1]) // 2, left[inner])
+
+
+def _best_per_group(groups: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` groups, the place of its first highest score; past the end if all are negative."""
+    highest, winners = np.zeros(count), np.full(count, len(scores))
+    np.maximum.at(highest, groups, scores)
+    peaks = np.flatnonzero(scores == highest.take(groups))
+    np.minimum.at(winners, groups.take(peaks), peaks)
+    return winners

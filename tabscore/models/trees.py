@@ -47,7 +47,7 @@ class Tree:
         """The leaf that each row of ``codes`` reaches."""
         nodes, flat = self.nodes, codes.reshape(-1)
         row_starts = np.arange(len(codes)) * codes.shape[1]
-        at = np.zeros(len(codes), np.int64)
+        at = np.zeros(len(row_starts), np.int64)
         for _ in range(self.depth):
             code = flat.take(row_starts + nodes["column"].take(at))
             right = (code < nodes["low"].take(at)) | (code > nodes["high"].take(at))

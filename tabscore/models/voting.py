@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from tabscore.models.boosting import BoostParams, boost_splits
 from tabscore.models.ensembles import predictions
 from tabscore.models.features import FeatureSpace
 from tabscore.models.forests import ForestParams, deep_forests, shallow_forests
-from tabscore.models.linear import LogisticTrainer, with_fold_probability, with_vectors
+from tabscore.models.linear import LogisticModel, LogisticTrainer, with_logistic_probability
 from tabscore.models.patterns import Patterns, Split
 from tabscore.operators.blending import VOTE_WEIGHTS
 from tabscore.operators.joins import as_lookup
@@ -45,7 +44,7 @@ class Votes:
 
     space: FeatureSpace
     tree_votes: DataFrame
-    logistic: Sequence[LogisticRegressionModel]
+    logistic: Sequence[LogisticModel]
 
     @classmethod
     def fit(cls, patterns: Patterns, trainer: LogisticTrainer, splits: list[Split], members: Members) -> Votes:
@@ -71,7 +70,7 @@ class Votes:
 
     def transform(self, rows: DataFrame, split: str) -> DataFrame:
         """Add ``members`` and their weighted mean ``probability`` to test rows of the numbered ``split``."""
-        linear = with_fold_probability(with_vectors(rows, self.space), self.logistic, split, "logistic")
+        linear = with_logistic_probability(rows, self.space, self.logistic, F.col(split), "logistic")
         votes = [F.col(name) for name in VOTE_WEIGHTS]
         return (
             linear.withColumn("split", F.col(split))

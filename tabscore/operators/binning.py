@@ -7,14 +7,14 @@ collapse before anything is sorted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.operators.joins import as_lookup, join_groups
-from tabscore.operators.ordering import covers_rank, with_running_totals
+from tabscore.operators.ordering import with_running_totals
 
 DEFAULT_BINS = 10
 
@@ -26,8 +26,10 @@ class EvenCuts:
     bins: int = DEFAULT_BINS
 
     def is_cut(self) -> Column:
-        positions = f"transform(sequence(1, {self.bins}), j -> greatest(1, total_n * j div {self.bins}))"
-        return covers_rank(F.expr(positions))
+        return _passes_a_position(self._positions_up_to)
+
+    def _positions_up_to(self, rank: str) -> str:
+        return f"if({rank} = 0, 0, least({self.bins}, (({rank} + 1) * {self.bins} - 1) div total_n))"
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,16 @@ class StrideCuts:
     bins: int = DEFAULT_BINS
 
     def is_cut(self) -> Column:
-        stride = f"((total_n + {self.bins - 1}) div {self.bins})"
-        positions = f"transform(sequence(1, {self.bins}), j -> least(total_n, 1 + j * {stride}))"
-        return F.expr(f"n > 0 AND total_levels < {self.bins}") | covers_rank(F.expr(positions))
+        return F.expr(f"n > 0 AND total_levels < {self.bins}") | _passes_a_position(self._positions_up_to)
+
+    def _positions_up_to(self, rank: str) -> str:
+        stride = f"(total_n + {self.bins - 1}) div {self.bins}"
+        return f"CASE {rank} WHEN 0 THEN 0 WHEN total_n THEN {self.bins} ELSE ({rank} - 1) div ({stride}) END"
+
+
+def _passes_a_position(positions_up_to: Callable[[str], str]) -> Column:
+    """Whether more cut positions lie up to a value's last copy than before its first."""
+    return F.expr(f"{positions_up_to('cum_n')} > {positions_up_to('(cum_n - n)')}")
 
 
 def value_counts(rows: DataFrame, groups: Sequence[str], value: Column, positive: Column | None = None) -> DataFrame:
@@ -92,8 +101,9 @@ def fit_bins(counts: DataFrame, groups: Sequence[str], rule: EvenCuts | StrideCu
     totals = ["total_n", "total_positives", "total_missing", "total_missing_positives"]
     per_group = (
         cumulate(counts, groups, needed)
-        .groupBy(*groups, *totals)
+        .groupBy(*groups)
         .agg(
+            *[F.expr(f"max({total}) AS {total}") for total in totals],
             F.min("value").alias("lowest"),
             F.sort_array(F.collect_list(F.when(is_cut, F.struct("value", "cum_n", "cum_positives")))).alias("cuts"),
         )

@@ -32,7 +32,7 @@ def quartiles(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
         below, above = (f"min(if(cum_n >= {rank}, value, NULL))" for rank in neighbours(quarter))
         return f"if({above} = {below}, {below}, {below} + ({above} - {below}) * ((total_n - 1) * {quarter} % 4 / 4))"
 
-    ranks = F.array(*[F.expr(rank) for quarter in range(len(SUMMARY)) for rank in neighbours(quarter)])
+    ranks = [rank for quarter in range(len(SUMMARY)) for rank in neighbours(quarter)]
     counts = _numbers(rows, groups, value).groupBy(*groups, "value").agg(F.count("*").alias("n"))
     return (
         with_running_totals(counts, ["value"], groups, ["n"], keep=covers_rank(ranks))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tabscore.functions.names import column, quoted
+from tabscore.functions.names import quoted
 from tabscore.storage import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -21,20 +21,21 @@ def as_lookup(table: DataFrame) -> DataFrame:
     A larger table is joined by a shuffle. Because it is stored rather than the output of an
     aggregation, adaptive execution is then free to split the other side's hot keys.
     """
-    sizes = [str(_BYTES_PER_FIELD * len(table.columns))] + [
+    fixed_size = _BYTES_PER_FIELD * len(table.columns)
+    sizes = [str(fixed_size)] + [
         f"coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)"
         for field in table.schema
         if not isinstance(field.dataType, NumericType)
     ]
-    measured = Observation()
-    stored = materialize(table.observe(measured, F.expr(f"sum({' + '.join(sizes)}) AS bytes")))
-    return F.broadcast(stored) if (measured.get["bytes"] or 0) <= BROADCAST_LIMIT_BYTES else stored
+    stored, surely_too_many = materialize(table), BROADCAST_LIMIT_BYTES // fixed_size + 1
+    ((size,),) = stored.coalesce(1).limit(surely_too_many).selectExpr(f"sum({' + '.join(sizes)})").collect()
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_LIMIT_BYTES else stored
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-group values back to rows. As in ``groupBy``, null is a group of its own."""
     aliases = {name: f"_group_{index}" for index, name in enumerate(groups)}
-    same_group = [column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    same_group = F.expr(" AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items()))
     return rows.join(per_group.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 

@@ -9,22 +9,21 @@ sample and must not change between the two reads or after the loss of an executo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.functions.names import constant, quoted
 from tabscore.operators.joins import as_lookup, join_groups
 from tabscore.storage import materialize
 
-Order = Sequence[Column | str]
-
 _SLICE = "_slice"
 
 
 def with_position(
     rows: DataFrame,
-    order: Order,
+    order: Sequence[Column | str],
     groups: Sequence[str] = (),
     name: str = "position",
     total: str | None = None,
@@ -35,27 +34,21 @@ def with_position(
         .sortWithinPartitions(*groups, *order)
         .withColumn("_serial", F.monotonically_increasing_id())
     )
-    earlier, whole = _slice_windows(groups)
-    offsets = (
-        sliced.groupBy(*groups, _SLICE)
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(
-            *groups,
-            _SLICE,
-            (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
-            *([F.sum("_rows").over(whole).alias(total)] if total else []),
-        )
-    )
-    return (
-        join_groups(sliced, as_lookup(offsets), [*groups, _SLICE])
-        .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop(_SLICE, "_serial", "_shift")
-    )
+    sizes = sliced.groupBy(*groups, _SLICE).agg(F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first"))
+    if groups:
+        earlier, whole = _slice_windows(groups)
+        shift = f"coalesce(sum(_rows) OVER {earlier}, 0) - _first + 1 AS _shift"
+        offsets = sizes.selectExpr(*map(quoted, groups), _SLICE, shift, f"sum(_rows) OVER {whole} AS _total")
+        shifted = join_groups(sliced, as_lookup(offsets), [*groups, _SLICE])
+    else:
+        shifted = sliced.withColumns(_constant_offsets(sizes))
+    numbers = [f"_serial + _shift AS {quoted(name)}", *([f"_total AS {quoted(total)}"] if total else [])]
+    return shifted.selectExpr(*map(quoted, rows.columns), *numbers)
 
 
 def with_running_totals(
     rows: DataFrame,
-    order: Order,
+    order: Sequence[str],
     groups: Sequence[str],
     weights: Sequence[str],
     keep: Column | None = None,
@@ -66,65 +59,63 @@ def with_running_totals(
     first, as if each were one heavy row, so picking a few ranks sorts only a few slices. It must
     therefore hold for a slice whenever it holds for one of its rows, as :func:`covers_rank` does.
     """
-    keep = F.lit(True) if keep is None else keep
+    keep, totals = F.lit(True) if keep is None else keep, [f"total_{w}" for w in weights]
     sliced = materialize(_slices(rows, groups, order))
     earlier, whole = _slice_windows(groups)
     offsets = (
         sliced.groupBy(*groups, _SLICE)
-        .agg(*[F.sum(w).alias(w) for w in weights])
-        .select(
+        .agg(*[F.expr(f"sum({w}) AS {w}") for w in weights])
+        .selectExpr(
             "*",
-            *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"_before_{w}") for w in weights],
-            *[F.sum(w).over(whole).alias(f"total_{w}") for w in weights],
+            *[f"coalesce(sum({w}) OVER {earlier}, 0) + {w} AS cum_{w}" for w in weights],
+            *[f"sum({w}) OVER {whole} AS total_{w}" for w in weights],
         )
-        .selectExpr("*", *[f"_before_{w} + {w} AS cum_{w}" for w in weights])
         .where(keep)
-        .drop(*weights, *[f"cum_{w}" for w in weights])
-    )
-    so_far = _row_window(groups, order)
-    return (
-        join_groups(sliced, as_lookup(offsets), [*groups, _SLICE])
-        .withColumns({f"cum_{w}": F.col(f"_before_{w}") + F.sum(w).over(so_far) for w in weights})
-        .where(keep)
-        .drop(_SLICE, *[f"_before_{w}" for w in weights])
+        .selectExpr(*map(quoted, groups), _SLICE, *totals, *[f"cum_{w} - {w} AS _before_{w}" for w in weights])
     )
+    running = [f"_before_{w} + sum({w}) OVER {_row_window(groups, order)} AS cum_{w}" for w in weights]
+    joined = join_groups(sliced, as_lookup(offsets), [*groups, _SLICE])
+    return joined.selectExpr(*map(quoted, rows.columns), *totals, *running).where(keep)
 
 
-def with_running_max(rows: DataFrame, order: Order, groups: Sequence[str], value: Column, name: str) -> DataFrame:
+def with_running_max(rows: DataFrame, order: Sequence[str], groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the largest ``value`` of the group up to and including each row."""
     sliced = materialize(_slices(rows, groups, order))
     earlier, _ = _slice_windows(groups)
     offsets = (
         sliced.groupBy(*groups, _SLICE)
-        .agg(F.max(value).alias("_before"))
-        .withColumn("_before", F.max("_before").over(earlier))
-    )
-    return (
-        join_groups(sliced, as_lookup(offsets), [*groups, _SLICE])
-        .withColumn(name, F.greatest("_before", F.max(value).over(_row_window(groups, order))))
-        .drop(_SLICE, "_before")
+        .agg(F.max(value).alias("_highest"))
+        .selectExpr(*map(quoted, groups), _SLICE, f"max(_highest) OVER {earlier} AS _before")
     )
+    running = f"greatest(_before, max({quoted(value)}) OVER {_row_window(groups, order)}) AS {quoted(name)}"
+    return join_groups(sliced, as_lookup(offsets), [*groups, _SLICE]).selectExpr(*map(quoted, rows.columns), running)
 
 
-def covers_rank(ranks: Column, weight: str = "n") -> Column:
-    """Whether one of the array ``ranks`` falls on a row that stands for ``weight`` equal values."""
-    last = F.col(f"cum_{weight}")
-    return F.exists(ranks, lambda rank: (rank <= last) & (rank > last - F.col(weight)))
+def covers_rank(ranks: Iterable[str]) -> Column:
+    """Whether one of ``ranks``, given as SQL, falls on a row that stands for ``n`` equal values."""
+    return F.expr(" OR ".join(f"({rank}) > cum_n - n AND ({rank}) <= cum_n" for rank in ranks))
 
 
-def _slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+def _slices(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
-def _slice_windows(groups: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
+def _constant_offsets(sizes: DataFrame) -> dict[str, Column]:
+    """Without groups there is one size per shuffle partition, few enough to build into the plan."""
+    shifts, total = {}, 0
+    for number, size, first in sorted(sizes.collect()):
+        shifts[number], total = total - first + 1, total + size
+    by_slice = constant([shifts.get(number) for number in range(max(shifts, default=0) + 1)], "array<long>")
+    return {"_shift": F.get(by_slice, _SLICE), "_total": F.lit(total).cast("long")}
+
+
+def _slice_windows(groups: Sequence[str]) -> tuple[str, str]:
     """Windows over a group's earlier slices and over all of them: one row per shuffle partition at most."""
-    by_slice = Window.partitionBy(*groups).orderBy(_SLICE)
-    return (
-        by_slice.rowsBetween(Window.unboundedPreceding, -1),
-        by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    )
+    partition = f"PARTITION BY {', '.join(map(quoted, groups))}" if groups else ""
+    frame = f"{partition} ORDER BY {_SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return f"({frame} 1 PRECEDING)", f"({frame} UNBOUNDED FOLLOWING)"
 
 
-def _row_window(groups: Sequence[str], order: Order) -> WindowSpec:
-    within_slice = Window.partitionBy(*groups, _SLICE).orderBy(*order)
-    return within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _row_window(groups: Sequence[str], order: Sequence[str]) -> str:
+    partition, keys = ", ".join(map(quoted, [*groups, _SLICE])), ", ".join(map(quoted, order))
+    return f"(PARTITION BY {partition} ORDER BY {keys} ROWS UNBOUNDED PRECEDING)"

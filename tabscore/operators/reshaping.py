@@ -66,4 +66,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     """A table of fitted state or results. Going through Arrow spares it any Python tasks."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

@@ -86,8 +86,7 @@ def one_hot_selection(
 ) -> Selection:
     """One-hot features and leaf flags, fitted and selected on the first 80% of the labelled passengers."""
     base = one_hot_patterns(spark, data, passengers.lowest_ids_train, settings, folds, seed)
-    numbers, flagged = ([field.name for field in base.space.fields if field.kind == kind] for kind in (NUMBER, FLAGS))
-    counts = one_hot_counts(base.rows, numbers, flagged, F.expr(TRAINS))
+    counts = one_hot_counts(base.rows, base.space.field_names(NUMBER), base.space.field_names(FLAGS), F.expr(TRAINS))
     return select_combined(with_leaf_flags(base, TRAINS, settings.leaf_trees), counts, TRAINS, settings.one_hot)
 
 
@@ -172,14 +171,14 @@ def write_features(patterns: Patterns, folder: str) -> None:
     vectors = with_vectors(rows_with_leaves(patterns), patterns.space).select(ID, "role", LABEL, "features")
     names = small_table(patterns.spark, enumerate(patterns.space.names, start=1), "position int, feature string")
     write_table(vectors, folder, "features")
-    write_table(names.coalesce(1), folder, "feature_names")
+    write_table(names, folder, "feature_names")
 
 
 def report(spark: SparkSession, folder: str, **figures: float | None) -> None:
     """Log a job's headline figures, and write them as the table ``metrics``."""
     logger.info("%s: %s", folder, figures)
     rows = [(name, None if value is None else float(value)) for name, value in figures.items()]
-    write_table(small_table(spark, rows, "metric string, value double").coalesce(1), folder, "metrics")
+    write_table(small_table(spark, rows, "metric string, value double"), folder, "metrics")
 
 
 def _feature_rows(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tabscore.functions.numeric import fraction_key, to_class
 from tabscore.models import linear
 from tabscore.models.boosting import BoostParams, boost, boost_splits
 from tabscore.models.ensembles import predictions
+from tabscore.models.features import NUMBER
 from tabscore.models.patterns import Patterns, Split, fold_splits
 from tabscore.models.voting import Votes
 from tabscore.operators import metrics, score_tables
@@ -70,13 +72,13 @@ def leaf_logistic_predict(
 ) -> DataFrame:
     """Impute, add leaf flags, select features, and predict with the best of five L1 logistic fold models."""
     patterns = _five_fold_patterns(spark, data, settings)
-    rows = linear.rows_with_leaves(patterns)
+    rows = _linear_inputs(patterns)
     with linear.LogisticTrainer(rows, patterns.space, LABEL, ["fold"]) as trainer:
         models = list(map_concurrently(spark, trainer.fit, [split.train for split in fold_splits(FOLDS)], FOLDS))
 
     def score(some: DataFrame) -> DataFrame:
-        vectors = linear.with_vectors(some, patterns.space)
-        return linear.with_fold_probability(vectors, models).select(*_FOLD_COLUMNS, "probability")
+        scored = linear.with_logistic_probability(some, patterns.space, models, F.col("fold"))
+        return scored.select(*_FOLD_COLUMNS, "probability")
 
     return _predict_with_most_accurate_fold(rows, score, output_folder(spark, output_dir, "leaf_logistic_predict"))
 
@@ -162,8 +164,14 @@ def _five_fold_patterns(spark: SparkSession, data: Data, settings: Settings) ->
     return modelling.refolded(chosen.patterns, FOLDS)
 
 
+def _linear_inputs(patterns: Patterns) -> DataFrame:
+    """The rows with their leaves, and with the gaps closed that no group mean could fill."""
+    filled = linear.fill_with_means(patterns.rows, patterns.space.field_names(NUMBER), TRAINS)
+    return linear.rows_with_leaves(replace(patterns, rows=filled))
+
+
 def _fit_votes(patterns: Patterns, splits: list[Split], settings: Settings) -> tuple[DataFrame, Votes]:
-    rows = linear.rows_with_leaves(patterns)
+    rows = _linear_inputs(patterns)
     with linear.LogisticTrainer(rows.where(TRAINS), patterns.space, LABEL, ["role", "fold"]) as trainer:
         return rows, Votes.fit(patterns, trainer, splits, settings.members)
 

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 
 from tabscore.sources.tables import SCHEMAS
 
@@ -20,6 +21,16 @@ def run_sql(folder, sql):
     return list(result.columns), result.fetchall()
 
 
+def sql_frame(folder, sql):
+    names, rows = run_sql(folder, sql)
+    return pd.DataFrame(rows, columns=names)
+
+
+def read_csv_parts(folder):
+    """The CSV files of a folder, joined in the order of their names."""
+    return pd.concat([pd.read_csv(part) for part in sorted(Path(folder).glob("*.csv"))], ignore_index=True)
+
+
 def assert_matches_sql(result, folder, sql):
     names, expected = run_sql(folder, sql)
     assert result.columns == names
