@@ -29,8 +29,8 @@ MAX_BLOCK_PATTERNS = 100_000
 TASK_COST_PATTERNS = 2_000
 # The most partial sums that any one task, or the application itself, adds up.
 FAN_IN = 16
-# New trees travel with each job until they add up to this many levels; then the margins are rewritten.
-PENDING_LEVELS = 32
+# Rewriting a block's margins costs about as much as moving this many patterns down one tree level.
+REWRITE_COST = 1_500_000
 REWRITES_PER_CHECKPOINT = 10
 # Patterns are summed this many at a time, so that the temporary arrays stay in the processor's cache.
 _CACHED_PATTERNS = 512
@@ -98,7 +98,8 @@ class Blocks:
 class Margins:
     """The blocks with the running score of one ensemble per split. Use it in a ``with`` block.
 
-    Each rewrite is cached, and every tenth is checkpointed to shared storage to keep lineage short.
+    New trees travel with each job and are applied on the fly, until that has cost as much as writing
+    them into the margins. Each rewrite is cached, and every tenth is checkpointed to shared storage.
     """
 
     def __init__(self, blocks: Blocks):
@@ -107,7 +108,8 @@ class Margins:
         self._reduce_depth = math.ceil(math.log(blocks.count, FAN_IN))
         self._cached: list[RDD] = []
         self._pending: list[tuple[int, Tree]] = []
-        self._rewrites = 0
+        self._block_size = max(blocks.size / blocks.count, TASK_COST_PATTERNS)
+        self._repeated_work = self._rewrites = 0
 
     def __enter__(self) -> Self:
         return self
@@ -122,7 +124,8 @@ class Margins:
 
     def current(self) -> RDD:
         """The blocks with every added tree applied."""
-        if sum(tree.depth + 1 for _, tree in self._pending) >= PENDING_LEVELS:
+        self._repeated_work += sum(tree.depth + 1 for _, tree in self._pending) * self._block_size
+        if self._repeated_work >= REWRITE_COST:
             self._rewrite()
         return self._stored.map(partial(_advance, tuple(self._pending)))
 
@@ -142,7 +145,7 @@ class Margins:
 
     def _rewrite(self) -> None:
         self._stored = self._stored.map(partial(_advance, tuple(self._pending))).persist(StorageLevel.MEMORY_AND_DISK)
-        self._pending, self._rewrites = [], self._rewrites + 1
+        self._pending, self._repeated_work, self._rewrites = [], 0, self._rewrites + 1
         if self._rewrites % REWRITES_PER_CHECKPOINT == 0:
             self._stored.checkpoint()
         self._cached.append(self._stored)

@@ -23,6 +23,8 @@ from tabscore.storage import materialize
 
 # The inverse strength of the L1 penalty, and the iteration limit.
 DEFAULT_C, DEFAULT_ITERATIONS = 2, 100
+# Past this relative gain, hundreds of further passes only creep along the weights of very rare flags.
+_TOLERANCE = 1e-4
 # Complete sets of flags are collinear. This penalty is just enough to make least squares unique.
 _RIDGE = 1e-6
 # Log-odds that stand in for the infinite intercept of a training set with one class.
@@ -100,6 +102,7 @@ class LogisticTrainer:
             elasticNetParam=1.0,
             regParam=1 / (c * rows),
             maxIter=max_iterations,
+            tol=_TOLERANCE,
             standardization=False,
             family="binomial",
         )

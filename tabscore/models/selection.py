@@ -18,7 +18,7 @@ from tabscore.models.patterns import Patterns, Split, fold_splits
 from tabscore.models.search import first_best
 from tabscore.operators import feature_tables, selection
 from tabscore.operators.reshaping import small_table, stack_named
-from tabscore.session import map_concurrently, run_concurrently
+from tabscore.session import run_concurrently
 from tabscore.storage import materialize
 
 
@@ -80,9 +80,11 @@ def select_by_panel(patterns: Patterns, train: str, panel: Panel) -> Selection:
 
     def tune_adaboost() -> tuple[float, dict[str, float]]:
         rates = panel.adaboost_rates
-        fits = list(map_concurrently(spark, lambda rate: adaboost(blocks, panel.adaboost_rules, rate), rates))
-        best = first_best([fmean(fit.score.accuracy for fit in own if fit.score.n) for own in fits])
-        return rates[best], fits[best][-1].importances()
+        with Blocks(patterns, splits * len(rates)) as repeated:
+            fits = adaboost(repeated, panel.adaboost_rules, [rate for rate in rates for _ in splits])
+        by_rate = [fits[start : start + len(splits)] for start in range(0, len(fits), len(splits))]
+        best = first_best([fmean(fit.score.accuracy for fit in own if fit.score.n) for own in by_rate])
+        return rates[best], by_rate[best][-1].importances()
 
     with Blocks(patterns, splits) as blocks:
         tuned = [tune_forest(panel.forest), tune_adaboost(), tune_forest(panel.extra_trees)]

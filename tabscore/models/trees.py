@@ -45,14 +45,14 @@ class Tree:
 
     def route(self, codes: np.ndarray) -> np.ndarray:
         """The leaf that each row of ``codes`` reaches."""
-        nodes, flat = self.nodes, codes.reshape(-1)
-        row_starts = np.arange(len(codes)) * codes.shape[1]
-        at = np.zeros(len(row_starts), np.int64)
+        nodes, flat, row_starts = self.nodes, codes.reshape(-1), np.arange(0, codes.size, codes.shape[1])
+        subset_starts = nodes["subset"] * self.subsets.shape[1] if len(self.subsets) > 1 else None
+        at = 0 if self.depth else np.zeros(len(codes), np.int64)
         for _ in range(self.depth):
             code = flat.take(row_starts + nodes["column"].take(at))
             right = (code < nodes["low"].take(at)) | (code > nodes["high"].take(at))
-            if len(self.subsets) > 1:
-                right |= self.subsets.reshape(-1).take(nodes["subset"].take(at) * self.subsets.shape[1] + code)
+            if subset_starts is not None:
+                right |= self.subsets.reshape(-1).take(subset_starts.take(at) + code)
             at = nodes["left"].take(at) + right
         return at
 

@@ -140,7 +140,7 @@ def test_a_category_is_split_into_its_best_two_sets_of_levels(spark, table):
 
 
 def test_training_gives_the_same_model_after_every_cached_block_is_lost(spark, patterns, folds, codes, monkeypatch):
-    monkeypatch.setattr(block_module, "PENDING_LEVELS", 8)
+    monkeypatch.setattr(block_module, "REWRITE_COST", 1)
     monkeypatch.setattr(block_module, "REWRITES_PER_CHECKPOINT", 3)
     params = BoostParams(trees=12, row_share=0.7, feature_share=0.7)
     with Booster(folds, params) as steady:
@@ -206,7 +206,7 @@ def test_leaf_flags_are_counted_and_vectorised_in_the_selected_order(patterns, t
 
 def test_adaboost_picks_the_purest_stump_and_reweights_its_mistakes(patterns, table, codes, questions):
     with Blocks(patterns, [Split()]) as blocks:
-        (fit,) = adaboost(blocks, max_rules=20, rate=0.6)
+        (fit,) = adaboost(blocks, max_rules=20, rates=[0.6])
     labels, weights = table.y.to_numpy(), np.ones(len(table))
 
     def impurity(side):
