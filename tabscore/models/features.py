@@ -18,8 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.functions.missing import finite
-from tabscore.functions.names import column, constant, quoted
+from tabscore.functions.missing import finite, nan_to_null
+from tabscore.functions.names import column, constant
 from tabscore.models.trees import Tree
 from tabscore.operators.binning import StrideCuts, fit_bins, value_counts
 from tabscore.operators.encoding import collect_levels
@@ -29,8 +29,6 @@ from tabscore.session import run_concurrently
 NUMBER, FLAGS, CATEGORY = "number", "flags", "category"
 # As in MLlib. More bins give finer splits but leave more distinct patterns to train on.
 MAX_BINS = 32
-# A binary search is fastest as nested conditions, until they outgrow generated code.
-_MAX_UNROLLED = 128
 
 
 class Field(NamedTuple):
@@ -49,28 +47,13 @@ class Field(NamedTuple):
         if self.kind != NUMBER:
             place = F.array_position(constant(list(self.values), "array<string>"), column(self.name).cast("string"))
             return F.coalesce(place, F.lit(0))
-        number = f"CAST({quoted(self.name)} AS double)"
-        is_present = F.expr(f"{number} IS NOT NULL AND NOT isnan({number})")
-        bisect = self._unrolled_search if len(self.values) <= _MAX_UNROLLED else self._looped_search
-        return F.when(is_present, bisect(number)).otherwise(0)
-
-    def _unrolled_search(self, number: str) -> Column:
-        def search(low: int, high: int) -> str:
-            if low == high:
-                return str(low + 1)
-            middle = (low + high) // 2
-            return f"if({number} <= {self.values[middle]!r}D, {search(low, middle)}, {search(middle + 1, high)})"
-
-        return F.expr(search(0, len(self.values)))
-
-    def _looped_search(self, number: str) -> Column:
-        thresholds = constant(list(self.values), "array<double>")
+        number, thresholds = column(self.name).cast("double"), constant(list(self.values), "array<double>")
         steps = constant([2**power for power in reversed(range(len(self.values).bit_length()))], "array<int>")
 
-        def advance(code: Column, step: Column) -> Column:
-            return F.when(F.expr(number) > F.get(thresholds, code + step - 2), code + step).otherwise(code)
+        def bisect(code: Column, step: Column) -> Column:
+            return F.when(number > F.get(thresholds, code + step - 2), code + step).otherwise(code)
 
-        return F.aggregate(steps, F.lit(1), advance)
+        return F.when(nan_to_null(number).isNull(), 0).otherwise(F.aggregate(steps, F.lit(1), bisect))
 
 
 class Feature(NamedTuple):

@@ -173,7 +173,8 @@ class Grower:
         running[:, 1:] = histograms
         level_ranks = {column: self._sort_levels(running, column, totals) for column in candidates.categories}
         np.cumsum(running, axis=1, out=running)
-        left = running.take(candidates.stop[self._allowed], axis=1) - running.take(candidates.start[self._allowed], axis=1)
+        starts, stops = candidates.start[self._allowed], candidates.stop[self._allowed]
+        left = running.take(stops, axis=1) - running.take(starts, axis=1)
         gains = self._gains(left, totals)
         best = gains.argmax(axis=1)
         rows = np.flatnonzero(gains[np.arange(len(nodes)), best] > -np.inf)

@@ -70,7 +70,12 @@ class SubtreeGrower:
     """
 
     def __init__(
-        self, space: FeatureSpace, params: ForestParams, codes: np.ndarray, rng: np.random.Generator, measure_gains: bool
+        self,
+        space: FeatureSpace,
+        params: ForestParams,
+        codes: np.ndarray,
+        rng: np.random.Generator,
+        measure_gains: bool,
     ):
         columns, levels = np.array([feature[1:] for feature in space.features], np.int64).reshape(-1, 2).T
         self.params, self.rng, self.measure_gains = params, rng, measure_gains
@@ -107,7 +112,8 @@ class SubtreeGrower:
         moving, leaves, made = np.arange(len(test_rows)), np.zeros(len(test_rows), np.int64), 1
         for _ in range(depth if len(self.widths) else 0):
             sizes = np.bincount(node, minlength=len(totals))
-            is_open = (sizes > 1) & (totals.real > 0) & (totals.real < totals.imag) & (totals.imag >= self.settings.min())
+            is_mixed = (totals.real > 0) & (totals.real < totals.imag)
+            is_open = is_mixed & (sizes > 1) & (totals.imag >= self.settings.min())
             is_open &= self.measure_gains or np.bincount(test_node, minlength=len(totals)) > 0
             if not is_open.any():
                 break
@@ -175,8 +181,9 @@ class SubtreeGrower:
         lengths = level.sizes[node]
         firsts = np.cumsum(lengths) - lengths
         entries = (level.starts[node] - firsts).repeat(lengths) + np.arange(lengths.sum())
-        value = self.values.reshape(-1).take((feature * self.values.shape[1]).repeat(lengths) + level.rows.take(entries))
-        return value, entries, firsts, lengths
+        places = level.rows.take(entries)
+        places += (feature * self.values.shape[1]).repeat(lengths)
+        return self.values.reshape(-1).take(places), entries, firsts, lengths
 
     def _one_cut(self, level: _Level, node: np.ndarray, feature: np.ndarray) -> _Splits:
         """One random cut between each pair's extremes, which for a flag is its only one."""

@@ -17,6 +17,7 @@ from tabscore.operators.joins import as_lookup
 from tabscore.operators.ordering import with_position
 from tabscore.operators.profiling import FEW_LEVELS, cardinality_profile
 from tabscore.operators.reshaping import to_long
+from tabscore.storage import materialize
 
 NULL_CODE = -1
 # The widest fixed layout. A layout is part of a schema or model, so it has to fit on one machine.
@@ -58,21 +59,30 @@ def align_flags(rows: DataFrame, flags: str, layout: Sequence[str], available: C
     """Conform separately encoded rows, whose own flags are ``available``, to a training ``layout``.
 
     ``aligned`` has a 0 or 1 per name of the layout, or null where the rows have no such flag at all.
-    ``dropped`` lists the row's flags that the layout lacks.
+    ``dropped`` lists the row's flags that the layout lacks. Both are built once per distinct list of flags.
     """
+    names = constant(list(layout), "array<string>")
     shared = constant([name if name in available else None for name in layout], "array<string>")
-    return rows.withColumns(
-        {
-            "aligned": F.transform(shared, lambda name: F.array_contains(flags, name).cast("int")),
-            "dropped": F.filter(flags, lambda name: ~F.array_contains(constant(list(layout), "array<string>"), name)),
-        }
-    )
+    conformed = {
+        "aligned": F.transform(shared, lambda name: F.array_contains(flags, name).cast("int")),
+        "dropped": F.filter(flags, lambda name: ~F.array_contains(names, name)),
+    }
+    return rows.join(as_lookup(rows.select(flags).distinct().withColumns(conformed)), flags)
 
 
 def fit_ordinal_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, level, code)``, numbering each column's levels from 0, however many there are."""
-    numbered = with_position(distinct_levels(rows, columns), ["level"], ["column_name"])
-    return numbered.selectExpr("column_name", "level", "CAST(position - 1 AS int) AS code")
+    return _number_levels(distinct_levels(rows, columns))
+
+
+def ordinal_code_counts(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``n`` rows per ``keep``, ``feature`` and ordinal code ``value``, coding the counts and not the rows."""
+    counts = materialize(to_long(rows, columns, keep, "string").groupBy(*keep, "feature", "value").count())
+    named = counts.withColumnsRenamed({"feature": "column_name", "value": "level"})
+    codes = _number_levels(named.select("column_name", "level").dropna().distinct())
+    return named.join(codes, ["column_name", "level"], "left").selectExpr(
+        *keep, "column_name AS feature", f"CAST(coalesce(code, {NULL_CODE}) AS double) AS value", "count AS n"
+    )
 
 
 def ordinal_encode(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -87,3 +97,8 @@ def ordinal_encode(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) ->
             .drop("_level", "_code")
         )
     return rows
+
+
+def _number_levels(levels: DataFrame) -> DataFrame:
+    numbered = with_position(levels, ["level"], ["column_name"])
+    return numbered.selectExpr("column_name", "level", "CAST(position - 1 AS int) AS code")

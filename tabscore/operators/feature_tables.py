@@ -117,7 +117,8 @@ def approximate_ks_iv(
     """
     numbers = _numbers(rows, features, label, 1, MISSING_MARKER)
     cuts = as_lookup(_sketch_cuts(numbers.where("value IS NOT NULL"), bins, rank_error))
-    own_cut = F.when(F.col("few_values"), F.col("value")).otherwise(F.get("cuts", bin_number("value", "cuts", bins) - 1))
+    next_cut = F.get("cuts", bin_number("value", "cuts", bins) - 1)
+    own_cut = F.when(F.col("few_values"), F.col("value")).otherwise(next_cut)
     counts = _count_values(numbers.join(cuts, "feature", "left").withColumn("value", own_cut), features)
     return (
         discrete_bins(counts, few_values=True)

@@ -1,6 +1,7 @@
 """The population stability index (PSI) of a sample against bins fitted on a baseline.
 
-Missing values are left out on both sides, and shares are not smoothed.
+Missing values are left out on both sides, and shares are not smoothed. Rows that are already counted can
+be given with the name of their count as ``weight``.
 """
 
 from __future__ import annotations
@@ -12,16 +13,18 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.information import stability_term
 from tabscore.functions.missing import nan_to_null
-from tabscore.operators.binning import DEFAULT_BINS, EvenCuts, bin_number, fit_bins, value_counts
+from tabscore.operators.binning import DEFAULT_BINS, EvenCuts, bin_number, fit_bins
 from tabscore.operators.joins import as_lookup, join_groups
 from tabscore.operators.reshaping import stack
 from tabscore.storage import materialize
 
 
-def fit_baseline(rows: DataFrame, groups: Sequence[str], value: str, bins: int = DEFAULT_BINS) -> DataFrame:
+def fit_baseline(
+    rows: DataFrame, groups: Sequence[str], value: str, bins: int = DEFAULT_BINS, weight: str = "1"
+) -> DataFrame:
     """One row per group with its ``baseline_rows``, its ``cuts`` and the ``shares`` of their bins."""
-    fitted = fit_bins(value_counts(rows, groups, nan_to_null(value)), groups, EvenCuts(bins))
-    return fitted.select(
+    counts = rows.groupBy(*groups, nan_to_null(value).alias("value")).agg(F.expr(f"sum({weight}) AS n"))
+    return fit_bins(counts.withColumn("positives", F.lit(0)), groups, EvenCuts(bins)).select(
         *groups,
         F.col("total_n").alias("baseline_rows"),
         F.col("bins.upper").alias("cuts"),
@@ -36,17 +39,19 @@ def drift_from(
     value: str,
     periods: Sequence[str] = (),
     bins: int = DEFAULT_BINS,
+    weight: str = "1",
 ) -> DataFrame:
     """PSI of each group and period of ``sample`` against a fitted baseline; null if either is empty.
 
     The sample passes through one lookup and one aggregation, so it may be a stream.
     """
     lookup = as_lookup(baseline)
+    values = sample.select(*groups, *periods, nan_to_null(value).alias("value"), F.expr(f"{weight} AS n"))
     counted = (
-        join_groups(sample.select(*groups, *periods, nan_to_null(value).alias("value")), lookup, groups, "left")
+        join_groups(values, lookup, groups, "left")
         .withColumn("bin", bin_number("value", "cuts", bins))
         .groupBy(*groups, *periods)
-        .agg(F.count("value").alias("sample_rows"), count_per_bin(bins).alias("counts"))
+        .agg(F.expr("sum(if(value IS NULL, 0, n)) AS sample_rows"), sum_per_bin(bins, "n").alias("counts"))
     )
     terms = F.transform("shares", lambda share, i: stability_term(share, F.get("counts", i) / F.col("sample_rows")))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
@@ -61,14 +66,19 @@ def drift_from(
 
 
 def population_stability(
-    baseline: DataFrame, sample: DataFrame, groups: Sequence[str], value: str, bins: int = DEFAULT_BINS
+    baseline: DataFrame,
+    sample: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    bins: int = DEFAULT_BINS,
+    weight: str = "1",
 ) -> DataFrame:
     """PSI from one set of rows to another, for every group that occurs in either."""
-    fitted = materialize(fit_baseline(baseline, groups, value, bins))
-    every_group = stack([sample.select(*groups, value), fitted.select(*groups)])
-    return drift_from(fitted, every_group, groups, value, bins=bins)
+    fitted = materialize(fit_baseline(baseline, groups, value, bins, weight))
+    every_group = stack([sample, fitted.select(*groups)])
+    return drift_from(fitted, every_group, groups, value, bins=bins, weight=weight)
 
 
-def count_per_bin(bins: int, condition: str = "true") -> Column:
-    """An aggregate: the array of row counts in bins 1 to ``bins`` of the column ``bin``."""
-    return F.expr(f"array({', '.join(f'count_if(bin = {i} AND {condition})' for i in range(1, bins + 1))})")
+def sum_per_bin(bins: int, amount: str) -> Column:
+    """An aggregate: the array of the sums of ``amount`` in bins 1 to ``bins`` of the column ``bin``."""
+    return F.expr(f"array({', '.join(f'sum(if(bin = {i}, {amount}, 0))' for i in range(1, bins + 1))})")

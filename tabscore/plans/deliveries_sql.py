@@ -28,7 +28,8 @@ _BAD_NUMBER = " OR ".join(
 )
 _TYPED = ", ".join(f"try_cast(fields[{_PLACES[name]}] AS {kind}) AS {name}" for name, kind in PASSENGER_COLUMNS.items())
 CHECKED_LINES = f"""(
-    SELECT *, coalesce(fault, CASE WHEN fields[1] IS NULL THEN 'missing_id' WHEN {_BAD_NUMBER} THEN 'bad_number' END) AS reason
+    SELECT *, coalesce(fault, CASE WHEN fields[1] IS NULL THEN 'missing_id'
+                                   WHEN {_BAD_NUMBER} THEN 'bad_number' END) AS reason
     FROM (SELECT *, {_TYPED} FROM {_SPLIT_LINES}))"""
 
 CSV_SCAN = f"SELECT line_id, passenger_id, {ATTRIBUTES} FROM {CHECKED_LINES} WHERE reason IS NULL"

@@ -34,7 +34,8 @@ FROM stops WHERE round_no = coalesce(stop_round, last_round)"""
 SWEEP_STOP_POINT = f"""
 WITH numbered AS (
     SELECT sweep_id, run_id, test_acc, row_number() OVER in_order::INT AS place,
-           {no_nan("train_acc")} = lag(train_acc) OVER in_order AND train_acc = lag(train_acc, 2) OVER in_order AS steady
+           {no_nan("train_acc")} = lag(train_acc) OVER in_order
+               AND train_acc = lag(train_acc, 2) OVER in_order AS steady
     FROM (SELECT DISTINCT * FROM run_log WHERE sweep_id IS NOT NULL)
     WINDOW in_order AS (PARTITION BY sweep_id ORDER BY finished_at, run_id)),
 stopped AS (SELECT *, min(place) FILTER (steady AND place >= 4) OVER (PARTITION BY sweep_id) AS stop FROM numbered),

@@ -86,7 +86,8 @@ def one_hot_selection(
 ) -> Selection:
     """One-hot features and leaf flags, fitted and selected on the first 80% of the labelled passengers."""
     base = one_hot_patterns(spark, data, passengers.lowest_ids_train, settings, folds, seed)
-    counts = one_hot_counts(base.rows, base.space.field_names(NUMBER), base.space.field_names(FLAGS), F.expr(TRAINS))
+    numbers, flagged = base.space.field_names(NUMBER), base.space.field_names(FLAGS)
+    counts = one_hot_counts(base.rows, base.rows, numbers, flagged, F.expr(TRAINS))
     return select_combined(with_leaf_flags(base, TRAINS, settings.leaf_trees), counts, TRAINS, settings.one_hot)
 
 
@@ -94,15 +95,13 @@ def categorical_selection(
     spark: SparkSession, data: Data, settings: Settings, folds: int = 1, strata: Sequence[str] = ("role", LABEL)
 ) -> Selection:
     """The categorical features and leaf flags, fitted and selected on the same first 80%."""
-    stacked, categories = passengers.stacked(spark, data), passengers.CATEGORIES
-    trains, features, codes = run_concurrently(
+    numbers, categories = passengers.CATEGORICAL_NUMBERS, passengers.CATEGORIES
+    trains, features = run_concurrently(
         spark,
         lambda: passengers.lowest_ids_train(spark, data),
-        lambda: materialize(passengers.categorical_set(stacked)),
-        lambda: passengers.category_codes(stacked),
+        lambda: materialize(passengers.categorical_set(passengers.stacked(spark, data))),
     )
     rows = features.withColumn("role", splitting.role(trains, LABEL))
-    numbers = [name for name in passengers.CATEGORICAL_FEATURES if name not in categories]
     base = _patterns(
         rows,
         lambda: FeatureSpace.fit(rows, numbers, (), categories, settings.max_bins),
@@ -110,7 +109,7 @@ def categorical_selection(
         settings.categorical.seed,
         strata,
     )
-    counts = categorical_counts(rows.where(TRAINS), codes)
+    counts = categorical_counts(rows, rows, F.expr(TRAINS))
     return select_combined(with_leaf_flags(base, TRAINS, settings.leaf_trees), counts, TRAINS, settings.categorical)
 
 

@@ -13,7 +13,6 @@ from tabscore.operators.joins import split_shared_amount
 from tabscore.operators.reshaping import stack_named, without_nans
 from tabscore.operators.splitting import training_rule
 from tabscore.sources.tables import Data, read_table
-from tabscore.storage import materialize
 
 ID, LABEL = "passenger_id", "survived"
 
@@ -30,6 +29,7 @@ CATEGORIES = ("cabin_letter", "cabin_number", *TEXTS)
 
 BASE_FEATURES = ("pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "title", "sexpclass", "family")
 CATEGORICAL_FEATURES = (*BASE_FEATURES, "parch_sibsp_ratio", "adult", "cabin_letter", "cabin_number", "cabin_count")
+CATEGORICAL_NUMBERS = tuple(name for name in CATEGORICAL_FEATURES if name not in CATEGORIES)
 
 
 def training_table(spark: SparkSession, data: Data) -> DataFrame:
@@ -103,16 +103,17 @@ def category_codes(passengers: DataFrame) -> DataFrame:
     return fit_ordinal_codes(with_categorical_features(passengers), CATEGORIES)
 
 
-def fit_fill_values(passengers: DataFrame) -> FillValues:
-    """The commonest port, the mean age per title and the mean fare per class."""
-    return FillValues.fit(passengers, modes=["embarked"], means_by={"age": "title", "fare": "pclass"})
+def fit_fill_values(passengers: DataFrame, fares: DataFrame) -> FillValues:
+    """The passengers' commonest port and mean age per title, and the mean of ``fares`` per class."""
+    by_person = FillValues.fit(with_base_features(passengers), modes=["embarked"], means_by={"age": "title"})
+    return FillValues({**by_person.tables, **FillValues.fit(fares, means_by={"fare": "pclass"}).tables})
 
 
 def imputed_set(passengers: DataFrame) -> DataFrame:
     """The base features with their gaps filled, and the two family bands."""
-    base = materialize(base_set(passengers))
+    fill_values = fit_fill_values(passengers, per_person_fare(passengers))
     bands = {"sibsp_class": band(F.col("sibsp"), SIBSP_BANDS), "parch_class": band(F.col("parch"), PARCH_BANDS)}
-    return fit_fill_values(base).transform(base).withColumns(bands)
+    return fill_values.transform(base_set(passengers)).withColumns(bands)
 
 
 def one_hot_columns(passengers: DataFrame) -> tuple[list[str], list[str]]:

@@ -64,7 +64,8 @@ def categorical_boost_predict(
     model = boost(patterns, settings.categorical, TRAINS)
     accuracies = modelling.role_accuracies(patterns, model, STRICT_CUTOFF)
     run_log(spark, folder).record(log_entry(settings.categorical, *accuracies))
-    return modelling.hand_over(modelling.with_role_accuracy(modelling.scored_rows(patterns, model), *accuracies), folder)
+    scored = modelling.with_role_accuracy(modelling.scored_rows(patterns, model), *accuracies)
+    return modelling.hand_over(scored, folder)
 
 
 def leaf_logistic_predict(
@@ -80,7 +81,7 @@ def leaf_logistic_predict(
         scored = linear.with_logistic_probability(some, patterns.space, models, F.col("fold"))
         return scored.select(*_FOLD_COLUMNS, "probability")
 
-    return _predict_with_most_accurate_fold(rows, score, output_folder(spark, output_dir, "leaf_logistic_predict"))
+    return _predict_with_best_fold(rows, score, output_folder(spark, output_dir, "leaf_logistic_predict"))
 
 
 def leaf_boost_ks_cutoff_predict(
@@ -99,7 +100,8 @@ def leaf_boost_ks_cutoff_predict(
     # A fold that lacks a class cannot separate anything, and classifies at the even cut-off.
     folds = materialize(score_tables.ks_summary(counts, ["fold"]).fillna({"ks_pct": 0.0, "cutoff": 0.5}))
     best = folds.orderBy(F.desc("ks_key"), "fold").first()
-    own = metrics.accuracy(validation.where(F.col("fold") == best.fold), [], "probability", LABEL, [best.cutoff]).first()
+    best_rows = validation.where(F.col("fold") == best.fold)
+    own = metrics.accuracy(best_rows, [], "probability", LABEL, [best.cutoff]).first()
     modelling.report(spark, folder, fold=best.fold, ks_pct=best.ks_pct, cutoff=best.cutoff, accuracy=own.accuracy)
     scored = (
         stack([validation, score(_rows_to_score(rows, best.fold))])
@@ -121,7 +123,7 @@ def voting_best_fold_predict(
     def score(some: DataFrame) -> DataFrame:
         return votes.transform(some, "fold").select(*_FOLD_COLUMNS, "members", "probability")
 
-    return _predict_with_most_accurate_fold(rows, score, output_folder(spark, output_dir, "voting_best_fold_predict"))
+    return _predict_with_best_fold(rows, score, output_folder(spark, output_dir, "voting_best_fold_predict"))
 
 
 def voting_holdout_predict(
@@ -132,7 +134,8 @@ def voting_holdout_predict(
     patterns = modelling.imputed_selection(spark, data, modelling.random_share_trains, settings).patterns
     rows, votes = _fit_votes(patterns, [Split(TRAINS, "true")], settings)
     voted = votes.transform(rows.withColumn("fold", F.lit(0)), "fold")
-    scored = modelling.hand_over(modelling.with_class(voted.select(ID, "role", LABEL, "members", "probability")), folder)
+    classified = modelling.with_class(voted.select(ID, "role", LABEL, "members", "probability"))
+    scored = modelling.hand_over(classified, folder)
     holdout = metrics.accuracy(scored.where(F.col("role") == HOLDOUT), [], "probability", LABEL).first()
     modelling.report(spark, folder, holdout_accuracy=holdout.accuracy)
     return scored
@@ -184,10 +187,11 @@ def _rows_to_score(rows: DataFrame, fold: int) -> DataFrame:
     return rows.where(TO_SCORE).withColumn("fold", F.lit(fold))
 
 
-def _predict_with_most_accurate_fold(rows: DataFrame, score: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
-    """Score labelled rows with their own fold's model, and the others with the winner's; no refit."""
+def _predict_with_best_fold(rows: DataFrame, score: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Score labelled rows with their own fold's model, and the others with the most accurate; no refit."""
     validation = materialize(score(_validation_rows(rows)))
     by_fold = metrics.accuracy(validation, ["fold"], "probability", LABEL)
     best = by_fold.orderBy(fraction_key(F.col("correct"), F.col("n")).desc(), "fold").first()
     modelling.report(rows.sparkSession, folder, fold=best.fold, accuracy=best.accuracy)
-    return modelling.hand_over(modelling.with_class(stack([validation, score(_rows_to_score(rows, best.fold))])), folder)
+    everyone = stack([validation, score(_rows_to_score(rows, best.fold))])
+    return modelling.hand_over(modelling.with_class(everyone), folder)

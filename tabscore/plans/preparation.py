@@ -10,6 +10,7 @@ from tabscore.operators import encoding, splitting
 from tabscore.operators.imputation import FillValues
 from tabscore.operators.joins import as_lookup
 from tabscore.operators.metrics import regression_error
+from tabscore.operators.ordering import with_position
 from tabscore.operators.reshaping import explode_named, small_table, split_labelled, stack_named
 from tabscore.operators.scaling import Scaler
 from tabscore.plans import passengers
@@ -76,7 +77,8 @@ def one_hot_features(spark: SparkSession, data: Data, output_dir: str | None = N
         },
         "kind",
     )
-    write_table(layout.orderBy(F.desc("kind"), "feature"), output_folder(spark, output_dir, "one_hot"), "features")
+    folder = output_folder(spark, output_dir, "one_hot_features")
+    write_table(with_position(layout, [F.desc("kind"), "feature"]), folder, "feature_names")
     counts = [F.col(name) if name in numbers else F.lit(None).cast("int").alias(name) for name in passengers.COUNTS]
     flags = encoding.set_flags(flagged).alias("flags")
     return passengers.base_set(rows).select(ID, LABEL, *passengers.MEASURES, *counts, flags)
@@ -114,7 +116,8 @@ def standard_scale(spark: SparkSession, data: Data, output_dir: str | None = Non
 def impute_from_training(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Learn and save fill values on the training table alone, then fill the scoring table from them."""
     location = child(output_folder(spark, output_dir, "impute_from_training"), "fill_values")
-    passengers.fit_fill_values(passengers.with_base_features(passengers.training_table(spark, data))).save(location)
+    training = passengers.training_table(spark, data)
+    passengers.fit_fill_values(training, fares=training).save(location)
     scoring = passengers.with_base_features(passengers.scoring_table(spark, data))
     filled = FillValues.load(spark, location).transform(scoring, "filled")
     return filled.select(ID, "title", "age", "fare", "embarked", "filled")

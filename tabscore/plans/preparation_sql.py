@@ -58,7 +58,8 @@ filled AS (
                             GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS embarked)
     FROM base)
 SELECT passenger_id, survived, {", ".join(BASE_FEATURES)},
-       CASE WHEN sibsp < 1 THEN 0 WHEN sibsp <= 2 THEN 1 WHEN sibsp <= 4 THEN 2 WHEN sibsp > 4 THEN 3 END AS sibsp_class,
+       CASE WHEN sibsp < 1 THEN 0 WHEN sibsp <= 2 THEN 1 WHEN sibsp <= 4 THEN 2
+            WHEN sibsp > 4 THEN 3 END AS sibsp_class,
        CASE WHEN parch < 1 THEN 0 WHEN parch <= 3 THEN 1 WHEN parch > 3 THEN 2 END AS parch_class
 FROM filled"""
 

@@ -56,7 +56,8 @@ UNION ALL SELECT model_name, 2, 'ks' || chr(9) || {_text("total_ks_pct", 2)} ||
 UNION ALL SELECT model_name, 3, replace('bin span n positives negatives {" ".join(_PERCENTAGES)} woe iv', ' ', chr(9))
 FROM bins WHERE bin = 1
 UNION ALL SELECT model_name, bin + 3, concat_ws(chr(9), bin,
-    concat(CASE WHEN bin = 1 THEN '[' ELSE '(' END, {half_up("lower", 3)}::DOUBLE, ',', {half_up("upper", 3)}::DOUBLE, ']'),
+    concat(CASE WHEN bin = 1 THEN '[' ELSE '(' END,
+           {half_up("lower", 3)}::DOUBLE, ',', {half_up("upper", 3)}::DOUBLE, ']'),
     n, positives, negatives, {_PERCENT_TEXTS}, {_text("woe", 4)}, {_text("iv", 4)})
 FROM bins"""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabscore.functions.formatting import fixed, interval_label
 from tabscore.functions.numeric import TIE_DECIMALS
 from tabscore.operators import correlation, feature_tables, selection, stability
-from tabscore.operators.encoding import ordinal_encode
+from tabscore.operators.encoding import ordinal_code_counts
 from tabscore.operators.reshaping import stack, stack_named, to_long
 from tabscore.operators.splitting import training_rule
 from tabscore.plans import passengers
@@ -81,10 +81,20 @@ def feature_psi_monthly(spark: SparkSession, data: Data) -> DataFrame:
 def train_test_psi(spark: SparkSession, data: Data) -> DataFrame:
     """Check whether the passengers to score resemble the training passengers on every derived feature."""
     rows = passengers.stacked(spark, data)
-    coded = ordinal_encode(passengers.categorical_set(rows), passengers.category_codes(rows), passengers.CATEGORIES)
-    values = to_long(materialize(coded), passengers.CATEGORICAL_FEATURES, ["dataset"])
-    training, scoring = values.where("dataset = 'train'"), values.where("dataset = 'test'")
-    return stability.population_stability(training, scoring, ["feature"], "value")
+    features, keys = passengers.with_categorical_features(rows), ["dataset", "feature", "value"]
+    numbers = [
+        to_long(features, _without_fare(passengers.CATEGORICAL_NUMBERS), ["dataset"]),
+        to_long(passengers.per_person_fare(rows), ["fare"], ["dataset"]),
+    ]
+    counts = stack(
+        run_concurrently(
+            spark,
+            lambda: materialize(stack(numbers).groupBy(*keys).agg(F.count("*").alias("n"))),
+            lambda: ordinal_code_counts(features, passengers.CATEGORIES, ["dataset"]),
+        )
+    )
+    training, scoring = counts.where("dataset = 'train'"), counts.where("dataset = 'test'")
+    return stability.population_stability(training, scoring, ["feature"], "value", weight="n")
 
 
 def feature_ranking_report(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
@@ -94,16 +104,13 @@ def feature_ranking_report(spark: SparkSession, data: Data, output_dir: str | No
     """
     folder, groups = output_folder(spark, output_dir, "feature_ranking_report"), ["feature_set", "feature"]
     rows = passengers.stacked(spark, data)
-    trains, (numbers, flagged), codes, features = run_concurrently(
-        spark,
-        lambda: passengers.lowest_ids_train(spark, data),
-        lambda: passengers.one_hot_columns(rows),
-        lambda: passengers.category_codes(rows),
-        lambda: materialize(passengers.categorical_set(rows)),
+    features, fares = passengers.with_categorical_features(rows), passengers.per_person_fare(rows)
+    trains, (numbers, flagged) = run_concurrently(
+        spark, lambda: passengers.lowest_ids_train(spark, data), lambda: passengers.one_hot_columns(rows)
     )
     counts = {
-        "one_hot": one_hot_counts(features, numbers, flagged, trains),
-        "categorical": categorical_counts(features.where(trains), codes),
+        "one_hot": one_hot_counts(features, fares, numbers, flagged, trains),
+        "categorical": categorical_counts(features, fares, trains),
     }
     bins = feature_tables.numeric_bins(stack_named(counts, "feature_set"), groups)
     interval = interval_label(F.col("bin"), fixed(F.col("lower"), 2), fixed(F.col("upper"), 2))
@@ -121,16 +128,38 @@ def feature_ranking_report(spark: SparkSession, data: Data, output_dir: str | No
     return ranking
 
 
-def one_hot_counts(features: DataFrame, numbers: Sequence[str], flagged: Sequence[str], trains: Column) -> DataFrame:
-    """Value counts of the one-hot features on the training rows, including flags that only others set."""
-    numeric = feature_tables.numeric_counts(features.where(trains), numbers, LABEL)
-    return stack([numeric, feature_tables.one_hot_counts(features, flagged, LABEL, trains)])
+def one_hot_counts(
+    features: DataFrame, fares: DataFrame, numbers: Sequence[str], flagged: Sequence[str], trains: Column
+) -> DataFrame:
+    """Value counts of the one-hot features on the training rows, including flags that only others set.
+
+    The per-person fare is read from ``fares``, so that no other column has to pass through its join.
+    """
+    flags = feature_tables.one_hot_counts(features, flagged, LABEL, trains)
+    return stack([_number_counts(features, fares, numbers, trains), flags])
+
+
+def categorical_counts(features: DataFrame, fares: DataFrame, trains: Column) -> DataFrame:
+    """Like :func:`one_hot_counts` for the categorical features, each text standing for its ordinal code."""
+    outcomes = features.withColumn(LABEL, F.when(trains, F.col(LABEL)))
+    texts = (
+        ordinal_code_counts(outcomes, passengers.CATEGORIES, [LABEL])
+        .where(F.col(LABEL).isNotNull())
+        .groupBy("feature", "value")
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col(LABEL)).alias("positives"))
+    )
+    return stack([_number_counts(features, fares, passengers.CATEGORICAL_NUMBERS, trains), texts])
+
+
+def _number_counts(features: DataFrame, fares: DataFrame, numbers: Sequence[str], trains: Column) -> DataFrame:
+    return stack(
+        feature_tables.numeric_counts(rows.where(trains), names, LABEL)
+        for rows, names in [(features, _without_fare(numbers)), (fares, ["fare"])]
+    )
 
 
-def categorical_counts(training: DataFrame, codes: DataFrame) -> DataFrame:
-    """Value counts of the categorical features, with each text standing for its ordinal code."""
-    coded = ordinal_encode(training, codes, passengers.CATEGORIES)
-    return feature_tables.numeric_counts(coded, passengers.CATEGORICAL_FEATURES, LABEL)
+def _without_fare(numbers: Sequence[str]) -> list[str]:
+    return [name for name in numbers if name != "fare"]
 
 
 def _labelled_cases(spark: SparkSession, data: Data) -> DataFrame:

@@ -53,7 +53,8 @@ FEATURE_KS_IV = _ks_iv(CASE_VALUES)
 
 FEATURE_BINS_NUMERIC = f"""
 SELECT feature, bin::INT AS bin, upper IS NULL AS is_missing,
-       CASE WHEN upper IS NOT NULL THEN coalesce(lag(upper) OVER (PARTITION BY feature ORDER BY bin), lowest) END AS lower,
+       CASE WHEN upper IS NOT NULL
+            THEN coalesce(lag(upper) OVER (PARTITION BY feature ORDER BY bin), lowest) END AS lower,
        upper, {_MEASURES}
 FROM {_numeric_bins(CASE_VALUES)}
 LEFT JOIN (SELECT feature, min(value) AS lowest FROM {CASE_VALUES} WHERE value <> -999 GROUP BY 1) USING (feature)"""
@@ -109,7 +110,8 @@ one_hot AS (
     WHERE feature IN ('age', 'fare') OR feature IN (SELECT feature FROM unflagged)
     UNION ALL
     SELECT survived, feature, list_contains(flags, feature)::DOUBLE
-    FROM (SELECT *, unnest((SELECT list_distinct(flatten(list(flags))) FROM encoded)) AS feature FROM encoded_training)),
+    FROM (SELECT *, unnest((SELECT list_distinct(flatten(list(flags))) FROM encoded)) AS feature
+          FROM encoded_training)),
 statistics AS (
     SELECT 'one_hot' AS feature_set, feature, iv, ks FROM ({_ks_iv("one_hot")})
     UNION ALL

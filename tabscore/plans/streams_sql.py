@@ -29,7 +29,8 @@ streamed AS (
     SELECT score_id, model_name, label, coalesce(min(bin) FILTER (score <= cut), max(bin)) AS bin
     FROM {JUDGED_SCORES} JOIN cuts USING (model_name) WHERE scored_at >= '2024-04-01' GROUP BY ALL),
 counted AS (
-    SELECT model_name, bin, cut AS upper, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives
+    SELECT model_name, bin, cut AS upper,
+           count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives
     FROM cuts LEFT JOIN streamed USING (model_name, bin) GROUP BY ALL)
 SELECT *, 100 * abs(sum(positives) OVER so_far / nullif(sum(positives) OVER whole, 0)
                   - sum(negatives) OVER so_far / nullif(sum(negatives) OVER whole, 0)) AS ks_pct

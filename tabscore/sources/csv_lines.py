@@ -19,6 +19,8 @@ from tabscore.functions.names import constant
 # quantifiers keep the matcher from recursing on fields of any length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# In a sound line with a comma added: what stands inside a field's quotes, or the whole unquoted field.
+_FIELD_TEXT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)"?+,'
 INTEGER = r"\A-?[0-9]++\z"
 DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
@@ -46,15 +48,16 @@ def check_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     ``reason`` is null for an accepted line and ``header`` for line 1. Otherwise it is the first of
     ``blank``, ``quotes``, ``field_count``, ``missing_id`` and ``bad_number`` that applies.
     """
-    texts = {name: f"get(_fields, {place})" for place, name in enumerate(layout.fields)}
-    unreadable = " OR ".join(f"{texts[name]} IS NOT NULL AND {name} IS NULL" for name in layout.fields)
+    texts = {name: f"_field_{place}" for place, name in enumerate(layout.fields)}
+    numbers = [name for name, kind in layout.fields.items() if kind != "string"]
+    unreadable = " OR ".join(f"{texts[name]} IS NOT NULL AND {name} IS NULL" for name in numbers) or "false"
     reason = f"""coalesce(reason, CASE
-        WHEN get(_fields, 0) IS NULL THEN 'missing_id' WHEN {unreadable} THEN 'bad_number' END)"""
+        WHEN _field_0 IS NULL THEN 'missing_id' WHEN {unreadable} THEN 'bad_number' END)"""
     return (
         _split(lines, layout)
-        .selectExpr("*", *[f"{_typed(texts[name], kind)} AS {name}" for name, kind in layout.fields.items()])
+        .select("*", _once(**{name: F.expr(_typed(texts[name], kind)) for name, kind in layout.fields.items()}))
         .withColumn("reason", F.expr(reason))
-        .drop("_fields")
+        .drop(*texts.values())
     )
 
 
@@ -75,13 +78,13 @@ def infer_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """
 
     def measure(place: int) -> str:
-        text = f"get(_fields, {place})"
+        text = f"_field_{place}"
         width = f"""CASE WHEN {_typed(text, "bigint")} IS NOT NULL THEN 0
             WHEN {text} RLIKE r'{DECIMAL}' THEN 1 WHEN {text} IS NOT NULL THEN 2 END"""
         return f"""struct(
             get(array('bigint', 'double', 'string'), max({width})) AS inferred_type,
             count({text}) AS filled,
-            count(_fields) - count({text}) AS empty)"""
+            count_if(reason IS NULL) - count({text}) AS empty)"""
 
     name = F.get(constant(list(layout.fields), "array<string>"), "place")
     return (
@@ -95,26 +98,23 @@ def infer_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def _split(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add ``_fields``, the unquoted text of every field of the layout, or else a ``reason``."""
-    pieces = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    reason = (
-        F.when(F.col("line_no") == 1, HEADER)
-        .when(F.col("line") == "", "blank")
-        .when(F.col("_pieces").isNull(), "quotes")
-        .when(F.array_size("_pieces") != len(layout.fields) - layout.lacks_optional().cast("int"), "field_count")
+    """Add the text of every field of the layout as ``_field_N``, null if empty, or else a ``reason``."""
+    pieces = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD_TEXT), 1)
+    reason = f"""CASE WHEN line_no = 1 THEN '{HEADER}' WHEN line = '' THEN 'blank' WHEN _pieces IS NULL THEN 'quotes'
+        WHEN array_size(_pieces) <> {len(layout.fields)} - _absent THEN 'field_count' END AS reason"""
+    optional = list(layout.fields).index(layout.optional) if layout.optional else len(layout.fields)
+
+    def text(place: int) -> str:
+        if_absent = "NULL" if place == optional else place - (place > optional)
+        piece = f"get(_pieces, if(_absent = 0, {place}, {if_absent}))"
+        return f"if(reason IS NULL AND {piece} <> '', {piece}, NULL) AS _field_{place}"
+
+    sound_pieces = F.when(F.col("line").rlike(SOUND_LINE), pieces)
+    return (
+        lines.select("*", _once(_pieces=sound_pieces, _absent=layout.lacks_optional().cast("int")))
+        .selectExpr("*", reason)
+        .selectExpr(*lines.columns, "reason", *map(text, range(len(layout.fields))))
     )
-    complete = F.col("_pieces")
-    if layout.optional:
-        place = list(layout.fields).index(layout.optional) + 1
-        complete = F.when(layout.lacks_optional(), F.array_insert(complete, place, F.lit(""))).otherwise(complete)
-
-    def unquoted(piece: Column) -> Column:
-        inner = F.replace(F.substring(piece, 2, F.length(piece) - 2), F.lit('""'), F.lit('"'))
-        return F.when(~piece.isin("", '""'), F.when(piece.startswith('"'), inner).otherwise(piece))
-
-    fields = F.when(reason.isNull(), F.transform(complete, unquoted))
-    with_pieces = lines.select("*", _once(_pieces=F.when(F.col("line").rlike(SOUND_LINE), pieces)))
-    return with_pieces.select(*lines.columns, _once(reason=reason, _fields=fields))
 
 
 def _once(**columns: Column) -> Column:
@@ -125,7 +125,7 @@ def _once(**columns: Column) -> Column:
 def _typed(text: str, kind: str) -> str:
     """SQL for ``text`` as a value of type ``kind``; null unless it is a plain number that fits."""
     if kind == "string":
-        return text
+        return f"""replace({text}, '""', '"')"""
     if kind == "double":
         fits = f"abs(try_cast({text} AS double)) < double('inf')"
         return f"if({text} RLIKE r'{DECIMAL}' AND {fits}, try_cast({text} AS double), NULL)"

@@ -15,7 +15,7 @@ from tabscore.functions.missing import nan_to_null
 from tabscore.functions.numeric import to_class
 from tabscore.operators.binning import DEFAULT_BINS, apply_bins
 from tabscore.operators.joins import join_groups
-from tabscore.operators.stability import count_per_bin
+from tabscore.operators.stability import sum_per_bin
 from tabscore.sources.sinks import write_table
 from tabscore.storage import child, is_complete
 
@@ -48,8 +48,8 @@ def running_class_counts(
         .where("bin IS NOT NULL")
         .groupBy(*groups)
         .agg(
-            count_per_bin(bins, f"{label} = 1").alias("positives"),
-            count_per_bin(bins, f"{label} = 0").alias("negatives"),
+            sum_per_bin(bins, label).alias("positives"),
+            sum_per_bin(bins, f"1 - {label}").alias("negatives"),
         )
     )
 

@@ -46,7 +46,13 @@ TRAINING_LINES = [
     *[f"909,0,3,N,male,{age},0,0,T,1,,S" for age in ("1e3", "7d", "NaN", " 5", "5.", ".5", "+5", "٣", "9" * 400)],
     "910,0,3,N,male,5 ,0,0,T,1,,S",
 ]
-SCORING_LINES = ["1,3,Header,male,1,0,0,T,1,,S", "3,1,Later,female,,0,0,T,2,,Q", "911,2,N,male,4,0,0,17,3,,S", "912,0,3,N,male,1,0,0,T,1,,S"]
+SCORING_LINES = [
+    "1,3,Header,male,1,0,0,T,1,,S",
+    "3,1,Later,female,,0,0,T,2,,Q",
+    "911,2,N,male,4,0,0,17,3,,S",
+    '913,2,""",""",",",4,0,0,17,3,"",""""""',
+    "912,0,3,N,male,1,0,0,T,1,,S",
+]
 
 
 def write_rows(location, table, rows):

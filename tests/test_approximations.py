@@ -31,7 +31,8 @@ def test_cardinality(spark, data):
 
 
 def test_quartiles(spark, data):
-    groups = sql_frame(data, f"SELECT * FROM {profiles_sql.DESCRIBED_NUMBERS}").groupby(["analysis", "level", "survived"])
+    numbers = sql_frame(data, f"SELECT * FROM {profiles_sql.DESCRIBED_NUMBERS}")
+    groups = numbers.groupby(["analysis", "level", "survived"])
     estimates = profiles.approx_grouped_quartiles(spark, data).collect()
     assert len(estimates) == len(groups)
     for row in estimates:

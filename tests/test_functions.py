@@ -33,7 +33,8 @@ def test_a_code_list_gives_its_first_code_and_its_length(evaluate):
 
 
 def test_bands_ratios_and_flags(evaluate):
-    assert evaluate(lambda x: numeric.band(x, [1, 3, 5]), [-1, 0, 1, 2, 3, 4, 5, None], "int") == [0, 0, 1, 1, 2, 2, 3, None]
+    counts = [-1, 0, 1, 2, 3, 4, 5, None]
+    assert evaluate(lambda x: numeric.band(x, [1, 3, 5]), counts, "int") == [0, 0, 1, 1, 2, 2, 3, None]
     assert evaluate(lambda x: numeric.ratio(F.lit(3.0), x), [2, 0, None], "int") == [1.5, math.inf, None]
     assert evaluate(lambda x: numeric.exceeds(x, 18), [18.0, 18.5, None]) == [False, True, False]
     assert evaluate(lambda x: numeric.to_class(x, 0.62), [0.62, 0.63, None]) == [0, 1, None]

@@ -197,7 +197,7 @@ def test_leaf_flags_are_counted_and_vectorised_in_the_selected_order(patterns, t
     extended = patterns.with_space(leaf_space(boost(patterns, BoostParams(trees=3, depth=2))))
     narrowed = extended.space.select(["f5", "x", "colour_Red", "f0"])
     rows = with_vectors(rows_with_leaves(extended), narrowed).orderBy("id").collect()
-    expected = [[5 in row.leaves, x, row.colour == "Red", 0 in row.leaves] for row, x in zip(rows, table.x, strict=True)]
+    expected = [[5 in row.leaves, table.x[row.id], row.colour == "Red", 0 in row.leaves] for row in rows]
     np.testing.assert_array_equal([row.features.toArray() for row in rows], np.array(expected, float))
     for feature, tree, n, positives in leaf_counts(extended, "fold <> 0").collect():
         labels = [row.y for row in rows if row.fold != 0 and f"f{row.leaves[tree]}" == feature]
@@ -276,7 +276,8 @@ def test_bagged_forests_beat_chance_on_held_out_rows(patterns, folds, table, cod
         assert brute_force.auc(table.y[table.fold == fold], model.predict(codes[table.fold == fold])) > 0.7
         assert len({tree.nodes.tobytes() for tree in model.trees}) == 40
     scored, _ = forest_scores(patterns, ForestParams(trees=40, depth=20), fold_splits(3)[1])
-    assert len(scored) >= 200 and brute_force.auc(scored.y[scored.fold == 1], scored.probabilities.str[0][scored.fold == 1]) > 0.65
+    held_out = scored[scored.fold == 1]
+    assert len(held_out) == 200 and brute_force.auc(held_out.y, held_out.probabilities.str[0]) > 0.65
 
 
 def test_unusable_input_is_refused(patterns):

@@ -163,7 +163,8 @@ def test_a_saved_model_scores_without_the_training_table(spark, small_data, tmp_
     again = classifiers.score_with_saved_model(spark, only_new, str(tmp_path)).toPandas().set_index("passenger_id")
     pd.testing.assert_frame_equal(first.sort_index(), again.sort_index())
     assert list(read_csv_parts(tmp_path / "predictions").Survived) == list(first.sort_index().predicted)
-    by_sex = first.probability.groupby(pd.read_parquet(only_new["passengers_test"]).set_index("passenger_id").sex).mean()
+    sex = pd.read_parquet(only_new["passengers_test"]).set_index("passenger_id").sex
+    by_sex = first.probability.groupby(sex).mean()
     assert by_sex.female > by_sex.male + 0.1
 
 
@@ -177,7 +178,8 @@ def test_ages_are_filled_row_by_row(spark, small_data):
 
 
 def test_leaf_flags_are_numbered_tree_after_tree_without_gaps(spark, awkward_data, tmp_path):
-    leaves = np.array(learned_features.leaf_features_fit(spark, awkward_data, str(tmp_path), QUICK).toPandas().leaves.tolist())
+    rows = learned_features.leaf_features_fit(spark, awkward_data, str(tmp_path), QUICK).collect()
+    leaves = np.array([row.leaves for row in rows])
     assert leaves.shape[1] == 4 and (leaves.max(axis=0)[:-1] + 1 == leaves.min(axis=0)[1:]).all()
     names = pd.read_parquet(tmp_path / "feature_names").sort_values("position").feature
     base = dense_features(awkward_data)[0].columns
@@ -208,9 +210,10 @@ def test_combined_selection_keeps_what_either_test_accepts(spark, awkward_data,
     table = learned_features.select_combined(spark, awkward_data, str(tmp_path), QUICK).toPandas().set_index("feature")
     assert (table.selected == ((table.iv > 0.02) | (table.ks > 0.02) | (table.splits > 0))).all()
     expected = sql_frame(awkward_data, FEATURE_RANKING_REPORT).query("feature_set == 'one_hot'").set_index("feature")
-    pd.testing.assert_frame_equal(table[table.kind == "base"][["iv", "ks"]].sort_index(), expected[["iv", "ks"]].sort_index())
+    pd.testing.assert_frame_equal(table[table.kind == "base"][["iv", "ks"]], expected[["iv", "ks"]], check_like=True)
     assert set(pd.read_parquet(tmp_path / "feature_names").feature) == set(table.index[table.selected])
-    assert {len(row.features) for row in spark.read.parquet(str(tmp_path / "features")).collect()} == {table.selected.sum()}
+    narrowed = spark.read.parquet(str(tmp_path / "features")).collect()
+    assert {len(row.features) for row in narrowed} == {table.selected.sum()}
 
 
 def test_three_models_chain_their_top_features(spark, small_data, tmp_path, shared_selection):
@@ -226,7 +229,8 @@ def test_three_models_chain_their_top_features(spark, small_data, tmp_path, shar
 
 
 @pytest.mark.parametrize(
-    "job", [predictions.one_hot_boost_evaluate, predictions.categorical_boost_predict, predictions.voting_holdout_predict]
+    "job",
+    [predictions.one_hot_boost_evaluate, predictions.categorical_boost_predict, predictions.voting_holdout_predict],
 )
 def test_holdout_labels_and_row_order_change_no_probability(spark, awkward_data, tmp_path, job, shared_selection):
     before = job(spark, awkward_data, settings=QUICK).toPandas().set_index("passenger_id").sort_index()
@@ -321,7 +325,8 @@ def test_tuning_logs_its_winner(spark, small_data, tmp_path, shared_selection):
     (winner,) = trials.dropna().itertuples()
     (logged,) = predictions.run_log(spark, str(tmp_path)).read().collect()
     assert winner.is_best and winner.mean_auc == trials.mean_auc.max() and (trials.leaves <= 2**trials.depth).all()
-    assert (logged.num_leaves, logged.num_boost_round, logged.test_acc) == (winner.leaves, winner.rounds, winner.test_acc)
+    assert (logged.num_leaves, logged.num_boost_round) == (winner.leaves, winner.rounds)
+    assert (logged.train_acc, logged.test_acc) == (winner.train_acc, winner.test_acc)
 
 
 def test_a_sweep_resumes_after_its_last_logged_run(spark, small_data, tmp_path, shared_selection):
@@ -353,4 +358,5 @@ def test_boosting_grid_numbers_its_candidates_in_order(spark, small_data, shared
     grid = {"rate": (0.2, 0.1), "trees": (2, 5), "min_child_weight": (5,)}
     table = tuning.boost_grid_search(spark, small_data, grid, settings=QUICK).toPandas()
     assert_trials(table, 3)
-    assert table[["candidate", "rate", "trees"]].to_numpy().tolist() == [[1, 0.1, 2], [2, 0.1, 5], [3, 0.2, 2], [4, 0.2, 5]]
+    candidates = table[["candidate", "rate", "trees"]].to_numpy().tolist()
+    assert candidates == [[1, 0.1, 2], [2, 0.1, 5], [3, 0.2, 2], [4, 0.2, 5]]

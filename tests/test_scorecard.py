@@ -40,7 +40,7 @@ def test_known_flag_tables_give_their_iv_and_ks(spark):
         for number, table in enumerate(FLAG_TABLES)
         for value, cell in ((1.0, table[0]), (0.0, table[1]))
     ]
-    bins = feature_tables.numeric_bins(spark.createDataFrame(counts, "feature string, value double, n long, positives long"))
+    bins = feature_tables.numeric_bins(spark.createDataFrame(counts, ["feature", "value", "n", "positives"]))
     found = feature_tables.ks_iv(bins).orderBy("feature").select("iv", "ks").collect()
     np.testing.assert_allclose(found, [table[2:] for table in FLAG_TABLES], rtol=0, atol=1e-12)
 
@@ -126,7 +126,7 @@ def test_correlation_survives_huge_offsets_and_sees_constants_on_a_subset(spark,
     rare = np.where(np.arange(120) % 4 == 0, b, np.nan)
     columns = [a, a + 1e12, b, rare, np.where(np.isnan(rare), a * 1e9, 0.1)]
     rows = spark.createDataFrame(np.transpose(columns).tolist(), ["a", "a_far", "b", "rare", "steady"]).repartition(5)
-    found = {(row.feature_a, row.feature_b): row.correlation for row in correlation_matrix(rows, rows.columns).collect()}
+    found = {row[:2]: row.correlation for row in correlation_matrix(rows, rows.columns).collect()}
     assert found["a", "b"] == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-12)
     assert (found["a", "a_far"], found["a_far", "b"]) == pytest.approx((1, found["a", "b"]), abs=1e-6)
     assert found["rare", "steady"] is None and found["b", "rare"] == pytest.approx(1)
