@@ -11,7 +11,7 @@ from tabscore.models.features import FeatureSpace
 from tabscore.models.growth import Impurity, features_tried
 
 # Subtrees are grown side by side until they hold about this many patterns, to spread NumPy's overhead.
-_BATCH_PATTERNS = 24_000
+_BATCH_PATTERNS = 80_000
 
 
 @dataclass(frozen=True)

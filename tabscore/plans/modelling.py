@@ -187,7 +187,7 @@ def _feature_rows(
     trains, features, (numbers, flagged) = run_concurrently(
         spark,
         lambda: rule(spark, data),
-        lambda: materialize(derive(stacked).drop("dataset")),
+        lambda: materialize(derive(stacked)),
         lambda: passengers.one_hot_columns(stacked),
     )
     return features.withColumn("role", splitting.role(trains, LABEL)), numbers, flagged

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.names import constant
+from tabscore.operators.ordering import with_position
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote at all. The possessive
 # quantifiers keep the matcher from recursing on fields of any length.
@@ -42,6 +43,29 @@ class CsvLayout:
         return ~F.col("file_name").startswith(self.optional_prefix)
 
 
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of delivered text files, numbered per file, with the time at which each file last changed.
+
+    A large file is still read in parallel. ``line_id`` counts up from a hash of the file's path, so it
+    rises within a file and stays the same when the file is read again.
+    """
+    lines = spark.read.text(location).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS serial",
+        "_metadata.file_name",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+        "value AS line",
+    )
+    return with_position(lines, ["file_block_start", "serial"], ["file_path"]).selectExpr(
+        "xxhash64(file_path) div 2 + position AS line_id",
+        "file_name",
+        "CAST(position AS int) AS line_no",
+        "received_at",
+        "line",
+    )
+
+
 def check_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Add the typed fields and a ``reason`` to rows of ``file_name``, ``line_no`` and ``line``.
 

@@ -12,7 +12,7 @@ from tabscore.models.ensembles import TreeEnsemble
 from tabscore.models.search import Range
 from tabscore.plans import classifiers, learned_features, modelling, predictions, tuning
 from tabscore.plans.modelling import DEFAULTS
-from tabscore.plans.preparation_sql import ONE_HOT_FEATURES
+from tabscore.plans.preparation_sql import AGE_IMPUTATION_ERROR, ONE_HOT_FEATURES
 from tabscore.plans.screening_sql import FEATURE_RANKING_REPORT
 from tests import brute_force
 from tests.awkward_tables import awkward_rows, write_rows
@@ -177,6 +177,14 @@ def test_ages_are_filled_row_by_row(spark, small_data):
         assert ((rows[model] - rows.age) ** 2).mean() ** 0.5 < 0.85 * rows.age.std(ddof=0)
 
 
+def test_age_models_beat_the_overall_mean_on_the_same_held_out_rows(spark, small_data):
+    params = replace(learned_features.AGE_PARAMS, trees=15, rate=0.2)
+    errors = learned_features.age_model_error(spark, small_data, params).toPandas().set_index("method")
+    overall = sql_frame(small_data, AGE_IMPUTATION_ERROR).set_index("method").loc["overall"]
+    assert (errors.n == overall.n).all() and (errors.rmse < 0.9 * overall.rmse).all()
+    assert errors.mse["mean"] <= (errors.mse["linear"] + errors.mse["boosted"]) / 2
+
+
 def test_leaf_flags_are_numbered_tree_after_tree_without_gaps(spark, awkward_data, tmp_path):
     rows = learned_features.leaf_features_fit(spark, awkward_data, str(tmp_path), QUICK).collect()
     leaves = np.array([row.leaves for row in rows])
@@ -206,10 +214,14 @@ def test_importance_favours_the_real_signal(spark, small_data):
     assert gains.sex + gains.sexpclass + gains.title > 5 * gains.embarked and (table.used == (table.splits > 0)).all()
 
 
-def test_combined_selection_keeps_what_either_test_accepts(spark, awkward_data, tmp_path, shared_selection):
-    table = learned_features.select_combined(spark, awkward_data, str(tmp_path), QUICK).toPandas().set_index("feature")
+@pytest.mark.parametrize(
+    ("job", "features"),
+    [(learned_features.select_combined, "one_hot"), (learned_features.select_categorical, "categorical")],
+)
+def test_selection_keeps_what_either_test_accepts(spark, awkward_data, tmp_path, job, features, shared_selection):
+    table = job(spark, awkward_data, str(tmp_path), QUICK).toPandas().set_index("feature")
     assert (table.selected == ((table.iv > 0.02) | (table.ks > 0.02) | (table.splits > 0))).all()
-    expected = sql_frame(awkward_data, FEATURE_RANKING_REPORT).query("feature_set == 'one_hot'").set_index("feature")
+    expected = sql_frame(awkward_data, FEATURE_RANKING_REPORT).set_index(["feature_set", "feature"]).loc[features]
     pd.testing.assert_frame_equal(table[table.kind == "base"][["iv", "ks"]], expected[["iv", "ks"]], check_like=True)
     assert set(pd.read_parquet(tmp_path / "feature_names").feature) == set(table.index[table.selected])
     narrowed = spark.read.parquet(str(tmp_path / "features")).collect()

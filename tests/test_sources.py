@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tabscore import cli, storage
 from tabscore.plans import deliveries, deliveries_sql, scores, screening
+from tabscore.sources.csv_lines import read_lines
 from tabscore.sources.run_log import RunLog
 from tabscore.sources.sinks import read_predictions, write_predictions
 from tabscore.sources.tables import read_csv, read_table
-from tests.awkward_tables import TRAINING_LINES, awkward_rows, write_rows
+from tests.awkward_tables import SCORING_LINES, TRAINING_LINES, awkward_rows, write_rows
 from tests.support import assert_matches_sql, assert_same_rows, read_csv_parts
 
 
@@ -36,6 +37,18 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark, awkward_data):
     assert set(reasons[9:]) == {"bad_number"}
 
 
+def test_delivered_files_are_read_into_numbered_lines(spark, tmp_path, configure, spread_out):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    files = {"train_1.csv": TRAINING_LINES, "test_1.csv": SCORING_LINES}
+    for name, content in files.items():
+        (tmp_path / name).write_text("\r\n".join(content), encoding="utf-8")
+    lines = read_lines(spark, str(tmp_path)).toPandas().sort_values("line_id")
+    assert lines.line_id.is_unique
+    for name, content in files.items():
+        own = lines[lines.file_name == name]
+        assert list(zip(own.line_no, own.line, strict=True)) == list(enumerate(content, start=1))
+
+
 def test_prediction_files_sort_in_id_order_and_replace_earlier_ones(spark, tmp_path, spread_out, configure):
     (tmp_path / "notes.txt").write_text("not ours")
     for size in (900, 500):
