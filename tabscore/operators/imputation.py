@@ -12,7 +12,7 @@ from tabscore.operators.joins import as_lookup
 from tabscore.operators.profiling import frequencies
 from tabscore.operators.reshaping import without_nans
 from tabscore.session import map_concurrently
-from tabscore.storage import child, matching_paths
+from tabscore.storage import child, matching_paths, own_output
 
 
 @dataclass(frozen=True)
@@ -58,12 +58,12 @@ class FillValues:
     def save(self, location: str) -> None:
         """Write one table per column under ``location``."""
         for name, table in self.tables.items():
-            table.write.mode("overwrite").parquet(child(location, name))
+            table.write.mode("overwrite").parquet(own_output(table.sparkSession, location, name))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FillValues:
         """Read what :meth:`save` wrote."""
-        paths = matching_paths(spark, child(location, "*"))
+        paths = matching_paths(spark, child(location, "[^_]*"))
         if not paths:
             raise FileNotFoundError(f"No fill values are saved at {location}.")
         return cls({path.rsplit("/", 1)[1]: spark.read.parquet(path) for path in paths})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabscore.functions.missing import nan_to_null
 from tabscore.functions.names import column
 from tabscore.operators.reshaping import small_table
-from tabscore.storage import child
+from tabscore.storage import child, own_output
 
 _TABLE, _SCHEMA = "scaler", "column_name string, mean double, deviation double"
 
@@ -44,7 +44,7 @@ class Scaler:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the means and deviations as the table ``scaler`` in ``folder``."""
         rows = [(name, *moments) for name, moments in self.moments.items()]
-        small_table(spark, rows, _SCHEMA).write.mode("overwrite").parquet(child(folder, _TABLE))
+        small_table(spark, rows, _SCHEMA).write.mode("overwrite").parquet(own_output(spark, folder, _TABLE))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scaler:

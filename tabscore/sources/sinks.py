@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabscore.operators.ordering import with_position
 from tabscore.sources.tables import CSV_DIALECT, read_csv
-from tabscore.storage import child
+from tabscore.storage import child, own_output
 
 # The layout in which predictions are handed over.
 PREDICTION_HEADER = ("PassengerId", "Survived")
@@ -22,7 +22,7 @@ PREDICTIONS = "predictions"
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as Parquet and return the written table, so that they are computed only once."""
-    location = child(folder, name)
+    location = own_output(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
@@ -31,7 +31,8 @@ def write_sorted_csv(
     rows: DataFrame, folder: str, name: str, order: Sequence[Column | str], columns: Sequence[str] = ("*",)
 ) -> None:
     """Write range-partitioned CSV files. Each has the header, and their names sort in row order."""
-    rows.orderBy(*order).select(*columns).write.mode("overwrite").options(**CSV_DIALECT).csv(child(folder, name))
+    location = own_output(rows.sparkSession, folder, name)
+    rows.orderBy(*order).select(*columns).write.mode("overwrite").options(**CSV_DIALECT).csv(location)
 
 
 def read_sorted_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
@@ -61,7 +62,7 @@ def write_reports(lines: DataFrame, folder: str, name: str, subject: str) -> Dat
 
     The subject is percent-encoded in the folder name, so that any text is safe there.
     """
-    location, suffix = child(folder, name), ".tsv"
+    location, suffix = own_output(lines.sparkSession, folder, name), ".tsv"
     (
         lines.withColumn("report", F.concat(F.url_encode(subject), F.lit(suffix)))
         .repartition("report")

@@ -48,6 +48,20 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return str(requested) if requested else child(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+def own_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The location of the output ``name`` in ``folder``, which a rerun may replace.
+
+    The first run leaves a hidden marker beside it. Anything there without that marker is someone
+    else's, and is refused rather than written over.
+    """
+    location, marker = child(folder, name), child(folder, f"_{name}.tabscore")
+    if not exists(spark, marker):
+        if exists(spark, location):
+            raise FileExistsError(f"{location} was not written by tabscore; choose another output folder.")
+        write_new_file(spark, marker, b"")
+    return location
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, on any file system that Spark can read."""
     file_system, path = _resolve(spark, pattern)

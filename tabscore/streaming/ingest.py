@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tabscore.sources.csv_lines import CsvLayout, accepted, check_lines, rejected
-from tabscore.storage import child
+from tabscore.storage import own_output
 from tabscore.streaming.sinks import ResultTable, start
 
 
@@ -20,9 +20,9 @@ def ingest_lines(lines: DataFrame, layout: CsvLayout, folder: str, every: str |
         "quarantine": lambda checked: rejected(checked, layout),
         "receipts": lambda checked: checked.groupBy("file_name").count().withColumnRenamed("count", "lines"),
     }
-    checked = check_lines(lines, layout)
+    spark, checked = lines.sparkSession, check_lines(lines, layout)
     tables = {
-        name: ResultTable(lines.sparkSession, child(folder, name), select(checked).schema)
+        name: ResultTable(spark, own_output(spark, folder, name), select(checked).schema)
         for name, select in outputs.items()
     }
 

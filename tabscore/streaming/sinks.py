@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tabscore.operators.joins import latest_per_key
 from tabscore.operators.reshaping import small_table
-from tabscore.storage import child, exists
+from tabscore.storage import child, exists, own_output
 
 _BATCH = "micro_batch"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -82,7 +82,7 @@ def maintain(
 
     The table starts with the ``initial`` rows, which count as the batch before the first.
     """
-    table = ResultTable(changes.sparkSession, child(folder, name), changes.schema, keys)
+    table = ResultTable(changes.sparkSession, own_output(changes.sparkSession, folder, name), changes.schema, keys)
     if initial is not None:
         table.write_batch(initial, -1)
     start(changes, table.write_batch, folder, every).awaitTermination()

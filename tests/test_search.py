@@ -2,6 +2,12 @@
 
 import math
 
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+
+from tabscore.models.grids import estimator_scores
+from tabscore.models.patterns import fold_splits
 from tabscore.models.search import Range, best_trial, first_best, grid_candidates, guided_search, random_candidates
 from tabscore.plans.tuning import BOOST_GRID, LOGISTIC_GRID, ONE_HOT_GRID
 
@@ -31,3 +37,11 @@ def test_guided_trials_close_in_on_a_peak(spark):
     trials = guided_search(spark, ranges, peak, random_trials=3, guided_trials=12, seed=0)
     assert len({tuple(trial.candidate.values()) for trial in trials}) == 15
     assert best_trial(trials).mean > -0.1 > best_trial(trials[:3]).mean
+
+
+def test_any_mllib_estimator_can_be_tuned_on_an_error(spark):
+    line = spark.range(40).selectExpr("id", "3.0D * id + 1 AS label", "id % 2 AS fold")
+    rows = VectorAssembler(inputCols=["id"], outputCol="features").transform(line)
+    evaluate = estimator_scores(rows, fold_splits(2), LinearRegression(), RegressionEvaluator())
+    trials = guided_search(spark, {"regParam": Range(0.01, 10.0, log=True)}, evaluate, 2, 1, seed=0)
+    assert best_trial(trials).candidate["regParam"] == min(trial.candidate["regParam"] for trial in trials)

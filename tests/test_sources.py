@@ -62,6 +62,15 @@ def test_prediction_files_sort_in_id_order_and_replace_earlier_ones(spark, tmp_p
     assert list(read_back.passenger_id) == list(written.PassengerId) and read_back.position.max() == 500
 
 
+def test_a_folder_that_someone_else_wrote_is_never_replaced(spark, tmp_path):
+    theirs = tmp_path / "predictions" / "precious.csv"
+    theirs.parent.mkdir()
+    theirs.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_predictions(spark.range(3).withColumn("predicted", F.lit(1)), str(tmp_path), "id", "predicted")
+    assert theirs.read_text() == "keep me"
+
+
 def test_reports_and_rankings_are_plain_ordered_files(spark, small_data, tmp_path):
     lines = scores.ks_report(spark, small_data, str(tmp_path)).where("model_name = 'forest'").orderBy("line_no")
     (report,) = tmp_path.glob("ks_reports/report=forest.tsv/*.txt")
