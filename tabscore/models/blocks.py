@@ -1,9 +1,9 @@
 """The Spark jobs behind tree training: cached blocks of patterns, and sums over them.
 
-An ensemble takes hundreds of short jobs. Planning each as a DataFrame query would
-cost several times more than running it, so this one module works on an RDD of NumPy blocks. A task
-reads only its block and its arguments, and draws random numbers from seeds that name the block, so a
-lost task can be run again anywhere with the same result.
+An ensemble takes hundreds of short jobs. Planning each as a DataFrame query would cost several times
+more than running it, so these jobs work on an RDD of NumPy blocks. A task reads only its block and its
+arguments, and draws random numbers from seeds that name the block, so a lost task can be run again
+anywhere with the same result.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -27,13 +29,15 @@ from tabscore.workers import expect_many_short_tasks
 MAX_BLOCK_PATTERNS = 100_000
 # A task costs about as much to schedule as this many patterns cost to sum.
 TASK_COST_PATTERNS = 2_000
-# The most partial sums that any one task, or the application itself, adds up.
+# The most partial sums that any one task, or the application itself, adds up, and their size.
 FAN_IN = 16
+MAX_COLLECTED_BYTES = 256 * 1024 * 1024
 # Rewriting a block's margins costs about as much as moving this many patterns down one tree level.
 REWRITE_COST = 1_500_000
 REWRITES_PER_CHECKPOINT = 10
 # Patterns are summed this many at a time, so that the temporary arrays stay in the processor's cache.
 _CACHED_PATTERNS = 512
+_ENTRY_BYTES = np.dtype(complex).itemsize
 
 # Turns each pattern's target total and row count, and its margin, into a signal and a weight.
 Weigher = Callable[[np.ndarray, np.ndarray, np.random.Generator], np.ndarray]
@@ -68,6 +72,20 @@ class _PackedSums(NamedTuple):
     totals: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def of(cls, histograms: np.ndarray, totals: np.ndarray, sizes: np.ndarray) -> _PackedSums:
+        filled = histograms != 0
+        return cls(np.packbits(filled), histograms.compress(filled), totals, sizes)
+
+    def dense(self) -> np.ndarray:
+        histograms = np.zeros(8 * len(self.filled), complex)
+        histograms[np.flatnonzero(np.unpackbits(self.filled).view(bool))] = self.values
+        return histograms
+
+
+# Sums under the key (request, block).
+_Part = tuple[tuple[int, int], _PackedSums]
+
 
 class Blocks:
     """The patterns that some splits use, spread by hash over cached blocks. Use it in a ``with`` block.
@@ -105,7 +123,7 @@ class Margins:
     def __init__(self, blocks: Blocks):
         self._offsets = blocks.candidates.offsets
         self._stored = blocks.rdd
-        self._reduce_depth = math.ceil(math.log(blocks.count, FAN_IN))
+        self._block_count = blocks.count
         self._cached: list[RDD] = []
         self._pending: list[tuple[int, Tree]] = []
         self._block_size = max(blocks.size / blocks.count, TASK_COST_PATTERNS)
@@ -132,11 +150,12 @@ class Margins:
     def step(self, saplings: Sequence[Sapling], weigh: Weigher) -> None:
         """Run one job that grows each tree by a level and brings its leaf values up to date."""
         requests = [(split, seed, grower.tree, grower.wanted()) for grower, split, seed in saplings]
-        partial_sums = self.current().map(partial(_sum_block, self._offsets, weigh, requests))
-        packed, width = partial_sums.treeReduce(_add, self._reduce_depth), self._offsets[-1]
-        for sapling, (filled, values, totals, sizes) in zip(saplings, packed, strict=True):
-            histograms = _dense(filled, values)[: len(sapling.grower.wanted()) * width]
-            sapling.grower.accept(NodeSums(histograms.reshape(-1, width), totals, sizes))
+        width, nodes = self._offsets[-1], [len(sapling.grower.wanted()) for sapling in saplings]
+        parts = self.current().flatMap(partial(_sum_block, self._offsets, weigh, requests))
+        added = _add_up(parts, self._block_count, sum(nodes) * width * _ENTRY_BYTES)
+        for sapling, count, sums in zip(saplings, nodes, added, strict=True):
+            histograms = sums.dense()[: count * width].reshape(count, width)
+            sapling.grower.accept(NodeSums(histograms, sums.totals, sums.sizes))
 
     def grow(self, saplings: Sequence[Sapling], weigh: Weigher) -> None:
         """Grow trees to their end together."""
@@ -169,42 +188,38 @@ def _advance(trees: Sequence[tuple[int, Tree]], block: Block) -> Block:
     return block._replace(margins=margins)
 
 
-def _sum_block(offsets: np.ndarray, weigh: Weigher, requests: Sequence[tuple], block: Block) -> list[_PackedSums]:
-    width, results = offsets[-1], []
+def _sum_block(offsets: np.ndarray, weigh: Weigher, requests: Sequence[tuple], block: Block) -> Iterator[_Part]:
+    """For each requested tree, the block's histograms of the wanted nodes and the totals of all leaves."""
+    width = offsets[-1]
     bins = block.codes + offsets[:-1].astype(np.min_scalar_type(-width))
-    for split, seed, tree, nodes in requests:
+    for request, (split, seed, tree, nodes) in enumerate(requests):
         sums = weigh(block.train[split], block.margins[split], np.random.default_rng([*seed, 1 + block.number]))
-        rows = np.flatnonzero(sums != 0)
-        everywhere = tree.route(block.codes)
-        sums, at = sums.take(rows), everywhere.take(rows)
-        totals, starts = np.zeros(len(tree.nodes), complex), np.full(len(tree.nodes), -1)
-        np.add.at(totals, at, sums)
-        starts[nodes] = np.arange(len(nodes)) * width
-        start = starts.take(at)
-        wanted, histograms = np.flatnonzero(start >= 0), np.zeros(len(nodes) * width, complex)
+        leaf = tree.route(block.codes)
+        totals, histogram_starts = np.zeros(len(tree.nodes), complex), np.full(len(tree.nodes), -1)
+        np.add.at(totals, leaf, sums)
+        histogram_starts[nodes] = np.arange(len(nodes)) * width
+        start = histogram_starts.take(leaf)
+        wanted, histograms = np.flatnonzero((start >= 0) & (sums != 0)), np.zeros(len(nodes) * width, complex)
         for first in range(0, len(wanted), _CACHED_PATTERNS):
-            some = wanted[first : first + _CACHED_PATTERNS]
-            places = bins.take(rows.take(some), axis=0) + start.take(some)[:, None]
-            np.add.at(histograms, places.reshape(-1), sums.take(some).repeat(bins.shape[1]))
-        results.append(_PackedSums(*_sparse(histograms), totals, np.bincount(everywhere, minlength=len(totals))))
-    return results
-
+            rows = wanted[first : first + _CACHED_PATTERNS]
+            places = bins.take(rows, axis=0) + start.take(rows)[:, None]
+            np.add.at(histograms, places.reshape(-1), sums.take(rows).repeat(bins.shape[1]))
+        yield (request, block.number), _PackedSums.of(histograms, totals, np.bincount(leaf, minlength=len(totals)))
 
-def _add(left: list[_PackedSums], right: list[_PackedSums]) -> list[_PackedSums]:
-    return [
-        _PackedSums(
-            *_sparse(_dense(a.filled, a.values) + _dense(b.filled, b.values)), a.totals + b.totals, a.sizes + b.sizes
-        )
-        for a, b in zip(left, right, strict=True)
-    ]
 
+def _add_up(parts: RDD, copies: int, bytes_per_copy: int) -> list[_PackedSums]:
+    """Add the blocks' sums per request, on the executors until few and small enough copies are left.
 
-def _sparse(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    filled = histograms != 0
-    return np.packbits(filled), histograms.compress(filled)
+    Unlike ``treeReduce`` this adds in a fixed order, so rounding cannot tip a tie differently next time.
+    """
+    while copies > FAN_IN or (copies > 1 and copies * bytes_per_copy > MAX_COLLECTED_BYTES):
+        grouped = parts.groupBy(lambda part: (part[0][0], part[0][1] // FAN_IN), copies)
+        parts, copies = grouped.mapValues(_add_in_order), math.ceil(copies / FAN_IN)
+    by_request = groupby(sorted(parts.collect(), key=itemgetter(0)), lambda part: part[0][0])
+    return [_add_in_order(own) for _, own in by_request]
 
 
-def _dense(filled: np.ndarray, values: np.ndarray) -> np.ndarray:
-    histograms = np.zeros(8 * len(filled), complex)
-    histograms[np.flatnonzero(np.unpackbits(filled).view(bool))] = values
-    return histograms
+def _add_in_order(parts: Iterable[_Part]) -> _PackedSums:
+    ordered = [sums for _, sums in sorted(parts, key=itemgetter(0))]
+    histograms = sum(sums.dense() for sums in ordered)
+    return _PackedSums.of(histograms, sum(sums.totals for sums in ordered), sum(sums.sizes for sums in ordered))

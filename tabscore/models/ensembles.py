@@ -13,7 +13,7 @@ from tabscore.models.features import FeatureSpace
 from tabscore.models.patterns import from_codes
 from tabscore.models.trees import NODE, Tree
 from tabscore.operators.reshaping import small_table
-from tabscore.storage import child, is_complete, own_output
+from tabscore.storage import MARK_SUCCESS, child, is_complete, own_output
 from tabscore.workers import ship_library
 
 _SAVED_AS = "model"
@@ -66,7 +66,7 @@ class TreeEnsemble:
             "logit_scale": self.logit_scale,
         }
         document = small_table(spark, [[json.dumps(saved)]], "value string")
-        document.write.mode("overwrite").text(own_output(spark, folder, _SAVED_AS))
+        document.write.mode("overwrite").options(**MARK_SUCCESS).text(own_output(spark, folder, _SAVED_AS))
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tabscore.models.blocks import Blocks, Margins, Sapling
 from tabscore.models.ensembles import TreeEnsemble
 from tabscore.models.features import FeatureSpace
-from tabscore.models.growth import NODES_PER_PASS, Grower, GrowthRules, Impurity, features_tried
+from tabscore.models.growth import Grower, GrowthRules, Impurity, features_tried
 from tabscore.models.patterns import code_matrix, list_array
 from tabscore.models.subtrees import ForestParams, SubtreeGrower, resample
 from tabscore.models.trees import Tree
@@ -153,7 +153,8 @@ def _grow_from_histograms(
     for split, number in product(range(len(blocks.splits)), range(count)):
         seed = (params.seed, number, split)
         saplings[split, number] = Sapling(Grower(blocks.candidates, rules, np.random.default_rng(seed)), split, seed)
-    widest_level = min(NODES_PER_PASS, 2 ** (params.depth - 1), math.ceil(blocks.size / max(small_node, 1)))
+    large_nodes = math.ceil(blocks.size / max(small_node, 1))
+    widest_level = min(blocks.candidates.nodes_per_pass, 2 ** (params.depth - 1), 2 * large_nodes)
     batch, queue = max(1, MAX_PASS_ENTRIES // (widest_level * blocks.candidates.offsets[-1])), list(saplings.values())
     with Margins(blocks) as margins:
         for start in range(0, len(queue), batch):

@@ -21,8 +21,8 @@ from tabscore.models.trees import MAX_CODE, NO_FEATURE, Tree, leaf_nodes
 NOISE = 1e-12
 # The weight with which a level's mean is pulled towards its node's before levels are ordered.
 CATEGORY_SMOOTHING = 10.0
-# The most nodes of one tree that are summed in one job, which bounds the size of its result.
-NODES_PER_PASS = 512
+# The most histogram entries of one tree that are summed in one job. A wider level takes several jobs.
+MAX_TREE_ENTRIES = 500_000
 
 _TINY = 1e-300
 
@@ -95,6 +95,7 @@ class Candidates:
         widths = space.widths
         self.offsets = np.cumsum([0, *widths])
         self.widest, self.feature_count = max(widths), len(space.features)
+        self.nodes_per_pass = max(2, MAX_TREE_ENTRIES // int(self.offsets[-1]))
         self.categories = [f.column for f in space.features if not f.level and space.fields[f.column].kind == CATEGORY]
         ranges = []
         for number, (_, column, level) in enumerate(space.features):
@@ -153,8 +154,8 @@ class Grower:
         growing = self._prune() if self.rules.leaves else self.tree.nodes["feature"] != NO_FEATURE
         if depth + 1 < self.rules.depth:
             children = (self.tree.nodes["left"][nodes[growing[nodes]], None] + (0, 1)).reshape(-1)
-            for start in range(0, len(children), NODES_PER_PASS):
-                self._waiting.append((depth + 1, children[start : start + NODES_PER_PASS]))
+            size = self.candidates.nodes_per_pass
+            self._waiting += [(depth + 1, children[start : start + size]) for start in range(0, len(children), size)]
 
     def _with_inner_nodes(self, leaf_sums: np.ndarray) -> np.ndarray:
         """Add the leaves' sums up the tree, where pruning may turn an inner node back into a leaf."""

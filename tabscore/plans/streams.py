@@ -82,8 +82,7 @@ def stream_ks_monitor(
 
 
 def _first_copies(scores: DataFrame) -> DataFrame:
-    """Drop repeated scores. Copies may come any time apart, so every id stays in the stream's state."""
-    return scores.dropDuplicates(["score_id"])
+    return monitors.first_copies(scores.select("score_id", *MODEL, "scored_at", "score", "label"), "score_id")
 
 
 def _baseline(log: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabscore.operators.ordering import with_position
 from tabscore.sources.tables import CSV_DIALECT, read_csv
-from tabscore.storage import child, own_output
+from tabscore.storage import MARK_SUCCESS, child, own_output
 
 # The layout in which predictions are handed over.
 PREDICTION_HEADER = ("PassengerId", "Survived")
@@ -23,7 +23,7 @@ PREDICTIONS = "predictions"
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as Parquet and return the written table, so that they are computed only once."""
     location = own_output(rows.sparkSession, folder, name)
-    rows.write.mode("overwrite").parquet(location)
+    rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

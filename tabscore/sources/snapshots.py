@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabscore.operators.joins import as_lookup, latest_per_key
 from tabscore.operators.reshaping import stack
-from tabscore.storage import child, matching_paths
+from tabscore.storage import MARK_SUCCESS, child, matching_paths
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -33,7 +33,8 @@ class SnapshotTable:
         return self.spark.read.parquet(child(self.location, f"v{max(self._versions('/_SUCCESS'))}"))
 
     def write(self, rows: DataFrame) -> None:
-        rows.write.parquet(child(self.location, f"v{max(self._versions(''), default=0) + 1}"))
+        version = max(self._versions(""), default=0) + 1
+        rows.write.options(**MARK_SUCCESS).parquet(child(self.location, f"v{version}"))
 
     def _versions(self, marker: str) -> list[int]:
         paths = matching_paths(self.spark, child(self.location, f"v[0-9]*{marker}"))

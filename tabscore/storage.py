@@ -11,6 +11,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writer options for outputs whose readers look for the _SUCCESS file, which a cluster may have turned off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _SET_UP = threading.Lock()
 
 

@@ -6,8 +6,10 @@ watermark, because a row has to count however late it comes. They work on static
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,20 @@ from tabscore.sources.sinks import write_table
 from tabscore.storage import child, is_complete
 
 
+def first_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose integer ``key`` came before. Copies may come any time apart, so every key is kept.
+
+    A stream's ``dropDuplicates`` has no map-side step, and would send all copies of a row to one task.
+    They are therefore thinned out batch by batch first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
 def frozen_baseline(spark: SparkSession, folder: str, fit: Callable[[], DataFrame]) -> DataFrame:
     """The baseline saved in ``folder``. It is fitted only on the first start, so a restart moves no cut."""
     location = child(folder, "baseline")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tabscore.operators.joins import latest_per_key
-from tabscore.operators.reshaping import small_table
-from tabscore.storage import child, exists, own_output
+from tabscore.operators.reshaping import small_table, stack
+from tabscore.storage import MARK_SUCCESS, child, matching_paths, own_output
+
+FULL_WRITE_EVERY = 100
 
 _BATCH = "micro_batch"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -25,7 +29,8 @@ class ResultTable:
     """A table to which each micro-batch adds its own folder; a replayed batch replaces that folder.
 
     Without ``keys`` rows are appended. With ``keys`` they are upserted: a batch writes only the rows
-    that changed, and a reader gets each key's row from the latest batch.
+    that changed, and a reader gets each key's row from the latest batch. Every hundredth batch writes
+    all keys, so a reader never has to go further back than that.
     """
 
     spark: SparkSession
@@ -34,15 +39,32 @@ class ResultTable:
     keys: Sequence[str] = ()
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(child(self.location, f"{_BATCH}={batch_id}"))
+        if self.keys and batch_id > 0 and batch_id % FULL_WRITE_EVERY == 0:
+            rows = self._latest(stack([rows.withColumn(_BATCH, F.lit(batch_id)), self._written(before=batch_id)]))
+        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(batch_id))
 
     def read(self) -> DataFrame:
-        if not exists(self.spark, self.location):
-            return small_table(self.spark, [], self.schema)
-        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        rows = self.spark.read.schema(schema).parquet(self.location)
+        """The table as of the last batch that was written to its end."""
+        return self._latest(self._written())
+
+    def _folder(self, batch_id: int | str) -> str:
+        return child(self.location, f"{_BATCH}={batch_id}")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         return (latest_per_key(rows, self.keys, [_BATCH]) if self.keys else rows).drop(_BATCH)
 
+    def _written(self, before: float = math.inf) -> DataFrame:
+        markers = matching_paths(self.spark, child(self._folder("*"), "_SUCCESS"))
+        numbers = [int(marker.split("/")[-2].partition("=")[2]) for marker in markers]
+        batches = [number for number in numbers if number < before]
+        if self.keys and max(batches, default=0) >= FULL_WRITE_EVERY:
+            last_full = max(batches) // FULL_WRITE_EVERY * FULL_WRITE_EVERY
+            batches = [number for number in batches if number >= last_full]
+        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
+        if not batches:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*map(self._folder, batches))
+
 
 def start(
     changes: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: str, every: str | None = None

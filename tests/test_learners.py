@@ -124,7 +124,15 @@ def test_overlapping_trees_take_exact_newton_steps_and_fit_as_well(patterns, tab
 def test_wide_levels_are_summed_in_several_jobs_with_the_same_result(patterns, codes, monkeypatch):
     params = BoostParams(trees=2, depth=5, leaves=9, min_child_weight=3, overlap=False)
     expected = boost(patterns, params).predict(codes)
-    monkeypatch.setattr(growth, "NODES_PER_PASS", 2)
+    monkeypatch.setattr(growth, "MAX_TREE_ENTRIES", 1)
+    np.testing.assert_allclose(boost(patterns, params).predict(codes), expected)
+
+
+def test_many_blocks_are_added_on_the_executors_with_the_same_result(patterns, codes, monkeypatch):
+    params = BoostParams(trees=2, min_child_weight=3)
+    expected = boost(patterns, params).predict(codes)
+    for name, value in {"MAX_BLOCK_PATTERNS": 40, "FAN_IN": 3, "MAX_COLLECTED_BYTES": 1}.items():
+        monkeypatch.setattr(block_module, name, value)
     np.testing.assert_allclose(boost(patterns, params).predict(codes), expected)
 
 
