@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabscore.operators.ordering import with_position
 from tabscore.sources.tables import CSV_DIALECT, read_csv
-from tabscore.storage import MARK_SUCCESS, child, own_output
+from tabscore.storage import MARK_SUCCESS, child, matching_paths, own_output
 
 # The layout in which predictions are handed over.
 PREDICTION_HEADER = ("PassengerId", "Survived")
@@ -62,7 +62,8 @@ def write_reports(lines: DataFrame, folder: str, name: str, subject: str) -> Dat
 
     The subject is percent-encoded in the folder name, so that any text is safe there.
     """
-    location, suffix = own_output(lines.sparkSession, folder, name), ".tsv"
+    spark, suffix = lines.sparkSession, ".tsv"
+    location = own_output(spark, folder, name)
     (
         lines.withColumn("report", F.concat(F.url_encode(subject), F.lit(suffix)))
         .repartition("report")
@@ -73,7 +74,9 @@ def write_reports(lines: DataFrame, folder: str, name: str, subject: str) -> Dat
         .partitionBy("report")
         .text(location)
     )
-    reports = lines.sparkSession.read.schema("value string, report string").text(location, wholetext=True)
+    if not matching_paths(spark, child(location, "report=*")):
+        return lines.select(subject, "line_no", "line").limit(0)
+    reports = spark.read.schema("value string, report string").text(location, wholetext=True)
     return reports.select(
         F.url_decode(F.left("report", F.length("report") - len(suffix))).alias(subject),
         F.posexplode(F.split(F.rtrim("value", F.lit("\n")), "\n")).alias("line_no", "line"),

@@ -82,6 +82,11 @@ def test_reports_and_rankings_are_plain_ordered_files(spark, small_data, tmp_pat
     assert "[1.00,1.00]" in set(pd.read_parquet(tmp_path / "bin_detail").interval)
 
 
+def test_a_log_without_scores_gives_no_report(spark, tmp_path):
+    write_rows(tmp_path / "score_log.parquet", "score_log", [])
+    assert scores.ks_report(spark, str(tmp_path)).collect() == []
+
+
 def test_the_run_log_is_lossless_and_only_grows(spark, awkward_data, tmp_path):
     runs, log = read_table(spark, awkward_data, "run_log"), RunLog(spark, str(tmp_path / "log"))
     batches = log.backfill(runs)
