@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +12,8 @@ from tabscore.models.features import FeatureSpace
 from tabscore.models.patterns import from_codes
 from tabscore.models.trees import NODE, Tree
 from tabscore.operators.reshaping import small_table
-from tabscore.storage import MARK_SUCCESS, child, is_complete, own_output
+from tabscore.sources.sinks import read_document, write_document
+from tabscore.storage import child, is_complete
 from tabscore.workers import ship_library
 
 _SAVED_AS = "model"
@@ -65,8 +65,7 @@ class TreeEnsemble:
             "start": self.start,
             "logit_scale": self.logit_scale,
         }
-        document = small_table(spark, [[json.dumps(saved)]], "value string")
-        document.write.mode("overwrite").options(**MARK_SUCCESS).text(own_output(spark, folder, _SAVED_AS))
+        write_document(spark, saved, folder, _SAVED_AS)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -75,7 +74,7 @@ class TreeEnsemble:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeEnsemble:
         """Read what :meth:`save` wrote."""
-        saved = json.loads(spark.read.text(child(folder, _SAVED_AS)).first().value)
+        saved = read_document(spark, folder, _SAVED_AS)
         trees = tuple(map(Tree.from_dict, saved["trees"]))
         return cls(FeatureSpace.from_dict(saved["space"]), trees, saved["start"], saved["logit_scale"])
 

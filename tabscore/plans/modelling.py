@@ -24,7 +24,7 @@ from tabscore.plans import passengers
 from tabscore.plans.passengers import ID, LABEL
 from tabscore.plans.screening import categorical_counts, one_hot_counts
 from tabscore.session import run_concurrently
-from tabscore.sources.sinks import write_predictions, write_table
+from tabscore.sources.sinks import read_document, write_document, write_predictions, write_table
 from tabscore.sources.tables import Data
 from tabscore.storage import materialize
 
@@ -33,6 +33,7 @@ logger = logging.getLogger(__name__)
 TRAINS = f"role = '{splitting.TRAIN}'"
 IS_LABELLED = f"role <> '{splitting.SCORE}'"
 TO_SCORE = f"role = '{splitting.SCORE}'"
+_SAVED_SPACE = "feature_space"
 
 # Gives the condition under which a labelled passenger is a training row.
 TrainingRule = Callable[[SparkSession, Data], Column]
@@ -74,7 +75,12 @@ def one_hot_rows(spark: SparkSession, data: Data, rule: TrainingRule) -> tuple[D
 
 
 def one_hot_patterns(
-    spark: SparkSession, data: Data, rule: TrainingRule, settings: Settings, folds: int = 1, seed: int = 42
+    spark: SparkSession,
+    data: Data,
+    rule: TrainingRule,
+    settings: Settings,
+    folds: int = 1,
+    seed: int = splitting.DEFAULT_SEED,
 ) -> Patterns:
     """All passengers under the one-hot features, with a ``role`` and a stratified ``fold`` within it."""
     rows, numbers, flagged = one_hot_rows(spark, data, rule)
@@ -82,7 +88,7 @@ def one_hot_patterns(
 
 
 def one_hot_selection(
-    spark: SparkSession, data: Data, settings: Settings, folds: int = 1, seed: int = 42
+    spark: SparkSession, data: Data, settings: Settings, folds: int = 1, seed: int = splitting.DEFAULT_SEED
 ) -> Selection:
     """One-hot features and leaf flags, fitted and selected on the first 80% of the labelled passengers."""
     base = one_hot_patterns(spark, data, passengers.lowest_ids_train, settings, folds, seed)
@@ -124,9 +130,22 @@ def imputed_selection(spark: SparkSession, data: Data, rule: TrainingRule, setti
     return select_by_panel(with_leaf_flags(base, TRAINS, settings.leaf_trees), TRAINS, settings.panel)
 
 
-def refolded(patterns: Patterns, folds: int) -> Patterns:
-    """The same passengers and features, dealt into another number of folds."""
-    return _patterns(patterns.rows.drop("fold", "codes"), lambda: patterns.space, folds)
+def selected_imputed_patterns(
+    spark: SparkSession, data: Data, settings: Settings, folds: int, selection_dir: str | None
+) -> Patterns:
+    """All passengers in ``folds`` folds, under the :func:`imputed_selection` of all labelled ones.
+
+    That selection is the slowest step of the jobs that use it. With ``selection_dir`` it is read from the
+    output of an earlier ``select_multi_model`` run instead.
+    """
+    if selection_dir:
+        space = FeatureSpace.from_dict(read_document(spark, selection_dir, _SAVED_SPACE))
+        features = materialize(passengers.imputed_set(passengers.stacked(spark, data)))
+        rows = features.withColumn("role", splitting.role(all_labelled_train(spark, data), LABEL))
+    else:
+        chosen = imputed_selection(spark, data, all_labelled_train, settings).patterns
+        space, rows = chosen.space, chosen.rows.drop("fold", "codes")
+    return _patterns(rows, lambda: space, folds)
 
 
 def scored_rows(patterns: Patterns, model: TreeEnsemble) -> DataFrame:
@@ -166,11 +185,12 @@ def hand_over(scored: DataFrame, folder: str) -> DataFrame:
 
 
 def write_features(patterns: Patterns, folder: str) -> None:
-    """Write every passenger's feature vector, and the ``feature_names`` by their position in it, from 1."""
+    """Write every passenger's feature vector, the names by position from 1, and the fitted layout."""
     vectors = with_vectors(rows_with_leaves(patterns), patterns.space).select(ID, "role", LABEL, "features")
     names = small_table(patterns.spark, enumerate(patterns.space.names, start=1), "position int, feature string")
     write_table(vectors, folder, "features")
     write_table(names, folder, "feature_names")
+    write_document(patterns.spark, patterns.space.to_dict(), folder, _SAVED_SPACE)
 
 
 def report(spark: SparkSession, folder: str, **figures: float | None) -> None:

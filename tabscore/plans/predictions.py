@@ -1,4 +1,7 @@
-"""End-to-end jobs, from the raw passengers to an evaluation or a prediction file."""
+"""End-to-end jobs, from the raw passengers to an evaluation or a prediction file.
+
+Where a job takes ``selection_dir``, it can reuse the features that ``select_multi_model`` saved there.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +20,7 @@ from tabscore.models.patterns import Patterns, Split, fold_splits
 from tabscore.models.voting import Votes
 from tabscore.operators import metrics, score_tables
 from tabscore.operators.reshaping import stack
-from tabscore.operators.splitting import HOLDOUT, VALIDATION
+from tabscore.operators.splitting import HOLDOUT, TRAIN, VALIDATION
 from tabscore.plans import modelling
 from tabscore.plans.modelling import DEFAULTS, IS_LABELLED, TO_SCORE, TRAINS, Settings
 from tabscore.plans.passengers import ID, LABEL
@@ -52,7 +55,7 @@ def one_hot_boost_predict(
     patterns = modelling.one_hot_selection(spark, data, settings).patterns
     scored = modelling.scored_rows(patterns, boost(patterns, settings.one_hot, IS_LABELLED))
     folder = output_folder(spark, output_dir, "one_hot_boost_predict")
-    return modelling.hand_over(scored.replace(HOLDOUT, "train", "role"), folder)
+    return modelling.hand_over(scored.replace(HOLDOUT, TRAIN, "role"), folder)
 
 
 def categorical_boost_predict(
@@ -69,10 +72,14 @@ def categorical_boost_predict(
 
 
 def leaf_logistic_predict(
-    spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    selection_dir: str | None = None,
 ) -> DataFrame:
     """Impute, add leaf flags, select features, and predict with the best of five L1 logistic fold models."""
-    patterns = _five_fold_patterns(spark, data, settings)
+    patterns = modelling.selected_imputed_patterns(spark, data, settings, FOLDS, selection_dir)
     rows = _linear_inputs(patterns)
     with linear.LogisticTrainer(rows, patterns.space, LABEL, ["fold"]) as trainer:
         models = list(map_concurrently(spark, trainer.fit, [split.train for split in fold_splits(FOLDS)], FOLDS))
@@ -85,11 +92,15 @@ def leaf_logistic_predict(
 
 
 def leaf_boost_ks_cutoff_predict(
-    spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    selection_dir: str | None = None,
 ) -> DataFrame:
     """Predict with the boosted fold model that separates best by KS, at that fold's KS cut-off."""
     folder = output_folder(spark, output_dir, "leaf_boost_ks_cutoff_predict")
-    patterns = _five_fold_patterns(spark, data, settings)
+    patterns = modelling.selected_imputed_patterns(spark, data, settings, FOLDS, selection_dir)
     rows = patterns.attach(by_fold=predictions(boost_splits(patterns, settings.ks_cutoff, fold_splits(FOLDS, TRAINS))))
 
     def score(some: DataFrame) -> DataFrame:
@@ -113,10 +124,14 @@ def leaf_boost_ks_cutoff_predict(
 
 
 def voting_best_fold_predict(
-    spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    selection_dir: str | None = None,
 ) -> DataFrame:
     """Validate the five-model voting ensemble on five folds, and predict with the most accurate fold's."""
-    patterns = _five_fold_patterns(spark, data, settings)
+    patterns = modelling.selected_imputed_patterns(spark, data, settings, FOLDS, selection_dir)
     splits = [Split(train, f"{test} OR {TO_SCORE}") for train, test in fold_splits(FOLDS, TRAINS)]
     rows, votes = _fit_votes(patterns, splits, settings)
 
@@ -162,11 +177,6 @@ def log_entry(params: BoostParams, training_accuracy: float, holdout_accuracy: f
     }
 
 
-def _five_fold_patterns(spark: SparkSession, data: Data, settings: Settings) -> Patterns:
-    chosen = modelling.imputed_selection(spark, data, modelling.all_labelled_train, settings)
-    return modelling.refolded(chosen.patterns, FOLDS)
-
-
 def _linear_inputs(patterns: Patterns) -> DataFrame:
     """The rows with their leaves, and with the gaps closed that no group mean could fill."""
     filled = linear.fill_with_means(patterns.rows, patterns.space.field_names(NUMBER), TRAINS)

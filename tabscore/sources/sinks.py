@@ -1,4 +1,4 @@
-"""Writers for tables, ordered CSV files and text reports, each with the reader that matches it.
+"""Writers for tables, documents, ordered CSV files and text reports, with the readers that match them.
 
 A writer is given a folder and the name of its own output in it. A rerun replaces that output through
 Spark's overwrite mode and touches nothing else in the folder.
@@ -6,12 +6,14 @@ Spark's overwrite mode and touches nothing else in the folder.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.operators.ordering import with_position
+from tabscore.operators.reshaping import small_table
 from tabscore.sources.tables import CSV_DIALECT, read_csv
 from tabscore.storage import MARK_SUCCESS, child, matching_paths, own_output
 
@@ -27,6 +29,17 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def write_document(spark: SparkSession, content: dict, folder: str, name: str) -> None:
+    """Write fitted state of bounded size as one line of JSON."""
+    line = small_table(spark, [[json.dumps(content)]], "value string")
+    line.write.mode("overwrite").options(**MARK_SUCCESS).text(own_output(spark, folder, name))
+
+
+def read_document(spark: SparkSession, folder: str, name: str) -> dict:
+    """Read what :func:`write_document` wrote."""
+    return json.loads(spark.read.text(child(folder, name)).first().value)
+
+
 def write_sorted_csv(
     rows: DataFrame, folder: str, name: str, order: Sequence[Column | str], columns: Sequence[str] = ("*",)
 ) -> None:

@@ -302,6 +302,15 @@ def test_the_fold_with_the_largest_ks_sets_the_cutoff(spark, small_data, tmp_pat
         assert fold.ks_pct.iloc[0] == pytest.approx(100 * ks) and fold.cutoff.iloc[0] in cuts.round(3)
 
 
+def test_a_saved_selection_gives_the_same_predictions(spark, small_data, tmp_path, shared_selection):
+    learned_features.select_multi_model(spark, small_data, str(tmp_path), QUICK)
+    fresh, reused = (
+        predictions.leaf_boost_ks_cutoff_predict(spark, small_data, settings=QUICK, selection_dir=folder).collect()
+        for folder in (None, str(tmp_path))
+    )
+    assert sorted(fresh) == sorted(reused)
+
+
 def test_cross_validation_uses_every_training_row_once(spark, small_data, shared_selection):
     grid = {"trees": (1, 12)}
     folds = tuning.one_hot_boost_cross_validate(spark, small_data, grid=grid, settings=QUICK).toPandas()
