@@ -44,6 +44,7 @@ class Field(NamedTuple):
         return len(self.values) + (2 if self.kind == NUMBER else 1)
 
     def code(self) -> Column:
+        """A row's code: the place of its level, or of the first threshold not below its number."""
         if self.kind != NUMBER:
             place = F.array_position(constant(list(self.values), "array<string>"), column(self.name).cast("string"))
             return F.coalesce(place, F.lit(0))

@@ -33,6 +33,8 @@ from tabscore.storage import materialize
 # The most patterns in a cell, and the most (pattern, tried feature) pairs in one level of a subtree.
 MAX_CELL_PATTERNS = 50_000
 MAX_CELL_PAIRS = 4_000_000
+# The shuffle is sized so that one task finishes cells with about this many patterns in all.
+MAX_TASK_PATTERNS = 1_000_000
 # The most histogram entries that one job returns for a batch of trees.
 MAX_PASS_ENTRIES = 2_000_000
 
@@ -125,15 +127,14 @@ def deep_forests(blocks: Blocks, params: ForestParams, importance_split: int | N
     }
     context = blocks.spark.sparkContext
     cells = sum(len(trunk.tree.leaves()) for trunk in trunks.values())
-    tasks = min(cells, max(4 * context.defaultParallelism, len(trunks) * blocks.size // (20 * MAX_CELL_PATTERNS)))
+    tasks = min(cells, max(4 * context.defaultParallelism, len(trunks) * blocks.size // MAX_TASK_PATTERNS))
     place = partial(_place, blocks.space, trunks, math.ceil(blocks.size / cell_size))
-    finish = partial(_finish_cell, blocks.space, params, trunks)
     grown = (
         blocks.tallies.withColumn("hash", F.xxhash64("codes"))
         .mapInArrow(place, _PLACED)
         .repartition(tasks, *_CELL)
         .groupBy(*_CELL)
-        .applyInArrow(lambda cell: finish(cell), _GROWN)
+        .applyInArrow(lambda cell: _finish_cell(blocks.space, params, trunks, cell), _GROWN)
     )
     return GrownForests(params, blocks.space, trunks, materialize(grown))
 
@@ -215,4 +216,5 @@ def _finish_cell(
 
 
 def _pairs(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of ``[positives, rows]`` lists as complex sums."""
     return column.combine_chunks().flatten().to_numpy().view(complex)

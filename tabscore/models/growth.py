@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -140,6 +140,7 @@ class Grower:
         return self._waiting[-1][1] if self._waiting else np.arange(0)
 
     def accept(self, result: NodeSums) -> None:
+        """Update the leaf values, split the nodes that were wanted, and queue their children."""
         self.sums = result.totals
         self.tree = self.tree.with_values(self.rules.criterion.value(self._with_inner_nodes(self.sums)))
         if self.is_complete:
@@ -182,24 +183,32 @@ class Grower:
         if not len(rows):
             return
         best, chosen = best[rows], self._allowed[best[rows]]
-
-        parents, subsets = self.tree.nodes[nodes[rows]], self.tree.subsets
+        parents = self.tree.nodes[nodes[rows]]
         for field in ("feature", "column", "low", "high"):
             parents[field] = getattr(candidates, field)[chosen]
-        parents["gain"], parents["left"] = gains[rows, best], len(self.sums) + 2 * np.arange(len(rows))
+        parents["gain"] = gains[rows, best]
         for column in level_ranks.keys() & set(parents["column"].tolist()):
-            own = np.flatnonzero(parents["column"] == column)
-            sent_right = np.zeros((len(own), candidates.widest), bool)
-            sent_right[:, : level_ranks[column].shape[1]] = level_ranks[column][rows[own]] > parents["high"][own, None]
-            parents["high"][own], parents["subset"][own] = MAX_CODE, len(subsets) + np.arange(len(own))
-            subsets = np.concatenate([subsets, sent_right])
-
-        child_sums = np.column_stack([left[rows, best], totals[rows, 0] - left[rows, best]]).reshape(-1)
-        children = leaf_nodes(len(self.sums) + np.arange(len(child_sums)), self.rules.criterion.value(child_sums))
-        all_nodes = np.concatenate([self.tree.nodes, children], dtype=children.dtype)
-        all_nodes[nodes[rows]] = parents
-        self.tree = Tree(all_nodes, subsets, max(self.tree.depth, depth + 1))
-        self.sums = np.concatenate([self.sums, child_sums])
+            self._ranges_to_subsets(parents, column, level_ranks[column][rows])
+        self._add_children(nodes[rows], parents, left[rows, best], depth)
+
+    def _ranges_to_subsets(self, parents: np.ndarray, column: int, level_ranks: np.ndarray) -> None:
+        """Restate the splits on a category, found as ranges of sorted levels, as sets of its codes."""
+        own, subsets = np.flatnonzero(parents["column"] == column), self.tree.subsets
+        sent_right = np.zeros((len(own), self.candidates.widest), bool)
+        sent_right[:, : level_ranks.shape[1]] = level_ranks[own] > parents["high"][own, None]
+        parents["high"][own], parents["subset"][own] = MAX_CODE, len(subsets) + np.arange(len(own))
+        self.tree = replace(self.tree, subsets=np.concatenate([subsets, sent_right]))
+
+    def _add_children(self, places: np.ndarray, parents: np.ndarray, left_sums: np.ndarray, depth: int) -> None:
+        """Put ``parents`` in place of the leaves at ``places``, and append two new leaves for each."""
+        first = len(self.sums)
+        sums = np.column_stack([left_sums, self.sums[places] - left_sums]).reshape(-1)
+        children = leaf_nodes(first + np.arange(len(sums)), self.rules.criterion.value(sums))
+        parents["left"] = first + 2 * np.arange(len(parents))
+        nodes = np.concatenate([self.tree.nodes, children], dtype=children.dtype)
+        nodes[places] = parents
+        self.tree = Tree(nodes, self.tree.subsets, max(self.tree.depth, depth + 1))
+        self.sums = np.concatenate([self.sums, sums])
 
     def _sort_levels(self, shifted: np.ndarray, column: int, totals: np.ndarray) -> np.ndarray:
         """Reorder a category's part of the histograms in place, and return each level's new place."""

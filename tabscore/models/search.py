@@ -25,6 +25,8 @@ _LENGTH_SCALE, _NOISE, _OPTIONS = 0.5, 0.01, 1000
 
 
 class Trial(NamedTuple):
+    """One set of parameters and its score in each fold; higher is better."""
+
     candidate: Candidate
     fold_scores: list[float]
 
@@ -59,6 +61,7 @@ def first_best(scores: Sequence[float]) -> int:
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
+    """The trial with the highest mean score, the earliest on ties."""
     return trials[first_best([trial.mean for trial in trials])]
 
 

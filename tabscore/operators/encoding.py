@@ -6,7 +6,7 @@ it stays short however many levels there are, and unlike column names it tells `
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,19 +55,22 @@ def set_flags(columns: Sequence[str]) -> Column:
     return F.sort_array(F.array_compact(F.array(*[flag_name(name, column(name)) for name in columns])))
 
 
-def align_flags(rows: DataFrame, flags: str, layout: Sequence[str], available: Collection[str]) -> DataFrame:
-    """Conform separately encoded rows, whose own flags are ``available``, to a training ``layout``.
+def align_flags(rows: DataFrame, flags: str, layout: Sequence[str]) -> DataFrame:
+    """Conform separately encoded rows to the flags of a training ``layout``.
 
     ``aligned`` has a 0 or 1 per name of the layout, or null where the rows have no such flag at all.
     ``dropped`` lists the row's flags that the layout lacks. Both are built once per distinct list of flags.
     """
     names = constant(list(layout), "array<string>")
+    combinations = materialize(rows.select(flags).distinct())
+    in_layout = combinations.select(F.explode(F.array_intersect(flags, names))).distinct()
+    available = {name for (name,) in in_layout.collect()}
     shared = constant([name if name in available else None for name in layout], "array<string>")
     conformed = {
         "aligned": F.transform(shared, lambda name: F.array_contains(flags, name).cast("int")),
         "dropped": F.filter(flags, lambda name: ~F.array_contains(names, name)),
     }
-    return rows.join(as_lookup(rows.select(flags).distinct().withColumns(conformed)), flags)
+    return rows.join(as_lookup(combinations.withColumns(conformed)), flags)
 
 
 def fit_ordinal_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

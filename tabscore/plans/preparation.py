@@ -96,13 +96,9 @@ def align_scoring_columns(spark: SparkSession, data: Data) -> DataFrame:
     """Conform separately one-hot encoded scoring rows to the training table's flags and their order."""
     training = passengers.with_base_features(passengers.training_table(spark, data))
     scoring = passengers.with_base_features(passengers.scoring_table(spark, data))
-    layout, available = run_concurrently(
-        spark,
-        lambda: encoding.flag_names(encoding.collect_levels(training, ALIGNED_COLUMNS)),
-        lambda: set(encoding.flag_names(encoding.collect_levels(scoring, ALIGNED_COLUMNS))),
-    )
+    layout = encoding.flag_names(encoding.collect_levels(training, ALIGNED_COLUMNS))
     flagged = scoring.select(ID, encoding.set_flags(ALIGNED_COLUMNS).alias("flags"))
-    return encoding.align_flags(flagged, "flags", layout, available).drop("flags")
+    return encoding.align_flags(flagged, "flags", layout).drop("flags")
 
 
 def standard_scale(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:

@@ -27,12 +27,15 @@ class SnapshotTable:
     location: str
 
     def exists(self) -> bool:
+        """Whether any snapshot is complete."""
         return bool(self._versions("/_SUCCESS"))
 
     def read(self) -> DataFrame:
+        """The last complete snapshot."""
         return self.spark.read.parquet(child(self.location, f"v{max(self._versions('/_SUCCESS'))}"))
 
     def write(self, rows: DataFrame) -> None:
+        """Add ``rows`` as a snapshot, numbered after all others, complete or not."""
         version = max(self._versions(""), default=0) + 1
         rows.write.options(**MARK_SUCCESS).parquet(child(self.location, f"v{version}"))
 

@@ -39,6 +39,7 @@ class ResultTable:
     keys: Sequence[str] = ()
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the rows of one micro-batch; fit for ``foreachBatch``."""
         if self.keys and batch_id > 0 and batch_id % FULL_WRITE_EVERY == 0:
             rows = self._latest(stack([rows.withColumn(_BATCH, F.lit(batch_id)), self._written(before=batch_id)]))
         rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(batch_id))
