@@ -116,7 +116,8 @@ def shallow_forests(blocks: Blocks, params: ForestParams) -> list[TreeEnsemble]:
 
 def deep_forests(blocks: Blocks, params: ForestParams, importance_split: int | None = None) -> GrownForests:
     """Grow one forest per split and score its test patterns; one of them may also measure importances."""
-    tried = features_tried(params.split_features, len(blocks.space.features))
+    space = blocks.space
+    tried = features_tried(params.split_features, len(space.features))
     cell_size = min(MAX_CELL_PATTERNS, MAX_CELL_PAIRS // max(tried, 1), max(blocks.size * 2 // 3, 8))
     count = min(params.trunks, params.trees)
     trunks = {
@@ -128,15 +129,15 @@ def deep_forests(blocks: Blocks, params: ForestParams, importance_split: int | N
     context = blocks.spark.sparkContext
     cells = sum(len(trunk.tree.leaves()) for trunk in trunks.values())
     tasks = min(cells, max(4 * context.defaultParallelism, len(trunks) * blocks.size // MAX_TASK_PATTERNS))
-    place = partial(_place, blocks.space, trunks, math.ceil(blocks.size / cell_size))
+    place = partial(_place, space, trunks, math.ceil(blocks.size / cell_size))
     grown = (
         blocks.tallies.withColumn("hash", F.xxhash64("codes"))
         .mapInArrow(place, _PLACED)
         .repartition(tasks, *_CELL)
         .groupBy(*_CELL)
-        .applyInArrow(lambda cell: _finish_cell(blocks.space, params, trunks, cell), _GROWN)
+        .applyInArrow(lambda cell: _finish_cell(space, params, trunks, cell), _GROWN)
     )
-    return GrownForests(params, blocks.space, trunks, materialize(grown))
+    return GrownForests(params, space, trunks, materialize(grown))
 
 
 def _grow_from_histograms(
