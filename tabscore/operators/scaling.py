@@ -28,8 +28,12 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
         """Measure all columns in one scan."""
-        numbers = [nan_to_null(column(name).cast("double")) for name in columns]
-        measured = rows.agg(*[F.struct(F.avg(number), F.stddev_pop(number)) for number in numbers]).first()
+
+        def moments(number: Column) -> Column:
+            # Merging partial results can leave a constant column with a deviation of rounding noise.
+            return F.struct(F.avg(number), F.when(F.min(number) < F.max(number), F.stddev_pop(number)))
+
+        measured = rows.agg(*[moments(nan_to_null(column(name).cast("double"))) for name in columns]).first()
         return cls({name: (mean, deviation or 1.0) for name, (mean, deviation) in zip(columns, measured, strict=True)})
 
     def z_score(self, name: str) -> Column:

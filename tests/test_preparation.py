@@ -47,6 +47,12 @@ def test_a_saved_scaler_handles_constant_and_empty_columns(spark, tmp_path):
     assert (scaled.z_varies, scaled.z_constant, scaled.z_empty) == (3, 2, None)
 
 
+def test_rounding_noise_does_not_give_a_constant_column_a_deviation(spark):
+    constants = [f"{step / 10}D AS c{step}" for step in range(1, 30)]
+    rows = spark.range(151, numPartitions=7).selectExpr(*constants)
+    assert {deviation for _, deviation in Scaler.fit(rows, rows.columns).moments.values()} == {1.0}
+
+
 def test_conforming_reorders_casts_adds_and_drops(spark):
     rows = conform(spark.createDataFrame([("x", 2)], "extra string, b int"), StructType.fromDDL("a int, b double"))
     assert rows.dtypes == [("a", "int"), ("b", "double")] and tuple(rows.first()) == (None, 2.0)
