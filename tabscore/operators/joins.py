@@ -21,15 +21,27 @@ def as_lookup(table: DataFrame) -> DataFrame:
     A larger table is joined by a shuffle. Because it is stored rather than the output of an
     aggregation, adaptive execution is then free to split the other side's hot keys.
     """
-    fixed_size = _BYTES_PER_FIELD * len(table.columns)
-    sizes = [str(fixed_size)] + [
-        f"coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)"
-        for field in table.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
-    stored, surely_too_many = materialize(table), BROADCAST_LIMIT_BYTES // fixed_size + 1
-    ((size,),) = stored.coalesce(1).limit(surely_too_many).selectExpr(f"sum({' + '.join(sizes)})").collect()
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_LIMIT_BYTES else stored
+    stored = materialize(table)
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, size: str, spread_by: Sequence[str]) -> DataFrame:
+    """Left-join a ``summary`` with one row per ``key``, whose column ``size`` counts the rows of that key.
+
+    A summary that measures small is broadcast. Otherwise the keys with more rows than an even shuffle
+    partition, of which there are fewer than partitions, are salted by the columns ``spread_by``, and only
+    their summaries are copied.
+    """
+    stored = materialize(summary)
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, "left")
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (total,) = stored.agg(F.sum(size)).first()
+    hot = [digest for (digest,) in stored.where(F.col(size) > total / parts).select(F.xxhash64(key)).collect()]
+    salts = F.when(F.xxhash64(key).isin(hot), parts).otherwise(1).cast("long")
+    copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
@@ -78,3 +90,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
     """
     newest_first = Window.partitionBy(*keys).orderBy(*[F.col(name).desc() for name in recency])
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    fixed_size = _BYTES_PER_FIELD * len(stored.columns)
+    sizes = [str(fixed_size)] + [
+        f"coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)"
+        for field in stored.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    surely_too_many = BROADCAST_LIMIT_BYTES // fixed_size + 1
+    ((size,),) = stored.coalesce(1).limit(surely_too_many).selectExpr(f"sum({' + '.join(sizes)})").collect()
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
