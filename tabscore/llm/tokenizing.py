@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,59 +19,72 @@ ID_TYPE = np.dtype("<u4")
 MAX_CACHE_BYTES = 128 * 1024 * 1024
 _BYTES_PER_ENTRY = 130
 _BATCH_BYTES = 4 * 1024 * 1024
-_WORDS_PER_CALL = 500
-_PROBE = " It's  3 o'clock,\n\tsay the Café's clocks. "
+# The Latin letters, which no normalisation combines with each other, and a word of them with its punctuation.
+_LATIN = "".join(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
+_PLAIN_WORD = re.compile(f"([{_LATIN}]+)([!-@]*)")
+_PROBE = f" It's  3 o'clock,\n\tsay the CAFÉ's 12 clocks?! {_LATIN}."
 
 
 class Encoder:
     """Encodes texts exactly as a ``tokenizers`` definition does, without adding special tokens.
 
-    If the tokenizer discards white space, a text's ids are those of its words in a row. Words repeat so
-    much that remembering them saves nine tenths of the work. Any other tokenizer is given whole texts.
+    If the tokenizer discards white space and cuts punctuation off words, a text's ids are those of its words in
+    a row. Words repeat so much that remembering them saves nine tenths of the work, and a plain new word goes
+    straight to the tokenizer's model. A tokenizer that fails a probe of this is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._whole(_PROBE) == b"".join(self._encode_words(_PROBE.split()))
+        self._model = self._tokenizer.model
+        self._spellings = {ord(letter): self._spell(letter) for letter in _LATIN}
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        may_cut_words = any(content[0].isalpha() or " " in content for content in added)
+        self.by_word = not may_cut_words and self._word_by_word(pa.array([_PROBE])) == [self._whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         for rows in slices_by_weight(pc.binary_length(texts).to_numpy(), _BATCH_BYTES):
-            yield from self._word_by_word(texts[rows]) if self._by_word else map(self._whole, texts[rows].to_pylist())
+            yield from self._word_by_word(texts[rows]) if self.by_word else map(self._whole, texts[rows].to_pylist())
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
+        if self._known_bytes > MAX_CACHE_BYTES:
+            self._known, self._known_bytes = {}, 0
         split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
+        coded, known = split.flatten().dictionary_encode(), self._known.get
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(words)
-        ids = pa.array([self._known[word] for word in words], pa.binary()).take(coded.indices)
+        ids = pa.array([known(word) or self._learn(word) for word in words], pa.binary()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def _learn(self, words: list[str]) -> None:
-        if self._known_bytes > MAX_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [word for word in words if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            encoded = self._encode_words(some)
-            self._known.update(zip(some, encoded, strict=True))
-            self._known_bytes += _BYTES_PER_ENTRY * len(some) + sum(map(len, some)) + sum(map(len, encoded))
+    def _learn(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            ids = self._whole(word)
+        elif plain[2]:
+            ids = b"".join([self._known.get(part) or self._learn(part) for part in plain.groups()])
+        else:
+            ids = _pack([token.id for token in self._model.tokenize(word.translate(self._spellings))])
+        self._known[word] = ids
+        self._known_bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
+        return ids
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        starts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[start:end] for start, end in pairwise(starts.tolist())]
+    def _spell(self, letter: str) -> str:
+        """A letter as the model sees it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter is not None else normal
 
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
     """The worker's encoder, whose remembered words serve one task after another."""
     return Encoder(definition)
+
+
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
