@@ -41,7 +41,7 @@ def first_of_equals(ordered: np.ndarray) -> np.ndarray:
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order. For integers, sorting is several times faster than ``np.unique``."""
     ordered = np.sort(values)
-    return ordered[first_of_equals(ordered)]
+    return ordered.compress(first_of_equals(ordered))
 
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:

@@ -30,12 +30,12 @@ from tabscore.storage import materialize
 _SPACE = ord(" ")
 # Stands between texts and equals no character of a passage.
 _FENCE = 0
-# A band starts at every 32nd diagonal.
-_BAND_BITS = 5
+# A band starts at every 16th diagonal.
+_BAND_BITS = 4
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # The most shared q-grams, and the most alignments, that a task works on at a time.
 _HITS_AT_ONCE = 1_000_000
-_ALIGNMENTS_AT_ONCE = 4_096
+_ALIGNMENTS_AT_ONCE = 2_048
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class MatchParams:
     passage: int = 80
     stride: int = 10
     error_rate: float = 0.1
-    q: int = 7
+    q: int = 8
     min_length: int = 20
     shard_characters: int = 2_000_000
 
@@ -148,7 +148,7 @@ class PassageIndex:
         diagonals = positions - places
         hits = (diagonals >> _BAND_BITS << 32) + places
         in_overlap = diagonals & ((1 << _BAND_BITS) - 1) < self.params.max_edits
-        hits = np.sort(np.concatenate([hits, hits.compress(in_overlap) - (1 << 32)]))
+        hits = distinct(np.concatenate([hits, hits.compress(in_overlap) - (1 << 32)]))
         # A hit can be the first of a region only if enough others follow it within a passage's length.
         enough = np.arange(-1, len(hits) - 1) + self.threshold_at.take(hits & 0xFFFFFFFF)
         leading = hits.compress(hits.take(enough, mode="clip") - hits < self.params.passage)
@@ -165,19 +165,20 @@ class PassageIndex:
         self, points: np.ndarray, bands: np.ndarray, passages: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Align each whole passage with any stretch of text inside its band, and keep those within budget."""
-        width, starts, lengths = (1 << _BAND_BITS) + self.params.max_edits, self.starts[passages], self.lengths[passages]
-        corners, longest = starts + (bands << _BAND_BITS), int(lengths.max())
+        starts, lengths = self.starts[passages], self.lengths[passages]
+        width, corners = (1 << _BAND_BITS) + self.params.max_edits, starts + (bands << _BAND_BITS)
+        offsets = np.arange(lengths.max() + width)[:, None]
         # The last point is a fence, which also stands in for everything outside the batch.
-        text = points[np.clip(corners[:, None] + np.arange(longest + width), -1, len(points) - 1)]
-        wanted = self.points.take(starts[:, None] + np.arange(longest), mode="clip")
-        steps = np.arange(width, dtype=np.int32)
-        costs = np.zeros((len(passages), width), np.int32)
-        for row in range(longest):
-            updated = costs + (text[:, row : row + width] != wanted[:, row, None])
-            np.minimum(updated[:, :-1], costs[:, 1:] + 1, out=updated[:, :-1])
-            updated = np.minimum.accumulate(updated - steps, axis=1) + steps
-            np.copyto(costs, updated, where=(row < lengths)[:, None])
-        edits, ends = costs.min(axis=1), corners + lengths + costs.argmin(axis=1)
+        text = points.take(np.clip(corners + offsets, -1, len(points) - 1))
+        costs = np.zeros((width, len(passages)), np.int16)
+        for row, wanted in enumerate(self.points.take(starts + offsets[:-width], mode="clip")):
+            updated = costs + (text[row : row + width] != wanted)
+            np.minimum(updated[:-1], costs[1:] + 1, out=updated[:-1])
+            # Any run of inserted characters that the budget allows is a sum of these powers of two.
+            for run in (1 << bit for bit in range(self.params.max_edits.bit_length())):
+                np.minimum(updated[run:], updated[:-run] + run, out=updated[run:])
+            costs = updated if row < lengths.min() else np.where(row < lengths, updated, costs)
+        edits, ends = costs.min(axis=0), corners + lengths + costs.argmin(axis=0)
         within = edits <= self.budgets[passages]
         return passages[within], ends[within], edits[within]
 
