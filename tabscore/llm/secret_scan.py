@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from tabscore.llm.text import from_texts, text_of
 
 # The well-known forms by kind: a pattern whose group is the secret, and the least length of that group.
 PATTERNS = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
     "access": (r"(AKIA[A-Z0-9]+)", 16),
     "hex": (r"([0-9a-f]{32,})", 32),
 }
@@ -38,6 +39,7 @@ PLACEHOLDER = "<SECRET>"
 MAX_EXAMPLES = 6_000
 OUTSIDE, BEGIN, INSIDE = range(3)
 
+_ANY_PATTERN = "|".join(pattern for pattern, _ in PATTERNS.values())
 _PASSAGE_LENGTH = 160
 _EXAMPLES_PER_STEP = 200
 
@@ -55,7 +57,7 @@ def pattern_spans(text: str) -> list[Span]:
     return [
         Span(kind, *match.span(1))
         for kind, (pattern, shortest) in PATTERNS.items()
-        for match in re.finditer(pattern, text)
+        for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= shortest
     ]
 
@@ -85,7 +87,9 @@ class SecretScanner:
 
     def scan(self, texts: Sequence[str]) -> list[list[Span]]:
         """Each text's pattern spans, and the tagged spans that none of them covers, by start and then kind."""
-        found = [pattern_spans(text) for text in texts]
+        # Arrow's automaton rules out most texts many times faster than ``re``, but gives no offsets.
+        suspects = pc.match_substring_regex(pa.array(texts, pa.string()), _ANY_PATTERN).to_pylist()
+        found = [pattern_spans(text) if suspect else [] for text, suspect in zip(texts, suspects, strict=True)]
         covered: dict[int, np.ndarray] = {}
         for owner, start, end in self._tagged_spans(texts):
             if owner not in covered:
