@@ -1,14 +1,15 @@
 """Scoring texts for toxicity after their disguised words have been restored.
 
-One insult makes a text toxic, however long it is. The score is therefore a noisy OR: every *cue*, a word or
-the stem that it begins with, has a chance of making its text toxic, and a text is clean if all of its cues
-fail. The cues and their chances are learned from labelled texts, in any language.
+One insult makes a text toxic, however long it is. The score is therefore a noisy OR: every *cue* has a chance
+of making its text toxic, and a text is clean if all of its cues fail. A cue is a word, or a stem that words
+begin with, occurring at least once or at least twice. Cues and chances are learned from labelled texts, in any
+language.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,14 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.names import column
-from tabscore.llm.arrays import distinct, runs
+from tabscore.llm.arrays import first_of_equals, runs, shifted
 from tabscore.llm.deobfuscation import Deobfuscator
 from tabscore.llm.sampling import sample_per_label
 from tabscore.llm.text import MAX_BATCH_TEXTS, SpanHashes, TextBatch, characters, from_texts, text_of, text_slices
 
 STEM_LENGTHS = range(3, 9)
-# A cue is the upper part of a hash, which leaves room for a text's number in its batch.
-_OWNER_BITS = (MAX_BATCH_TEXTS - 1).bit_length()
+# A stem's hash is a multiple of this, which leaves room for a text's number in its batch and one more bit.
+_STEM = 2 * MAX_BATCH_TEXTS
 _FILTER_SIZE = 1 << 18
 _CUES_PER_COUNT = 2_000_000
 # The chances that a fit tries for each cue, as hazards: minus the log of the chance to fail.
@@ -43,7 +44,7 @@ class ToxicityParams:
 
     max_examples: int = 20_000
     candidates: int = 2_000
-    min_gain: float = 6.0
+    min_gain: float = 4.5
 
 
 @dataclass(frozen=True, eq=False)
@@ -105,26 +106,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id"
     return docs.select(column(doc_id).alias("doc_id"), model.score(text).alias("score"))
 
 
-def _cues(batch: TextBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The texts and hashes of all whole words, then of all stems of each length."""
+def _stems(batch: TextBatch) -> Iterator[np.ndarray]:
+    """The whole words, then the stems of each length, as hashes that end in the number of their text."""
     starts, ends = map(np.ascontiguousarray, runs(characters().is_letter.take(batch.points)))
-    owners, hashes, shift = batch.owners(starts), SpanHashes(batch.points), np.uint64(_OWNER_BITS + 1)
-    yield owners, (~hashes(starts, ends) >> shift).view(np.int64)
+    owners, hashes = batch.owners(starts), SpanHashes(batch.points)
+    yield ~hashes(starts, ends).view(np.int64) & -_STEM | owners
     for length in STEM_LENGTHS:
-        long_enough = np.flatnonzero(ends - starts >= length)
-        owners, starts, ends = owners.take(long_enough), starts.take(long_enough), ends.take(long_enough)
-        yield owners, (hashes(starts, starts + length) >> shift).view(np.int64)
+        longer = np.flatnonzero(ends - starts > length)
+        owners, starts, ends = owners.take(longer), starts.take(longer), ends.take(longer)
+        yield hashes(starts, starts + length).view(np.int64) & -_STEM | owners
+
+
+def _cues(stems: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of cue and text. A stem gives an even cue, and the next number if it occurs again."""
+    ordered = np.sort(np.concatenate(list(stems)))
+    first = first_of_equals(ordered)
+    found = np.concatenate([ordered[first], ordered[~first & shifted(first, 1)] + MAX_BATCH_TEXTS])
+    return found // MAX_BATCH_TEXTS, found % MAX_BATCH_TEXTS
 
 
 def _occurrences(batch: TextBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the place in ``wanted`` of a cue that it holds, ordered by text."""
-    may_be_wanted, pairs = np.zeros(_FILTER_SIZE, bool), []
-    may_be_wanted[wanted & (_FILTER_SIZE - 1)] = True
-    for owners, cues in _cues(batch):
-        likely = np.flatnonzero(may_be_wanted.take(cues & (_FILTER_SIZE - 1)))
-        places = np.searchsorted(wanted, cues[likely])
-        pairs.append((owners[likely] << 32 | places)[wanted.take(places, mode="clip") == cues[likely]])
-    found = distinct(np.concatenate(pairs))
+    """The pairs of a text and the place in ``wanted`` of a cue that it holds, ordered by text."""
+    may_be_wanted = np.zeros(_FILTER_SIZE, bool)
+    may_be_wanted[wanted // 2 & _FILTER_SIZE - 1] = True
+    cues, owners = _cues(stems[may_be_wanted.take(stems // _STEM & _FILTER_SIZE - 1)] for stems in _stems(batch))
+    places = np.searchsorted(wanted, cues)
+    found = np.sort((owners << 32 | places)[wanted.take(places, mode="clip") == cues])
     return found >> 32, (found & 0xFFFFFFFF).astype(np.int32)
 
 
@@ -158,8 +165,7 @@ def _count_cues(deobfuscator: Deobfuscator, batches: Iterator[pa.RecordBatch]) -
 
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            pairs = [cues << _OWNER_BITS | owners for owners, cues in _cues(deobfuscator.restore(texts))]
-            cues, owners = np.divmod(distinct(np.concatenate(pairs)), 1 << _OWNER_BITS)
+            cues, owners = _cues(_stems(deobfuscator.restore(texts)))
             pending.append(cues << 1 | batch["label"][rows].to_numpy()[owners])
             if sum(map(len, pending)) > _CUES_PER_COUNT:
                 yield counted()
