@@ -91,7 +91,7 @@ class LinearChainCrf:
             lefts = np.arange(0, scores.shape[2] - 1, 2)
             entering, leaving = tags[: len(lefts)], tags[1 : len(lefts) + 1]
             tags = np.full(scores.shape[2] + 1, tags[-1])
-            tags[lefts] = entering
+            tags[lefts], tags[lefts + 2] = entering, leaving
             tags[lefts + 1] = (scores[entering, :, lefts] + scores[:, leaving, lefts + 1].T).argmax(axis=1)
         return tags[1:]
 
