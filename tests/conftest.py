@@ -51,14 +51,20 @@ def spread_out(configure):
 
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -1,22 +1,19 @@
 """Helpers for comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-from tabscore.sources.tables import SCHEMAS
-
 
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB statement over the tables in ``folder``."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     result = connection.sql(sql)
     return list(result.columns), result.fetchall()
 
@@ -49,6 +46,21 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Gives a list that receives the physical plans of all queries run inside the block, checkpoints included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_id():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = newest_id()
+    yield plans
+    executions = map(store.execution, range(before + 1, newest_id() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
