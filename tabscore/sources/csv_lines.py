@@ -7,13 +7,14 @@ this applies to streams too, and a bad line cannot affect its neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.names import constant
+from tabscore.operators.joins import join_summary
 from tabscore.operators.ordering import with_position
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote at all. The possessive
@@ -72,17 +73,27 @@ def check_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     ``reason`` is null for an accepted line and ``header`` for line 1. Otherwise it is the first of
     ``blank``, ``quotes``, ``field_count``, ``missing_id`` and ``bad_number`` that applies.
     """
-    texts = {name: f"_field_{place}" for place, name in enumerate(layout.fields)}
-    numbers = [name for name, kind in layout.fields.items() if kind != "string"]
-    unreadable = " OR ".join(f"{texts[name]} IS NOT NULL AND {name} IS NULL" for name in numbers) or "false"
-    reason = f"""coalesce(reason, CASE
-        WHEN _field_0 IS NULL THEN 'missing_id' WHEN {unreadable} THEN 'bad_number' END)"""
-    return (
-        _split(lines, layout)
-        .select("*", _once(**{name: F.expr(_typed(texts[name], kind)) for name, kind in layout.fields.items()}))
-        .withColumn("reason", F.expr(reason))
-        .drop(*texts.values())
-    )
+    return _check_fields(_split(lines, layout), layout)
+
+
+def check_by_header(lines: DataFrame, layout: CsvLayout, titles: Mapping[str, str]) -> DataFrame:
+    """Like :func:`check_lines`, with each file's fields where its own header has their ``titles``.
+
+    A valid header names every field once, in any order; it may lack the optional one and have others. It is
+    left out of the result. Under an invalid one, all lines of the file have the reason ``header``.
+    """
+    header = F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("line")
+    files = lines.groupBy("file_name").agg(header, F.count("*").alias("_lines")).withColumn("_pieces", _pieces())
+    is_valid, places = F.lit(True), []
+    for name in layout.fields:
+        times = F.array_size("_pieces") - F.array_size(F.array_remove("_pieces", titles[name]))
+        is_valid &= times.between(0 if name == layout.optional else 1, 1)
+        places.append((F.array_position("_pieces", titles[name]) - 1).cast("int"))
+    width = F.when(is_valid, F.array_size("_pieces")).alias("_width")
+    headers = files.select("file_name", "_lines", width, F.array(*places).alias("_places"))
+    body = join_summary(lines, headers, "file_name", "_lines", ["line_no"]).where("line_no > 1 OR _width IS NULL")
+    fields = _fields(body, "_width IS NULL", "_width", [f"_places[{place}]" for place in range(len(places))])
+    return _check_fields(fields.drop("_lines", "_width", "_places"), layout)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -122,23 +133,46 @@ def infer_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def _split(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add the text of every field of the layout as ``_field_N``, null if empty, or else a ``reason``."""
-    pieces = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD_TEXT), 1)
-    reason = f"""CASE WHEN line_no = 1 THEN '{HEADER}' WHEN line = '' THEN 'blank' WHEN _pieces IS NULL THEN 'quotes'
-        WHEN array_size(_pieces) <> {len(layout.fields)} - _absent THEN 'field_count' END AS reason"""
+    """:func:`_fields` in the order of the layout, below a header that is not read."""
     optional = list(layout.fields).index(layout.optional) if layout.optional else len(layout.fields)
+    places = [
+        f"if(_absent = 0, {place}, {-1 if place == optional else place - (place > optional)})"
+        for place in range(len(layout.fields))
+    ]
+    marked = lines.withColumn("_absent", layout.lacks_optional().cast("int"))
+    return _fields(marked, "line_no = 1", f"{len(places)} - _absent", places).drop("_absent")
 
-    def text(place: int) -> str:
-        if_absent = "NULL" if place == optional else place - (place > optional)
-        piece = f"get(_pieces, if(_absent = 0, {place}, {if_absent}))"
-        return f"if(reason IS NULL AND {piece} <> '', {piece}, NULL) AS _field_{place}"
 
-    sound_pieces = F.when(F.col("line").rlike(SOUND_LINE), pieces)
-    return (
-        lines.select("*", _once(_pieces=sound_pieces, _absent=layout.lacks_optional().cast("int")))
-        .selectExpr("*", reason)
-        .selectExpr(*lines.columns, "reason", *map(text, range(len(layout.fields))))
-    )
+def _fields(lines: DataFrame, is_header: str, width: str, places: Sequence[str]) -> DataFrame:
+    """Add the text at each of ``places`` as ``_field_N``, null if empty or absent, or else a ``reason``.
+
+    The arguments are SQL: when the reason is ``header``, how many fields a line has, and where they stand.
+    """
+    reason = f"""CASE WHEN {is_header} THEN '{HEADER}' WHEN line = '' THEN 'blank' WHEN _pieces IS NULL THEN 'quotes'
+        WHEN array_size(_pieces) <> {width} THEN 'field_count' END AS reason"""
+    texts = [
+        f"if(reason IS NULL AND get(_pieces, {place}) <> '', get(_pieces, {place}), NULL) AS _field_{number}"
+        for number, place in enumerate(places)
+    ]
+    judged = lines.select("*", _once(_pieces=_pieces())).selectExpr("*", reason)
+    return judged.selectExpr(*lines.columns, "reason", *texts)
+
+
+def _pieces() -> Column:
+    """The fields of ``line``, or null if its quoting is not sound."""
+    pieces = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD_TEXT), 1)
+    return F.when(F.col("line").rlike(SOUND_LINE), pieces)
+
+
+def _check_fields(split: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Turn the fields' texts into typed columns, and add the reasons that concern their values."""
+    texts = {name: f"_field_{place}" for place, name in enumerate(layout.fields)}
+    numbers = [name for name, kind in layout.fields.items() if kind != "string"]
+    unreadable = " OR ".join(f"{texts[name]} IS NOT NULL AND {name} IS NULL" for name in numbers) or "false"
+    reason = f"""coalesce(reason, CASE
+        WHEN _field_0 IS NULL THEN 'missing_id' WHEN {unreadable} THEN 'bad_number' END)"""
+    typed = _once(**{name: F.expr(_typed(texts[name], kind)) for name, kind in layout.fields.items()})
+    return split.select("*", typed).withColumn("reason", F.expr(reason)).drop(*texts.values())
 
 
 def _once(**columns: Column) -> Column:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tabscore.functions.names import column
 from tabscore.storage import child, exists
 
 # A folder holding <table>.parquet or <table>.csv, or a mapping from table name to location.
@@ -50,6 +55,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_STRICT_CSV = {**CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def locate(spark: SparkSession, data: Data, table: str) -> str:
@@ -66,18 +72,21 @@ def locate(spark: SparkSession, data: Data, table: str) -> str:
 def read_csv(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
     """Read CSV with a header. With a schema a malformed line fails the read; without, types are inferred.
 
-    Files that may hold bad lines belong in :mod:`tabscore.sources.csv_lines`.
+    Columns are matched by name, in any order and regardless of case and underscores. The read fails if a
+    column is missing or if the files' headers differ. Files that may hold bad lines, or each have their own
+    order, belong in :mod:`tabscore.sources.csv_lines`.
     """
-    reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST")
-    return (reader.schema(schema) if schema else reader.option("inferSchema", "true")).csv(location)
+    if schema is None:
+        return spark.read.options(**_STRICT_CSV, inferSchema="true").csv(location)
+    return _by_header(spark, spark.read, location, schema)
 
 
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """Read one input table under its declared schema, from CSV if its location ends in ``.csv``."""
-    location = locate(spark, data, table)
+    """Read one input table, from CSV if its location ends in ``.csv``, under its declared schema if it has one."""
+    location, schema = locate(spark, data, table), SCHEMAS.get(table)
     if _is_csv(location):
-        return read_csv(spark, location, SCHEMAS[table])
-    return spark.read.schema(SCHEMAS[table]).parquet(location)
+        return read_csv(spark, location, schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 
 def stream_table(spark: SparkSession, data: Data, table: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
@@ -86,7 +95,26 @@ def stream_table(spark: SparkSession, data: Data, table: str, batch_bytes: int =
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern but no single file; a pattern covers both cases.
     pattern = location if any(mark in location for mark in "*?[{") else f"{location[:-1]}[{location[-1]}]"
-    return reader.options(**CSV_DIALECT, mode="FAILFAST").csv(pattern) if _is_csv(location) else reader.parquet(pattern)
+    return _by_header(spark, reader, pattern, SCHEMAS[table]) if _is_csv(location) else reader.parquet(pattern)
+
+
+def _by_header(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str, schema: str
+) -> DataFrame:
+    """Read in the column order of one file, to which Spark holds all others, and return the declared order."""
+    lines = spark.read.text(location)
+    declared, first = StructType.fromDDL(schema), lines.where("_metadata.file_block_start = 0").first()
+    header = next(csv.reader([first.value])) if first else declared.names
+    keys, types = [_name_key(name) for name in header], {_name_key(field.name): field.dataType for field in declared}
+    if unclear := [name for name in declared.names if keys.count(_name_key(name)) != 1]:
+        raise ValueError(f"The header of {location} does not name {unclear} exactly once.")
+    fields = [StructField(name, types.get(_name_key(name), StringType())) for name in header]
+    rows = reader.options(**_STRICT_CSV).schema(StructType(fields)).csv(location)
+    return rows.select(*[column(header[keys.index(_name_key(name))]).alias(name) for name in declared.names])
+
+
+def _name_key(name: str) -> str:
+    return re.sub(r"[\W_]", "", name).lower()
 
 
 def _is_csv(location: str) -> bool:
