@@ -82,7 +82,8 @@ def stream_ks_monitor(
 
 
 def _first_copies(scores: DataFrame) -> DataFrame:
-    return monitors.first_copies(scores.select("score_id", *MODEL, "scored_at", "score", "label"), "score_id")
+    """Copies of a score may come any time apart, so every id is remembered."""
+    return scores.select("score_id", *MODEL, "scored_at", "score", "label").dropDuplicates(["score_id"])
 
 
 def _baseline(log: DataFrame, folder: str) -> DataFrame:
