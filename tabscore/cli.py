@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 
 from tabscore.plans import (
     classifiers,
+    compact,
     deliveries,
     experiments,
     learned_features,
+    own_tables,
     predictions,
     preparation,
     profiles,
+    rescoring,
     scores,
     screening,
     streams,
@@ -36,6 +39,9 @@ JOB_MODULES = (
     classifiers,
     tuning,
     predictions,
+    rescoring,
+    compact,
+    own_tables,
     scores,
     experiments,
     streams,

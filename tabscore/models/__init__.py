@@ -1,12 +1,12 @@
 """Training and scoring.
 
-Linear models come from MLlib. The tree learners are written as Spark aggregations, because MLlib's
-have no missing values, leaf limit, child weight, leaf penalty or exponential loss, and fit one fold at
-a time. They share one data flow:
+Linear models and deep forests come from MLlib. Boosted and shallow trees are written as Spark aggregations,
+because MLlib's have no missing values, leaf limit, child weight, leaf penalty or exponential loss, and fit one
+fold at a time. They share one data flow:
 
 1. ``features`` codes each row as a few small integers, in the JVM.
 2. ``patterns`` counts the rows with equal codes. This is the only step that reads every row.
 3. ``blocks`` keeps those counts cached across the cluster and sums them into per-node histograms, for
    all folds in one job. ``growth`` picks the splits from the sums.
-4. Each pattern is scored once, and the scores are joined back to the rows.
+4. Rows are scored where they lie, without a shuffle.
 """

@@ -9,22 +9,22 @@ anywhere with the same result.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Row
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, TaskContext
 
 from tabscore.models.features import FeatureSpace
 from tabscore.models.growth import Candidates, Grower, NodeSums
-from tabscore.models.patterns import Patterns, Split
+from tabscore.models.patterns import Patterns, Split, code_matrix
 from tabscore.models.trees import Tree
 from tabscore.storage import materialize
-from tabscore.workers import expect_many_short_tasks
 
 MAX_BLOCK_PATTERNS = 100_000
 # A task costs about as much to schedule as this many patterns cost to sum.
@@ -70,12 +70,11 @@ class _PackedSums(NamedTuple):
     filled: np.ndarray
     values: np.ndarray
     totals: np.ndarray
-    sizes: np.ndarray
 
     @classmethod
-    def of(cls, histograms: np.ndarray, totals: np.ndarray, sizes: np.ndarray) -> _PackedSums:
+    def of(cls, histograms: np.ndarray, totals: np.ndarray) -> _PackedSums:
         filled = histograms != 0
-        return cls(np.packbits(filled), histograms.compress(filled), totals, sizes)
+        return cls(np.packbits(filled), histograms.compress(filled), totals)
 
     def dense(self) -> np.ndarray:
         histograms = np.zeros(8 * len(self.filled), complex)
@@ -102,8 +101,16 @@ class Blocks:
         if None in self.target_means:
             raise ValueError(f"No rows to train on where {splits[self.target_means.index(None)].train}.")
         self.count = math.ceil(max(2, math.sqrt(self.size / TASK_COST_PATTERNS), self.size / MAX_BLOCK_PATTERNS))
-        self.tallies = tallies.repartition(self.count, "codes").sortWithinPartitions("codes")
-        self.rdd = self.tallies.rdd.mapPartitionsWithIndex(partial(_to_block, self.space, len(splits)))
+        laid_out = tallies.repartition(self.count, "codes").sortWithinPartitions("codes")
+        packed = laid_out.mapInArrow(partial(_pack_block, self.space, len(splits)), "block binary")
+        self.rdd = packed.rdd.map(lambda row: pickle.loads(row.block))
+        self._counts = patterns.counts
+
+    @cached_property
+    def test_squares(self) -> list[float]:
+        """For each split, the sum of the squared targets of its test rows."""
+        sums = [f"coalesce(sum(if({split.test}, squares, 0)), 0D)" for split in self.splits]
+        return list(self._counts.selectExpr(*sums).first())
 
     def __enter__(self) -> Self:
         self.rdd.persist(StorageLevel.MEMORY_AND_DISK)
@@ -148,14 +155,14 @@ class Margins:
         return self._stored.map(partial(_advance, tuple(self._pending)))
 
     def step(self, saplings: Sequence[Sapling], weigh: Weigher) -> None:
-        """Run one job that grows each tree by a level and brings its leaf values up to date."""
+        """Run one job that grows each tree by a level."""
         requests = [(split, seed, grower.tree, grower.wanted()) for grower, split, seed in saplings]
         width, nodes = self._offsets[-1], [len(sapling.grower.wanted()) for sapling in saplings]
         parts = self.current().flatMap(partial(_sum_block, self._offsets, weigh, requests))
         added = _add_up(parts, self._block_count, sum(nodes) * width * _ENTRY_BYTES)
         for sapling, count, sums in zip(saplings, nodes, added, strict=True):
             histograms = sums.dense()[: count * width].reshape(count, width)
-            sapling.grower.accept(NodeSums(histograms, sums.totals, sums.sizes))
+            sapling.grower.accept(NodeSums(histograms, sums.totals))
 
     def grow(self, saplings: Sequence[Sapling], weigh: Weigher) -> None:
         """Grow trees to their end together."""
@@ -172,16 +179,18 @@ class Margins:
             self._cached.pop(0).unpersist()
 
 
-def _to_block(space: FeatureSpace, splits: int, number: int, rows: Iterable[Row]) -> Iterator[Block]:
-    if columns := list(zip(*rows, strict=True)):
-        codes, counts, totals = columns
-        sums = np.ascontiguousarray((np.array(totals) + 1j * np.array(counts)).T)
-        expanded = space.expand(np.array(codes, np.int16))
-        yield Block(number, expanded, sums[:splits], sums[splits:], np.zeros((splits, len(codes))))
+def _pack_block(space: FeatureSpace, splits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's patterns as a single value, so that they reach the RDD without becoming Python rows."""
+    if received := list(batches):
+        table = pa.concat_batches(received)
+        totals, counts = (table[name].flatten().to_numpy().reshape(len(table), -1) for name in ("total", "n"))
+        sums, codes = np.ascontiguousarray((totals + 1j * counts).T), code_matrix(table["codes"], space)
+        margins = np.zeros((splits, len(codes)))
+        block = Block(TaskContext.get().partitionId(), codes, sums[:splits], sums[splits:], margins)
+        yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
 def _advance(trees: Sequence[tuple[int, Tree]], block: Block) -> Block:
-    expect_many_short_tasks()
     margins = block.margins.copy()
     for split, tree in trees:
         margins[split] += tree.predict(block.codes)
@@ -204,7 +213,7 @@ def _sum_block(offsets: np.ndarray, weigh: Weigher, requests: Sequence[tuple], b
             rows = wanted[first : first + _CACHED_PATTERNS]
             places = bins.take(rows, axis=0) + start.take(rows)[:, None]
             np.add.at(histograms, places.reshape(-1), sums.take(rows).repeat(bins.shape[1]))
-        yield (request, block.number), _PackedSums.of(histograms, totals, np.bincount(leaf, minlength=len(totals)))
+        yield (request, block.number), _PackedSums.of(histograms, totals)
 
 
 def _add_up(parts: RDD, copies: int, bytes_per_copy: int) -> list[_PackedSums]:
@@ -222,4 +231,4 @@ def _add_up(parts: RDD, copies: int, bytes_per_copy: int) -> list[_PackedSums]:
 def _add_in_order(parts: Iterable[_Part]) -> _PackedSums:
     ordered = [sums for _, sums in sorted(parts, key=itemgetter(0))]
     histograms = sum(sums.dense() for sums in ordered)
-    return _PackedSums.of(histograms, sum(sums.totals for sums in ordered), sum(sums.sizes for sums in ordered))
+    return _PackedSums.of(histograms, sum(sums.totals for sums in ordered))

@@ -1,9 +1,6 @@
 """Gradient-boosted trees (Friedman, 2001), fitted for all splits of a cross-validation at once.
 
-Grown one after the other, trees would take a Spark job per level. By default they overlap instead: the
-job that sums one tree's last level also sums the upper levels of the next few, so a tree costs about one
-job whatever its depth. An upper split is then chosen a few trees early, but every leaf value is the
-exact Newton step after all earlier trees.
+A tree is begun when the one before it is complete, and takes one Spark job per level.
 """
 
 from __future__ import annotations
@@ -11,7 +8,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from statistics import fmean
 from typing import Self
 
@@ -23,7 +19,7 @@ from tabscore.models.growth import Grower, GrowthRules, Newton
 from tabscore.models.patterns import Patterns, Split
 from tabscore.models.search import first_best
 from tabscore.models.trees import Tree, leaf_nodes
-from tabscore.models.validation import Score, staged_scores
+from tabscore.models.validation import Score, staged_errors, staged_scores
 from tabscore.operators.experiments import PATIENCE
 
 # For each loss, the log-odds that one unit of margin stands for. Squared error predicts the margin.
@@ -36,8 +32,7 @@ class BoostParams:
 
     With ``leaves``, trees grow best split first up to that many leaves. ``min_child_weight`` is the
     least summed curvature of the loss in a leaf. Rows and features are sampled per tree, and
-    ``split_features`` (a number or ``"sqrt"``) per node. ``l1`` and ``l2`` penalise leaf values. Without
-    ``overlap``, each tree is begun only when the one before it is complete.
+    ``split_features`` (a number or ``"sqrt"``) per node. ``l1`` and ``l2`` penalise leaf values.
     """
 
     trees: int = 100
@@ -52,7 +47,6 @@ class BoostParams:
     l1: float = 0.0
     l2: float = 1.0
     loss: str = "logistic"
-    overlap: bool = True
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -69,10 +63,6 @@ class BoostParams:
     def reachable_depth(self) -> int:
         return min(self.depth, self.leaves - 1) if self.leaves else self.depth
 
-    def trees_in_flight(self) -> int:
-        """One per level, but so few that the unfinished trees ahead of one add up to at most a full step."""
-        return min(self.reachable_depth, 1 + int(1 / self.rate)) if self.overlap else 1
-
     def growth_rules(self) -> GrowthRules:
         return GrowthRules(
             Newton(self.l1, self.l2),
@@ -92,7 +82,6 @@ class Booster:
         self._blocks, self._params, self._margins = blocks, params, Margins(blocks)
         self._starts = [_start(params.loss, mean) for mean in blocks.target_means]
         self._trees: list[list[Tree]] = [[] for _ in blocks.splits]
-        self._growing: list[list[Sapling]] = []
         for split, start in enumerate(self._starts):
             self._margins.add(split, Tree(leaf_nodes(np.arange(1), np.array([start])), np.zeros((1, 1), bool), 0))
 
@@ -106,15 +95,12 @@ class Booster:
         """Go on until every model has ``trees`` of its trees. Pausing there does not change the result."""
         params = self._params
         weigh = partial(_gradients, params.loss, params.row_share)
-        while (finished := len(self._trees[0])) < min(trees, params.trees):
-            if len(self._growing) < min(params.trees_in_flight(), params.trees - finished):
-                self._growing.append(self._plant(finished + len(self._growing)))
-            oldest, *younger = self._growing
-            self._margins.step([*oldest, *(s for s in chain(*younger) if not s.grower.is_complete)], weigh)
-            if all(sapling.grower.is_complete for sapling in oldest):
-                for grower, split, _ in self._growing.pop(0):
-                    self._trees[split].append(grower.tree.with_values(grower.tree.nodes["value"] * params.rate))
-                    self._margins.add(split, self._trees[split][-1])
+        for number in range(len(self._trees[0]), min(trees, params.trees)):
+            saplings = self._plant(number)
+            self._margins.grow(saplings, weigh)
+            for grower, split, _ in saplings:
+                self._trees[split].append(grower.tree.with_values(grower.tree.nodes["value"] * params.rate))
+                self._margins.add(split, self._trees[split][-1])
 
     def models(self) -> list[TreeEnsemble]:
         scale = LOGIT_SCALES[self._params.loss]
@@ -125,7 +111,13 @@ class Booster:
 
     def scores(self, stages: int = 1) -> list[list[Score]]:
         """The splits' validation scores after each of the last ``stages`` trees."""
-        return staged_scores(self._margins, self.models(), stages)
+        return staged_scores(self._blocks, self.models(), stages)
+
+    def merits(self, stages: int = 1) -> list[list[float]]:
+        """Like :meth:`scores`, as one figure of which more is better: the AUC, or minus a regression's RMSE."""
+        if self._params.loss == "squared":
+            return [[-error for error in stage] for stage in staged_errors(self._blocks, self.models(), stages)]
+        return [[score.auc for score in stage] for stage in self.scores(stages)]
 
     def _plant(self, number: int) -> list[Sapling]:
         rules, seeds = self._params.growth_rules(), [(self._params.seed, number, i) for i in range(len(self._trees))]
@@ -154,8 +146,8 @@ def cross_validate(blocks: Blocks, params: BoostParams) -> list[Score]:
         return booster.scores()[0]
 
 
-def auc_curve(blocks: Blocks, params: BoostParams, patience: int = PATIENCE) -> list[list[float]]:
-    """The splits' AUCs after each tree, until ``patience`` trees past the best mean or ``params.trees``.
+def merit_curve(blocks: Blocks, params: BoostParams, patience: int = PATIENCE) -> list[list[float]]:
+    """The splits' merits after each tree, until ``patience`` trees past the best mean or ``params.trees``.
 
     The curve cannot end before the current best plus the patience, so it is measured only there.
     """
@@ -163,7 +155,7 @@ def auc_curve(blocks: Blocks, params: BoostParams, patience: int = PATIENCE) ->
     with Booster(blocks, params) as booster:
         while len(curve) < (end := min(params.trees, best_tree_count(curve) + patience)):
             booster.grow_to(end)
-            curve += [[score.auc for score in stage] for stage in booster.scores(end - len(curve))]
+            curve += booster.merits(end - len(curve))
     return curve
 
 

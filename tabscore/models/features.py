@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.missing import finite, nan_to_null
 from tabscore.functions.names import column, constant
-from tabscore.models.trees import Tree
+from tabscore.models.trees import MAX_CODE, Tree
 from tabscore.operators.binning import StrideCuts, fit_bins, value_counts
-from tabscore.operators.encoding import collect_levels
+from tabscore.operators.encoding import MAX_LEVELS, collect_levels
 from tabscore.operators.reshaping import to_long
 from tabscore.session import run_concurrently
 
@@ -81,19 +81,23 @@ class FeatureSpace:
         flagged: Sequence[str] = (),
         categories: Sequence[str] = (),
         max_bins: int = MAX_BINS,
+        max_levels: int = MAX_LEVELS,
     ) -> FeatureSpace:
         """Learn thresholds and levels, without looking at any label.
 
-        ``flagged`` columns give a flag per level; ``categories`` are single unordered features.
+        ``flagged`` columns give a flag per level; ``categories`` are single unordered features. If they
+        have more than ``max_levels`` levels together, the fit fails rather than dropping any.
         """
         thresholds, levels = run_concurrently(
             rows.sparkSession,
             lambda: _thresholds(rows, numbers, max_bins),
-            lambda: collect_levels(rows, [*flagged, *categories]),
+            lambda: collect_levels(rows, [*flagged, *categories], max_levels),
         )
         fields = [Field(name, NUMBER, thresholds.get(name, ())) for name in sorted(numbers)]
         fields += [Field(name, CATEGORY, tuple(levels[name])) for name in sorted(categories)]
         fields += [Field(name, FLAGS, tuple(levels[name])) for name in sorted(flagged)]
+        if too_wide := [field.name for field in fields if field.width > MAX_CODE]:
+            raise ValueError(f"{too_wide} have more than {MAX_CODE - 1} bins or levels; use ordinal codes as numbers.")
         whole = [Feature(field.name, place) for place, field in enumerate(fields) if field.kind != FLAGS]
         flags = [
             Feature(f"{field.name}_{level}", place, code)

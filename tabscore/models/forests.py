@@ -1,221 +1,180 @@
-"""Random forests, extra trees and single classification trees.
+"""Random forests, unbagged forests and single classification trees. Every tree is grown on its own.
 
-Shallow forests are grown wholly from histograms and come back as a model. Unpruned trees grow with the
-data, so they are never gathered in one place. Their *trunks* are grown from histograms until each leaf
-is a *cell* of bounded size. The patterns are then shuffled by cell, and each task finishes the
-subtrees of its cell and scores the test patterns that fall in it. Several trees share a trunk, so one
-shuffle serves them all (Panda et al., 2009; Gieseke and Igel, 2018).
+Shallow forests come from the same histograms as boosted trees, which serve all folds in one job. Deep ones
+are MLlib's.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.functions.missing import nan_to_null
+from tabscore.functions.names import column
 from tabscore.models.blocks import Blocks, Margins, Sapling
 from tabscore.models.ensembles import TreeEnsemble
-from tabscore.models.features import FeatureSpace
-from tabscore.models.growth import Grower, GrowthRules, Impurity, features_tried
-from tabscore.models.patterns import code_matrix, list_array
-from tabscore.models.subtrees import ForestParams, SubtreeGrower, resample
-from tabscore.models.trees import Tree
-from tabscore.storage import materialize
-
-# The most patterns in a cell, and the most (pattern, tried feature) pairs in one level of a subtree.
-MAX_CELL_PATTERNS = 50_000
-MAX_CELL_PAIRS = 4_000_000
-# The shuffle is sized so that one task finishes cells with about this many patterns in all.
-MAX_TASK_PATTERNS = 1_000_000
-# The most histogram entries that one job returns for a batch of trees.
+from tabscore.models.features import NUMBER, FeatureSpace
+from tabscore.models.growth import Grower, GrowthRules, Impurity
+from tabscore.models.linear import with_vectors
+from tabscore.session import map_concurrently
+from tabscore.sources.sinks import read_document, write_document
+from tabscore.storage import child, materialize, own_output
+
+# The deepest tree that MLlib grows.
+MAX_DEPTH = 30
+# A deep tree repeats the label of any training row that it cannot tell from a new one, so it needs far
+# finer bins than a shallow tree does.
+DEEP_BINS = 1024
+# The most histogram entries that one job returns for a batch of shallow trees.
 MAX_PASS_ENTRIES = 2_000_000
+# MLlib sends whole trees with every task. A deep forest is therefore fitted in parts of this many trees, and
+# one scoring pass carries about this many nodes.
+PART_TREES = 30
+PASS_NODES = 300_000
 
-_CELL = ("split", "trunk", "node", "salt")
-_PLACED = "split long, trunk long, node long, salt long, codes array<smallint>, train array<double>, test array<double>"
-_GROWN = "split long, codes array<smallint>, test array<double>, leaf long, sums array<double>"
+_ROWS_PER_TASK = 200_000
+# Stands in for infinity, which MLlib refuses. A gap is a number below all others.
+_HUGE = 1e300
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-class _Trunk(NamedTuple):
-    """A trunk's tree, the depths of those of its leaves that are cells, and how many trees share it."""
+@dataclass(frozen=True)
+class ForestParams:
+    """How to grow a forest. Every node draws ``split_features`` anew: a number, ``"sqrt"`` or None for all."""
 
-    tree: Tree
-    cells: dict[int, int]
     trees: int
-    measures_gains: bool
+    depth: int
+    impurity: str = "gini"
+    bootstrap: bool = True
+    split_features: int | str | None = "sqrt"
+    min_rows_per_leaf: int = 1
+    seed: int = 42
 
 
 @dataclass(frozen=True)
-class GrownForests:
-    """What is kept of one deep forest per split, under each of the settings ``min_rows_to_split``."""
+class DeepForest:
+    """MLlib forests whose trees vote together, and the layout that they were fitted on.
+
+    If the layout has leaf flags, rows need their ``leaves``.
+    """
 
-    params: ForestParams
     space: FeatureSpace
-    trunks: dict[tuple[int, int], _Trunk]
-    cells: DataFrame
+    parts: tuple[RandomForestClassificationModel, ...]
 
-    def scores(self) -> DataFrame:
-        """Per ``split`` and test pattern: its ``n`` rows, ``positives`` and ``probabilities`` by setting.
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, space: FeatureSpace, label: str, row_id: str, params: ForestParams, max_bins: int
+    ) -> DeepForest:
+        """Fit on all of ``rows``, cutting each number at up to ``max_bins`` quantiles.
 
-        ``leaf`` identifies the leaf that the pattern reaches if the forest is a single tree.
+        The rows are laid out by ``row_id``, so the forest depends on neither their order nor the cluster.
+        """
+        tasks = max(2, math.ceil(rows.count() / _ROWS_PER_TASK))
+        ordered = _with_inputs(rows, space).repartition(tasks, row_id).sortWithinPartitions(row_id)
+        training = materialize(ordered.select("_inputs", column(label).alias("label", metadata=_TWO_CLASSES)))
+
+        def fit_part(first_tree: int) -> RandomForestClassificationModel:
+            return RandomForestClassifier(
+                featuresCol="_inputs",
+                rawPredictionCol="_votes",
+                probabilityCol="",
+                predictionCol="",
+                numTrees=min(PART_TREES, params.trees - first_tree),
+                maxDepth=params.depth,
+                maxBins=max_bins,
+                impurity=params.impurity,
+                bootstrap=params.bootstrap,
+                featureSubsetStrategy=str(params.split_features or "all"),
+                minInstancesPerNode=params.min_rows_per_leaf,
+                # MLlib seeds a partition's sample with the seed plus its number.
+                seed=params.seed + first_tree * tasks,
+            ).fit(training)
+
+        return cls(space, tuple(map_concurrently(rows.sparkSession, fit_part, range(0, params.trees, PART_TREES))))
+
+    @property
+    def trees(self) -> int:
+        return sum(part.getNumTrees for part in self.parts)
+
+    def transform(self, rows: DataFrame, name: str = "probability", leaf: str | None = None) -> DataFrame:
+        """Add the mean over the trees of the share of positives in the leaf reached.
+
+        ``leaf`` names a further column with the number of that leaf in the first tree.
         """
-        means = [F.sum(F.col("sums")[place]) / self.params.trees for place in range(len(self.params.min_rows_to_split))]
-        return (
-            self.cells.where("leaf IS NOT NULL")
-            .groupBy("split", "codes", F.expr("test[0] AS positives"), F.expr("test[1] AS n"))
-            .agg(F.array(*means).alias("probabilities"), F.min("leaf").alias("leaf"))
-        )
-
-    def mean_accuracies(self) -> list[float]:
-        """For each setting, the mean test accuracy of the splits that have test rows."""
-        by_split = (
-            self.scores()
-            .selectExpr("split", "n", "positives", "posexplode(probabilities) AS (setting, probability)")
-            .groupBy("setting", "split")
-            .agg(F.expr("sum(if(round(probability, 12) > 0.5, positives, n - positives)) / sum(n) AS accuracy"))
-            .collect()
-        )
-        settings = range(len(self.params.min_rows_to_split))
-        splits = max(1, len(by_split) // len(settings))
-        return [math.fsum(row.accuracy for row in by_split if row.setting == setting) / splits for setting in settings]
-
-    def importances(self, setting: int = 0) -> dict[str, float]:
-        """Each feature's share of the fall in impurity, in the forest that measured it."""
-        count = len(self.space.features)
-        below_trunks = (
-            self.cells.where("leaf IS NULL")
-            .select(F.posexplode(F.slice("sums", setting * count + 1, count)))
-            .groupBy("pos")
-            .sum("col")
-        )
-        gains = np.zeros(count)
-        for feature, gain in below_trunks.collect():
-            gains[feature] = gain
-        for trunk in self.trunks.values():
-            if trunk.measures_gains:
-                np.add.at(gains, trunk.tree.splits()["feature"], trunk.tree.splits()["gain"] * trunk.trees)
-        return dict(zip(self.space.names, (gains / (gains.sum() or 1)).tolist(), strict=True))
+        scored, carried = _with_inputs(rows, self.space).withColumn(name, F.lit(0.0)), 0
+        if leaf:
+            routed = self.parts[0].copy().setLeafCol("_leaves").transform(scored)
+            scored = routed.withColumn(leaf, vector_to_array("_leaves")[0].cast("long")).drop("_votes", "_leaves")
+        for part in self.parts:
+            if carried > PASS_NODES:
+                scored, carried = materialize(scored), 0
+            scored = part.transform(scored).withColumn(name, F.col(name) + vector_to_array("_votes")[1]).drop("_votes")
+            carried += part.totalNumNodes
+        return scored.withColumn(name, F.least(F.col(name) / self.trees, F.lit(1.0))).drop("_inputs")
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the fall in impurity, averaged over the trees."""
+        shares = sum(part.featureImportances.toArray() * part.getNumTrees for part in self.parts)
+        return dict(zip(self.space.names, (shares / (shares.sum() or 1)).tolist(), strict=True))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the parts in MLlib's format, and the layout beside them."""
+        for number, part in enumerate(self.parts):
+            part.write().overwrite().save(own_output(spark, folder, f"forest_part_{number}"))
+        write_document(spark, {"space": self.space.to_dict(), "parts": len(self.parts)}, folder, "forest")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> DeepForest:
+        """Read what :meth:`save` wrote."""
+        saved = read_document(spark, folder, "forest")
+        locations = [child(folder, f"forest_part_{number}") for number in range(saved["parts"])]
+        return cls(FeatureSpace.from_dict(saved["space"]), tuple(map(RandomForestClassificationModel.load, locations)))
 
 
 def shallow_forests(blocks: Blocks, params: ForestParams) -> list[TreeEnsemble]:
-    """One model per split, for depths at which a forest is small enough to keep."""
-    growers = _grow_from_histograms(blocks, params, params.trees, small_node=0)
-    trees = {key: grower.tree.with_values(grower.tree.nodes["value"] / params.trees) for key, grower in growers.items()}
-    return [
-        TreeEnsemble(blocks.space, tuple(trees[split, number] for number in range(params.trees)))
-        for split in range(len(blocks.splits))
-    ]
-
-
-def deep_forests(blocks: Blocks, params: ForestParams, importance_split: int | None = None) -> GrownForests:
-    """Grow one forest per split and score its test patterns; one of them may also measure importances."""
-    space = blocks.space
-    tried = features_tried(params.split_features, len(space.features))
-    cell_size = min(MAX_CELL_PATTERNS, MAX_CELL_PAIRS // max(tried, 1), max(blocks.size * 2 // 3, 8))
-    count = min(params.trunks, params.trees)
-    trunks = {
-        (split, number): _Trunk(
-            grower.tree, grower.small_nodes, len(range(number, params.trees, count)), split == importance_split
-        )
-        for (split, number), grower in _grow_from_histograms(blocks, params, count, cell_size).items()
-    }
-    context = blocks.spark.sparkContext
-    cells = sum(len(trunk.tree.leaves()) for trunk in trunks.values())
-    tasks = min(cells, max(4 * context.defaultParallelism, len(trunks) * blocks.size // MAX_TASK_PATTERNS))
-    place = partial(_place, space, trunks, math.ceil(blocks.size / cell_size))
-    grown = (
-        blocks.tallies.withColumn("hash", F.xxhash64("codes"))
-        .mapInArrow(place, _PLACED)
-        .repartition(tasks, *_CELL)
-        .groupBy(*_CELL)
-        .applyInArrow(lambda cell: _finish_cell(space, params, trunks, cell), _GROWN)
-    )
-    return GrownForests(params, space, trunks, materialize(grown))
-
-
-def _grow_from_histograms(
-    blocks: Blocks, params: ForestParams, count: int, small_node: int
-) -> dict[tuple[int, int], Grower]:
-    """Grow ``count`` trees per split, in batches that keep each job's result bounded."""
+    """One model per split. The trees are grown in batches that keep each job's result bounded."""
     rules = GrowthRules(
         Impurity(params.impurity),
         params.depth,
         min_child_weight=params.min_rows_per_leaf,
         split_features=params.split_features,
-        small_node=small_node,
     )
-    saplings = {}
-    for split, number in product(range(len(blocks.splits)), range(count)):
+    saplings = []
+    for split, number in product(range(len(blocks.splits)), range(params.trees)):
         seed = (params.seed, number, split)
-        saplings[split, number] = Sapling(Grower(blocks.candidates, rules, np.random.default_rng(seed)), split, seed)
-    large_nodes = math.ceil(blocks.size / max(small_node, 1))
-    widest_level = min(blocks.candidates.nodes_per_pass, 2 ** (params.depth - 1), 2 * large_nodes)
-    batch, queue = max(1, MAX_PASS_ENTRIES // (widest_level * blocks.candidates.offsets[-1])), list(saplings.values())
+        saplings.append(Sapling(Grower(blocks.candidates, rules, np.random.default_rng(seed)), split, seed))
+    widest_level = min(blocks.candidates.nodes_per_pass, 2 ** (params.depth - 1))
+    batch = max(1, MAX_PASS_ENTRIES // (widest_level * blocks.candidates.offsets[-1]))
     with Margins(blocks) as margins:
-        for start in range(0, len(queue), batch):
-            margins.grow(queue[start : start + batch], lambda sums, _, rng: resample(sums, params.bootstrap, rng))
-    return {key: sapling.grower for key, sapling in saplings.items()}
-
-
-def _place(
-    space: FeatureSpace, trunks: dict[tuple[int, int], _Trunk], salts: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send each pattern to its leaf in every trunk. A leaf that is no cell may be large, and is salted."""
-    for batch in batches:
-        codes, salt = code_matrix(batch["codes"], space), batch["hash"].to_numpy() % salts
-        totals, counts = (batch[name].flatten().to_numpy().reshape(len(codes), 2, -1) for name in ("total", "n"))
-        for (split, number), trunk in trunks.items():
-            rows = np.flatnonzero(counts[:, :, split].any(axis=1))
-            nodes = trunk.tree.route(codes[rows])
-            train, test = np.stack([totals[rows, :, split].T, counts[rows, :, split].T], axis=2)
-            columns = {
-                "split": np.full(len(rows), split),
-                "trunk": np.full(len(rows), number),
-                "node": nodes,
-                "salt": np.where(np.isin(nodes, list(trunk.cells)), 0, salt[rows]),
-                "codes": batch["codes"].take(rows),
-                "train": list_array(train),
-                "test": list_array(test),
-            }
-            yield pa.record_batch(columns)
-
-
-def _finish_cell(
-    space: FeatureSpace, params: ForestParams, trunks: dict[tuple[int, int], _Trunk], cell: pa.Table
-) -> pa.Table:
-    """A row per test pattern with its summed leaf values, and one without a leaf for the summed gains."""
-    split, number, node = (cell[name][0].as_py() for name in _CELL[:3])
-    trunk, codes = trunks[split, number], code_matrix(cell["codes"], space)
-    order = np.lexsort(codes[:, : len(space.fields)].T)
-    train, test = (_pairs(cell[name])[order] for name in ("train", "test"))
-    codes, tested = codes[order], np.flatnonzero(test)
-    rng = np.random.default_rng([params.seed, number, split, 0, 1 + node])
-    grower = SubtreeGrower(space, params, codes, rng, trunk.measures_gains)
-    sums, leaves = grower.grow(
-        train * (node in trunk.cells),
-        tested,
-        trunk.trees,
-        params.depth - trunk.cells.get(node, 0),
-        trunk.tree.nodes["value"][node],
-    )
-    scored = {
-        "split": np.full(len(tested), split),
-        "codes": list_array(codes[tested, : len(space.fields)]),
-        "test": list_array(test[tested].view(float).reshape(-1, 2)),
-        "leaf": leaves + (node << 32),
-        "sums": list_array(sums.T),
-    }
-    gains = {"split": [split], "sums": [grower.gains.reshape(-1) * trunk.measures_gains]}
-    return pa.concat_tables([pa.table(scored), pa.table(gains)], promote_options="default")
-
-
-def _pairs(column: pa.ChunkedArray) -> np.ndarray:
-    """A column of ``[positives, rows]`` lists as complex sums."""
-    return column.combine_chunks().flatten().to_numpy().view(complex)
+        for start in range(0, len(saplings), batch):
+            margins.grow(saplings[start : start + batch], partial(_resample, params.bootstrap))
+    trees = [grower.tree.with_values(grower.tree.nodes["value"] / params.trees) for grower, _, _ in saplings]
+    return [
+        TreeEnsemble(blocks.space, tuple(trees[start : start + params.trees]))
+        for start in range(0, len(trees), params.trees)
+    ]
+
+
+def _resample(bootstrap: bool, sums: np.ndarray, margins: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Positives and rows per pattern, after drawing each row a Poisson number of times if asked to."""
+    if not bootstrap:
+        return sums
+    positives = rng.poisson(sums.real)
+    return positives + 1j * (positives + rng.poisson(sums.imag - sums.real))
+
+
+def _with_inputs(rows: DataFrame, space: FeatureSpace) -> DataFrame:
+    """Add the vector ``_inputs``, in which every number is finite."""
+    numbers = space.field_names(NUMBER)
+    bounded = {name: F.least(F.greatest(column(name), F.lit(-_HUGE)), F.lit(_HUGE)) for name in numbers}
+    filled = {name: F.when(nan_to_null(column(name)).isNull(), -2 * _HUGE).otherwise(bounded[name]) for name in numbers}
+    staged = rows.withColumns({"_row": F.struct("*"), **filled})
+    return with_vectors(staged, space, "_inputs").select("_row.*", "_inputs")

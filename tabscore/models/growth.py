@@ -65,7 +65,7 @@ class GrowthRules:
     """When a node may be split, and on what.
 
     ``feature_share`` is drawn once per tree, and ``split_features`` (a number or ``"sqrt"``) anew for
-    each node. A node with at most ``small_node`` patterns is left unsplit.
+    each node.
     """
 
     criterion: Newton | Impurity
@@ -75,7 +75,6 @@ class GrowthRules:
     min_gain: float = 0.0
     feature_share: float = 1.0
     split_features: int | str | None = None
-    small_node: int = 0
 
 
 def features_tried(split_features: int | str | None, available: int) -> int:
@@ -109,11 +108,10 @@ class Candidates:
 
 
 class NodeSums(NamedTuple):
-    """The histograms of the requested nodes, and every leaf's sums and number of patterns."""
+    """The histograms of the requested nodes, and every leaf's sums."""
 
     histograms: np.ndarray
     totals: np.ndarray
-    sizes: np.ndarray
 
 
 class Grower:
@@ -126,7 +124,6 @@ class Grower:
         self.candidates, self.rules, self.rng = candidates, rules, rng
         self.tree = Tree(leaf_nodes(np.arange(1), np.zeros(1)), np.zeros((1, candidates.widest), bool), 0)
         self.sums = np.zeros(1, complex)
-        self.small_nodes: dict[int, int] = {}
         self._waiting = [(0, np.arange(1))]
         drawn = rng.permutation(candidates.feature_count) < max(1, int(rules.feature_share * candidates.feature_count))
         self._allowed = np.flatnonzero(drawn[candidates.feature])
@@ -146,9 +143,7 @@ class Grower:
         if self.is_complete:
             return
         depth, nodes = self._waiting.pop()
-        small = result.sizes[nodes] <= self.rules.small_node
-        self.small_nodes.update(dict.fromkeys(nodes[small].tolist(), depth))
-        is_open = ~small & (self.sums[nodes].imag >= 2 * self.rules.min_child_weight)
+        is_open = self.sums[nodes].imag >= 2 * self.rules.min_child_weight
         if not (is_open.any() and len(self._allowed)):
             return
         self._split(nodes[is_open], result.histograms[is_open], depth)

@@ -48,7 +48,8 @@ def fill_with_means(rows: DataFrame, numbers: Sequence[str], basis: str = "true"
 
 def rows_with_leaves(patterns: Patterns) -> DataFrame:
     """The rows, with the ``leaves`` that :func:`with_vectors` needs if the space has leaf flags."""
-    return patterns.attach(leaves=leaf_numbers(patterns.space)) if patterns.space.leaf_trees else patterns.rows
+    rows, space = patterns.rows, patterns.space
+    return rows.withColumn("leaves", leaf_numbers(space)) if space.leaf_trees else rows
 
 
 def with_vectors(rows: DataFrame, space: FeatureSpace, name: str = "features") -> DataFrame:

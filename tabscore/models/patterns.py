@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.names import column
 from tabscore.models.features import FeatureSpace
-from tabscore.operators.joins import as_lookup
 from tabscore.storage import materialize
 from tabscore.workers import ship_library
 
@@ -37,20 +36,25 @@ def fold_splits(folds: int, within: str = "true") -> list[Split]:
 
 @dataclass(frozen=True)
 class Patterns:
-    """``rows`` with their ``codes``, and ``counts``: the ``n`` rows and target ``total`` per codes and keys."""
+    """``rows`` with their ``codes``, and their ``counts`` per codes and ``keys``.
+
+    A count is the number ``n`` of rows, and the ``total`` of their ``target`` and of its ``squares``.
+    """
 
     rows: DataFrame
     counts: DataFrame
     space: FeatureSpace
+    target: str
+    keys: tuple[str, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, space: FeatureSpace, target: str, keys: Sequence[str] = ()) -> Patterns:
         """Code and count ``rows``. ``keys``, such as the fold, are the columns that splits may refer to."""
         ship_library(rows.sparkSession)
         coded = rows.withColumn("codes", space.codes())
-        total = F.coalesce(F.sum(column(target).cast("double")), F.lit(0.0))
-        counts = coded.groupBy("codes", *keys).agg(F.count("*").alias("n"), total.alias("total"))
-        return cls(coded, materialize(counts), space)
+        value = F.coalesce(column(target).cast("double"), F.lit(0.0))
+        sums = F.count("*").alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")
+        return cls(coded, materialize(coded.groupBy("codes", *keys).agg(*sums)), space, target, tuple(keys))
 
     @property
     def spark(self) -> SparkSession:
@@ -70,11 +74,6 @@ class Patterns:
         used = self.counts.where(" OR ".join(f"({condition})" for condition in conditions))
         return used.groupBy("codes").agg(per_condition("n"), per_condition("total"))
 
-    def attach(self, **columns: Column) -> DataFrame:
-        """``rows`` with columns that depend only on ``codes``, each computed once per pattern."""
-        computed = self.counts.select("codes").distinct().withColumns(columns)
-        return self.rows.join(as_lookup(computed), "codes")
-
 
 def code_matrix(codes: pa.Array | pa.ChunkedArray, space: FeatureSpace) -> np.ndarray:
     """An Arrow column of field codes as a matrix, with the leaf columns appended."""

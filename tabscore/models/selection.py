@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from tabscore.models.adaboost import adaboost
 from tabscore.models.blocks import Blocks
 from tabscore.models.boosting import BoostParams, boost
-from tabscore.models.forests import ForestParams, deep_forests
+from tabscore.models.forests import DeepForest, ForestParams
 from tabscore.models.leaves import leaf_counts, leaf_value_counts
+from tabscore.models.linear import rows_with_leaves
 from tabscore.models.patterns import Patterns, Split, fold_splits
 from tabscore.models.search import first_best
-from tabscore.operators import feature_tables, selection
+from tabscore.operators import feature_tables, metrics, selection
 from tabscore.operators.reshaping import small_table, stack_named
-from tabscore.session import run_concurrently
+from tabscore.session import map_concurrently, run_concurrently
 from tabscore.storage import materialize
 
 
@@ -34,12 +36,12 @@ class Selection:
 class Panel:
     """The three models whose importances choose features, each with the settings that it picks from."""
 
-    forest: ForestParams = ForestParams(trees=500, depth=20, min_rows_to_split=(2, 3))
+    forest: ForestParams = ForestParams(trees=500, depth=20)
+    forest_leaf_sizes: Sequence[int] = (1, 2)
     adaboost_rules: int = 500
     adaboost_rates: Sequence[float] = (0.5, 0.6)
-    extra_trees: ForestParams = ForestParams(
-        trees=500, depth=15, bootstrap=False, random_cuts=True, min_rows_to_split=(3, 4)
-    )
+    extra_trees: ForestParams = ForestParams(trees=500, depth=15, bootstrap=False)
+    extra_trees_leaf_sizes: Sequence[int] = (1, 2)
     folds: int = 10
     top: int = selection.TOP_FEATURES
 
@@ -65,18 +67,28 @@ def select_combined(patterns: Patterns, base_counts: DataFrame, train: str, para
     return Selection(report, patterns.with_space(patterns.space.select(kept)))
 
 
-def select_by_panel(patterns: Patterns, train: str, panel: Panel) -> Selection:
-    """Tune a forest, AdaBoost and extra trees, and chain their lists of most important features.
+def select_by_panel(patterns: Patterns, row_id: str, train: str, panel: Panel, max_bins: int) -> Selection:
+    """Tune a forest, AdaBoost and an unbagged forest, and chain their lists of most important features.
 
-    The column ``fold`` must deal the training rows into ``panel.folds`` folds. The refit on all of
-    them is one more split of the same jobs, so it costs no further passes.
+    Each model takes the setting with the best cross-validated accuracy, and is refitted on all training rows.
+    The column ``fold`` must deal those into ``panel.folds`` folds.
     """
-    spark, splits = patterns.spark, [*fold_splits(panel.folds, train), Split(train)]
+    spark, label, splits = patterns.spark, patterns.target, [*fold_splits(panel.folds, train), Split(train)]
+    inputs = materialize(rows_with_leaves(patterns).where(train))
+
+    def fit_forest(params: ForestParams, rows: DataFrame) -> DeepForest:
+        return DeepForest.fit(rows, patterns.space, label, row_id, params, max_bins)
 
-    def tune_forest(params: ForestParams) -> tuple[float, dict[str, float]]:
-        grown = deep_forests(blocks, params, importance_split=panel.folds)
-        best = first_best(grown.mean_accuracies())
-        return params.min_rows_to_split[best], grown.importances(best)
+    def fold_accuracy(trial: tuple[ForestParams, Split]) -> float:
+        params, split = trial
+        scored = fit_forest(params, inputs.where(split.train)).transform(inputs.where(split.test))
+        return sum(row.accuracy for row in metrics.accuracy(scored, [], "probability", label).dropna().collect())
+
+    def tune_forest(base: ForestParams, leaf_sizes: Sequence[int]) -> tuple[float, dict[str, float]]:
+        settings = [replace(base, min_rows_per_leaf=size) for size in leaf_sizes]
+        scores = list(map_concurrently(spark, fold_accuracy, product(settings, splits[:-1])))
+        best = first_best([fmean(scores[start : start + panel.folds]) for start in range(0, len(scores), panel.folds)])
+        return leaf_sizes[best], fit_forest(settings[best], inputs).importances()
 
     def tune_adaboost() -> tuple[float, dict[str, float]]:
         rates = panel.adaboost_rates
@@ -86,8 +98,12 @@ def select_by_panel(patterns: Patterns, train: str, panel: Panel) -> Selection:
         best = first_best([fmean(fit.score.accuracy for fit in own if fit.score.n) for own in by_rate])
         return rates[best], by_rate[best][-1].importances()
 
-    with Blocks(patterns, splits) as blocks:
-        tuned = [tune_forest(panel.forest), tune_adaboost(), tune_forest(panel.extra_trees)]
+    tuned = run_concurrently(
+        spark,
+        lambda: tune_forest(panel.forest, panel.forest_leaf_sizes),
+        tune_adaboost,
+        lambda: tune_forest(panel.extra_trees, panel.extra_trees_leaf_sizes),
+    )
     rows = [
         (model, feature, float(setting), importance)
         for model, (setting, importances) in zip(selection.SELECTION_MODELS, tuned, strict=True)

@@ -1,24 +1,29 @@
-"""Validation scores of ensembles that are still being trained, from their cached margins."""
+"""Exact validation scores of ensembles, for all splits and any number of tree counts in one job.
+
+AUC counts the pairs of a positive and a negative row that the model orders rightly. No task sees all
+probabilities for that. One tally per model, of bounded size, counts them by narrow *step* and so takes the
+pairs within a step for ties. The exact probabilities, dealt out by step, then correct for those pairs.
+"""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from tabscore.models.blocks import Block, Margins
+from tabscore.models.blocks import Block, Blocks
 from tabscore.models.ensembles import TreeEnsemble, to_prediction
-from tabscore.models.trees import Tree
 
-# Probabilities are tallied to six decimals, which bounds a tally's size whatever the number of rows.
 STEPS = 1_000_000
+_BY_STEP = -1
 
 
 class Score(NamedTuple):
-    """How a model does on the test rows of its split. ``auc`` is NaN if they lack a class."""
+    """How a classifier does on the test rows of its split. ``auc`` is NaN if they lack a class."""
 
     n: int
     positives: int
@@ -31,47 +36,91 @@ class Score(NamedTuple):
 
 
 class _Tally(NamedTuple):
-    """Ascending probability steps, with their positives as the real and rows as the imaginary part."""
+    """Ascending values, with their positives as the real and their rows as the imaginary part."""
 
-    steps: np.ndarray
+    values: np.ndarray
     sums: np.ndarray
 
+    @classmethod
+    def of(cls, values: np.ndarray, sums: np.ndarray) -> _Tally:
+        distinct, places = np.unique(values, return_inverse=True)
+        added = np.zeros(len(distinct), complex)
+        np.add.at(added, places, sums)
+        return cls(distinct, added)
+
+    def merge(self, other: _Tally) -> _Tally:
+        return _Tally.of(np.concatenate([self.values, other.values]), np.concatenate([self.sums, other.sums]))
+
+    def by_step(self) -> _Tally:
+        return _Tally.of(_step(self.values), self.sums)
+
+    def ordered_pairs(self) -> float:
+        """The pairs in which the positive row has the higher value; a tie counts half."""
+        negatives = self.sums.imag - self.sums.real
+        return float(self.sums.real @ (np.cumsum(negatives) - negatives / 2))
+
+
+def staged_scores(blocks: Blocks, models: Sequence[TreeEnsemble], stages: int = 1) -> list[list[Score]]:
+    """For each of the last ``stages`` tree counts, oldest first, the score of every split's classifier."""
+    tallies = blocks.rdd.flatMap(partial(_tallies, models, stages, blocks.count))
+    totals = defaultdict(partial(np.zeros, 4))
+    for key, counts in tallies.reduceByKey(_Tally.merge, blocks.count).map(_count).collect():
+        totals[key] += counts
+    return [[_score(*totals[stage, split]) for split in range(len(models))] for stage in range(stages)]
 
-def staged_scores(margins: Margins, models: Sequence[TreeEnsemble], stages: int = 1) -> list[list[Score]]:
-    """For each of the last ``stages`` tree counts, oldest first, the score of every split's model.
 
-    One job tallies all of them block by block, and the tallies are merged and read on the executors.
+def staged_errors(blocks: Blocks, models: Sequence[TreeEnsemble], stages: int = 1) -> list[list[float]]:
+    """Like :func:`staged_scores` for regressions: the root mean squared errors, NaN without test rows."""
+    rows, errors = sum(blocks.rdd.map(partial(_error_terms, models, stages)).collect())
+    with np.errstate(invalid="ignore"):
+        return np.sqrt(np.maximum(errors + blocks.test_squares, 0) / rows).tolist()
+
+
+def _staged_predictions(models: Sequence[TreeEnsemble], stages: int, block: Block) -> Iterator[tuple]:
+    """Stage, split, and the predictions and sums of the block's test patterns.
+
+    The trees are added in order, as in scoring, so that patterns which reach the same leaves tie exactly.
     """
-    undo = [(model.logit_scale, model.trees[:-stages:-1]) for model in models]
-    tallies = margins.current().flatMap(partial(_tallies, undo))
-    scores = tallies.reduceByKey(_merge, tallies.getNumPartitions()).mapValues(_score).collectAsMap()
-    return [[scores[age, split] for split in range(len(models))] for age in reversed(range(stages))]
+    for split, model in enumerate(models):
+        tested, early = np.flatnonzero(block.test[split]), len(model.trees) - stages + 1
+        codes, margins = block.codes[tested], np.full(len(tested), model.start)
+        for stage, trees in enumerate([model.trees[:early], *zip(model.trees[early:])]):
+            for tree in trees:
+                margins = margins + tree.predict(codes)
+            yield stage, split, to_prediction(margins, model.logit_scale), block.test[split, tested]
+
+
+def _tallies(models: Sequence[TreeEnsemble], stages: int, shards: int, block: Block) -> Iterator[tuple[tuple, _Tally]]:
+    for stage, split, probabilities, sums in _staged_predictions(models, stages, block):
+        tally = _Tally.of(probabilities, sums)
+        yield (stage, split, _BY_STEP), tally.by_step()
+        dealt = _step(tally.values).astype(int) % shards
+        for shard in np.unique(dealt).tolist():
+            yield (stage, split, shard), _Tally(tally.values[dealt == shard], tally.sums[dealt == shard])
 
 
-def _tallies(undo: Sequence[tuple[float, Sequence[Tree]]], block: Block) -> Iterator[tuple[tuple, _Tally]]:
-    for split, (logit_scale, newest_first) in enumerate(undo):
-        tested = np.flatnonzero(block.test[split])
-        codes, sums, margins = block.codes[tested], block.test[split, tested], block.margins[split, tested]
-        for age in range(len(newest_first) + 1):
-            if age:
-                margins -= newest_first[age - 1].predict(codes)
-            yield (age, split), _tally(np.ceil(to_prediction(margins, logit_scale) * STEPS), sums)
+def _count(entry: tuple[tuple, _Tally]) -> tuple[tuple, tuple]:
+    """What a tally adds to the rows, positives, correct rows and ordered pairs of its model."""
+    (*key, shard), tally = entry
+    if shard != _BY_STEP:
+        return tuple(key), (0, 0, 0, tally.ordered_pairs() - tally.by_step().ordered_pairs())
+    positives, rows = tally.sums.real, tally.sums.imag
+    correct = np.where(tally.values > STEPS / 2, positives, rows - positives)
+    return tuple(key), (rows.sum(), positives.sum(), correct.sum(), tally.ordered_pairs())
 
 
-def _tally(steps: np.ndarray, sums: np.ndarray) -> _Tally:
-    distinct, places = np.unique(steps, return_inverse=True)
-    added = np.zeros(len(distinct), complex)
-    np.add.at(added, places, sums)
-    return _Tally(distinct, added)
+def _step(probabilities: np.ndarray) -> np.ndarray:
+    return np.ceil(probabilities * STEPS)
 
 
-def _merge(left: _Tally, right: _Tally) -> _Tally:
-    return _tally(np.concatenate([left.steps, right.steps]), np.concatenate([left.sums, right.sums]))
+def _score(rows: float, positives: float, correct: float, ordered_pairs: float) -> Score:
+    pairs = positives * (rows - positives)
+    return Score(int(rows), int(positives), int(correct), float(ordered_pairs / pairs) if pairs else math.nan)
 
 
-def _score(tally: _Tally) -> Score:
-    positives, negatives = tally.sums.real, tally.sums.imag - tally.sums.real
-    correct = np.where(tally.steps > STEPS / 2, positives, negatives).sum()
-    pairs = positives.sum() * negatives.sum()
-    auc = positives @ (np.cumsum(negatives) - negatives / 2) / pairs if pairs else math.nan
-    return Score(int(tally.sums.imag.sum()), int(positives.sum()), int(correct), float(auc))
+def _error_terms(models: Sequence[TreeEnsemble], stages: int, block: Block) -> np.ndarray:
+    """Per stage and split, the rows, and their squared errors less their squared targets."""
+    terms = np.zeros((2, stages, len(models)))
+    for stage, split, predicted, sums in _staged_predictions(models, stages, block):
+        terms[:, stage, split] = sums.imag.sum(), predicted @ (predicted * sums.imag - 2 * sums.real)
+    return terms

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +12,13 @@ from pyspark.sql import functions as F
 from tabscore.functions.numeric import weighted_mean
 from tabscore.models.blocks import Blocks
 from tabscore.models.boosting import BoostParams, boost_splits
-from tabscore.models.ensembles import predictions
-from tabscore.models.features import FeatureSpace
-from tabscore.models.forests import ForestParams, deep_forests, shallow_forests
+from tabscore.models.ensembles import TreeEnsemble
+from tabscore.models.forests import MAX_DEPTH, DeepForest, ForestParams, shallow_forests
 from tabscore.models.linear import LogisticModel, LogisticTrainer, with_logistic_probability
 from tabscore.models.patterns import Patterns, Split
 from tabscore.operators.blending import VOTE_WEIGHTS
-from tabscore.operators.joins import as_lookup
 from tabscore.session import run_concurrently
 
-# Deep enough that growth ends because every leaf is pure, not because of the limit.
-UNLIMITED_DEPTH = 1000
-
 
 @dataclass(frozen=True)
 class Members:
@@ -32,52 +28,58 @@ class Members:
     boosting: BoostParams = BoostParams(
         trees=900, depth=3, rate=0.0008, loss="exponential", split_features="sqrt", l2=0.0, seed=42
     )
-    extra_trees: ForestParams = ForestParams(trees=750, depth=35, impurity="entropy", bootstrap=False, random_cuts=True)
-    tree: ForestParams = ForestParams(
-        trees=1, depth=UNLIMITED_DEPTH, impurity="entropy", bootstrap=False, split_features=None
-    )
+    extra_trees: ForestParams = ForestParams(trees=750, depth=MAX_DEPTH, impurity="entropy", bootstrap=False)
+    tree: ForestParams = ForestParams(1, MAX_DEPTH, impurity="entropy", bootstrap=False, split_features=None)
 
 
-@dataclass(frozen=True)
-class Votes:
-    """One fitted ensemble per split: the tree members' votes per test pattern, and the logistic models."""
-
-    space: FeatureSpace
-    tree_votes: DataFrame
-    logistic: Sequence[LogisticModel]
-
-    @classmethod
-    def fit(cls, patterns: Patterns, trainer: LogisticTrainer, splits: list[Split], members: Members) -> Votes:
-        """Fit all members on every split, side by side."""
-
-        def forests() -> tuple[list, DataFrame]:
-            with Blocks(patterns, splits) as blocks:
-                extra_trees, tree = (
-                    deep_forests(blocks, params).scores().selectExpr("split", "codes", f"probabilities[0] AS {name}")
-                    for name, params in (("extra_trees", members.extra_trees), ("tree", members.tree))
-                )
-                return shallow_forests(blocks, members.forest), extra_trees.join(tree, ["split", "codes"])
-
-        boosted, (shallow, deep_votes), logistic = run_concurrently(
-            patterns.spark,
-            lambda: boost_splits(patterns, members.boosting, splits),
-            forests,
-            lambda: [trainer.fit(split.train) for split in splits],
-        )
-        own = F.col("split").cast("int")
-        votes = deep_votes.withColumns({"forest": predictions(shallow)[own], "boosting": predictions(boosted)[own]})
-        return cls(patterns.space, as_lookup(votes), logistic)
+class Ensemble(NamedTuple):
+    """The five fitted members."""
 
-    def transform(self, rows: DataFrame, split: str) -> DataFrame:
-        """Add ``members`` and their weighted mean ``probability`` to test rows of the numbered ``split``."""
-        linear = with_logistic_probability(rows, self.space, self.logistic, F.col(split), "logistic")
+    forest: TreeEnsemble
+    logistic: LogisticModel
+    boosting: TreeEnsemble
+    extra_trees: DeepForest
+    tree: DeepForest
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``members``' probabilities, and their weighted mean ``probability``, to rows like the fitted."""
+        voted = with_logistic_probability(rows, self.forest.space, [self.logistic], F.lit(0), "logistic")
+        voted = self.tree.transform(self.extra_trees.transform(voted, "extra_trees"), "tree")
         votes = [F.col(name) for name in VOTE_WEIGHTS]
-        return (
-            linear.withColumn("split", F.col(split))
-            .join(self.tree_votes, ["split", "codes"])
-            .select(
-                *rows.columns,
-                F.array(*votes).alias("members"),
-                weighted_mean(votes, list(VOTE_WEIGHTS.values())).alias("probability"),
-            )
+        return voted.withColumns({"forest": self.forest.prediction(), "boosting": self.boosting.prediction()}).select(
+            *rows.columns,
+            F.array(*votes).alias("members"),
+            weighted_mean(votes, list(VOTE_WEIGHTS.values())).alias("probability"),
         )
+
+
+def fit_ensembles(
+    patterns: Patterns, row_id: str, trains: Sequence[str], members: Members, deep_bins: int
+) -> list[Ensemble]:
+    """One ensemble per training condition, with the members fitted side by side.
+
+    The rows of ``patterns`` must have their ``leaves``, and no gaps in their numbers.
+    """
+    rows, space, splits = patterns.rows, patterns.space, [Split(train) for train in trains]
+
+    def shallow() -> list[TreeEnsemble]:
+        with Blocks(patterns, splits) as blocks:
+            return shallow_forests(blocks, members.forest)
+
+    def logistic() -> list[LogisticModel]:
+        used = rows.where(" OR ".join(f"({train})" for train in trains))
+        with LogisticTrainer(used, space, patterns.target, patterns.keys) as trainer:
+            return [trainer.fit(train) for train in trains]
+
+    def deep(params: ForestParams) -> list[DeepForest]:
+        return [DeepForest.fit(rows.where(own), space, patterns.target, row_id, params, deep_bins) for own in trains]
+
+    fitted = run_concurrently(
+        patterns.spark,
+        shallow,
+        logistic,
+        lambda: boost_splits(patterns, members.boosting, splits),
+        lambda: deep(members.extra_trees),
+        lambda: deep(members.tree),
+    )
+    return [Ensemble(*own) for own in zip(*fitted, strict=True)]

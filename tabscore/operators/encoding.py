@@ -20,8 +20,8 @@ from tabscore.operators.reshaping import to_long
 from tabscore.storage import materialize
 
 NULL_CODE = -1
-# The widest fixed layout. A layout is part of a schema or model, so it has to fit on one machine.
-MAX_LAYOUT_WIDTH = 30_000
+# The default limit on a fixed layout. A layout is part of a schema or model, so it has to fit on one machine.
+MAX_LEVELS = 30_000
 
 
 def few_level_columns(rows: DataFrame, columns: Sequence[str], limit: int = FEW_LEVELS) -> list[str]:
@@ -37,11 +37,11 @@ def distinct_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return levels.where("value IS NOT NULL").toDF("column_name", "level")
 
 
-def collect_levels(rows: DataFrame, columns: Sequence[str], limit: int = MAX_LAYOUT_WIDTH) -> dict[str, list[str]]:
+def collect_levels(rows: DataFrame, columns: Sequence[str], limit: int = MAX_LEVELS) -> dict[str, list[str]]:
     """Each column's sorted levels. Raises rather than dropping any if there are more than ``limit``."""
     found = distinct_levels(rows, columns).orderBy("column_name", "level").take(limit + 1) if columns else []
     if len(found) > limit:
-        raise ValueError(f"{list(columns)} have more than {limit} levels; use ordinal_encode for the widest.")
+        raise ValueError(f"{list(columns)} have more than {limit} levels; raise max_levels or use ordinal codes.")
     return {name: [row.level for row in found if row.column_name == name] for name in columns}
 
 

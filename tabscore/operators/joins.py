@@ -30,15 +30,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, size: str, sprea
 
     A summary that measures small is broadcast. Otherwise the keys with more rows than an even shuffle
     partition, of which there are fewer than partitions, are salted by the columns ``spread_by``, and only
-    their summaries are copied.
+    their summaries are copied. So is the null key, which matches nothing.
     """
     stored = materialize(summary)
     if _fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, "left")
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (total,) = stored.agg(F.sum(size)).first()
-    hot = [digest for (digest,) in stored.where(F.col(size) > total / parts).select(F.xxhash64(key)).collect()]
-    salts = F.when(F.xxhash64(key).isin(hot), parts).otherwise(1).cast("long")
+    heavy = stored.where(F.col(size) > (total or 0) / parts).select(F.xxhash64(key))
+    is_hot = F.col(key).isNull() | F.xxhash64(key).isin([digest for (digest,) in heavy.collect()])
+    salts = F.when(is_hot, parts).otherwise(1).cast("long")
     copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
@@ -55,20 +56,15 @@ def with_key_count(rows: DataFrame, key: str, row_id: str, name: str, counted: C
     """Add the number of rows that share each row's key, or null if the key is null or not shared.
 
     Only rows for which ``counted`` holds are counted. A window over the key would hand a hot key to
-    one task. Instead each key is salted by ``row_id`` into as many parts as there are shuffle
-    partitions, only the parts' counts meet, and the total is joined back part by part.
+    one task. Counting combines before the shuffle instead, and the join back salts hot keys by ``row_id``.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(parts)))
-    keyed = salted.where(F.col(key).isNotNull())
     totals = (
-        (keyed if counted is None else keyed.where(counted))
-        .groupBy(key, "_salt")
-        .count()
-        .select(key, "_salt", F.sum("count").over(Window.partitionBy(key)).alias(name))
+        rows.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("_rows"), F.count_if(F.lit(True) if counted is None else counted).alias(name))
         .where(F.col(name) > 1)
     )
-    return salted.join(totals, [key, "_salt"], "left").select(*map(quoted, rows.columns), name)
+    return join_summary(rows, totals, key, "_rows", [row_id]).select(*map(quoted, rows.columns), name)
 
 
 def split_shared_amount(rows: DataFrame, amount: str, key: str, row_id: str) -> DataFrame:

@@ -55,17 +55,18 @@ def long_form(rows: str, features, keep: str, as_type: str = "DOUBLE") -> str:
     return f"(SELECT {keep}, unnest([{names}]) AS feature, unnest([{values}]) AS value FROM {rows})"
 
 
-def even_cuts(rows: str, keys: str, value: str) -> str:
-    """``keys``, ``bin`` and ``cut``: the values at positions ``max(1, floor(N j / 10))``."""
-    return _cuts(rows, keys, value, "greatest(1, total * j // 10) = place")
+def even_cuts(rows: str, keys: str, value: str, bins: int = 10) -> str:
+    """``keys``, ``bin`` and ``cut``: the values at positions ``max(1, floor(N j / bins))``."""
+    return _cuts(rows, keys, value, bins, f"greatest(1, total * j // {bins}) = place")
 
 
-def stride_cuts(rows: str, keys: str, value: str) -> str:
-    """The values at positions ``min(N, 1 + j ceil(N / 10))``, or all of under ten distinct ones."""
-    return _cuts(rows, keys, value, "kinds < 10 OR least(total, 1 + j * ((total + 9) // 10)) = place")
+def stride_cuts(rows: str, keys: str, value: str, bins: int = 10) -> str:
+    """The values at positions ``min(N, 1 + j ceil(N / bins))``, or all of fewer distinct ones than bins."""
+    picked = f"kinds < {bins} OR least(total, 1 + j * ((total + {bins - 1}) // {bins})) = place"
+    return _cuts(rows, keys, value, bins, picked)
 
 
-def _cuts(rows: str, keys: str, value: str, picked: str) -> str:
+def _cuts(rows: str, keys: str, value: str, bins: int, picked: str) -> str:
     return f"""(
         SELECT {keys}, cut, row_number() OVER (PARTITION BY {keys} ORDER BY cut)::INT AS bin
         FROM (
@@ -76,7 +77,7 @@ def _cuts(rows: str, keys: str, value: str, picked: str) -> str:
                        count(*) OVER (PARTITION BY {keys}) AS total,
                        count(DISTINCT {value}) OVER (PARTITION BY {keys}) AS kinds
                 FROM {rows} WHERE {value} IS NOT NULL)
-            WHERE len(list_filter(range(1, 11), lambda j: {picked})) > 0))"""
+            WHERE len(list_filter(range(1, {bins + 1}), lambda j: {picked})) > 0))"""
 
 
 def half_up(number: str, places: int) -> str:
@@ -84,14 +85,14 @@ def half_up(number: str, places: int) -> str:
     return f"round(({number})::VARCHAR::DECIMAL(38, 22), {places})"
 
 
-def stability(baseline: str, sample: str, key: str, groups: str, group_rows: str) -> str:
+def stability(baseline: str, sample: str, key: str, groups: str, group_rows: str, bins: int = 10) -> str:
     """``groups``, ``baseline_rows``, ``sample_rows``, ``bins`` and ``psi`` of the column ``value``."""
     return f"""(
         WITH base AS (SELECT {key}, value FROM {baseline} WHERE {no_nan("value")} IS NOT NULL),
         later AS (SELECT {groups}, value FROM {sample} WHERE {no_nan("value")} IS NOT NULL),
         edges AS (
             SELECT *, lag(cut) OVER (PARTITION BY {key} ORDER BY bin) AS low, max(bin) OVER (PARTITION BY {key}) AS bins
-            FROM {even_cuts("base", key, "value")}),
+            FROM {even_cuts("base", key, "value", bins)}),
         expected AS (
             SELECT {key}, bin, low, cut, bins, count(*) AS baseline_rows,
                    count(*) FILTER (value <= cut AND (low IS NULL OR value > low)) / count(*) AS e

@@ -1,39 +1,64 @@
-"""Jobs that take in delivered passenger files and hand over predictions."""
+"""Jobs that take in delivered passenger files and hand over predictions.
+
+The deliveries are the table ``manifest_lines``, or the files at the location that ``data`` calls ``deliveries``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.operators.reshaping import conform
+from tabscore.operators.reshaping import conform, stack
 from tabscore.plans import passengers
 from tabscore.plans.passengers import ID, LABEL
 from tabscore.session import run_concurrently
 from tabscore.sources import csv_lines
 from tabscore.sources.sinks import read_predictions, write_predictions, write_table
-from tabscore.sources.snapshots import KEPT, SnapshotTable, merge_latest
+from tabscore.sources.snapshots import KEPT, SnapshotTable
 from tabscore.sources.tables import PASSENGER_COLUMNS, Data, read_table
 from tabscore.storage import child, output_folder
 
 # Only training files carry the outcome.
 MANIFEST_LAYOUT = csv_lines.CsvLayout(PASSENGER_COLUMNS, optional=LABEL, optional_prefix="train_")
+# What the header of a delivered file calls the passenger columns.
+HEADER_LINE = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+RECENCY = ("received_at", "line_id")
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "reason", "line")
 
 
 def csv_scan(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Read delivered CSV lines into a typed table, and write the bad ones to a quarantine beside it."""
-    return _take_in(spark, data, output_folder(spark, output_dir, "csv_scan")).select("line_id", *PASSENGER_COLUMNS)
+    accepted = take_in(delivered_lines(spark, data), output_folder(spark, output_dir, "csv_scan"))
+    return accepted.select("line_id", *PASSENGER_COLUMNS)
+
+
+def csv_folder_intake(spark: SparkSession, data: str, output_dir: str | None = None) -> DataFrame:
+    """Load the CSV files in the folder ``data``, matching columns by each file's header, and account for every line.
+
+    Good lines are written as a typed table. Bad ones, and whole files with a bad header, go to a quarantine.
+    """
+    folder = output_folder(spark, output_dir, "csv_folder_intake")
+    titles = dict(zip(PASSENGER_COLUMNS, HEADER_LINE.split(","), strict=True))
+    checked = csv_lines.check_by_header(csv_lines.read_lines(spark, data), MANIFEST_LAYOUT, titles)
+    written = run_concurrently(
+        spark,
+        lambda: write_table(csv_lines.accepted(checked), folder, "accepted"),
+        lambda: write_table(checked.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS), folder, "quarantine"),
+    )
+    return stack(written).select("file_name", "line_no", "reason", *PASSENGER_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Validate delivered CSV lines, and set aside every unreadable one with its place and reason."""
-    checked = csv_lines.check_lines(read_table(spark, data, "manifest_lines"), MANIFEST_LAYOUT)
+    checked = csv_lines.check_lines(delivered_lines(spark, data), MANIFEST_LAYOUT)
     return _quarantine(checked, output_folder(spark, output_dir, "csv_quarantine"))
 
 
 def csv_infer_types(spark: SparkSession, data: Data) -> DataFrame:
     """Infer each delivered file's column types, to show which files would be read differently."""
-    return csv_lines.infer_types(read_table(spark, data, "manifest_lines"), MANIFEST_LAYOUT)
+    return csv_lines.infer_types(delivered_lines(spark, data), MANIFEST_LAYOUT)
 
 
 def manifest_upsert(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
@@ -41,12 +66,12 @@ def manifest_upsert(spark: SparkSession, data: Data, output_dir: str | None = No
 
     The first run in an output folder starts the table from both passenger tables.
     """
-    folder, recency = output_folder(spark, output_dir, "manifest_upsert"), ["received_at", "line_id"]
-    delivered = _take_in(spark, data, folder).select(*PASSENGER_COLUMNS, *recency)
-    table = SnapshotTable(spark, child(folder, "passengers"))
+    folder = output_folder(spark, output_dir, "manifest_upsert")
+    delivered = take_in(delivered_lines(spark, data), folder).select(*PASSENGER_COLUMNS, *RECENCY)
+    table = SnapshotTable(spark, child(folder, "passengers"), ID)
     if not table.exists():
         table.write(conform(passengers.stacked(spark, data), delivered.schema).withColumn("action", F.lit(KEPT)))
-    table.write(merge_latest(table.read(), delivered, ID, recency))
+    table.merge(delivered, RECENCY)
     return table.read().drop("received_at")
 
 
@@ -58,9 +83,16 @@ def prediction_sink(spark: SparkSession, data: Data, output_dir: str | None = No
     return read_predictions(spark, folder)
 
 
-def _take_in(spark: SparkSession, data: Data, folder: str) -> DataFrame:
+def delivered_lines(spark: SparkSession, tables: Data) -> DataFrame:
+    """The delivered lines, from the files themselves if ``tables`` says where they are."""
+    if isinstance(tables, Mapping) and "deliveries" in tables:
+        return csv_lines.read_lines(spark, tables["deliveries"])
+    return read_table(spark, tables, "manifest_lines")
+
+
+def take_in(lines: DataFrame, folder: str) -> DataFrame:
     """Write the accepted and the rejected lines, and return the accepted ones."""
-    checked = csv_lines.check_lines(read_table(spark, data, "manifest_lines"), MANIFEST_LAYOUT)
+    spark, checked = lines.sparkSession, csv_lines.check_lines(lines, MANIFEST_LAYOUT)
     accepted, _ = run_concurrently(
         spark,
         lambda: write_table(csv_lines.accepted(checked), folder, "accepted"),

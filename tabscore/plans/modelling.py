@@ -13,12 +13,14 @@ from tabscore.functions.numeric import to_class
 from tabscore.models.boosting import BoostParams
 from tabscore.models.ensembles import TreeEnsemble
 from tabscore.models.features import FLAGS, MAX_BINS, NUMBER, FeatureSpace
+from tabscore.models.forests import DEEP_BINS
 from tabscore.models.leaves import LEAF_PARAMS, with_leaf_flags
 from tabscore.models.linear import rows_with_leaves, with_vectors
 from tabscore.models.patterns import Patterns
 from tabscore.models.selection import Panel, Selection, select_by_panel, select_combined
 from tabscore.models.voting import Members
 from tabscore.operators import splitting
+from tabscore.operators.encoding import MAX_LEVELS
 from tabscore.operators.reshaping import small_table
 from tabscore.plans import passengers
 from tabscore.plans.passengers import ID, LABEL
@@ -41,9 +43,15 @@ TrainingRule = Callable[[SparkSession, Data], Column]
 
 @dataclass(frozen=True)
 class Settings:
-    """The models of the passenger jobs. The defaults are the tuned production values."""
+    """The models of the passenger jobs. The defaults are the tuned production values.
+
+    Numbers are cut at up to ``max_bins`` quantiles, or ``deep_bins`` for the unpruned tree and forest, whether
+    they stand alone or vote. A job fails, rather than dropping any, if its texts have more than ``max_levels``.
+    """
 
     max_bins: int = MAX_BINS
+    deep_bins: int = DEEP_BINS
+    max_levels: int = MAX_LEVELS
     leaf_trees: BoostParams = LEAF_PARAMS
     one_hot: BoostParams = BoostParams(
         trees=40, depth=5, rate=0.09, min_split_gain=0.01, row_share=0.8, feature_share=0.8
@@ -55,6 +63,12 @@ class Settings:
     panel: Panel = Panel()
     members: Members = Members()
 
+    def fit_space(
+        self, rows: DataFrame, numbers: Sequence[str], flagged: Sequence[str] = (), categories: Sequence[str] = ()
+    ) -> FeatureSpace:
+        """The layout of ``rows`` under these limits."""
+        return FeatureSpace.fit(rows, numbers, flagged, categories, self.max_bins, self.max_levels)
+
 
 DEFAULTS = Settings()
 
@@ -74,6 +88,12 @@ def one_hot_rows(spark: SparkSession, data: Data, rule: TrainingRule) -> tuple[D
     return _feature_rows(spark, data, rule, passengers.base_set)
 
 
+def age_predictors(spark: SparkSession, data: Data, settings: Settings) -> tuple[DataFrame, FeatureSpace]:
+    """Everyone's base features, and the one-hot layout of all but the age."""
+    rows, numbers, flagged = one_hot_rows(spark, data, all_labelled_train)
+    return rows, settings.fit_space(rows, [name for name in numbers if name != "age"], flagged)
+
+
 def one_hot_patterns(
     spark: SparkSession,
     data: Data,
@@ -84,7 +104,7 @@ def one_hot_patterns(
 ) -> Patterns:
     """All passengers under the one-hot features, with a ``role`` and a stratified ``fold`` within it."""
     rows, numbers, flagged = one_hot_rows(spark, data, rule)
-    return _patterns(rows, lambda: FeatureSpace.fit(rows, numbers, flagged, (), settings.max_bins), folds, seed)
+    return _patterns(rows, lambda: settings.fit_space(rows, numbers, flagged), folds, seed)
 
 
 def one_hot_selection(
@@ -93,7 +113,7 @@ def one_hot_selection(
     """One-hot features and leaf flags, fitted and selected on the first 80% of the labelled passengers."""
     base = one_hot_patterns(spark, data, passengers.lowest_ids_train, settings, folds, seed)
     numbers, flagged = base.space.field_names(NUMBER), base.space.field_names(FLAGS)
-    counts = one_hot_counts(base.rows, base.rows, numbers, flagged, F.expr(TRAINS))
+    counts = one_hot_counts(base.rows, numbers, flagged, F.expr(TRAINS))
     return select_combined(with_leaf_flags(base, TRAINS, settings.leaf_trees), counts, TRAINS, settings.one_hot)
 
 
@@ -101,33 +121,24 @@ def categorical_selection(
     spark: SparkSession, data: Data, settings: Settings, folds: int = 1, strata: Sequence[str] = ("role", LABEL)
 ) -> Selection:
     """The categorical features and leaf flags, fitted and selected on the same first 80%."""
-    numbers, categories = passengers.CATEGORICAL_NUMBERS, passengers.CATEGORIES
+    numbers, categories, seed = passengers.CATEGORICAL_NUMBERS, passengers.CATEGORIES, settings.categorical.seed
     trains, features = run_concurrently(
         spark,
         lambda: passengers.lowest_ids_train(spark, data),
         lambda: materialize(passengers.categorical_set(passengers.stacked(spark, data))),
     )
     rows = features.withColumn("role", splitting.role(trains, LABEL))
-    base = _patterns(
-        rows,
-        lambda: FeatureSpace.fit(rows, numbers, (), categories, settings.max_bins),
-        folds,
-        settings.categorical.seed,
-        strata,
-    )
-    counts = categorical_counts(rows, rows, F.expr(TRAINS))
+    base = _patterns(rows, lambda: settings.fit_space(rows, numbers, (), categories), folds, seed, strata)
+    counts = categorical_counts(rows, F.expr(TRAINS))
     return select_combined(with_leaf_flags(base, TRAINS, settings.leaf_trees), counts, TRAINS, settings.categorical)
 
 
 def imputed_selection(spark: SparkSession, data: Data, rule: TrainingRule, settings: Settings) -> Selection:
     """The imputed features, their flags and leaf flags, selected by three models on the training rows."""
     rows, numbers, flagged = _feature_rows(spark, data, rule, passengers.imputed_set)
-    base = _patterns(
-        rows,
-        lambda: FeatureSpace.fit(rows, numbers, [*flagged, *passengers.BANDS], (), settings.max_bins),
-        settings.panel.folds,
-    )
-    return select_by_panel(with_leaf_flags(base, TRAINS, settings.leaf_trees), TRAINS, settings.panel)
+    flagged, panel = [*flagged, *passengers.BANDS], settings.panel
+    base = _patterns(rows, lambda: settings.fit_space(rows, numbers, flagged), panel.folds)
+    return select_by_panel(with_leaf_flags(base, TRAINS, settings.leaf_trees), ID, TRAINS, panel, settings.max_bins)
 
 
 def selected_imputed_patterns(
@@ -150,7 +161,7 @@ def selected_imputed_patterns(
 
 def scored_rows(patterns: Patterns, model: TreeEnsemble) -> DataFrame:
     """Every passenger's id, role and outcome with the model's ``probability`` and ``predicted`` class."""
-    return with_class(patterns.attach(probability=model.prediction()).select(ID, "role", LABEL, "probability"))
+    return with_class(patterns.rows.select(ID, "role", LABEL, model.prediction().alias("probability")))
 
 
 def with_class(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tabscore.operators.joins import split_shared_amount
 from tabscore.operators.reshaping import stack_named, without_nans
 from tabscore.operators.splitting import training_rule
 from tabscore.sources.tables import Data, read_table
+from tabscore.storage import materialize
 
 ID, LABEL = "passenger_id", "survived"
 
@@ -103,17 +104,16 @@ def category_codes(passengers: DataFrame) -> DataFrame:
     return fit_ordinal_codes(with_categorical_features(passengers), CATEGORIES)
 
 
-def fit_fill_values(passengers: DataFrame, fares: DataFrame) -> FillValues:
-    """The passengers' commonest port and mean age per title, and the mean of ``fares`` per class."""
-    by_person = FillValues.fit(with_base_features(passengers), modes=["embarked"], means_by={"age": "title"})
-    return FillValues({**by_person.tables, **FillValues.fit(fares, means_by={"fare": "pclass"}).tables})
+def fit_fill_values(features: DataFrame) -> FillValues:
+    """The commonest port, the mean age per title and the mean fare per class."""
+    return FillValues.fit(features, modes=["embarked"], means_by={"age": "title", "fare": "pclass"})
 
 
 def imputed_set(passengers: DataFrame) -> DataFrame:
     """The base features with their gaps filled, and the two family bands."""
-    fill_values = fit_fill_values(passengers, per_person_fare(passengers))
+    features = materialize(base_set(passengers))
     bands = {"sibsp_class": band(F.col("sibsp"), SIBSP_BANDS), "parch_class": band(F.col("parch"), PARCH_BANDS)}
-    return fill_values.transform(base_set(passengers)).withColumns(bands)
+    return fit_fill_values(features).transform(features).withColumns(bands)
 
 
 def one_hot_columns(passengers: DataFrame) -> tuple[list[str], list[str]]:

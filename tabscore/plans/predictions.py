@@ -16,12 +16,13 @@ from tabscore.models import linear
 from tabscore.models.boosting import BoostParams, boost, boost_splits
 from tabscore.models.ensembles import predictions
 from tabscore.models.features import NUMBER
-from tabscore.models.patterns import Patterns, Split, fold_splits
-from tabscore.models.voting import Votes
+from tabscore.models.patterns import Patterns, fold_splits
+from tabscore.models.voting import Ensemble, fit_ensembles
 from tabscore.operators import metrics, score_tables
 from tabscore.operators.reshaping import stack
 from tabscore.operators.splitting import HOLDOUT, TRAIN, VALIDATION
-from tabscore.plans import modelling
+from tabscore.plans import modelling, passengers
+from tabscore.plans.chain import Chain
 from tabscore.plans.modelling import DEFAULTS, IS_LABELLED, TO_SCORE, TRAINS, Settings
 from tabscore.plans.passengers import ID, LABEL
 from tabscore.session import map_concurrently
@@ -51,20 +52,29 @@ def one_hot_boost_evaluate(
 def one_hot_boost_predict(
     spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Boost on selected one-hot and leaf features of all labelled passengers, and write the predictions."""
-    patterns = modelling.one_hot_selection(spark, data, settings).patterns
-    scored = modelling.scored_rows(patterns, boost(patterns, settings.one_hot, IS_LABELLED))
+    """Boost on selected one-hot and leaf features of all labelled passengers, and write the predictions.
+
+    The fitted chain is saved beside them, ready to score later deliveries.
+    """
     folder = output_folder(spark, output_dir, "one_hot_boost_predict")
+    patterns = modelling.one_hot_selection(spark, data, settings).patterns
+    model = boost(patterns, settings.one_hot, IS_LABELLED)
+    Chain.of(model, passengers.stacked(spark, data)).save(folder)
+    scored = modelling.scored_rows(patterns, model)
     return modelling.hand_over(scored.replace(HOLDOUT, TRAIN, "role"), folder)
 
 
 def categorical_boost_predict(
     spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Boost on categories and leaf flags with fixed parameters, log the run and write the predictions."""
+    """Boost on categories and leaf flags with fixed parameters, log the run and write the predictions.
+
+    The fitted chain is saved beside them, ready to score later deliveries.
+    """
     folder = output_folder(spark, output_dir, "categorical_boost_predict")
     patterns = modelling.categorical_selection(spark, data, settings).patterns
     model = boost(patterns, settings.categorical, TRAINS)
+    Chain.of(model, passengers.stacked(spark, data)).save(folder)
     accuracies = modelling.role_accuracies(patterns, model, STRICT_CUTOFF)
     run_log(spark, folder).record(log_entry(settings.categorical, *accuracies))
     scored = modelling.with_role_accuracy(modelling.scored_rows(patterns, model), *accuracies)
@@ -101,7 +111,8 @@ def leaf_boost_ks_cutoff_predict(
     """Predict with the boosted fold model that separates best by KS, at that fold's KS cut-off."""
     folder = output_folder(spark, output_dir, "leaf_boost_ks_cutoff_predict")
     patterns = modelling.selected_imputed_patterns(spark, data, settings, FOLDS, selection_dir)
-    rows = patterns.attach(by_fold=predictions(boost_splits(patterns, settings.ks_cutoff, fold_splits(FOLDS, TRAINS))))
+    models = boost_splits(patterns, settings.ks_cutoff, fold_splits(FOLDS, TRAINS))
+    rows = materialize(patterns.rows.select(*_FOLD_COLUMNS, predictions(models).alias("by_fold")))
 
     def score(some: DataFrame) -> DataFrame:
         return some.selectExpr(*_FOLD_COLUMNS, "by_fold[fold] AS probability")
@@ -116,7 +127,7 @@ def leaf_boost_ks_cutoff_predict(
     modelling.report(spark, folder, fold=best.fold, ks_pct=best.ks_pct, cutoff=best.cutoff, accuracy=own.accuracy)
     scored = (
         stack([validation, score(_rows_to_score(rows, best.fold))])
-        .join(F.broadcast(folds.select("fold", "ks_pct", "cutoff").limit(FOLDS)), "fold")
+        .join(F.broadcast(folds.select("fold", "ks_pct", "cutoff")), "fold")
         .select(*_FOLD_COLUMNS, "probability", "ks_pct", "cutoff")
         .withColumn("predicted", to_class(F.col("probability"), F.col("cutoff")))
     )
@@ -132,11 +143,11 @@ def voting_best_fold_predict(
 ) -> DataFrame:
     """Validate the five-model voting ensemble on five folds, and predict with the most accurate fold's."""
     patterns = modelling.selected_imputed_patterns(spark, data, settings, FOLDS, selection_dir)
-    splits = [Split(train, f"{test} OR {TO_SCORE}") for train, test in fold_splits(FOLDS, TRAINS)]
-    rows, votes = _fit_votes(patterns, splits, settings)
+    rows, ensembles = _fit_ensembles(patterns, [split.train for split in fold_splits(FOLDS, TRAINS)], settings)
 
     def score(some: DataFrame) -> DataFrame:
-        return votes.transform(some, "fold").select(*_FOLD_COLUMNS, "members", "probability")
+        by_fold = [ensemble.transform(some.where(F.col("fold") == fold)) for fold, ensemble in enumerate(ensembles)]
+        return stack(by_fold).select(*_FOLD_COLUMNS, "members", "probability")
 
     return _predict_with_best_fold(rows, score, output_folder(spark, output_dir, "voting_best_fold_predict"))
 
@@ -147,9 +158,8 @@ def voting_holdout_predict(
     """Fit the five-model voting ensemble on a random 80%, measure it on the rest, and write predictions."""
     folder = output_folder(spark, output_dir, "voting_holdout_predict")
     patterns = modelling.imputed_selection(spark, data, modelling.random_share_trains, settings).patterns
-    rows, votes = _fit_votes(patterns, [Split(TRAINS, "true")], settings)
-    voted = votes.transform(rows.withColumn("fold", F.lit(0)), "fold")
-    classified = modelling.with_class(voted.select(ID, "role", LABEL, "members", "probability"))
+    rows, (ensemble,) = _fit_ensembles(patterns, [TRAINS], settings)
+    classified = modelling.with_class(ensemble.transform(rows).select(ID, "role", LABEL, "members", "probability"))
     scored = modelling.hand_over(classified, folder)
     holdout = metrics.accuracy(scored.where(F.col("role") == HOLDOUT), [], "probability", LABEL).first()
     modelling.report(spark, folder, holdout_accuracy=holdout.accuracy)
@@ -180,13 +190,12 @@ def log_entry(params: BoostParams, training_accuracy: float, holdout_accuracy: f
 def _linear_inputs(patterns: Patterns) -> DataFrame:
     """The rows with their leaves, and with the gaps closed that no group mean could fill."""
     filled = linear.fill_with_means(patterns.rows, patterns.space.field_names(NUMBER), TRAINS)
-    return linear.rows_with_leaves(replace(patterns, rows=filled))
+    return materialize(linear.rows_with_leaves(replace(patterns, rows=filled)))
 
 
-def _fit_votes(patterns: Patterns, splits: list[Split], settings: Settings) -> tuple[DataFrame, Votes]:
+def _fit_ensembles(patterns: Patterns, trains: list[str], settings: Settings) -> tuple[DataFrame, list[Ensemble]]:
     rows = _linear_inputs(patterns)
-    with linear.LogisticTrainer(rows.where(TRAINS), patterns.space, LABEL, ["role", "fold"]) as trainer:
-        return rows, Votes.fit(patterns, trainer, splits, settings.members)
+    return rows, fit_ensembles(replace(patterns, rows=rows), ID, trains, settings.members, settings.deep_bins)
 
 
 def _validation_rows(rows: DataFrame) -> DataFrame:

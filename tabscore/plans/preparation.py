@@ -92,11 +92,11 @@ def ordinal_codes(spark: SparkSession, data: Data, output_dir: str | None = None
     return encoding.ordinal_encode(texts, codes, passengers.CATEGORIES)
 
 
-def align_scoring_columns(spark: SparkSession, data: Data) -> DataFrame:
+def align_scoring_columns(spark: SparkSession, data: Data, max_levels: int = encoding.MAX_LEVELS) -> DataFrame:
     """Conform separately one-hot encoded scoring rows to the training table's flags and their order."""
     training = passengers.with_base_features(passengers.training_table(spark, data))
     scoring = passengers.with_base_features(passengers.scoring_table(spark, data))
-    layout = encoding.flag_names(encoding.collect_levels(training, ALIGNED_COLUMNS))
+    layout = encoding.flag_names(encoding.collect_levels(training, ALIGNED_COLUMNS, max_levels))
     flagged = scoring.select(ID, encoding.set_flags(ALIGNED_COLUMNS).alias("flags"))
     return encoding.align_flags(flagged, "flags", layout).drop("flags")
 
@@ -113,7 +113,7 @@ def impute_from_training(spark: SparkSession, data: Data, output_dir: str | None
     """Learn and save fill values on the training table alone, then fill the scoring table from them."""
     location = child(output_folder(spark, output_dir, "impute_from_training"), "fill_values")
     training = passengers.training_table(spark, data)
-    passengers.fit_fill_values(training, fares=training).save(location)
+    passengers.fit_fill_values(passengers.with_base_features(training)).save(location)
     scoring = passengers.with_base_features(passengers.scoring_table(spark, data))
     filled = FillValues.load(spark, location).transform(scoring, "filled")
     return filled.select(ID, "title", "age", "fare", "embarked", "filled")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabscore.functions.numeric import band
 from tabscore.functions.text import title_of
 from tabscore.operators import distributions, profiling
-from tabscore.operators.joins import repeated_key_rows
+from tabscore.operators.joins import join_summary, repeated_key_rows
 from tabscore.operators.ordering import with_position
 from tabscore.operators.reshaping import stack, stack_named
 from tabscore.plans import passengers
@@ -18,7 +18,7 @@ from tabscore.plans.passengers import ID, LABEL
 from tabscore.session import run_concurrently
 from tabscore.sources.sinks import write_table
 from tabscore.sources.tables import Data, read_table
-from tabscore.storage import output_folder
+from tabscore.storage import materialize, output_folder
 
 # Per-person fare bands 1 to 3 begin just above 10, at 60 and at 100.
 FARE_BANDS = (math.nextafter(10, math.inf), 60, 100)
@@ -93,13 +93,20 @@ def profile_report(spark: SparkSession, data: Data, output_dir: str | None = Non
     The quartiles, the density curves and the shared-ticket listing are written beside the report.
     """
     folder = output_folder(spark, output_dir, "profile_report")
+    training, scoring = passengers.training_table(spark, data), passengers.scoring_table(spark, data)
+    per_ticket = training.groupBy("ticket").agg(F.count("*").alias("ticket_rows"), F.count("fare").alias("fares"))
+    shared = materialize(per_ticket.where("ticket IS NOT NULL AND ticket_rows > 1"))
+    described = training.select(ID, LABEL, "pclass", "sex", "age", "ticket", "fare")
+    people = materialize(join_summary(described, shared, "ticket", "ticket_rows", [ID]))
+    own_part = F.when(F.col("ticket").isNotNull(), F.col("fare") / F.greatest("fares", F.lit(1)))
+    numbers = _analyses(people, people.withColumn("fare", own_part))
+    listing = people.select(ID, "ticket", "fare", "ticket_rows").where("ticket_rows IS NOT NULL")
     quartiles, _, _ = run_concurrently(
         spark,
-        lambda: write_table(grouped_quartiles(spark, data), folder, "quartiles"),
-        lambda: write_table(grouped_density(spark, data), folder, "density"),
-        lambda: write_table(repeated_ticket_rows(spark, data), folder, "shared_tickets"),
+        lambda: write_table(distributions.quartiles(numbers, DISTRIBUTION_GROUPS, "value"), folder, "quartiles"),
+        lambda: write_table(distributions.kernel_density(numbers, DISTRIBUTION_GROUPS, "value"), folder, "density"),
+        lambda: write_table(with_position(listing, ["ticket", ID]), folder, "shared_tickets"),
     )
-    training, scoring = passengers.training_table(spark, data), passengers.scoring_table(spark, data)
 
     def section(rows: DataFrame, name: str, item: str, value: str) -> DataFrame:
         return rows.selectExpr(f"{name} AS section", f"{item} AS item", f"CAST({value} AS double) AS value")
@@ -109,7 +116,7 @@ def profile_report(spark: SparkSession, data: Data, output_dir: str | None = Non
         section(profiling.missing_profile(scoring), "'missing_test'", "column_name", "missing_share"),
         section(profiling.label_rates(training, _breakdowns(), LABEL), "'rate_' || breakdown", "level", "rate"),
         section(profiling.frequencies(training, title_of("name")), "'title'", "value", "n"),
-        section(profiling.frequencies(training, F.col("ticket")).where("n > 1"), "'shared_ticket'", "value", "n"),
+        section(shared, "'shared_ticket'", "ticket", "ticket_rows"),
         section(quartiles, "analysis", f"concat_ws('|', level, {LABEL})", "median"),
     ]
     return write_table(stack(sections), folder, "report")
@@ -128,16 +135,20 @@ def _breakdowns() -> dict[str, Column]:
 
 
 def _described_numbers(spark: SparkSession, data: Data) -> DataFrame:
-    """The three distributions as ``(analysis, level, survived, value)``. Only the fares need a join."""
     training = passengers.training_table(spark, data)
+    return _analyses(training, passengers.per_person_fare(training))
+
+
+def _analyses(ages: DataFrame, fares: DataFrame) -> DataFrame:
+    """The three distributions as ``(analysis, level, survived, value)``. Only the fares need a join."""
 
     def analysis(rows: DataFrame, number: str, category: str) -> DataFrame:
         chosen = rows.selectExpr(f"CAST({category} AS string) AS level", LABEL, f"{number} AS value")
         return chosen.where(f"level IS NOT NULL AND {LABEL} IS NOT NULL")
 
     analyses = {
-        "age_by_pclass": analysis(training, "age", "pclass"),
-        "age_by_sex": analysis(training, "age", "sex"),
-        "fare_by_pclass": analysis(passengers.per_person_fare(training), "fare", "pclass"),
+        "age_by_pclass": analysis(ages, "age", "pclass"),
+        "age_by_sex": analysis(ages, "age", "sex"),
+        "fare_by_pclass": analysis(fares, "fare", "pclass"),
     }
     return stack_named(analyses, "analysis")

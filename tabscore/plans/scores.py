@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.functions.names import column
 from tabscore.functions.numeric import to_class
 from tabscore.operators import metrics, score_tables, stability
-from tabscore.operators.binning import apply_bins
+from tabscore.operators.binning import DEFAULT_BINS, apply_bins
 from tabscore.operators.blending import soft_vote
-from tabscore.operators.joins import latest_per_key
+from tabscore.operators.joins import join_summary, latest_per_key
 from tabscore.plans.passengers import ID, LABEL
 from tabscore.sources.sinks import write_reports
 from tabscore.sources.tables import Data, read_table
-from tabscore.storage import output_folder
+from tabscore.storage import materialize, output_folder
 
 MODEL = ("model_name",)
 # The even cut-off, and the stricter one at which the categorical boosting jobs are judged.
@@ -26,6 +28,30 @@ RECENCY = ("scored_at", "score_id")
 HAS_SCORE = "score IS NOT NULL AND NOT isnan(score)"
 
 
+@dataclass(frozen=True)
+class ScoreSource:
+    """A table of scores, and what its columns are called.
+
+    Without a ``model_name`` all scores are one model's, and without a ``score_id`` no row counts as a copy.
+    """
+
+    table: str = "score_log"
+    score: str = "score"
+    label: str = "label"
+    scored_at: str = "scored_at"
+    model_name: str | None = "model_name"
+    score_id: str | None = "score_id"
+
+    def read(self, spark: SparkSession, data: Data, needed: str) -> DataFrame:
+        """Under the default names: each present score once, with its model, if it has the column ``needed``."""
+        names = {role: name for role, name in asdict(self).items() if role in ("score_id", *MODEL, "score", needed)}
+        log = read_table(spark, data, self.table).select(
+            *[(column(name) if name else F.lit(self.table)).alias(role) for role, name in names.items()]
+        )
+        usable = log.where(F.col(needed).isNotNull())
+        return distinct_scores(usable, needed) if self.score_id else usable.where(HAS_SCORE)
+
+
 def distinct_scores(log: DataFrame, *columns: str) -> DataFrame:
     """Each present score once, with its model and ``columns``.
 
@@ -39,9 +65,11 @@ def scored_before(day: str) -> Column:
     return F.col("scored_at") < F.lit(day).cast("timestamp_ntz")
 
 
-def score_ks_table(spark: SparkSession, data: Data) -> DataFrame:
-    """Build each model's decile table of scores with KS, weight of evidence and information value."""
-    return score_tables.ks_table(_counts(_judged_scores(spark, data), MODEL), MODEL)
+def score_ks_table(
+    spark: SparkSession, data: Data, source: ScoreSource = ScoreSource(), bins: int = DEFAULT_BINS
+) -> DataFrame:
+    """Build each model's table of score bins with KS, weight of evidence and information value."""
+    return score_tables.ks_table(_counts(source.read(spark, data, "label"), MODEL), MODEL, bins)
 
 
 def ks_report(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
@@ -59,8 +87,10 @@ def ks_threshold(spark: SparkSession, data: Data) -> DataFrame:
 def segment_ks(spark: SparkSession, data: Data, segments: Sequence[str] = ("sex", "pclass")) -> DataFrame:
     """Find the passenger segments in which each model separates the classes well or poorly."""
     people = read_table(spark, data, "passengers_train").select(ID, *segments).dropna()
-    groups = [*MODEL, *segments]
-    summary = score_tables.ks_summary(_counts(_judged_scores(spark, data, ID).join(people, ID), groups), groups)
+    groups, judged = [*MODEL, *segments], materialize(_judged_scores(spark, data, ID))
+    scored_people = judged.groupBy(ID).agg(F.count("*").alias("scores")).join(people, ID, "left")
+    placed = join_summary(judged, scored_people, ID, "scores", ["score_id"]).dropna(subset=list(segments))
+    summary = score_tables.ks_summary(_counts(placed, groups), groups)
     return summary.select(*groups, "n", "positives", "bins", "ks_pct")
 
 
@@ -94,11 +124,16 @@ def apply_score_bins(spark: SparkSession, data: Data, baseline_end: str = SECOND
     return apply_bins(scores, baseline, MODEL, "score").select("score_id", *MODEL, period.alias("period"), "bin")
 
 
-def score_psi(spark: SparkSession, data: Data, baseline_end: str = SECOND_HALF_YEAR) -> DataFrame:
+def score_psi(
+    spark: SparkSession,
+    data: Data,
+    baseline_end: str = SECOND_HALF_YEAR,
+    source: ScoreSource = ScoreSource(),
+    bins: int = DEFAULT_BINS,
+) -> DataFrame:
     """Measure each model's score drift after a baseline period by the population stability index."""
-    scores = distinct_scores(read_table(spark, data, "score_log"), "scored_at")
-    earlier = scored_before(baseline_end)
-    return stability.population_stability(scores.where(earlier), scores.where(~earlier), MODEL, "score")
+    scores, earlier = source.read(spark, data, "scored_at"), scored_before(baseline_end)
+    return stability.population_stability(scores.where(earlier), scores.where(~earlier), MODEL, "score", bins)
 
 
 def soft_vote_scores(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.formatting import fixed, interval_label
+from tabscore.functions.names import column
 from tabscore.functions.numeric import TIE_DECIMALS
 from tabscore.operators import correlation, feature_tables, selection, stability
+from tabscore.operators.binning import DEFAULT_BINS
 from tabscore.operators.encoding import ordinal_code_counts
 from tabscore.operators.reshaping import stack, stack_named, to_long
 from tabscore.operators.splitting import training_rule
@@ -23,14 +25,31 @@ from tabscore.storage import materialize, output_folder
 TEXT_COLUMNS = ("sex", "embarked", "cabin", "ticket")
 
 
-def feature_bins_numeric(spark: SparkSession, data: Data) -> DataFrame:
-    """Bin every case feature by frequency, with a missing bin, and give each bin's counts, KS and IV."""
-    return _case_bins(_labelled_cases(spark, data))
-
-
-def feature_ks_iv(spark: SparkSession, data: Data) -> DataFrame:
-    """Measure how well each feature of the case table separates the label, by IV and KS."""
-    return feature_tables.ks_iv(feature_bins_numeric(spark, data))
+def feature_bins_numeric(
+    spark: SparkSession,
+    data: Data,
+    table: str = "feature_matrix",
+    features: Sequence[str] = CASE_FEATURES,
+    label: str = "label",
+    positive: object = 1,
+    bins: int = DEFAULT_BINS,
+) -> DataFrame:
+    """Bin a table's numeric features by frequency, with a missing bin, and give each bin's counts, KS and IV."""
+    labelled = read_table(spark, data, table).where(column(label).isNotNull())
+    return feature_tables.numeric_bins(feature_tables.numeric_counts(labelled, features, label, positive), bins=bins)
+
+
+def feature_ks_iv(
+    spark: SparkSession,
+    data: Data,
+    table: str = "feature_matrix",
+    features: Sequence[str] = CASE_FEATURES,
+    label: str = "label",
+    positive: object = 1,
+    bins: int = DEFAULT_BINS,
+) -> DataFrame:
+    """Measure how well each numeric feature of a table separates the label, by IV and KS."""
+    return feature_tables.ks_iv(feature_bins_numeric(spark, data, table, features, label, positive, bins))
 
 
 def approx_feature_ks_iv(spark: SparkSession, data: Data) -> DataFrame:
@@ -104,13 +123,15 @@ def feature_ranking_report(spark: SparkSession, data: Data, output_dir: str | No
     """
     folder, groups = output_folder(spark, output_dir, "feature_ranking_report"), ["feature_set", "feature"]
     rows = passengers.stacked(spark, data)
-    features, fares = passengers.with_categorical_features(rows), passengers.per_person_fare(rows)
-    trains, (numbers, flagged) = run_concurrently(
-        spark, lambda: passengers.lowest_ids_train(spark, data), lambda: passengers.one_hot_columns(rows)
+    features, trains, (numbers, flagged) = run_concurrently(
+        spark,
+        lambda: materialize(passengers.categorical_set(rows)),
+        lambda: passengers.lowest_ids_train(spark, data),
+        lambda: passengers.one_hot_columns(rows),
     )
     counts = {
-        "one_hot": one_hot_counts(features, fares, numbers, flagged, trains),
-        "categorical": categorical_counts(features, fares, trains),
+        "one_hot": one_hot_counts(features, numbers, flagged, trains),
+        "categorical": categorical_counts(features, trains),
     }
     bins = feature_tables.numeric_bins(stack_named(counts, "feature_set"), groups)
     interval = interval_label(F.col("bin"), fixed(F.col("lower"), 2), fixed(F.col("upper"), 2))
@@ -128,18 +149,13 @@ def feature_ranking_report(spark: SparkSession, data: Data, output_dir: str | No
     return ranking
 
 
-def one_hot_counts(
-    features: DataFrame, fares: DataFrame, numbers: Sequence[str], flagged: Sequence[str], trains: Column
-) -> DataFrame:
-    """Value counts of the one-hot features on the training rows, including flags that only others set.
-
-    The per-person fare is read from ``fares``, so that no other column has to pass through its join.
-    """
+def one_hot_counts(features: DataFrame, numbers: Sequence[str], flagged: Sequence[str], trains: Column) -> DataFrame:
+    """Value counts of the one-hot features on the training rows, including flags that only others set."""
     flags = feature_tables.one_hot_counts(features, flagged, LABEL, trains)
-    return stack([_number_counts(features, fares, numbers, trains), flags])
+    return stack([feature_tables.numeric_counts(features.where(trains), numbers, LABEL), flags])
 
 
-def categorical_counts(features: DataFrame, fares: DataFrame, trains: Column) -> DataFrame:
+def categorical_counts(features: DataFrame, trains: Column) -> DataFrame:
     """Like :func:`one_hot_counts` for the categorical features, each text standing for its ordinal code."""
     outcomes = features.withColumn(LABEL, F.when(trains, F.col(LABEL)))
     texts = (
@@ -148,14 +164,7 @@ def categorical_counts(features: DataFrame, fares: DataFrame, trains: Column) ->
         .groupBy("feature", "value")
         .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col(LABEL)).alias("positives"))
     )
-    return stack([_number_counts(features, fares, passengers.CATEGORICAL_NUMBERS, trains), texts])
-
-
-def _number_counts(features: DataFrame, fares: DataFrame, numbers: Sequence[str], trains: Column) -> DataFrame:
-    return stack(
-        feature_tables.numeric_counts(rows.where(trains), names, LABEL)
-        for rows, names in [(features, _without_fare(numbers)), (fares, ["fare"])]
-    )
+    return stack([feature_tables.numeric_counts(features.where(trains), passengers.CATEGORICAL_NUMBERS, LABEL), texts])
 
 
 def _without_fare(numbers: Sequence[str]) -> list[str]:

@@ -6,7 +6,7 @@ from tabscore.plans.preparation_sql import CODED_SET, ONE_HOT_FEATURES
 from tabscore.sources.tables import CASE_FEATURES
 
 
-def _bin_table(binned: str) -> str:
+def bin_table(binned: str) -> str:
     """Bin measures from rows of ``feature``, ``label`` and ``upper``, which is null where missing."""
     return f"""(
         WITH binned AS {binned},
@@ -31,17 +31,18 @@ def _bin_table(binned: str) -> str:
         FROM shares)"""
 
 
-def _numeric_bins(values: str) -> str:
-    return _bin_table(f"""(
+def numeric_bins(values: str, bins: int = 10) -> str:
+    """The bin table of rows of ``feature``, ``label`` and ``value``."""
+    return bin_table(f"""(
         WITH numbers AS (SELECT feature, label, nullif({no_nan("value")}, -999) AS value FROM {values}),
-        cuts AS (SELECT feature, list(cut) AS cuts FROM {stride_cuts("numbers", "feature", "value")} GROUP BY 1)
+        cuts AS (SELECT feature, list(cut) AS cuts FROM {stride_cuts("numbers", "feature", "value", bins)} GROUP BY 1)
         SELECT feature, label, list_min(list_filter(cuts, lambda cut: cut >= value)) AS upper
         FROM numbers LEFT JOIN cuts USING (feature))""")
 
 
 def _ks_iv(values: str) -> str:
     return f"""SELECT feature, count(upper)::INT AS bins, sum(iv) AS iv, coalesce(max(ks), 0) AS ks
-        FROM {_numeric_bins(values)} GROUP BY feature"""
+        FROM {numeric_bins(values)} GROUP BY feature"""
 
 
 _LABELLED_CASES = "(SELECT * FROM feature_matrix WHERE label IS NOT NULL)"
@@ -56,13 +57,13 @@ SELECT feature, bin::INT AS bin, upper IS NULL AS is_missing,
        CASE WHEN upper IS NOT NULL
             THEN coalesce(lag(upper) OVER (PARTITION BY feature ORDER BY bin), lowest) END AS lower,
        upper, {_MEASURES}
-FROM {_numeric_bins(CASE_VALUES)}
+FROM {numeric_bins(CASE_VALUES)}
 LEFT JOIN (SELECT feature, min(value) AS lowest FROM {CASE_VALUES} WHERE value <> -999 GROUP BY 1) USING (feature)"""
 
 _TEXTS = long_form(_LABELLED_PASSENGERS, ("sex", "embarked", "cabin", "ticket"), "survived AS label", "VARCHAR")
 FEATURE_BINS_DISCRETE = f"""
 SELECT feature, bin, upper AS value, {_MEASURES}
-FROM {_bin_table(f"(SELECT feature, label, value AS upper FROM {_TEXTS})")}"""
+FROM {bin_table(f"(SELECT feature, label, value AS upper FROM {_TEXTS})")}"""
 
 SELECT_BY_KS_IV = f"""
 SELECT feature, iv, ks, round(iv, 9) > 0.02 AS by_iv, round(ks, 9) > 0.02 AS by_ks, by_iv OR by_ks AS selected

@@ -3,41 +3,67 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabscore.functions.names import quoted
 from tabscore.operators.joins import as_lookup, latest_per_key
 from tabscore.operators.reshaping import stack
-from tabscore.storage import MARK_SUCCESS, child, matching_paths
+from tabscore.storage import MARK_SUCCESS, child, is_complete, matching_paths
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table stored as numbered snapshots, of which readers see the last complete one.
+    """A table with an integer ``key``, stored in buckets. Each write is a numbered version of some buckets.
 
-    A write adds a snapshot and changes no other, so a stop at any moment leaves the table as it was.
+    Readers see every bucket in its last complete version. A write changes no earlier one, so a stop at any
+    moment leaves the table as it was. Runs of ``span`` consecutive keys share a bucket, so that a delivery of
+    new records touches few of them. A table must keep the ``span`` and ``buckets`` that it was started with.
     """
 
     spark: SparkSession
     location: str
+    key: str
+    span: int = 16_384
+    buckets: int = 1_024
 
     def exists(self) -> bool:
-        """Whether any snapshot is complete."""
+        """Whether any version is complete."""
         return bool(self._versions("/_SUCCESS"))
 
-    def read(self) -> DataFrame:
-        """The last complete snapshot."""
-        return self.spark.read.parquet(child(self.location, f"v{max(self._versions('/_SUCCESS'))}"))
+    def read(self, buckets: Container[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of the given ones."""
+        complete = sorted(self._versions("/_SUCCESS"))
+        paths = matching_paths(self.spark, child(self.location, "v[0-9]*", "bucket=*"))
+        found = sorted(tuple(map(int, re.search(r"/v(\d+)/bucket=(\d+)$", path).groups())) for path in paths)
+        latest = {bucket: version for version, bucket in found if version in complete}
+        folders = [
+            child(self.location, f"v{version}", f"bucket={bucket}")
+            for bucket, version in latest.items()
+            if buckets is None or bucket in buckets
+        ]
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(child(self.location, "schema"), *folders)
 
     def write(self, rows: DataFrame) -> None:
-        """Add ``rows`` as a snapshot, numbered after all others, complete or not."""
+        """Replace the buckets that ``rows`` fall in, as a version numbered after all others, complete or not."""
+        if not is_complete(self.spark, child(self.location, "schema")):
+            rows.limit(0).write.mode("append").options(**MARK_SUCCESS).parquet(child(self.location, "schema"))
         version = max(self._versions(""), default=0) + 1
-        rows.write.options(**MARK_SUCCESS).parquet(child(self.location, f"v{version}"))
+        bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").options(**MARK_SUCCESS).parquet(child(self.location, f"v{version}"))
+
+    def merge(self, delivered: DataFrame, recency: Sequence[str]) -> None:
+        """Apply :func:`merge_latest`, reading and rewriting only the buckets that ``delivered`` touches."""
+        touched = {bucket for (bucket,) in delivered.select(self._bucket()).distinct().collect()}
+        self.write(merge_latest(self.read(touched), delivered, self.key, recency))
+
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod({quoted(self.key)} div {self.span}, {self.buckets})")
 
     def _versions(self, marker: str) -> list[int]:
         paths = matching_paths(self.spark, child(self.location, f"v[0-9]*{marker}"))

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import functools
-import gc
 import io
-import sys
 import threading
 import uuid
 import zipfile
@@ -38,17 +35,3 @@ def ship_library(spark: SparkSession) -> None:
         (full_uri,) = matching_paths(spark, location)
         context.addPyFile(full_uri)
         _shipped_to.add(context.applicationId)
-
-
-def expect_many_short_tasks() -> None:
-    """Call inside a task to shorten the garbage collection that a worker runs after each task.
-
-    That collection walks every imported module, which takes longer than a histogram of one block.
-    """
-    _freeze_imports(len(sys.modules))
-
-
-@functools.cache
-def _freeze_imports(module_count: int) -> None:
-    gc.collect()
-    gc.freeze()

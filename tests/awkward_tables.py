@@ -20,6 +20,11 @@ _TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_SCHEMAS = {
+    **SCHEMAS,
+    "lineitem": "l_suppkey bigint, l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
+    "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz",
+}
 _NAMES = ["Doe, Mr. A", "Doe, MR. B", 'Roe, Mrs. C "Cee"', "St. Ives, Miss. D", "No Title", " Señor. É ", "", None]
 _CABINS = [None, None, "C85", "B5 B7", "F G63", "", " A1", "a007  b2 ", "12", "C9", "C10"]
 
@@ -57,13 +62,13 @@ SCORING_LINES = [
 
 def write_rows(location, table, rows):
     """Write tuples as one Parquet file with the declared schema of ``table``."""
-    schema = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(","))])
+    schema = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, _SCHEMAS[table].split(","))])
     Path(location).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), location)
 
 
 def awkward_rows():
-    """The rows of all nine tables, by table name."""
+    """The rows of all tables, by table name."""
     rng = random.Random(7)
     tables = {
         "passengers_train": [(3 * i, rng.choice([0, 0, 1, 1, None]), *_passenger(rng, _NAMES)) for i in range(-5, 145)],
@@ -78,7 +83,7 @@ def awkward_rows():
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return {**tables, "lineitem": _with_copies(rng, [_order_line(rng) for _ in range(300)])}
 
 
 def write_awkward_tables(folder):
@@ -212,3 +217,16 @@ def _importances(rng):
         for model in ("forest", "extra_trees", "other", "adaboost")[selection - 1 :]
         for name in names[:size]
     ]
+
+
+def _order_line(rng):
+    return (
+        rng.choice([None, -999, 2, 10, 2**53, 2**53 + 1]),
+        float(rng.randrange(20)),
+        rng.choice([None, NAN, -999.0, INF, rng.random(), rng.random()]),
+        rng.randrange(19) / 100,
+        None,
+        rng.choice(["R", "R", "r", "R ", None]),
+        rng.choice(["O", "o", "O ", "-999", None]),
+        rng.choice([None, datetime(1998, 12, 31, 23, 59, 59), datetime(1999, 1, 1)]),
+    )

@@ -38,17 +38,20 @@ def newton_step(gradient, curvature, params):
     return math.copysign(max(abs(total) - params.l1, 0), total) / (curvature.sum() + params.l2)
 
 
-def boosted_margins(questions, target, params, start):
-    """Textbook best-first boosting; ``questions`` holds one boolean row mask per allowed split."""
+def boosted_margins(questions, target, params, start, gains=None):
+    """Textbook best-first boosting; ``questions`` holds one boolean row mask per allowed split.
+
+    The list ``gains`` receives the improvement of every split.
+    """
     margin = np.full(len(target), start)
     for _ in range(params.trees):
         gradient, curvature = gradients(params.loss, target, margin)
-        for rows in _best_first_leaves(questions, gradient, curvature, params):
+        for rows in _best_first_leaves(questions, gradient, curvature, params, [] if gains is None else gains):
             margin[rows] += params.rate * newton_step(gradient[rows], curvature[rows], params)
     return margin
 
 
-def _best_first_leaves(questions, gradient, curvature, params):
+def _best_first_leaves(questions, gradient, curvature, params, gains):
     def merit(rows):
         return newton_step(gradient[rows], curvature[rows], params) ** 2 * (curvature[rows].sum() + params.l2)
 
@@ -64,6 +67,7 @@ def _best_first_leaves(questions, gradient, curvature, params):
         gain, place, yes = max(options, key=lambda option: option[0], default=(0, 0, None))
         if gain <= params.min_split_gain + 1e-9:
             break
+        gains.append(gain)
         depth, rows = leaves.pop(place)
         leaves += [(depth + 1, rows & yes), (depth + 1, rows & ~yes)]
     return [rows for _, rows in leaves]

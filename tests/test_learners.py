@@ -12,17 +12,18 @@ from tabscore.models import blocks as block_module
 from tabscore.models import forests, growth
 from tabscore.models.adaboost import adaboost
 from tabscore.models.blocks import Blocks
-from tabscore.models.boosting import Booster, BoostParams, auc_curve, best_tree_count, boost, cross_validate
+from tabscore.models.boosting import Booster, BoostParams, best_tree_count, boost, cross_validate, merit_curve
 from tabscore.models.ensembles import TreeEnsemble, to_prediction
 from tabscore.models.features import NUMBER, FeatureSpace, Field
-from tabscore.models.forests import ForestParams, deep_forests, shallow_forests
+from tabscore.models.forests import DEEP_BINS, MAX_DEPTH, DeepForest, ForestParams, shallow_forests
 from tabscore.models.grids import boosting_grid
 from tabscore.models.leaves import leaf_counts, leaf_space
 from tabscore.models.linear import rows_with_leaves, with_vectors
 from tabscore.models.patterns import Patterns, Split, fold_splits
+from tabscore.models.validation import staged_scores
 from tests import brute_force
 
-SINGLE_TREE = ForestParams(trees=1, depth=100, impurity="entropy", bootstrap=False, split_features=None)
+SINGLE_TREE = ForestParams(trees=1, depth=MAX_DEPTH, impurity="entropy", bootstrap=False, split_features=None)
 
 
 @pytest.fixture(scope="module")
@@ -96,15 +97,17 @@ def test_a_number_is_coded_by_the_first_threshold_not_below_it(spark, count):
         BoostParams(trees=3, depth=2, rate=0.5, min_child_weight=5, loss="squared", l2=0),
     ],
 )
-def test_boosting_without_overlap_equals_the_textbook(patterns, table, codes, questions, params):
-    model = boost(patterns, replace(params, overlap=False))
-    margins = brute_force.boosted_margins(questions, table.y.to_numpy(), params, model.start)
+def test_boosting_and_its_gains_equal_the_textbook(spark, patterns, table, codes, questions, params):
+    model, gains = boost(patterns, params), []
+    margins = brute_force.boosted_margins(questions, table.y.to_numpy(), params, model.start, gains)
+    importance = model.importance(spark).toPandas()
+    assert importance.splits.sum() == len(gains) and importance.total_gain.sum() == pytest.approx(sum(gains))
     assert to_prediction(np.array([model.start]), model.logit_scale) == pytest.approx(table.y.mean())
     np.testing.assert_allclose(model.predict(codes), to_prediction(margins, model.logit_scale), atol=1e-9)
 
 
 @pytest.mark.parametrize("leaves", [None, 5])
-def test_overlapping_trees_take_exact_newton_steps_and_fit_as_well(patterns, table, codes, questions, leaves):
+def test_every_leaf_of_a_long_fit_takes_the_exact_newton_step(patterns, table, codes, questions, leaves):
     params = BoostParams(trees=25, depth=4, leaves=leaves, rate=0.1, min_child_weight=3)
     model, labels = boost(patterns, params), table.y.to_numpy()
     margins = np.full(len(labels), model.start)
@@ -118,11 +121,11 @@ def test_overlapping_trees_take_exact_newton_steps_and_fit_as_well(patterns, tab
         margins += tree.predict(codes)
     textbook = brute_force.boosted_margins(questions, labels, params, model.start)
     loss, textbook_loss = ((np.logaddexp(0, margin) - labels * margin).sum() for margin in (margins, textbook))
-    assert loss < 1.01 * textbook_loss
+    assert loss == pytest.approx(textbook_loss, rel=1e-9)
 
 
 def test_wide_levels_are_summed_in_several_jobs_with_the_same_result(patterns, codes, monkeypatch):
-    params = BoostParams(trees=2, depth=5, leaves=9, min_child_weight=3, overlap=False)
+    params = BoostParams(trees=2, depth=5, leaves=9, min_child_weight=3)
     expected = boost(patterns, params).predict(codes)
     monkeypatch.setattr(growth, "MAX_TREE_ENTRIES", 1)
     np.testing.assert_allclose(boost(patterns, params).predict(codes), expected)
@@ -174,8 +177,32 @@ def test_validation_scores_of_every_stage_and_fold(folds, table, codes):
             assert score.auc == pytest.approx(brute_force.auc(labels, probability))
 
 
+def test_scores_a_billionth_apart_give_the_exact_auc(patterns, folds, table, codes):
+    fitted = boost(patterns, BoostParams(trees=2))
+    faint = replace(fitted, trees=tuple(tree.with_values(1e-8 * tree.nodes["value"]) for tree in fitted.trees))
+    assert np.ptp(faint.predict(codes)) < 2e-9
+    for fold, score in enumerate(staged_scores(folds, [faint] * 3)[0]):
+        tested = table.fold == fold
+        assert score.auc == pytest.approx(brute_force.auc(table.y[tested], faint.predict(codes[tested])), rel=1e-12)
+        assert score.auc > 0.7
+
+
+def test_a_regression_is_judged_by_its_root_mean_squared_error(spark, table):
+    known = table.dropna(subset="x").assign(target=lambda rows: rows.x + 3 * rows.y)
+    rows = spark.createDataFrame(known)
+    by_town = Patterns.of(rows, FeatureSpace.fit(rows, ["noise"], ["town"]), "target", ["fold"])
+    coded = np.array([row.codes for row in by_town.rows.orderBy("id").collect()], np.int16)
+    with Blocks(by_town, fold_splits(3)) as blocks, Booster(blocks, BoostParams(trees=3, loss="squared")) as booster:
+        booster.grow_to(3)
+        stages, models = booster.merits(3), booster.models()
+    for trees, merits in enumerate(stages, start=1):
+        for fold, (merit, model) in enumerate(zip(merits, models, strict=True)):
+            errors = (replace(model, trees=model.trees[:trees]).predict(coded) - known.target)[known.fold == fold]
+            assert -merit == pytest.approx((errors**2).mean() ** 0.5)
+
+
 def test_a_curve_ends_where_patience_first_runs_out(folds):
-    curve = auc_curve(folds, BoostParams(trees=200, depth=3, rate=0.5), patience=5)
+    curve = merit_curve(folds, BoostParams(trees=200, depth=3, rate=0.5), patience=5)
     assert len(curve) == best_tree_count(curve) + 5 < 200
     assert all(end < best_tree_count(curve[:end]) + 5 for end in range(1, len(curve)))
 
@@ -241,51 +268,51 @@ def entropy_tree_shares(questions, labels, rows, depth):
     return sum(entropy_tree_shares(questions, labels, half, depth - 1) for half in halves)
 
 
-def forest_scores(patterns, params, split):
-    with Blocks(patterns, [split]) as blocks:
-        grown = deep_forests(blocks, params, importance_split=0)
-    scored = patterns.rows.join(grown.scores().select("codes", "leaf", "probabilities"), "codes")
-    return scored.orderBy("id").toPandas(), grown
-
-
-@pytest.mark.parametrize("cell_size", [10, 50_000])
-def test_a_tree_is_the_greedy_one_wherever_its_trunk_ends(patterns, table, questions, monkeypatch, cell_size):
-    monkeypatch.setattr(forests, "MAX_CELL_PATTERNS", cell_size)
-    scored, _ = forest_scores(patterns, replace(SINGLE_TREE, depth=3), Split("true", "true"))
-    expected = entropy_tree_shares(questions, table.y.to_numpy(), np.ones(len(table), bool), 3)
-    np.testing.assert_allclose(scored.probabilities.str[0], expected)
-
-
-def test_an_unpruned_tree_splits_until_its_leaves_are_pure_or_uniform(patterns, monkeypatch):
-    monkeypatch.setattr(forests, "MAX_CELL_PATTERNS", 40)
-    scored, _ = forest_scores(patterns, SINGLE_TREE, Split("fold <> 0", "true"))
-    assert len(scored) == 600
-    for _, leaf in scored.groupby("leaf"):
-        training = leaf[leaf.fold != 0]
-        np.testing.assert_allclose(leaf.probabilities.str[0], training.y.mean())
-        assert training.y.nunique() == 1 or training.codes.map(tuple).nunique() == 1
-
-
-def test_extra_trees_keep_the_training_mean_under_every_setting(patterns):
-    params = ForestParams(trees=23, depth=30, bootstrap=False, random_cuts=True, min_rows_to_split=(2, 30))
-    scored, grown = forest_scores(patterns, params, Split("fold <> 0", "true"))
-    probabilities, trains = np.array(scored.probabilities.tolist()), scored.fold != 0
-    np.testing.assert_allclose(probabilities[trains].mean(axis=0), scored.y[trains].mean())
-    full, stopped = (brute_force.auc(scored.y[trains], column) for column in probabilities[trains].T)
-    assert full > stopped and brute_force.auc(scored.y[~trains], probabilities[~trains, 1]) > 0.7
-    assert grown.mean_accuracies() == pytest.approx(((probabilities > 0.5).T == scored.y.to_numpy()).mean(axis=1))
-    importances = grown.importances(1)
+def deep_forest(patterns, params, train="fold <> 0", space=None):
+    forest = DeepForest.fit(patterns.rows.where(train), space or patterns.space, "y", "id", params, DEEP_BINS)
+    return forest, forest.transform(patterns.rows, leaf="leaf").orderBy("id").toPandas()
+
+
+def test_a_deep_tree_starts_with_the_greedy_splits(patterns, table):
+    flags = patterns.space.select([name for name in patterns.space.names if "_" in name])
+    _, scored = deep_forest(patterns, replace(SINGLE_TREE, depth=2), "true", flags)
+    questions = [(table[column] == level).to_numpy() for column, level in (name.split("_") for name in flags.names)]
+    expected = entropy_tree_shares(questions, table.y.to_numpy(), np.ones(len(table), bool), 2)
+    np.testing.assert_array_equal(scored.probability > 0.5, expected > 0.5)
+
+
+def test_an_unpruned_tree_fits_every_training_row_that_can_be_told_apart(patterns):
+    _, scored = deep_forest(patterns, SINGLE_TREE)
+    training = scored[scored.fold != 0]
+    np.testing.assert_allclose(scored.probability, scored.leaf.map(training.groupby("leaf").y.mean()))
+    alike = training.groupby(["x", "noise", "colour", "town"], dropna=False).y
+    majorities = np.maximum(alike.sum(), alike.size() - alike.sum())
+    assert ((training.probability > 0.5) == training.y).sum() == majorities.sum()
+
+
+def test_unbagged_trees_draw_their_own_roots_and_keep_the_training_mean(spark, patterns, tmp_path, monkeypatch):
+    monkeypatch.setattr(forests, "PART_TREES", 10)
+    monkeypatch.setattr(forests, "PASS_NODES", 1)
+    forest, scored = deep_forest(patterns, ForestParams(trees=23, depth=8, bootstrap=False, min_rows_per_leaf=5))
+    trains, trees = scored.fold != 0, [tree.toDebugString.splitlines()[1:] for p in forest.parts for tree in p.trees]
+    assert len({tree[0] for tree in trees}) >= 4 and len(set(map(tuple, trees))) >= 20
+    assert scored.probability[trains].mean() == pytest.approx(scored.y[trains].mean())
+    assert brute_force.auc(scored.y[~trains], scored.probability[~trains]) > 0.7
+    importances = forest.importances()
     assert sum(importances.values()) == pytest.approx(1)
     assert importances["x"] > importances["noise"] > importances["fixed_same"] == 0
+    forest.save(spark, str(tmp_path))
+    a_few = DeepForest.load(spark, str(tmp_path)).transform(patterns.rows.where("id < 9")).orderBy("id").toPandas()
+    np.testing.assert_allclose(a_few.probability, scored.probability[:9])
 
 
 def test_bagged_forests_beat_chance_on_held_out_rows(patterns, folds, table, codes):
     for fold, model in enumerate(shallow_forests(folds, ForestParams(trees=40, depth=3, min_rows_per_leaf=2))):
         assert brute_force.auc(table.y[table.fold == fold], model.predict(codes[table.fold == fold])) > 0.7
         assert len({tree.nodes.tobytes() for tree in model.trees}) == 40
-    scored, _ = forest_scores(patterns, ForestParams(trees=40, depth=20), fold_splits(3)[1])
+    _, scored = deep_forest(patterns, ForestParams(trees=30, depth=20), "fold <> 1")
     held_out = scored[scored.fold == 1]
-    assert len(held_out) == 200 and brute_force.auc(held_out.y, held_out.probabilities.str[0]) > 0.65
+    assert len(held_out) == 200 and brute_force.auc(held_out.y, held_out.probability) > 0.65
 
 
 def test_unusable_input_is_refused(patterns):

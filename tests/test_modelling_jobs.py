@@ -10,12 +10,12 @@ import pytest
 
 from tabscore.models.ensembles import TreeEnsemble
 from tabscore.models.search import Range
-from tabscore.plans import classifiers, learned_features, modelling, predictions, tuning
+from tabscore.plans import classifiers, learned_features, modelling, own_tables, predictions, rescoring, tuning
 from tabscore.plans.modelling import DEFAULTS
 from tabscore.plans.preparation_sql import AGE_IMPUTATION_ERROR, ONE_HOT_FEATURES
 from tabscore.plans.screening_sql import FEATURE_RANKING_REPORT
 from tests import brute_force
-from tests.awkward_tables import awkward_rows, write_rows
+from tests.awkward_tables import TRAINING_LINES, awkward_rows, write_rows
 from tests.support import read_csv_parts, sql_frame
 
 
@@ -31,8 +31,8 @@ QUICK = replace(
     ks_cutoff=fewer(DEFAULTS.ks_cutoff, 8),
     panel=replace(
         DEFAULTS.panel,
-        forest=fewer(DEFAULTS.panel.forest, 4),
-        extra_trees=fewer(DEFAULTS.panel.extra_trees, 4),
+        forest=replace(DEFAULTS.panel.forest, trees=8, depth=5),
+        extra_trees=replace(DEFAULTS.panel.extra_trees, trees=8, depth=4),
         adaboost_rules=6,
         folds=2,
         top=12,
@@ -152,7 +152,7 @@ def test_decision_tree_predicts_the_training_share_of_each_leaf(spark, awkward_d
 
 @pytest.mark.parametrize("job", [classifiers.random_forest, classifiers.extra_trees])
 def test_forests_generalise(spark, small_data, job):
-    rows = job(spark, small_data, QUICK).toPandas()
+    rows = job(spark, small_data, settings=QUICK).toPandas()
     assert_usual_split(rows)
     assert_useful(rows, "holdout")
 
@@ -231,7 +231,7 @@ def test_selection_keeps_what_either_test_accepts(spark, awkward_data, tmp_path,
 def test_three_models_chain_their_top_features(spark, small_data, tmp_path, shared_selection):
     table = learned_features.select_multi_model(spark, small_data, str(tmp_path), QUICK).toPandas()
     chain = []
-    for model, settings in [("forest", {2, 3}), ("adaboost", {0.5, 0.6}), ("extra_trees", {3, 4})]:
+    for model, settings in [("forest", {1, 2}), ("adaboost", {0.5, 0.6}), ("extra_trees", {1, 2})]:
         own = table[table.model_name == model].sort_values(["importance", "feature"], ascending=[False, True])
         assert own.importance.sum() == pytest.approx(1) and set(own.setting) < settings
         assert list(own["rank"]) == list(range(1, len(table) // 3 + 1))
@@ -359,6 +359,25 @@ def test_a_sweep_resumes_after_its_last_logged_run(spark, small_data, tmp_path,
     assert [(run.weight_low, run.weight_high) for run in both] == [(2, 2), (2, 7)] and 2 < both[1].min_child_weight < 7
 
 
+def test_a_sweep_logs_each_run_as_it_ends_and_starts_none_after_settling(
+    spark, small_data, tmp_path, shared_selection, monkeypatch
+):
+    started = []
+
+    def tune(patterns, blocks, settings, ranges, guided_trials):
+        started.append(ranges["min_child_weight"].high)
+        if len(started) == 3:
+            raise InterruptedError
+        return [], predictions.log_entry(settings.categorical, 0.8, 0.7)
+
+    monkeypatch.setattr(tuning, "_tune_categorical", tune)
+    with pytest.raises(InterruptedError):
+        tuning.child_weight_sweep(spark, small_data, str(tmp_path), settings=QUICK)
+    assert predictions.run_log(spark, str(tmp_path)).read().count() == 2
+    assert tuning.child_weight_sweep(spark, small_data, str(tmp_path), settings=QUICK).count() == 4
+    assert started == [2, 7, 12, 12, 17]
+
+
 def test_a_settled_sweep_trains_nothing_more(spark, tmp_path):
     for _ in range(4):
         entry = predictions.log_entry(DEFAULTS.categorical, 0.8, 0.7)
@@ -381,3 +400,57 @@ def test_boosting_grid_numbers_its_candidates_in_order(spark, small_data, shared
     assert_trials(table, 3)
     candidates = table[["candidate", "rate", "trees"]].to_numpy().tolist()
     assert candidates == [[1, 0.1, 2], [2, 0.1, 5], [3, 0.2, 2], [4, 0.2, 5]]
+
+
+def test_the_age_booster_with_the_lowest_error_is_refitted(spark, small_data, tmp_path):
+    ranges, base = {"depth": Range(2, 2), "leaves": Range(3, 4)}, replace(tuning.AGE_BOOSTER, trees=6, rate=0.7)
+    trials = tuning.age_boost_tune(spark, small_data, str(tmp_path), ranges, 3, 1, base).toPandas()
+    (winner,) = trials.dropna().itertuples()
+    np.testing.assert_allclose(trials.mean_rmse, np.mean(trials.fold_rmses.tolist(), axis=1))
+    assert winner.is_best and winner.Index == trials.mean_rmse.idxmin() and winner.rounds <= winner.final_rounds
+    model, (rows, _) = TreeEnsemble.load(spark, str(tmp_path)), modelling.age_predictors(spark, small_data, DEFAULTS)
+    refitted = model.transform(rows, "estimate").toPandas()
+    assert len(model.trees) == winner.final_rounds and winner.mean_rmse < 0.85 * refitted.age.std(ddof=0)
+    assert winner.train_rmse == pytest.approx(((refitted.estimate - refitted.age) ** 2).mean() ** 0.5)
+
+
+def test_a_crushing_penalty_loses_the_age_search(spark, small_data):
+    grid = {"regParam": (0.01, 1000.0)}
+    light, crushing = tuning.age_penalty_search(spark, small_data, grid, folds=2).collect()
+    assert light.is_best and 0 < light.mean_rmse < 0.85 * crushing.mean_rmse and len(light.fold_rmses) == 2
+
+
+def test_saved_chains_score_delivered_files_as_they_scored_in_the_fit(spark, small_data, tmp_path, shared_selection):
+    fitted = rescoring.fit_chains(spark, small_data, str(tmp_path / "chains"), QUICK).toPandas()
+    known = pd.read_parquet(Path(small_data) / "passengers_train.parquet", dtype_backend="pyarrow")
+    # Two made-up passengers, one of them delivered twice, share a ticket that the fit never saw.
+    new = "".join(f"{number},,1,N,female,9,0,0,NEW,30,,Z\n" for number in (-1, -1, -2))
+    (tmp_path / "train_1.csv").write_text(known.to_csv(index=False, header=TRAINING_LINES[0].split(",")) + new)
+    delivered = {"deliveries": str(tmp_path / "train_1.csv")}
+    scored = rescoring.score_deliveries(spark, delivered, str(tmp_path / "chains"), str(tmp_path / "out")).toPandas()
+    both = scored.merge(fitted, on=["chain", "passenger_id"])
+    assert len(both) == 2 * len(known) and (both.probability_x == both.probability_y).all()
+    assert list(scored.fare[scored.passenger_id < 0]) == [15] * 6 and scored.probability.between(0, 1).all()
+    assert len(read_csv_parts(tmp_path / "out" / "one_hot" / "predictions")) == len(known) + 2
+
+
+def test_a_table_of_ones_own_is_modelled_from_its_training_rows_alone(spark, awkward_data, tmp_path):
+    cases = pd.read_parquet(Path(awkward_data) / "feature_matrix.parquet")
+    table = cases[["case_id", "label", "x01", "x04", "x05"]].set_axis(["the id", "y", "f0", "a.b", "role"], axis=1)
+
+    def report(rows):
+        rows.to_parquet(tmp_path / "mine.parquet")
+        names = ("mine", "the id", "y", ["f0", "a.b", "role"])
+        result = own_tables.table_model_report(spark, str(tmp_path), str(tmp_path / "out"), *names, 4, QUICK)
+        return result.toPandas().set_index("the id").loc[table["the id"]]
+
+    first = report(table)
+    training, holdout = first[first.role == "train"], first[first.role == "holdout"]
+    assert len(training) == table.y.count() * 4 // 5 and training.index.max() < holdout.index.min()
+    cuts = np.unique(np.sort(holdout.probability)[[len(holdout) * j // 4 - 1 for j in range(1, 5)]])
+    ks, _ = brute_force.ks_iv(holdout.probability.to_numpy(), holdout.y.to_numpy(), cuts)
+    np.testing.assert_allclose(holdout.ks_pct, 100 * ks)
+    assert (training.psi == 0).all() and first.ks_pct[first.role == "score"].isna().all()
+    assert list(pd.read_parquet(tmp_path / "out" / "holdout_ks_table").upper.sort_values()) == list(cuts)
+    flipped = report(table.assign(y=table.y.mask(table["the id"].isin(holdout.index), 1 - table.y)))
+    np.testing.assert_array_equal(flipped.probability, first.probability)

@@ -12,6 +12,7 @@ from tabscore.plans import deliveries, deliveries_sql, scores, screening
 from tabscore.sources.csv_lines import read_lines
 from tabscore.sources.run_log import RunLog
 from tabscore.sources.sinks import read_predictions, write_predictions
+from tabscore.sources.snapshots import SnapshotTable
 from tabscore.sources.tables import read_csv, read_table
 from tests.awkward_tables import SCORING_LINES, TRAINING_LINES, awkward_rows, write_rows
 from tests.support import assert_matches_sql, assert_same_rows, read_csv_parts
@@ -29,6 +30,51 @@ def test_a_csv_file_is_read_under_the_declared_or_an_inferred_schema(spark, tmp_
         read_table(spark, str(tmp_path), "passengers_test")
 
 
+def test_csv_columns_are_matched_by_name_or_the_read_is_refused(spark, tmp_path):
+    schema = "case_id int, age double, fare double"
+    (tmp_path / "a.csv").write_text("Fare,Note,CaseId,AGE\n250.5,x,1,22\n")
+    assert read_csv(spark, str(tmp_path), schema).collect() == [(1, 22.0, 250.5)]
+    with pytest.raises(ValueError, match="cabin"):
+        read_csv(spark, str(tmp_path), f"{schema}, cabin string")
+    (tmp_path / "b.csv").write_text("Age,Note,CaseId,Fare\n22,x,2,250.5\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), schema).collect()
+
+
+def test_a_folder_is_taken_in_by_each_files_own_header(spark, tmp_path):
+    # The passengers and the faults are made up for the test.
+    files = {
+        "plain.csv": TRAINING_LINES[:2],
+        "moved.csv": [
+            'Fare,"PassengerId",Pclass,Name,Sex,Note,SibSp,Parch,Ticket,Age,Cabin,Embarked',
+            "250.5,7,1,N,male,x,0,0,T,22,,S",
+            "1,,1,N,male,x,0,0,T,22,,S",
+            "",
+            "1,8,1",
+        ],
+        "headless.csv": TRAINING_LINES[1:3],
+        "twice.csv": [TRAINING_LINES[0] + ",Age"],
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "inbox" / name).write_text("\n".join(lines) + "\n")
+    cli.main(["csv_folder_intake", "--data", str(tmp_path / "inbox"), "--output", str(tmp_path)])
+    rows = {row[:2]: row for row in spark.read.parquet(str(tmp_path / "result")).collect()}
+    assert {place: row.reason for place, row in rows.items()} == {
+        ("plain.csv", 2): None,
+        **{("moved.csv", no): reason for no, reason in enumerate([None, "missing_id", "blank", "field_count"], 2)},
+        **dict.fromkeys([("headless.csv", 1), ("headless.csv", 2), ("twice.csv", 1)], "header"),
+    }
+    assert rows["moved.csv", 2][3:] == (7, None, 1, "N", "male", 22.0, 0, 0, "T", 250.5, None, "S")
+    assert set(rows["moved.csv", 3][3:]) == {None} and "1,8,1" in set(pd.read_parquet(tmp_path / "quarantine").line)
+
+
+def test_delivered_files_are_scanned_from_the_command_line(spark, tmp_path):
+    (tmp_path / "train_1.csv").write_text("\n".join(TRAINING_LINES), encoding="utf-8")
+    cli.main(["csv_scan", "--table", f"deliveries={tmp_path}/*.csv", "--output", str(tmp_path / "out")])
+    assert sorted(pd.read_parquet(tmp_path / "out" / "result").passenger_id) == [3, 900, 900, 901, 2**63 - 1]
+
+
 def test_each_bad_line_gets_the_first_reason_that_applies(spark, awkward_data):
     refused = deliveries.csv_quarantine(spark, awkward_data).where("file_name = 'train_1.csv'").orderBy("line_no")
     lines, reasons = zip(*refused.select("line", "reason").collect(), strict=True)
@@ -110,6 +156,16 @@ def test_merges_commute_repeat_and_ignore_an_unfinished_snapshot(spark, awkward_
     assert_matches_sql(merged, awkward_data, deliveries_sql.MANIFEST_UPSERT)
 
 
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "id", span=10)
+    table.write(spark.range(50).selectExpr("id", "CAST(NULL AS int) AS day", "'kept' AS action"))
+    for ids in ("array(12, 99)", "array(13)", "CAST(array() AS array<int>)"):
+        table.merge(spark.sql(f"SELECT CAST(col AS long) AS id, 1 AS day FROM explode({ids})"), ["day"])
+    written = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("v[234]/bucket=*"))
+    assert written == ["v2/bucket=1", "v2/bucket=9", "v3/bucket=1"]
+    assert dict(table.read().groupBy("action").count().collect()) == {"kept": 48, "updated": 2, "inserted": 1}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
