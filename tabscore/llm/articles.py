@@ -42,7 +42,10 @@ def extract_articles(
 
     ship_library(pages.sparkSession)
     rows = pages.select(
-        column(page_id).alias("page_id"), column(url).alias("url"), host_of(url).alias("host"), text_of(html).alias("html")
+        column(page_id).alias("page_id"),
+        column(url).alias("url"),
+        host_of(url).alias("host"),
+        text_of(html).alias("html"),
     )
     joined = join_summary(rows, templates, "host", "pages", ["page_id", "url"])
     return joined.select("page_id", "url", F.arrow_udf(extract, "string")("html", "template").alias("text"))

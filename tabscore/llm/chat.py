@@ -88,14 +88,15 @@ def rotate_perspectives(
 
     whole = join_groups(rows, long_ones, ["conv_id"], "left_anti").groupBy("conv_id").agg(in_order)
     speakers = F.filter(F.array_distinct("turns.speaker"), lambda name: name != template.system)
-    examples = whole.select("conv_id", F.lit(0).cast("long").alias("part"), "turns", F.explode_outer(speakers).alias("perspective"))
+    examples = whole.select("*", F.expr("0L AS part"), F.explode_outer(speakers).alias("perspective"))
 
     if not long_ones.isEmpty():
         long_rows = join_groups(rows, long_ones, ["conv_id"], "left_semi")
         part = F.expr(f"(cum_size - size) div {part_characters} AS part")
         parts = with_running_totals(long_rows, sequence, ["conv_id"], ["size"]).groupBy("conv_id", part).agg(in_order)
-        participants = long_rows.where(F.col("speaker") != template.system).selectExpr("conv_id", "speaker AS perspective")
-        examples = examples.unionByName(join_groups(parts, as_lookup(participants.distinct()), ["conv_id"], "left"))
+        spoken = long_rows.where(F.col("speaker") != template.system)
+        participants = as_lookup(spoken.selectExpr("conv_id", "speaker AS perspective").distinct())
+        examples = examples.unionByName(join_groups(parts, participants, ["conv_id"], "left"))
     return _render(examples, template)
 
 
@@ -106,8 +107,8 @@ def _render(examples: DataFrame, template: ChatTemplate) -> DataFrame:
         name = F.translate(F.coalesce(turn.speaker, F.lit(template.unknown)), "\r\n", "  ")
         header = F.concat(F.lit(template.opening), F.coalesce(role, F.concat(F.lit("user name="), name)), F.lit("\n"))
         body = F.concat(turn.said, F.lit(template.closing))
-        named = {"turn": turn.turn, "speaker": turn.speaker, "role": role.otherwise("user"), "header": header, "body": body}
-        return F.struct(*[value.alias(field) for field, value in named.items()])
+        origin = turn.turn.alias("turn"), turn.speaker.alias("speaker")
+        return F.struct(*origin, role.otherwise("user").alias("role"), header.alias("header"), body.alias("body"))
 
     def with_next_start(starts: Column, message: Column) -> Column:
         return F.array_append(starts, F.element_at(starts, -1) + F.length(message.header) + F.length(message.body) + 1)

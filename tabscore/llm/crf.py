@@ -57,7 +57,8 @@ class LinearChainCrf:
         unit, moves = np.eye(len(self.transitions)), np.exp(self.transitions)
         is_token = np.zeros((steps.max() + 1, sequences[-1] + 1, 1), bool)
         potentials = np.ones((*is_token.shape[:2], len(unit)))
-        is_token[steps, sequences], potentials[steps, sequences] = True, np.exp(self.emissions(batch.features), dtype=float)
+        is_token[steps, sequences] = True
+        potentials[steps, sequences] = np.exp(self.emissions(batch.features), dtype=float)
         before, after = np.tile(unit[0], is_token.shape), np.ones_like(potentials)
         for step in range(1, len(potentials)):
             before[step] = _normalised(before[step - 1] @ moves * potentials[step - 1], 1)

@@ -228,11 +228,12 @@ def _with_leaks(docs: DataFrame, row: Column, text: str, benchmark: DataFrame, p
     (size,) = items.agg(F.sum(F.length("text") + 1)).first()
     shards = math.ceil((size or 1) / params.shard_characters)
     id_type = items.schema["item_id"].dataType.simpleString()
+    data_type = f"array<struct<item_id: {id_type}, start: long, end: long, edits: long>>"
 
     def leaks(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
         index = PassageIndex(own["item_id"].combine_chunks(), own["text"].to_pylist(), params)
-        return from_texts("text", index.search, f"array<struct<item_id: {id_type}, start: long, end: long, edits: long>>")
+        return from_texts("text", index.search, data_type)
 
     if shards == 1:
         return rows.select("row", F.sort_array(leaks(0)).alias("leaks"))
@@ -246,8 +247,8 @@ def _with_leaks(docs: DataFrame, row: Column, text: str, benchmark: DataFrame, p
         .groupBy("digest")
         .agg(F.collect_list("col").alias("further"), F.max("count").alias("copies"))
     )
-    everything = F.concat(leaks(0), F.coalesce("further", F.array()))
-    return join_summary(rows, by_text, "digest", "copies", ["row"]).select("row", F.sort_array(everything).alias("leaks"))
+    everything = F.sort_array(F.concat(leaks(0), F.coalesce("further", F.array())))
+    return join_summary(rows, by_text, "digest", "copies", ["row"]).select("row", everything.alias("leaks"))
 
 
 @cache

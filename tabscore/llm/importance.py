@@ -44,7 +44,8 @@ class ImportanceModel:
         The target model is smoothed towards the raw one by ``smoothing`` n-grams per bucket. So a bucket
         without evidence has no weight, and an empty target weighs all documents alike.
         """
-        raw_counts, target_counts = (count_buckets(docs, text, partial(_buckets, buckets), buckets) for docs in (raw, target))
+        buckets_of = partial(_buckets, buckets)
+        raw_counts, target_counts = (count_buckets(docs, text, buckets_of, buckets) for docs in (raw, target))
         raw_model = (raw_counts + smoothing) / (raw_counts.sum() + smoothing * buckets)
         prior = smoothing * buckets * raw_model
         return cls(np.log((target_counts + prior) / (target_counts.sum() + prior.sum()) / raw_model))
@@ -70,7 +71,7 @@ def resample(
     be of any size, since the ranks are found over range partitions.
     """
     noise = -F.log(-F.log(uniform(F.lit(seed), column(doc_id), text_of(text))))
-    weighed = docs.select(column(doc_id).alias("doc_id"), model.log_weight(text).alias("log_weight"), noise.alias("noise"))
+    weighed = docs.select(column(doc_id), model.log_weight(text), noise).toDF("doc_id", "log_weight", "noise")
     keyed = materialize(weighed.selectExpr("doc_id", "log_weight", "log_weight + noise AS gumbel_key"))
     ranked = with_position(keyed, [F.desc("gumbel_key"), "doc_id"], name="rank")
     return ranked.withColumn("selected", F.col("rank") <= k)

@@ -176,7 +176,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     # Headings take their ids from their words, which say nothing about the element.
     declared = [*classes, values.get("role", ""), "" if re.fullmatch(r"h\d", tag) else identifier]
     words = re.findall("[a-z]+", " ".join(name for name in declared if not name.startswith(_LAYOUT_PREFIXES)))
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", values.get("style", ""))
+    style = "".join(values.get("style", "").split())
+    hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
     name = " ".join([*(re.sub(r"[-_]\d+$", "", first) for first in classes[:1]), re.sub(r"\d+", "", identifier)])
     return name.strip(), bool(tag in FURNITURE_TAGS or hidden or FURNITURE_WORDS.intersection(words))
 

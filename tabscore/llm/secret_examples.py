@@ -89,19 +89,20 @@ def _look_alike(words: list[str], rng: Random) -> str:
     def numbers(pattern: str) -> str:
         return "".join(rng.choice(digits) if symbol == "0" else symbol for symbol in pattern)
 
+    case = rng.choice([str.upper, str.lower, str.title])
     formats = (
         lambda: rng.choice(words),
         lambda: _random(rng, digits, 1, 19),
         lambda: numbers(rng.choice(["+1 (000) 000-0000", "000-000-0000", "2000-00-00", "00:00:00", "v0.00.0", "0.0"])),
         lambda: ".".join(str(rng.randrange(256)) for _ in range(4)),
-        lambda: f"{_word(rng)}{numbers(rng.choice(['', '.00', '00']))}@{_word(rng)}{rng.choice(['', *digits])}.example.com",
+        lambda: numbers(f"{_word(rng)}{rng.choice(['', '.00', '00'])}@{_word(rng)}{rng.choice(['', '0'])}.example.com"),
         lambda: f"https://{_word(rng)}.example.org/{_word(rng)}/{rng.randrange(10**5)}-{_word(rng)}.html",
         lambda: "-".join(_random(rng, _HEX, length, length) for length in (8, 4, 4, 4, 12)),
         lambda: _random(rng, _HEX, 6, 12),
         lambda: _word(rng) + "".join(_word(rng).title() for _ in range(rng.randint(1, 3))),
-        lambda: rng.choice([str.upper, str.lower])(rng.choice("_-/.").join(_word(rng) for _ in range(rng.randint(2, 4)))),
-        lambda: rng.choice([str.upper, str.lower, str.title])(_random(rng, ascii_lowercase, 12, 50)),
-        lambda: rng.choice([str.upper, str.lower, str.title])(_word(rng) + _random(rng, digits, 1, 4)),
+        lambda: case(rng.choice("_-/.").join(_word(rng) for _ in range(rng.randint(2, 4)))),
+        lambda: case(_random(rng, ascii_lowercase, 12, 50)),
+        lambda: case(_word(rng) + _random(rng, digits, 1, 4)),
     )
     return rng.choice(formats)()
 

@@ -70,7 +70,12 @@ class SecretScanner:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_examples: int = MAX_EXAMPLES, seed: int = 0
+        cls,
+        docs: DataFrame,
+        doc_id: str = "doc_id",
+        text: str = "text",
+        max_examples: int = MAX_EXAMPLES,
+        seed: int = 0,
     ) -> SecretScanner:
         """Train on ``max_examples`` short passages, each from a random place of a random document.
 
@@ -109,7 +114,8 @@ class SecretScanner:
 
         def compute(texts: list[str]) -> pa.Array:
             scanned = zip(texts, self.scan(texts), strict=True)
-            return pa.array([_redact(one, spans, placeholder) if spans else None for one, spans in scanned], pa.string())
+            changed = [_redact(one, spans, placeholder) if spans else None for one, spans in scanned]
+            return pa.array(changed, pa.string())
 
         return from_texts(text, compute, "string")
 

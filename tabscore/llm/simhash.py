@@ -94,8 +94,8 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, nulls last. Among rows that share this id, their content decides.
     """
-    parts = (column(doc_id).isNull().alias("unnamed"), column(doc_id).alias("id"), F.xxhash64(text_of(text)).alias("digest"))
-    key = F.struct(*parts).alias("key")
+    own_id, digest = column(doc_id), F.xxhash64(text_of(text))
+    key = F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), digest.alias("digest")).alias("key")
     prints = docs.select(key, fingerprint(text, params.shingle_words).alias("fingerprint"))
     counted = _with_smallest_key(prints, params).groupBy("key", F.expr("key = smallest AS stays")).count()
     contested = materialize(counted.where("NOT stays OR count > 1"))
@@ -147,8 +147,8 @@ def _with_smallest_key(prints: DataFrame, params: SimHashParams) -> DataFrame:
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
     components = shared.groupBy("root").agg(F.min("key").alias("smallest"), F.count("*").alias("members"))
-    named = join_summary(shared, components, "root", "members", ["fingerprint"]).select("fingerprint", "smallest", "copies")
-    joined = join_summary(prints, named, "fingerprint", "copies", ["key"])
+    named = join_summary(shared, components, "root", "members", ["fingerprint"])
+    joined = join_summary(prints, named.select("fingerprint", "smallest", "copies"), "fingerprint", "copies", ["key"])
     return joined.select("key", "fingerprint", F.coalesce("smallest", "key").alias("smallest"))
 
 

@@ -62,6 +62,7 @@ def run_stages(
     """
     folder, docs = output_folder(spark, output_dir, "corpus"), read_corpus_table(spark, data, "documents")
     for name, stage in stages:
-        resume = resume and is_complete(spark, child(folder, name))
-        docs = spark.read.parquet(child(folder, name)) if resume else write_table(stage(spark, docs, data), folder, name)
+        location = child(folder, name)
+        resume = resume and is_complete(spark, location)
+        docs = spark.read.parquet(location) if resume else write_table(stage(spark, docs, data), folder, name)
     return docs

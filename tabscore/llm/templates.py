@@ -15,12 +15,14 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabscore.functions.names import column
 from tabscore.llm.markup import TEXT, Node, enclosing, parse
@@ -30,9 +32,7 @@ from tabscore.storage import materialize
 from tabscore.workers import ship_library
 
 _GROUPING_TAGS = frozenset("article center div form main section td".split())
-_OCCURRENCE = pa.struct(
-    {"token": pa.int64(), "parent": pa.int64(), "is_text": pa.bool_(), "count": pa.int64(), "place": pa.int64(), "chars": pa.int64()}
-)
+_OCCURRENCE = "struct<token: long, parent: long, is_text: boolean, count: long, place: long, chars: long>"
 
 
 @dataclass(frozen=True)
@@ -96,9 +96,9 @@ def deduce_templates(
     rows = pages.select(
         host_of(url).alias("host"), F.xxhash64(column(page_id), column(url)).alias("page"), text_of(html).alias("html")
     ).where("host IS NOT NULL")
-    schema = "host string, page long, tokens array<struct<token long, parent long, is_text boolean, count long, place long, chars long>>"
+    schema = StructType.fromDDL(f"host string, page long, tokens array<{_OCCURRENCE}>")
     recurring = materialize(
-        rows.mapInArrow(_occurrences, schema)
+        rows.mapInArrow(partial(_occurrences, to_arrow_schema(schema)), schema)
         .select("host", "page", F.inline("tokens"))
         .groupBy("host", "token", "parent", "is_text")
         .agg(
@@ -110,14 +110,19 @@ def deduce_templates(
         )
         .where(F.col("pages") >= params.min_pages)
     )
-    host_sizes = recurring.where("parent IS NULL").selectExpr("host", "pages AS host_pages")
-    frequent = recurring.join(as_lookup(host_sizes), "host").where(F.col("pages") >= params.min_share * F.col("host_pages"))
-    gathered = frequent.groupBy("host", "host_pages").agg(F.collect_list(F.struct(*TokenStats._fields)).alias("tokens"))
+    host_sizes = as_lookup(recurring.where("parent IS NULL").selectExpr("host", "pages AS host_pages"))
 
     def nest(hosts: pa.Array) -> pa.Array:
-        return pa.array([json.dumps(nest_classes([TokenStats(**one) for one in own.as_py()], params)) for own in hosts], pa.string())
-
-    return gathered.select("host", F.col("host_pages").alias("pages"), F.arrow_udf(nest, "string")("tokens").alias("template"))
+        templates = (nest_classes([TokenStats(**token) for token in own.as_py()], params) for own in hosts)
+        return pa.array(map(json.dumps, templates), pa.string())
+
+    return (
+        recurring.join(host_sizes, "host")
+        .where(F.col("pages") >= params.min_share * F.col("host_pages"))
+        .groupBy("host", "host_pages")
+        .agg(F.collect_list(F.struct(*TokenStats._fields)).alias("tokens"))
+        .select("host", F.col("host_pages").alias("pages"), F.arrow_udf(nest, "string")("tokens").alias("template"))
+    )
 
 
 def nest_classes(tokens: Sequence[TokenStats], params: TemplateParams) -> dict[int, Member]:
@@ -190,11 +195,11 @@ def _load(template: str | None) -> dict[int, Member]:
     return {int(token): Member(*member) for token, member in json.loads(template or "{}").items()}
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, sources in text_slices(batch["html"]):
-            tokens = pa.array([_count_tokens(parse(source)) for source in sources], pa.list_(_OCCURRENCE))
-            yield pa.record_batch({"host": batch["host"][rows], "page": batch["page"][rows], "tokens": tokens})
+            tokens = [_count_tokens(parse(source)) for source in sources]
+            yield pa.record_batch([batch["host"][rows], batch["page"][rows], tokens], schema=schema)
 
 
 def _count_tokens(nodes: Sequence[Node]) -> list[tuple]:
@@ -207,7 +212,8 @@ def _count_tokens(nodes: Sequence[Node]) -> list[tuple]:
         if length := running_text(node):
             chars[node.token] += length
             chars[nodes[container].token] += length
+    parents = [None, *(nodes[node.parent].token for node in nodes[1:])]
     return [
-        (token, nodes[nodes[place].parent].token if place else None, nodes[place].tag == TEXT, counts[token], place, chars[token])
+        (token, parents[place], nodes[place].tag == TEXT, counts[token], place, chars[token])
         for token, place in firsts.items()
     ]

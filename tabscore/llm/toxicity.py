@@ -189,7 +189,8 @@ def _fit_noisy_or(
         return np.log(-np.expm1(-options[:, None] - others)).sum(axis=1) - options * clean
 
     def best_change(cue: int) -> tuple[float, float]:
-        gains = likelihoods(_HAZARDS, base + totals[holders[cue]] - hazards[cue], in_clean[cue]) - min_gain * (_HAZARDS > 0)
+        others = base + totals[holders[cue]] - hazards[cue]
+        gains = likelihoods(_HAZARDS, others, in_clean[cue]) - min_gain * (_HAZARDS > 0)
         return round(gains.max() - gains[_HAZARDS == hazards[cue]][0], 6), _HAZARDS[gains.argmax()]
 
     # Each sweep makes only changes of at least half the largest gain, so strong cues come before weak ones.

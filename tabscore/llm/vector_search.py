@@ -109,7 +109,8 @@ def quantise(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding",
     # The sum is null, infinite or NaN as soon as one component is.
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     usable = scaled.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-    return latest_per_key(usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x))), ["vec_id"], ["vector"])
+    floored = usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+    return latest_per_key(floored, ["vec_id"], ["vector"])
 
 
 def build_index(vectors: DataFrame) -> DataFrame:

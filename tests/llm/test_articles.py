@@ -80,7 +80,7 @@ def test_copies_of_an_article_are_not_taken_for_a_template(spark, differences):
         ("<SCRIPT>x='</p><p>no'</SCRIPT><style>p{}</style><!-- <p>no -->1 < 2 <i title='a>b'>ok", "1 < 2 ok"),
         ("<header>no</header><article><header><h1>T</h1></header><div>a</div><aside>no</aside></article>", "T\n\na"),
         ("<main><p>a<form><label>no</label></form><div id=comments><article>no no no</article></div></main>", "a"),
-        ("<form><div class='page has-sidebar'><h1>T</h1><p>a</p><div class=cookie-notice>n</div></div></form>", "T\n\na"),
+        ("<form><div class=has-sidebar><h1>T</h1><p>a</p><div class=cookie-notice>n</div></div></form>", "T\n\na"),
         ("<div><h1>T</h1></div><div><section><p>aa</section><section><p>b<p hidden>no</section></div>", "T\n\naa\n\nb"),
         ("<article><ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f</table>", "\n\n".join("abcdef")),
         ("</div></p>a<svg/><p>b<script>never closed", "a\n\nb"),

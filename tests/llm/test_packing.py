@@ -12,7 +12,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tabscore.llm import jobs, tokenizing
-from tabscore.llm.packing import PackingParams, Piece, SumOfSquaresPacker, pack_documents, pack_stream, training_sequences
+from tabscore.llm.packing import (
+    PackingParams,
+    Piece,
+    SumOfSquaresPacker,
+    pack_documents,
+    pack_stream,
+    training_sequences,
+)
 from tests.llm.samples import ODD_ROWS, documents
 
 TRICKY = [*"aZéÉßİıΣǅ'.,!<5٣ \n\t\x1c ̸́中", "'s", "'LL", "<|endoftext|>", "word", "\U0001f600"]

@@ -38,7 +38,9 @@ def test_the_sample_documents(spark, medium_data, corpus):
     assert jobs.near_duplicates(spark, medium_data).orderBy("doc_id").collect() == expected
 
 
-@pytest.mark.parametrize("params", [SimHashParams(tile_size=8), SimHashParams(max_distance=5, segments=4, tile_size=50)])
+@pytest.mark.parametrize(
+    "params", [SimHashParams(tile_size=8), SimHashParams(max_distance=5, segments=4, tile_size=50)]
+)
 def test_crowded_buckets_lose_no_link(spark, params):
     rng, prints = Random(0), set()
     for centre in [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(60))]:

@@ -53,7 +53,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(decoder, text):
     lattice = Lattice.of(points, decoder.channel)
 
     def cost(readings):
-        chosen = {int(position): (row, reading) for row, (position, reading) in enumerate(zip(lattice.positions, readings))}
+        chosen = dict(zip(lattice.positions.tolist(), enumerate(readings), strict=True))
         total = state = 0
         for position, point in enumerate(points):
             if choice := chosen.get(position):
@@ -74,8 +74,8 @@ def test_a_model_of_plain_insults_catches_disguised_ones_in_long_texts(spark):
     rows = [(n, prose(n) + (" You idiot." if n % 5 == 0 else " You friend."), None) for n in range(300)]
     docs = documents(spark, rows).withColumn("toxic", F.col("doc_id") % 5 == 0)
     model = ToxicityModel.fit(docs, Deobfuscator.fit(docs), params=ToxicityParams(max_examples=120))
-    long = prose(0, 20_000)
-    assert (model.scores([f"{long} {insult}" for insult in ("1d10t", "I D I O T", "idiooooot", "i.d.!.0.t")]) > 0.8).all()
+    long, insults = prose(0, 20_000), ("1d10t", "I D I O T", "idiooooot", "i.d.!.0.t")
+    assert (model.scores([f"{long} {insult}" for insult in insults]) > 0.8).all()
     assert (model.scores([long, "", "You friend."]) < 0.05).all()
 
 
