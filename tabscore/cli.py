@@ -6,8 +6,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -48,11 +49,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes ``(spark, data)`` and returns a table."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -62,11 +63,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job. Its result is written to ``<output>/result``, or shown if no output is given."""
-    parser = _parser()
+    available = jobs(modules)
+    parser = _parser(available)
     request = parser.parse_args(arguments)
-    job = jobs()[request.job]
+    job = available[request.job]
     parameters = inspect.signature(job).parameters
     options = {"output_dir": request.output} if "output_dir" in parameters else {}
     for path, text in request.set:
@@ -84,12 +86,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(request.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name:<30} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
+def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name:<32} {inspect.getdoc(job).splitlines()[0]}" for name, job in available.items())
     parser = argparse.ArgumentParser(
         "tabscore", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=jobs(), metavar="JOB")
+    parser.add_argument("job", choices=available, metavar="JOB")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", metavar="FOLDER", help="folder that holds TABLE.parquet or TABLE.csv")
     source.add_argument("--table", action="append", type=_pair, metavar="TABLE=LOCATION", help="one input table")

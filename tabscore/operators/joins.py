@@ -25,7 +25,9 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _fits_broadcast(stored) else stored
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, size: str, spread_by: Sequence[str]) -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str, size: str, spread_by: Sequence[Column | str]
+) -> DataFrame:
     """Left-join a ``summary`` with one row per ``key``, whose column ``size`` counts the rows of that key.
 
     A summary that measures small is broadcast. Otherwise the keys with more rows than an even shuffle
