@@ -1,14 +1,16 @@
 """Extracting the article of every web page from the slots of its site's template.
 
-The template tells fixed text from data, and which slot holds most data across the site: that one is the
-article, even on a page where an advert or the comments are longer. Where a site has too few pages for a
-template, the page's own slots decide. What the markup declares to be furniture is never part of an article.
+The template tells fixed text from data, and how much data each slot holds across the site. The article is the
+first well-filled slot from the title on, even on a page where an advert or the comments are longer. Where a site
+has too few pages for a template, the page's own slots decide. What the markup declares to be furniture is
+never part of an article.
 
 Pages are parsed twice and shuffled only if the templates are too large to broadcast, with large hosts salted.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -16,14 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.names import column
-from tabscore.llm.markup import CONTENT_TAGS, TEXT, Node, enclosing, parse
-from tabscore.llm.templates import Member, containers, host_of, match, running_text
+from tabscore.llm.markup import CONTENT_TAGS, TEXT, Node, enclosing, parse, totals
+from tabscore.llm.templates import Member, containers, host_of, in_series, match, running_text
 from tabscore.llm.text import text_of
 from tabscore.operators.joins import join_summary
 from tabscore.workers import ship_library
 
 # With less data than this share of their text, a host's pages are copies of one article and prove no template.
 _MIN_DATA_SHARE = 0.1
+# A slot after the title needs this share of the fullest slot's data to be the article rather than a byline.
+_MIN_BODY_SHARE = 0.25
+# A box with this share of its text in links is a menu.
+_MENU_LINK_SHARE = 0.75
 
 
 def extract_articles(
@@ -52,41 +58,87 @@ def extract_articles(
 
 
 def article_text(html: str, template: str | None = None) -> str:
-    """The article of one page. Of equally full slots, the first is taken."""
+    """The article of one page. Without a title it is the fullest slot, the first of equals."""
     nodes = parse(html)
     members = match(nodes, template)
-    elements = [member for node, member in zip(nodes, members, strict=True) if member and node.tag != TEXT]
-    if sum(member.data_chars for member in elements) < _MIN_DATA_SHARE * sum(member.fixed_chars for member in elements):
+    slots = [member for member in members if member]
+    if sum(slot.data_chars for slot in slots) < _MIN_DATA_SHARE * sum(slot.fixed_chars for slot in slots):
         members = [None] * len(nodes)
-    slot = _main_slot(nodes, members)
-    article = nodes[enclosing(nodes, lambda node: node.tag == "article")[slot] or slot]
-    inside = enclosing(nodes, lambda node: node is article)
-    # Where most of the slot recurs on all pages, they are near copies, and what recurs is the article itself.
-    copied = members[slot] is not None and members[slot].fixed_chars > members[slot].data_chars
-    data = [
-        number
-        for number, node in enumerate(nodes)
-        if node.tag == TEXT and not node.is_furniture and (copied or not members[number])
-    ]
-    blocks = [number for number in data if inside[number] or article is nodes[0]]
-    titles = [number for number in data if nodes[nodes[number].parent].tag == "h1" and blocks and number <= blocks[-1]]
-    if titles and titles[-1] < blocks[0]:
-        blocks.insert(0, titles[-1])
-    return "\n\n".join(nodes[number].text for number in blocks)
-
-
-def _main_slot(nodes: Sequence[Node], members: Sequence[Member | None]) -> int:
-    """The container with most data: on average over the site if the template has it once, else on this page."""
-    holders = containers(nodes)
-    data = dict.fromkeys(holders, 0.0)
-    for node, member, holder in zip(nodes, members, holders, strict=True):
-        data[holder] += 0 if member else running_text(node)
-    data |= {slot: members[slot].data_chars for slot in data if members[slot] and not members[slot].repeats}
-    # An article or main element with the title in it narrows the choice to its own slots.
-    content = enclosing(nodes, lambda node: node.tag in CONTENT_TAGS)
-    titled = {content[number] for number, node in enumerate(nodes) if node.tag == "h1" and not node.is_furniture} - {0}
-    declared = set(titled)
-    for number, node in enumerate(nodes):
-        if node.parent in declared:
-            declared.add(number)
-    return max(data, key=lambda slot: (slot in declared, data[slot]))
+    return "\n\n".join(nodes[number].text for number in _Page(nodes, members).article_blocks())
+
+
+class _Page:
+    """The nodes of a page, each with the member of the template that produced it or None for data."""
+
+    def __init__(self, nodes: Sequence[Node], members: Sequence[Member | None]):
+        self.nodes, self.members, self.repeated = nodes, members, in_series(nodes)
+        self.slot_of = containers(nodes, self.repeated)
+        self.blocks = [number for number, node in enumerate(nodes) if node.tag == TEXT and not node.is_furniture]
+        self.fixed = set(filter(self._is_fixed, self.blocks))
+        self.content = enclosing(nodes, (node.tag in CONTENT_TAGS for node in nodes))
+        headings = sorted({block for block in self.blocks if nodes[nodes[block].parent].tag == "h1"} - self.fixed)
+        self.title = max(headings, key=lambda block: (self.content[block] > 0, not nodes[block].link_chars), default=0)
+
+    def article_blocks(self) -> list[int]:
+        """The blocks of the main slot and of the article around it, and the title."""
+        slot = self._main_slot()
+        article = enclosing(self.nodes, (node.tag == "article" for node in self.nodes))[slot]
+        titled = self.slot_of[self.title]
+        inside = self._within(article or (titled if titled and self._within(titled)[slot] else slot))
+        # Where most of the slot recurs on all pages, they are near copies, and what recurs is the article itself.
+        copied = self.members[slot] and self.members[slot].fixed_chars > self.members[slot].data_chars
+        boxed = self._boxes(slot)
+        return [
+            block
+            for block in self.blocks
+            if block == self.title or (inside[block] and not boxed[block] and (copied or block not in self.fixed))
+        ]
+
+    def _is_fixed(self, block: int) -> bool:
+        """Template text, unless it comes and goes in a bare element, like a subheading of a much copied article."""
+        own, slot = self.members[block], self.members[self.slot_of[block]]
+        return bool(own and (self.nodes[self.nodes[block].parent].name or (slot and slot.group == own.group)))
+
+    def _main_slot(self) -> int:
+        """A slot's data is its mean over the site if the template has it once, and else what it holds here."""
+        data, lasts = dict.fromkeys(self.slot_of, 0.0), {}
+        for block in self.blocks:
+            data[self.slot_of[block]] += 0 if block in self.fixed else running_text(self.nodes[block])
+            lasts[self.slot_of[block]] = block
+        for slot, member in ((slot, self.members[slot]) for slot in data):
+            if member and not member.repeats:
+                data[slot] = member.data_chars
+        declared = self._within(self.content[self.title])
+        slots = [slot for slot in data if declared[slot] and lasts.get(slot, slot) >= self.title]
+        fullest = max(slots, key=data.get, default=self.content[self.title])
+        if not self.title:
+            return fullest
+        bodies = [slot for slot in slots if data[slot] >= _MIN_BODY_SHARE * data[fullest]]
+        beyond_title = [slot for slot in bodies if lasts.get(slot) != self.title or slot == fullest]
+        return min(beyond_title, key=lambda slot: lasts.get(slot, slot), default=fullest)
+
+    def _boxes(self, slot: int) -> list[int]:
+        """For each node, the box around it that only its make-up shows to be furniture, or else 0.
+
+        Such a box is mostly links, or it follows the body and is mostly a series of records, as comments are.
+        """
+        nodes = self.nodes
+        chars = totals(nodes, (len(node.text) for node in nodes))
+        links = totals(nodes, (node.link_chars for node in nodes))
+        holds_slot = totals(nodes, (number == slot for number in range(len(nodes))))
+        fields = Counter(parent for parent, _ in {(node.parent, node.token) for node in nodes})
+        body_end = max((block for block in self.blocks if self.slot_of[block] == slot), default=slot)
+        records = Counter()
+        for number, node in enumerate(nodes):
+            if self.repeated[number] and node.tag in ("div", "article") and fields[number] > 1:
+                records[self.slot_of[number]] += chars[number]
+
+        def is_box(number: int) -> bool:
+            is_menu = links[number] > _MENU_LINK_SHARE * chars[number] and nodes[number].tag != "td"
+            return not holds_slot[number] and (is_menu or (number > body_end and 2 * records[number] > chars[number]))
+
+        return enclosing(nodes, (own == number and is_box(number) for number, own in enumerate(self.slot_of)))
+
+    def _within(self, element: int) -> list[bool]:
+        marks = (number == element for number in range(len(self.nodes)))
+        return [nearest == element for nearest in enclosing(self.nodes, marks)]

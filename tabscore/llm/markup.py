@@ -7,7 +7,7 @@ ids, and a block's token adds its text. Equal tags or words in different places
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -86,27 +86,33 @@ def parse(html: str) -> list[Node]:
     return page.nodes
 
 
-def enclosing(nodes: Sequence[Node], is_wanted: Callable[[Node], bool]) -> list[int]:
-    """For each node, the number of the nearest wanted node among itself and its ancestors, or else 0."""
+def enclosing(nodes: Sequence[Node], marks: Iterable[bool]) -> list[int]:
+    """For each node, the number of the nearest marked node among itself and its ancestors, or else 0."""
     nearest = [0] * len(nodes)
-    for number, node in enumerate(nodes):
-        nearest[number] = number if is_wanted(node) else nearest[node.parent]
+    for number, (node, is_marked) in enumerate(zip(nodes, marks, strict=True)):
+        nearest[number] = number if is_marked else nearest[node.parent]
     return nearest
 
 
+def totals(nodes: Sequence[Node], values: Iterable[int]) -> list[int]:
+    """For each node, the sum of ``values`` over itself and everything inside it."""
+    sums = list(values)
+    for number in range(len(nodes) - 1, 0, -1):
+        sums[nodes[number].parent] += sums[number]
+    return sums
+
+
 def _spread_furniture(nodes: Sequence[Node]) -> None:
     """Pass the mark down the tree, and give it to headers outside the main content.
 
-    A form or a wrapper with a misleading name is let off if it holds the title and most of the text.
+    An element with a misleading name is let off if it holds the title, and is an article or most of the text.
     """
-    chars, titled = [len(node.text) for node in nodes], [node.tag in ("h1", "main") for node in nodes]
-    for number in range(len(nodes) - 1, 0, -1):
-        chars[nodes[number].parent] += chars[number]
-        titled[nodes[number].parent] |= titled[number]
-    content = enclosing(nodes, lambda node: node.tag in CONTENT_TAGS)
+    chars = totals(nodes, (len(node.text) for node in nodes))
+    titled = totals(nodes, (node.tag in ("h1", "main") for node in nodes))
+    content = enclosing(nodes, (node.tag in CONTENT_TAGS for node in nodes))
     for number, node in enumerate(nodes[1:], 1):
         declared = node.is_furniture or (node.tag == "header" and not content[number])
-        wraps_page = titled[number] and 2 * chars[number] > chars[0]
+        wraps_page = titled[number] and (node.tag in CONTENT_TAGS or 2 * chars[number] > chars[0])
         node.is_furniture = nodes[node.parent].is_furniture or (declared and not wraps_page)
 
 

@@ -12,7 +12,7 @@ and there are at most ``1 / min_share`` times as many of them as an average page
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -154,7 +154,7 @@ def nest_classes(tokens: Sequence[TokenStats], params: TemplateParams) -> dict[i
             group,
             rank,
             stats.occurrences > stats.pages,
-            round((stats.chars - fixed[stats.token]) / stats.occurrences, 1),
+            0 if stats.is_text else round((stats.chars - fixed[stats.token]) / stats.occurrences, 1),
             round(fixed[stats.token] / stats.occurrences, 1),
         )
         for group, members in enumerate(classes.values())
@@ -176,13 +176,27 @@ def match(nodes: Sequence[Node], template: str | None) -> list[Member | None]:
     return [None if member is None or member.group in disordered else member for member in matched]
 
 
-def containers(nodes: Sequence[Node]) -> list[int]:
-    """For each node, the number of the element whose slot its text fills.
+def in_series(nodes: Sequence[Node]) -> list[bool]:
+    """Whether each node is one of several siblings in the same role, like sections or comments.
 
-    That is the nearest grouping element, unless it is one of a series, like the sections of an article.
+    Elements without a name have the same role only if they hold the same kinds of children.
     """
-    alike = Counter((node.parent, node.token) for node in nodes if node.name or node.tag == "section")
-    return enclosing(nodes, lambda node: node.tag in _GROUPING_TAGS and alike[node.parent, node.token] < 2)
+    children, siblings = defaultdict(set), defaultdict(list)
+    for number, node in enumerate(nodes):
+        children[node.parent].add(node.tag)
+        siblings[node.parent, node.token].append(number)
+    repeated = [False] * len(nodes)
+    for first, *others in siblings.values():
+        named = nodes[first].name or nodes[first].tag == "section"
+        if others and (named or all(children[other] == children[first] for other in others)):
+            for number in (first, *others):
+                repeated[number] = True
+    return repeated
+
+
+def containers(nodes: Sequence[Node], repeated: Sequence[bool]) -> list[int]:
+    """For each node, the element whose slot its text fills: the nearest grouping one that is not ``repeated``."""
+    return enclosing(nodes, (node.tag in _GROUPING_TAGS and not again for node, again in zip(nodes, repeated)))
 
 
 def running_text(node: Node) -> int:
@@ -206,7 +220,7 @@ def _count_tokens(nodes: Sequence[Node]) -> list[tuple]:
     if len(nodes) == 1:
         return []
     firsts, counts, chars = {}, defaultdict(int), defaultdict(int)
-    for place, (node, container) in enumerate(zip(nodes, containers(nodes), strict=True)):
+    for place, (node, container) in enumerate(zip(nodes, containers(nodes, in_series(nodes)), strict=True)):
         firsts.setdefault(node.token, place)
         counts[node.token] += 1
         if length := running_text(node):

@@ -62,7 +62,7 @@ def test_classes_are_the_tokens_with_equal_occurrence_vectors(site):
 
 def test_the_template_finds_articles_that_single_pages_do_not_show(site, without_broadcasts):
     assert extracted(site) == {number: anonymous_page(number)[1] for number in range(15)}
-    assert article_text(anonymous_page(0)[0]) == prose("terms", 150)
+    assert article_text(anonymous_page(0)[0]) == anonymous_page(0)[1] + "\n\nTell a friend\n\nThank you for reading."
 
 
 @pytest.mark.parametrize("differences", [0, 1])
@@ -73,6 +73,14 @@ def test_copies_of_an_article_are_not_taken_for_a_template(spark, differences):
     assert extracted(pages) == {n: "\n\n".join(blocks) for n, blocks in articles.items()}
 
 
+def test_the_site_shows_the_slot_of_a_short_article_and_copies_keep_their_subheading(spark):
+    articles = {n: [prose(0), "Part two"] if n % 3 == 0 else [prose(n, 3 if n == 1 else 60)] for n in range(12)}
+    source = "<div class=a>{}</div><div class=b><p>{}</div>"
+    rows = [(n, "//b.example", source.format(prose(n + 99, 20), "<h2>".join(own))) for n, own in articles.items()]
+    assert extracted(pages_of(spark, rows)) == {n: "\n\n".join(blocks) for n, blocks in articles.items()}
+    assert article_text(rows[1][2]) == prose(100, 20)
+
+
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
@@ -92,6 +100,28 @@ def test_markup_is_read_leniently(source, expected):
     assert article_text(source) == expected
 
 
+COMMENTS = "<div class=k>" + "<div class=r><div>Ann</div><p>A reply of some length, as they go.</div>" * 2 + "</div>"
+LINKS = "<div class=m><h3>More</h3><a href=/1>Another fine story</a> <a href=/2>And a third one</a></div>"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a><h1>{0}</h1></div><div class=b><p>{1}<p>{2}</div>" + COMMENTS,
+        "<div class=a><h1>{0}</h1><p>{1}" + LINKS + "<p>{2}" + COMMENTS + "</div>",
+        "<div class=a><h1>{0}</h1><div class=b><p>{1}</div><div class=ad>Buy</div><div class=c><p>{2}</div></div>",
+        "<div class=a><h1><a href=/>Site</a></h1></div><h1>{0}</h1><div class=b><div>{1}</div><div>{2}</div></div>",
+        "<div>Welcome</div><div><h1>{0}</h1><div><p>{1}</div><div><p>{2}</div></div><div>Imprint</div>",
+        "<table><tr><td>" + LINKS + "<td><h2>{0}</h2>{1}<br><br>{2}<td><p>About us</table>",
+        "<article class='post comments-open'><h1>{0}</h1><section>{1}</section><section>{2}</section></article>",
+    ],
+    ids=range(7),
+)
+def test_single_pages_in_common_layouts(layout):
+    blocks = ["The title", "The first paragraph of it.", "And the second paragraph."]
+    assert article_text(layout.format(*blocks)) == "\n\n".join(blocks)
+
+
 def test_the_sample_pages_give_exactly_their_article_elements(spark, medium_data):
     sources = pd.read_parquet(Path(medium_data) / "pages.parquet").set_index("page_id").html
     rows = jobs.page_articles(spark, medium_data).collect()
