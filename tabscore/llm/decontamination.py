@@ -248,7 +248,8 @@ def _with_leaks(docs: DataFrame, row: Column, text: str, benchmark: DataFrame, p
         .agg(F.collect_list("col").alias("further"), F.max("count").alias("copies"))
     )
     everything = F.sort_array(F.concat(leaks(0), F.coalesce("further", F.array())))
-    return join_summary(rows, by_text, "digest", "copies", ["row"]).select("row", everything.alias("leaks"))
+    joined = join_summary(rows, by_text, "digest", "copies", [F.col("row").cast("string")])
+    return joined.select("row", everything.alias("leaks"))
 
 
 @cache

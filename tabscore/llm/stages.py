@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm.decontamination import drop_contaminated
-from tabscore.llm.jobs import default_tokenizer, held_out, read_corpus_table
+from tabscore.llm.inputs import default_tokenizer, held_out, read_corpus_table
 from tabscore.llm.language import LanguageModel, keep_identified
 from tabscore.llm.packing import pack_documents
 from tabscore.llm.secret_scan import SecretScanner, redact_secrets

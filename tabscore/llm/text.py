@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache, lru_cache
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ from tabscore.workers import ship_library
 # Texts are scanned in batches of this size, whose temporary arrays stay in the processor's cache.
 BATCH_BYTES = 1 << 18
 MAX_BATCH_TEXTS = 1 << 10
+_USUAL_POINTS = 2 * BATCH_BYTES
 
 
 class Characters(NamedTuple):
@@ -73,7 +74,7 @@ class SpanHashes:
     """64-bit hashes of any spans of one array, each in constant time from polynomial prefix sums."""
 
     def __init__(self, points: np.ndarray):
-        powers, self._inverses = _powers(len(points).bit_length())
+        powers, self._inverses = _usual_powers() if len(points) <= _USUAL_POINTS else _powers(len(points))
         self._sums = np.zeros(len(points) + 1, np.uint64)
         np.cumsum((points + np.uint64(1)) * powers[: len(points)], out=self._sums[1:])
 
@@ -109,8 +110,11 @@ def from_texts(name: str, compute: Callable[[list[str]], pa.Array], data_type: s
     return F.arrow_udf(run, data_type)(text_of(name))
 
 
-@lru_cache(maxsize=3)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2^bits`` powers of the hash's base, and their inverses modulo ``2^64``."""
-    base, inverse = (np.full(1 << bits, pow(int(GOLDEN), sign, 1 << 64), np.uint64) for sign in (1, -1))
-    return np.cumprod(base), np.cumprod(inverse)
+def _powers(count: int) -> tuple[np.ndarray, ...]:
+    """The first powers of the hash's base, and their inverses modulo ``2^64``."""
+    return tuple(np.cumprod(np.full(count, pow(int(GOLDEN), sign, 1 << 64), np.uint64)) for sign in (1, -1))
+
+
+@cache
+def _usual_powers() -> tuple[np.ndarray, ...]:
+    return _powers(_USUAL_POINTS)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tabscore.llm import jobs, tokenizing
+from tabscore.llm.inputs import TOKENIZER
 from tabscore.llm.packing import (
     PackingParams,
     Piece,
@@ -80,7 +81,7 @@ def test_documents_that_never_combine_do_not_pile_up():
 
 
 def test_the_sample_documents_are_covered_exactly_with_little_padding(spark, medium_data, corpus, tokenizer_dir):
-    tokenizer = Tokenizer.from_file(str(tokenizer_dir / jobs.TOKENIZER))
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / TOKENIZER))
     pieces = jobs.packing_layout(spark, medium_data).toPandas()
     for key, place in ("doc_id", "start"), ("sequence_id", "offset"):
         ordered = pieces.sort_values([key, place])
@@ -96,7 +97,7 @@ def test_the_sample_documents_are_covered_exactly_with_little_padding(spark, med
 
 
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs, tokenizer_dir):
-    tokenizer_file, expected, found = str(tokenizer_dir / jobs.TOKENIZER), defaultdict(Counter), defaultdict(Counter)
+    tokenizer_file, expected, found = str(tokenizer_dir / TOKENIZER), defaultdict(Counter), defaultdict(Counter)
     tokenizer = Tokenizer.from_file(tokenizer_file)
     for doc_id, text, _ in ODD_ROWS:
         expected[doc_id].update(enumerate([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]))
@@ -109,7 +110,7 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs, tokenizer_dir):
 @pytest.mark.parametrize(("words", "sizes"), [(11, [4, 8]), (10, [8, 8])])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer_dir, words, sizes):
     docs = documents(spark, [(1, "a " * words, None)])
-    pieces = pack_documents(docs, str(tokenizer_dir / jobs.TOKENIZER), params=PackingParams(8))
+    pieces = pack_documents(docs, str(tokenizer_dir / TOKENIZER), params=PackingParams(8))
     sequences = sorted(training_sequences(pieces, 8, pad_id=7).collect(), key=lambda row: row.lengths)
     last, first = (np.frombuffer(row.ids, "<u4").tolist() for row in sequences)
     assert [len(last), len(first)] == sizes and last == [*first[: words - 8], 1, *[7] * 8][: sizes[0]]
