@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from tabscore.functions.names import column
 from tabscore.llm.markup import CONTENT_TAGS, TEXT, Node, enclosing, parse, totals
 from tabscore.llm.templates import Member, containers, host_of, in_series, match, running_text
-from tabscore.llm.text import text_of
+from tabscore.llm.text import prepare_workers, text_of
 from tabscore.operators.joins import join_summary
-from tabscore.workers import ship_library
 
 # With less data than this share of their text, a host's pages are copies of one article and prove no template.
 _MIN_DATA_SHARE = 0.1
@@ -46,7 +45,7 @@ def extract_articles(
         pairs = zip(sources, own_templates, strict=True)
         return pa.array([article_text(source.as_py(), template.as_py()) for source, template in pairs], pa.string())
 
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = pages.select(
         column(page_id).alias("page_id"),
         column(url).alias("url"),

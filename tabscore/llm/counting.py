@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.llm.text import text_of, text_slices
-from tabscore.workers import ship_library
+from tabscore.llm.text import prepare_workers, text_of, text_slices
 
 
 def count_buckets(docs: DataFrame, text: str, buckets_of: Callable[[list[str]], np.ndarray], size: int) -> np.ndarray:
@@ -27,7 +26,7 @@ def count_buckets(docs: DataFrame, text: str, buckets_of: Callable[[list[str]],
                 np.add.at(table, buckets_of(texts), 1)
         yield pa.record_batch({"bucket": np.flatnonzero(table), "n": table[table > 0]})
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     tables = docs.select(text_of(text).alias("text")).mapInArrow(count, "bucket long, n long")
     totals = tables.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size, np.int64)

@@ -27,9 +27,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabscore.functions.names import column
-from tabscore.llm.text import text_of
+from tabscore.llm.text import prepare_workers, text_of
 from tabscore.llm.tokenizing import ID_TYPE, encoder
-from tabscore.workers import ship_library
 
 _PIECE = "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
 _WINDOWS_PER_BATCH = 512
@@ -142,7 +141,7 @@ def pack_documents(
     ids are unique but not consecutive. A null or blank text is the end id alone. Every row is a document,
     even if it is repeated or has a null id. Other columns are ignored, and no rows give no pieces.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE)])
     pack = partial(_pack_partition, Path(tokenizer_file).read_text("utf-8"), params, to_arrow_schema(schema))

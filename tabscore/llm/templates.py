@@ -26,10 +26,9 @@ from pyspark.sql.types import StructType
 
 from tabscore.functions.names import column
 from tabscore.llm.markup import TEXT, Node, enclosing, parse
-from tabscore.llm.text import text_of, text_slices
+from tabscore.llm.text import prepare_workers, text_of, text_slices
 from tabscore.operators.joins import as_lookup
 from tabscore.storage import materialize
-from tabscore.workers import ship_library
 
 _GROUPING_TAGS = frozenset("article center div form main section td".split())
 _OCCURRENCE = "struct<token: long, parent: long, is_text: boolean, count: long, place: long, chars: long>"
@@ -92,7 +91,7 @@ def deduce_templates(
 
     Pages without a host or without any content take no part.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = pages.select(
         host_of(url).alias("host"), F.xxhash64(column(page_id), column(url)).alias("page"), text_of(html).alias("html")
     ).where("host IS NOT NULL")

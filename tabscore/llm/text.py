@@ -22,6 +22,7 @@ from tabscore.workers import ship_library
 BATCH_BYTES = 1 << 18
 MAX_BATCH_TEXTS = 1 << 10
 _USUAL_POINTS = 2 * BATCH_BYTES
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Characters(NamedTuple):
@@ -88,6 +89,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * GOLDEN
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and have texts handed to Python in small batches.
+
+    Both the JVM and the worker keep the memory of their largest batch. A limit that the session sets is kept.
+    """
+    ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(_ARROW_BATCH_LIMIT, "4m")
+
+
 def text_of(name: str) -> Column:
     """A text column as the operators read it: null is empty, and invalid bytes are U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
@@ -102,7 +113,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
 
 def from_texts(name: str, compute: Callable[[list[str]], pa.Array], data_type: str) -> Column:
     """A column computed batch by batch from the text column ``name``. No other column leaves the JVM."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(batch) for _, batch in text_slices(texts)])

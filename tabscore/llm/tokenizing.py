@@ -15,13 +15,12 @@ from tokenizers import Tokenizer
 from tabscore.llm.arrays import slices_by_weight
 
 ID_TYPE = np.dtype("<u4")
-# A worker forgets its encoded words when they take more memory than this.
-MAX_CACHE_BYTES = 128 * 1024 * 1024
-_BYTES_PER_ENTRY = 130
-_BATCH_BYTES = 4 * 1024 * 1024
+# When a worker's encoded words take more than this, it forgets the later half, which are the rarer ones.
+MAX_CACHE_BYTES = 12 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
 # The Latin letters, which no normalisation combines with each other, and a word of them with its punctuation.
 _LATIN = "".join(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
-_PLAIN_WORD = re.compile(f"([{_LATIN}]+)([!-@]*)")
+_PLAIN_WORD = re.compile(f"([{_LATIN}]+)([!-@]{{0,8}})")
 _PROBE = f" It's  3 o'clock,\n\tsay the CAFÉ's 12 clocks?! {_LATIN}."
 
 
@@ -39,8 +38,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._spellings = {ord(letter): self._spell(letter) for letter in _LATIN}
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._punctuation = lru_cache(maxsize=1024)(self._whole)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         may_cut_words = any(content[0].isalpha() or " " in content for content in added)
         self.by_word = not may_cut_words and self._word_by_word(pa.array([_PROBE])) == [self._whole(_PROBE)]
@@ -54,24 +53,22 @@ class Encoder:
         return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
-        if self._known_bytes > MAX_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = pc.ascii_split_whitespace(texts)
-        coded, known = split.flatten().dictionary_encode(), self._known.get
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array([known(word) or self._learn(word) for word in words], pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
-
-    def _learn(self, word: str) -> bytes:
+        if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
+        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
+        # A dictionary is in order of first appearance, so the known words keep their places in it.
+        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
+        new = coded.dictionary[known:].to_numpy(zero_copy_only=False)
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, pa.array(map(self._encode_word, new), pa.binary())])
+        by_text = pa.ListArray.from_arrays(split.offsets, self._ids.take(coded.indices[known:]))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _encode_word(self, word: str) -> bytes:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
-            ids = self._whole(word)
-        elif plain[2]:
-            ids = b"".join([self._known.get(part) or self._learn(part) for part in plain.groups()])
-        else:
-            ids = _pack([token.id for token in self._model.tokenize(word.translate(self._spellings))])
-        self._known[word] = ids
-        self._known_bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
-        return ids
+            return self._whole(word)
+        tokens = self._model.tokenize(plain[1].translate(self._spellings))
+        return _pack([token.id for token in tokens]) + self._punctuation(plain[2])
 
     def _spell(self, letter: str) -> str:
         """A letter as the model sees it."""
