@@ -133,7 +133,8 @@ def hamming_links(prints: DataFrame, params: SimHashParams = SimHashParams()) ->
         "own_tile IS NULL OR own_tile > tile OR (own_tile = tile AND size(fetched) > 1)"
     )
     spread = matches.select("probing", "fetched").repartition(F.col("probing")[0], F.col("fetched")[0])
-    return spread.mapInArrow(partial(_verify, params.max_distance), "a long, b long")
+    # A task that is run again may span its links differently, so no shuffle may mix the output of two attempts.
+    return materialize(spread.mapInArrow(partial(_verify, params.max_distance), "a long, b long"))
 
 
 def _with_smallest_key(prints: DataFrame, params: SimHashParams) -> DataFrame:
