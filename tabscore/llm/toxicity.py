@@ -19,19 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.names import column
-from tabscore.llm.arrays import first_of_equals, runs, shifted
+from tabscore.llm.arrays import first_of_equals, ranges, runs, shifted
 from tabscore.llm.deobfuscation import Deobfuscator
-from tabscore.llm.sampling import sample_per_label
+from tabscore.llm.sampling import SAMPLE_TASKS, sample_per_label
 from tabscore.llm.text import MAX_BATCH_TEXTS, SpanHashes, TextBatch, characters, from_texts, text_of, text_slices
+from tabscore.operators.joins import latest_per_key
+from tabscore.storage import materialize
 
 STEM_LENGTHS = range(3, 9)
 # A stem's hash is a multiple of this, which leaves room for a text's number in its batch and one more bit.
 _STEM = 2 * MAX_BATCH_TEXTS
 _FILTER_SIZE = 1 << 18
+_SIGNATURE_LENGTH = 32
 _CUES_PER_COUNT = 2_000_000
 # The chances that a fit tries for each cue, as hazards: minus the log of the chance to fail.
 _HAZARDS = -np.log1p(-np.array([0, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.96, 0.99]))
 _BASE_HAZARDS = np.geomspace(1e-3, 5, 60)
+# A cue stands on its own if this share of its texts is toxic, in more kinds of text than luck would give.
+_SURE_SHARE, _LUCK = 0.9, 1e-5
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,7 @@ class ToxicityModel:
         text: str = "text",
         params: ToxicityParams = ToxicityParams(),
     ) -> ToxicityModel:
-        """Learn from the rows labelled 0 or 1. Ids only draw the sample, and repeated rows count once.
+        """Learn from the rows labelled 0 or 1. Ids only draw the sample, in which copies of a text count once.
 
         Without toxic examples there are no cues, and every text scores about 0.
         """
@@ -75,7 +80,10 @@ class ToxicityModel:
         )
         sample, sizes = sample_per_label(examples.where("label IN (0, 1)"), params.max_examples)
         taken = dict(sample.groupBy("label").count().collect())
-        candidates = _candidates(sample, deobfuscator, taken, params.candidates)
+        # Otherwise every rare word of one much copied toxic text would look like an insult.
+        signed = sample.withColumn("signature", from_texts("text", _min_hashes, "long"))
+        sample = materialize(latest_per_key(signed, ["label", "signature"], ["rank"]).repartition(SAMPLE_TASKS))
+        candidates = _candidates(sample, deobfuscator, params.candidates)
 
         def present(texts: list[str]) -> pa.Array:
             owners, places = _occurrences(deobfuscator.restore(texts), candidates)
@@ -106,6 +114,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id"
     return docs.select(column(doc_id).alias("doc_id"), model.score(text).alias("score"))
 
 
+def _min_hashes(texts: Sequence[str]) -> pa.Array:
+    """The smallest hash of each text's stretches of a few words, which most of its near copies share."""
+    batch = TextBatch.of(texts, _SIGNATURE_LENGTH)
+    counts = np.maximum(np.diff(batch.starts) - 2 * _SIGNATURE_LENGTH, 0) + 1
+    starts = ranges(batch.starts[:-1], counts)
+    hashes = SpanHashes(batch.points)(starts, starts + _SIGNATURE_LENGTH)
+    return pa.array(np.minimum.reduceat(hashes.view(np.int64), np.cumsum(counts) - counts))
+
+
 def _stems(batch: TextBatch) -> Iterator[np.ndarray]:
     """The whole words, then the stems of each length, as hashes that end in the number of their text."""
     starts, ends = map(np.ascontiguousarray, runs(characters().is_letter.take(batch.points)))
@@ -135,8 +152,9 @@ def _occurrences(batch: TextBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return found >> 32, (found & 0xFFFFFFFF).astype(np.int32)
 
 
-def _candidates(sample: DataFrame, deobfuscator: Deobfuscator, taken: dict[int, int], count: int) -> np.ndarray:
+def _candidates(sample: DataFrame, deobfuscator: Deobfuscator, count: int) -> np.ndarray:
     """The cues whose texts are most significantly more toxic than the sample, by the likelihood-ratio test."""
+    taken = dict(sample.groupBy("label").count().collect())
     if len(taken) < 2:
         return np.zeros(0, np.int64)
     share = taken[1] / (taken[0] + taken[1])
@@ -204,4 +222,11 @@ def _fit_noisy_or(
             if gain > largest / 2:
                 totals[holders[cue]] += hazard - hazards[cue]
                 hazards[cue] = hazard
+
+    # Insults come in company, so the fit needs only some of them. Texts are of a kind if they share those.
+    kinds = np.bincount(texts, (np.random.default_rng(0).random(count) * hazards)[places]).round(9)
+    for cue in np.flatnonzero(hazards == 0):
+        share = len(holders[cue]) / (len(holders[cue]) + in_clean[cue])
+        if share >= _SURE_SHARE and is_toxic.mean() ** len(set(kinds[holders[cue]])) < _LUCK:
+            hazards[cue] = -math.log(1 - _SURE_SHARE)
     return hazards, float(base)

@@ -4,6 +4,7 @@ The insults and their disguises are made up for the tests.
 """
 
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
@@ -79,6 +80,15 @@ def test_a_model_of_plain_insults_catches_disguised_ones_in_long_texts(spark):
     assert (model.scores([long, "", "You friend."]) < 0.05).all()
 
 
+def test_every_insult_counts_alone_but_no_word_of_a_much_copied_toxic_text_does(spark):
+    insults, copied = "idiot moron clown loser scum trash jerk fool".split(), prose(0, 900, "bb")
+    rows = [(n, " ".join([prose(n), *Random(n).sample(insults, 4 * (n % 5 == 0))]), None) for n in range(600)]
+    rows += [(-5 * n, f"{copied} idiot {prose(n, 2)}", None) for n in range(1, 300)]
+    docs = documents(spark, rows).withColumn("toxic", F.col("doc_id") % 5 == 0)
+    model = ToxicityModel.fit(docs, Deobfuscator.fit(docs), params=ToxicityParams(candidates=100))
+    assert (model.scores(insults) > 0.5).all() and model.scores([copied])[0] < 0.05
+
+
 def test_held_out_accuracy_on_the_sample_documents(spark, medium_data, corpus):
     rows = jobs.toxicity_scores(spark, medium_data).toPandas().join(corpus, "doc_id")
     assert len(rows) == len(corpus) and rows.score.between(0, 1).all() and (rows.predicted == (rows.score >= 0.3)).all()
