@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
+import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -15,15 +15,32 @@ from tokenizers import Tokenizer
 from tabscore.llm.arrays import slices_by_weight
 
 ID_TYPE = np.dtype("<u4")
-# When a worker's encoded words take more than this, it forgets the later half, which are the rarer ones.
-MAX_CACHE_BYTES = 12 * 1024 * 1024
-_BATCH_BYTES = 2 * 1024 * 1024
-# The Latin letters, which no normalisation combines with each other, and a word of them with its punctuation.
+# When remembered strings take more than this, the later half is forgotten, which are the rarer ones.
+MAX_CACHE_BYTES = 16 * 1024 * 1024
+_BATCH_BYTES = 5 * 1024 * 1024
+# A plain word is Latin letters, which no normalisation combines with each other, and then any of these marks.
 _LATIN = "".join(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
-_PLAIN_WORD = re.compile(f"([{_LATIN}]+)([!-@]{{0,8}})")
+_MARKS = string.punctuation
 _PROBE = f" It's  3 o'clock,\n\tsay the CAFÉ's 12 clocks?! {_LATIN}."
 
 
+class _Memo:
+    """Applies ``encode`` to a column of strings, and remembers the results in Arrow's compact form."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode, self._keys, self._values = encode, pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        if self._keys.nbytes + self._values.nbytes > MAX_CACHE_BYTES:
+            self._keys, self._values = (known[: len(known) // 2] for known in (self._keys, self._values))
+        # A dictionary is in order of first appearance, so the known keys keep their places in it.
+        known, coded = len(self._keys), pa.concat_arrays([self._keys, keys]).dictionary_encode()
+        new = coded.dictionary[known:].to_numpy(zero_copy_only=False)
+        self._values = pa.concat_arrays([self._values, pa.array(map(self._encode, new), pa.binary())])
+        self._keys = coded.dictionary
+        return self._values.take(coded.indices[known:])
+
+
 class Encoder:
     """Encodes texts exactly as a ``tokenizers`` definition does, without adding special tokens.
 
@@ -38,8 +55,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._spellings = {ord(letter): self._spell(letter) for letter in _LATIN}
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        self._punctuation = lru_cache(maxsize=1024)(self._whole)
+        self._letters, self._others = _Memo(self._encode_letters), _Memo(self._whole)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         may_cut_words = any(content[0].isalpha() or " " in content for content in added)
         self.by_word = not may_cut_words and self._word_by_word(pa.array([_PROBE])) == [self._whole(_PROBE)]
@@ -53,22 +69,19 @@ class Encoder:
         return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
-        if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
-            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        # A dictionary is in order of first appearance, so the known words keep their places in it.
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new = coded.dictionary[known:].to_numpy(zero_copy_only=False)
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, pa.array(map(self._encode_word, new), pa.binary())])
-        by_text = pa.ListArray.from_arrays(split.offsets, self._ids.take(coded.indices[known:]))
-        return pc.binary_join(by_text, b"").to_pylist()
-
-    def _encode_word(self, word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return self._whole(word)
-        tokens = self._model.tokenize(plain[1].translate(self._spellings))
-        return _pack([token.id for token in tokens]) + self._punctuation(plain[2])
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LATIN)
+        is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+        if self._spellings[ord("A")] == self._spellings[ord("a")]:
+            letters = pc.ascii_lower(letters)
+        parts = self._letters(pc.if_else(is_plain, letters, "")), self._others(pc.if_else(is_plain, marks, words))
+        ids = pc.binary_join_element_wise(*parts, b"").take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _encode_letters(self, letters: str) -> bytes:
+        return _pack([token.id for token in self._model.tokenize(letters.translate(self._spellings))])
 
     def _spell(self, letter: str) -> str:
         """A letter as the model sees it."""

@@ -21,7 +21,7 @@ from tabscore.llm.packing import (
     pack_stream,
     training_sequences,
 )
-from tests.llm.samples import ODD_ROWS, documents
+from tests.llm.samples import ODD_ROWS, documents, prose
 
 TRICKY = [*"aZéÉßİıΣǅ'.,!<5٣ \n\t\x1c ̸́中", "'s", "'LL", "<|endoftext|>", "word", "\U0001f600"]
 
@@ -45,6 +45,14 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     assert encoder.by_word == (tokenizer.model.end_of_word_suffix == "</w>")
 
 
+def test_forgetting_words_changes_no_id(encoders, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_CACHE_BYTES", 2_000)
+    monkeypatch.setattr(tokenizing, "_BATCH_BYTES", 1_000)
+    (encoder, tokenizer), texts = encoders, [prose(number).title() for number in range(40)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_every_placement_minimises_the_sum_of_squares():
     rng, packer, levels = Random(0), SumOfSquaresPacker(12), Counter()
 
