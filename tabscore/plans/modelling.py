@@ -47,11 +47,13 @@ class Settings:
 
     Numbers are cut at up to ``max_bins`` quantiles, or ``deep_bins`` for the unpruned tree and forest, whether
     they stand alone or vote. A job fails, rather than dropping any, if its texts have more than ``max_levels``.
+    Early stopping looks at no more than ``max_trees``.
     """
 
     max_bins: int = MAX_BINS
     deep_bins: int = DEEP_BINS
     max_levels: int = MAX_LEVELS
+    max_trees: int = 10_000
     leaf_trees: BoostParams = LEAF_PARAMS
     one_hot: BoostParams = BoostParams(
         trees=40, depth=5, rate=0.09, min_split_gain=0.01, row_share=0.8, feature_share=0.8
