@@ -63,6 +63,11 @@ def sex_and_class() -> Column:
     return cross(F.col("sex"), F.col("pclass"))
 
 
+def family_size() -> Column:
+    """The number of relatives aboard."""
+    return F.try_add("sibsp", "parch")
+
+
 def per_person_fare(passengers: DataFrame) -> DataFrame:
     """Replace the price of the whole booking by each traveller's part of it."""
     return split_shared_amount(passengers, "fare", "ticket", ID)
@@ -70,9 +75,7 @@ def per_person_fare(passengers: DataFrame) -> DataFrame:
 
 def with_base_features(passengers: DataFrame) -> DataFrame:
     """Add title, the sex and class cross, and family size. Each depends on its own row alone."""
-    return passengers.withColumns(
-        {"title": title_of("name"), "sexpclass": sex_and_class(), "family": F.try_add("sibsp", "parch")}
-    )
+    return passengers.withColumns({"title": title_of("name"), "sexpclass": sex_and_class(), "family": family_size()})
 
 
 def with_categorical_features(passengers: DataFrame) -> DataFrame:
@@ -118,5 +121,5 @@ def imputed_set(passengers: DataFrame) -> DataFrame:
 
 def one_hot_columns(passengers: DataFrame) -> tuple[list[str], list[str]]:
     """The base features that stay numbers, and those that become flags: texts and narrow counts."""
-    narrow = few_level_columns(with_base_features(passengers), COUNTS)
+    narrow = few_level_columns(passengers.withColumn("family", family_size()), COUNTS)
     return [*MEASURES, *(name for name in COUNTS if name not in narrow)], [*TEXTS, *narrow]

@@ -122,13 +122,12 @@ def feature_ranking_report(spark: SparkSession, data: Data, output_dir: str | No
     Writes four rankings as CSV, and every feature's bins with their interval labels.
     """
     folder, groups = output_folder(spark, output_dir, "feature_ranking_report"), ["feature_set", "feature"]
-    rows = passengers.stacked(spark, data)
-    features, trains, (numbers, flagged) = run_concurrently(
+    features, trains = run_concurrently(
         spark,
-        lambda: materialize(passengers.categorical_set(rows)),
+        lambda: materialize(passengers.categorical_set(passengers.stacked(spark, data))),
         lambda: passengers.lowest_ids_train(spark, data),
-        lambda: passengers.one_hot_columns(rows),
     )
+    numbers, flagged = passengers.one_hot_columns(features)
     counts = {
         "one_hot": one_hot_counts(features, numbers, flagged, trains),
         "categorical": categorical_counts(features, trains),
