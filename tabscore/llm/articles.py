@@ -10,6 +10,7 @@ Pages are parsed twice and shuffled only if the templates are too large to broad
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -29,6 +30,9 @@ _MIN_DATA_SHARE = 0.1
 _MIN_BODY_SHARE = 0.25
 # A box with this share of its text in links is a menu.
 _MENU_LINK_SHARE = 0.75
+# What sites call the opening paragraph when they set it apart from the body.
+_LEAD_NAME = re.compile(r"(?<![a-z])(?:intro|lead|lede|standfirst)(?![a-z])")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def extract_articles(
@@ -79,11 +83,13 @@ class _Page:
         self.title = max(headings, key=lambda block: (self.content[block] > 0, not nodes[block].link_chars), default=0)
 
     def article_blocks(self) -> list[int]:
-        """The blocks of the main slot and of the article around it, and the title."""
+        """The blocks of the main slot and of the article around it, the title, and a lead between them."""
         slot = self._main_slot()
         article = enclosing(self.nodes, (node.tag == "article" for node in self.nodes))[slot]
         titled = self.slot_of[self.title]
         inside = self._within(article or (titled if titled and self._within(titled)[slot] else slot))
+        for number in range(self.title + 1, slot) if self.title else ():
+            inside[number] |= bool(_LEAD_NAME.search(self.nodes[number].name)) or inside[self.nodes[number].parent]
         # Where most of the slot recurs on all pages, they are near copies, and what recurs is the article itself.
         copied = self.members[slot] and self.members[slot].fixed_chars > self.members[slot].data_chars
         boxed = self._boxes(slot)
@@ -119,11 +125,13 @@ class _Page:
     def _boxes(self, slot: int) -> list[int]:
         """For each node, the box around it that only its make-up shows to be furniture, or else 0.
 
-        Such a box is mostly links, or it follows the body and is mostly a series of records, as comments are.
+        Such a box is mostly links. Or it follows the body and is mostly a series of records, as comments are, or
+        has only a heading beside its furniture.
         """
         nodes = self.nodes
         chars = totals(nodes, (len(node.text) for node in nodes))
         links = totals(nodes, (node.link_chars for node in nodes))
+        prose = totals(nodes, (running_text(node) * (nodes[node.parent].tag not in _HEADINGS) for node in nodes))
         holds_slot = totals(nodes, (number == slot for number in range(len(nodes))))
         fields = Counter(parent for parent, _ in {(node.parent, node.token) for node in nodes})
         body_end = max((block for block in self.blocks if self.slot_of[block] == slot), default=slot)
@@ -133,8 +141,10 @@ class _Page:
                 records[self.slot_of[number]] += chars[number]
 
         def is_box(number: int) -> bool:
-            is_menu = links[number] > _MENU_LINK_SHARE * chars[number] and nodes[number].tag != "td"
-            return not holds_slot[number] and (is_menu or (number > body_end and 2 * records[number] > chars[number]))
+            is_cell = nodes[number].tag == "td"
+            is_menu = links[number] > _MENU_LINK_SHARE * chars[number] and not is_cell
+            is_appendage = 2 * records[number] > chars[number] or not (prose[number] or is_cell)
+            return not holds_slot[number] and (is_menu or (number > body_end and is_appendage))
 
         return enclosing(nodes, (own == number and is_box(number) for number, own in enumerate(self.slot_of)))
 

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
@@ -24,11 +25,16 @@ WIDGET_TAGS = frozenset("audio button canvas label object select svg template vi
 CONTENT_TAGS = ("article", "main")
 # Elements that are page furniture by definition, and words in a class, id or role that declare it.
 FURNITURE_TAGS = WIDGET_TAGS | {"aside", "dialog", "footer", "form", "menu", "nav"}
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share sharing "
+    "sidebar social subscribe widget".split()
 )
+# Inline elements whose text is left out of its block if they are hidden or an advert.
+_INLINE_BOXES = frozenset("a ins small span".split())
+_MAY_MUTE = re.compile(r"\b(?:class|hidden|id|style)\b", re.IGNORECASE)
+_ARTICLE_NAME = re.compile(r"(?<![a-z])(?:article|entry|post|story)(?![a-z])")
 # A class such as ``has-sidebar`` describes the layout around its element.
 _LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 # The open elements that a start tag ends, and those beyond which it ends none.
@@ -43,13 +49,17 @@ _ENDS_OPEN = {
 
 # A comment, an element with raw content, a tag or a declaration. One that is cut off runs to the end.
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)
-        |(script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^>]*+(?<=/)>|.*?(?:</\1\s*>|\Z))
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+        |(script|style|title|textarea|noscript|iframe)(?=[\s/>])
+            (?:(?:[^>]*[\s"'])?/>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))
         |(/?)([a-z][^\s/>]*+)((?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>])*+)(?:>|\Z)
         |[!?/][^>]*+(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
+# Eight significant digits are already beyond the last code point, and ``int`` refuses thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -103,17 +113,66 @@ def totals(nodes: Sequence[Node], values: Iterable[int]) -> list[int]:
 
 
 def _spread_furniture(nodes: Sequence[Node]) -> None:
-    """Pass the mark down the tree, and give it to headers outside the main content.
+    """Pass the mark down the tree, and give it to replies and to headers that are not an article's.
 
     An element with a misleading name is let off if it holds the title, and is an article or most of the text.
     """
     chars = totals(nodes, (len(node.text) for node in nodes))
     titled = totals(nodes, (node.tag in ("h1", "main") for node in nodes))
     content = enclosing(nodes, (node.tag in CONTENT_TAGS for node in nodes))
+    replies = _replies(nodes)
+    for number, node in enumerate(nodes):
+        if node.tag == "header" and not content[number]:
+            node.is_furniture |= not _ARTICLE_NAME.search(f"{node.name} {nodes[node.parent].name}")
+        node.is_furniture |= number in replies
+    frames = _frames(nodes, chars)
     for number, node in enumerate(nodes[1:], 1):
-        declared = node.is_furniture or (node.tag == "header" and not content[number])
         wraps_page = titled[number] and (node.tag in CONTENT_TAGS or 2 * chars[number] > chars[0])
-        node.is_furniture = nodes[node.parent].is_furniture or (declared and not wraps_page)
+        declared = node.is_furniture and not wraps_page and number not in frames
+        node.is_furniture = nodes[node.parent].is_furniture or declared
+
+
+def _replies(nodes: Sequence[Node]) -> set[int]:
+    """The articles inside one that has paragraphs of its own, which is how HTML marks up reader comments."""
+    article = enclosing(nodes, (node.tag == "article" for node in nodes))
+    written = {own for own, node in zip(article, nodes) if own and node.tag == "p"}
+    return {own for own in set(article) if own and article[nodes[own].parent] in written}
+
+
+def _frames(nodes: Sequence[Node], chars: Sequence[int]) -> set[int]:
+    """The forms and sidebar layouts that hold a heading and most of a page which has no content outside them."""
+    large = [
+        number
+        for number, node in enumerate(nodes)
+        if 2 * chars[number] > chars[0] and (node.tag == "form" or "sidebar" in node.name)
+    ]
+    if not large:
+        return set()
+    boxes = enclosing(nodes, (node.is_furniture for node in nodes))
+    outside = (node for node, box in zip(nodes, boxes) if not box)
+    if any(node.tag in ("h1", *CONTENT_TAGS) or len(node.text) > node.link_chars for node in outside):
+        return set()
+    headed = totals(nodes, (node.tag in ("h2", "article") for node in nodes))
+    # Unlike a sidebar itself, the layout around one has furniture inside it.
+    furnished = totals(nodes, (node.is_furniture for node in nodes))
+    return {number for number in large if headed[number] and furnished[number] > 1}
+
+
+class _Description(NamedTuple):
+    """An element's ``name``, without the numbers that vary between pages, and what its attributes declare."""
+
+    name: str
+    is_furniture: bool
+    is_hidden_or_advert: bool
+
+
+@dataclass(slots=True)
+class _Muted:
+    """An inline element whose text is left out, its ``depth`` in the tree, and how many of its ``tag`` are open."""
+
+    tag: str
+    depth: int
+    unclosed: int = 1
 
 
 class _Builder:
@@ -122,9 +181,12 @@ class _Builder:
         self._depths: dict[str, list[int]] = {tag: [] for tag in BLOCK_TAGS | WIDGET_TAGS}
         self._pieces: list[str] = []
         self._link_chars, self._in_link, self._after_break = 0, False, False
+        self._muted: _Muted | None = None
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(text := unescape(raw))
+        if self._muted:
+            return
+        self._pieces.append(text := unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
         self._link_chars += len(text.strip()) if self._in_link else 0
         self._after_break &= text.isspace()
 
@@ -135,6 +197,10 @@ class _Builder:
         self._pieces, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
+        if self._muted:
+            self._muted.unclosed += tag == self._muted.tag
+        elif tag in _INLINE_BOXES and _MAY_MUTE.search(attributes) and _describe(tag, attributes).is_hidden_or_advert:
+            self._muted = _Muted(tag, len(self._open))
         if tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "hr" or (tag == "br" and self._after_break):
@@ -146,12 +212,15 @@ class _Builder:
             self.end_block()
             if tag in BLOCK_TAGS:
                 self._end_implied(tag)
-            parent, (name, is_furniture) = self._open[-1], _describe(tag, attributes)
+            parent, (name, is_furniture, _) = self._open[-1], _describe(tag, attributes)
             self.nodes.append(Node(_token(self.nodes[parent].token, f"{tag} {name}"), parent, tag, name, is_furniture))
             self._depths[tag].append(len(self._open))
             self._open.append(len(self.nodes) - 1)
 
     def end(self, tag: str) -> None:
+        if self._muted and tag == self._muted.tag:
+            self._muted.unclosed -= 1
+            self._muted = self._muted if self._muted.unclosed else None
         if tag == "a":
             self._in_link = False
         elif self._depths.get(tag):
@@ -170,22 +239,26 @@ class _Builder:
 
     def _close_from(self, depth: int) -> None:
         self._in_link = False
+        if self._muted and self._muted.depth > depth:
+            self._muted = None
         while len(self._open) > depth:
             self._depths[self.nodes[self._open.pop()].tag].pop()
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name, without the numbers that vary between pages, and whether it is furniture."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+def _describe(tag: str, attributes: str) -> _Description:
+    spelled_out = _CAMEL_HUMP.sub("-", attributes).lower()
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(spelled_out)}
     classes, identifier = values.get("class", "").split(), values.get("id", "")
-    # Headings take their ids from their words, which say nothing about the element.
-    declared = [*classes, values.get("role", ""), "" if re.fullmatch(r"h\d", tag) else identifier]
+    # Headings and anchors take their ids from their words, which say nothing about the element.
+    declared = [*classes, values.get("role", ""), "" if re.fullmatch(r"a|h\d|span", tag) else identifier]
     words = re.findall("[a-z]+", " ".join(name for name in declared if not name.startswith(_LAYOUT_PREFIXES)))
     style = "".join(values.get("style", "").split())
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
+    heads_site = "site-header" in declared or declared[-1] == "header"
+    is_furniture = tag in FURNITURE_TAGS or hidden or heads_site or not FURNITURE_WORDS.isdisjoint(words)
     name = " ".join([*(re.sub(r"[-_]\d+$", "", first) for first in classes[:1]), re.sub(r"\d+", "", identifier)])
-    return name.strip(), bool(tag in FURNITURE_TAGS or hidden or FURNITURE_WORDS.intersection(words))
+    return _Description(name.strip(), is_furniture, hidden or not ADVERT_WORDS.isdisjoint(words))
 
 
 def _token(parent: int, label: str) -> int:

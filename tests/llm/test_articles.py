@@ -93,8 +93,16 @@ def test_the_site_shows_the_slot_of_a_short_article_and_copies_keep_their_subhea
         ("<article><ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f</table>", "\n\n".join("abcdef")),
         ("</div></p>a<svg/><p>b<script>never closed", "a\n\nb"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
+        (f"a &#{'9' * 5000}; &#{'0' * 5000}66; &#0;", "a \ufffd B \ufffd"),
+        ("<!-->a<!--->b<!-- no --!>c<!-- no -->", "abc"),
+        ("<script src=/a/b/>x='<p>no'</script foo>a<script src='b'/>b", "ab"),
+        ("<p>a <span class=ad>no <span>no</span> no</span>b<span hidden>no<p>c", "a b\n\nc"),
+        ("<p>a</p><ins class=adsbygoogle><p>no</ins><pre>b <span class=comment># c</span></pre>", "a\n\nb # c"),
+        ("<h2><span id=Ad_hoc>Ad hoc</span></h2>", "Ad hoc"),
+        ("<div class=post></div><div class=sidebar><h2>About</h2><p>no</div>", ""),
+        ("<article></article><form><h2>Sign up</h2><p>no no no<button>Go</button></form>", ""),
     ],
-    ids=range(9),
+    ids=range(17),
 )
 def test_markup_is_read_leniently(source, expected):
     assert article_text(source) == expected
@@ -114,14 +122,25 @@ LINKS = "<div class=m><h3>More</h3><a href=/1>Another fine story</a> <a href=/2>
         "<div>Welcome</div><div><h1>{0}</h1><div><p>{1}</div><div><p>{2}</div></div><div>Imprint</div>",
         "<table><tr><td>" + LINKS + "<td><h2>{0}</h2>{1}<br><br>{2}<td><p>About us</table>",
         "<article class='post comments-open'><h1>{0}</h1><section>{1}</section><section>{2}</section></article>",
+        "<form><div class=menu><a href=/>Home</a></div><div><h2>{0}</h2><p>{1}<p>{2}</div></form>",
+        "<div class=content-sidebar-wrap><article><h2>{0}</h2><p>{1}<p>{2}</article><aside>Side</aside></div>",
+        "<header>Site</header><div class=post><header><h1>{0}</h1></header><p>{1}<p>{2}</div>",
+        "<div id=header><h1>Site</h1><p>Its motto</div><div id=content><h2>{0}</h2><p>{1}<p>{2}</div>",
+        "<article><h1>{0}</h1><p>{1}<div class=adSlot>Buy</div><p>{2}<div id=commentList><p>Nice</div></article>",
+        "<article><h1>{0}</h1><p>{1}<p>{2}<section><h2>Responses</h2><article><p>Nice</article></section></article>",
     ],
-    ids=range(7),
+    ids=range(13),
 )
 def test_single_pages_in_common_layouts(layout):
     blocks = ["The title", "The first paragraph of it.", "And the second paragraph."]
     assert article_text(layout.format(*blocks)) == "\n\n".join(blocks)
 
 
+def test_a_lead_between_title_and_body_is_kept_but_a_byline_is_not():
+    source = f"<div><h1>T</h1></div><div class=by>Ann</div><div class=lead><p>Lead</div><div class=b>{prose(0)}</div>"
+    assert article_text(source) == f"T\n\nLead\n\n{prose(0)}"
+
+
 def test_the_sample_pages_give_exactly_their_article_elements(spark, medium_data):
     sources = pd.read_parquet(Path(medium_data) / "pages.parquet").set_index("page_id").html
     rows = jobs.page_articles(spark, medium_data).collect()
