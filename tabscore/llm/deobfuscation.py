@@ -1,14 +1,18 @@
 """Restoring words that were disguised by leetspeak, spacing or repetition, with a noisy-channel model.
 
-Each character has up to four readings: as it stands, as one of two letters that it resembles, or as noise
+A doubtful character has several readings: as it stands, as a letter that it resembles or masks, or as noise
 to be dropped. The readings form a lattice, and Viterbi's algorithm finds the path with the least cost
 under the channel plus a character language model that is counted on the corpus. Costs are negative natural
 logarithms of probabilities, in hundredths.
+
+Invisible characters and decorative alphabets leave no doubt, and are undone before decoding. A space between
+two longer pieces, as in ``id iot``, is always a word boundary.
 """
 
 from __future__ import annotations
 
 import sys
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -18,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tabscore.llm.arrays import first_of_equals, runs, shifted
+from tabscore.llm.arrays import first_of_equals, ranges, runs, shifted
 from tabscore.llm.counting import count_buckets
 from tabscore.llm.text import TextBatch, characters, from_texts
 
@@ -27,7 +31,20 @@ LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "€": "e",
 }
-SEPARATORS = " .-_*~"
+SEPARATORS = " .-_*~/\\·•"
+# Cyrillic and Greek letters that pass for Latin ones, and the letters that an asterisk hides.
+LOOKALIKES = {
+    "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y",
+    "х": "x", "ѕ": "s", "і": "i", "ј": "j", "ԁ": "d",
+    "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "vn", "ο": "o", "ρ": "p", "τ": "t", "υ": "uy", "χ": "x",
+}
+MASKS = {"*": "aeiou"}
+# The soft hyphen, and the characters of zero width.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+# Circled, full-width and mathematical forms of letters and digits.
+DECORATIVE = (range(0x24B6, 0x24EA), range(0xFF01, 0xFF5F), range(0x1D400, 0x1D800))
+# The most separators between two letters of a word that is spelled out.
+WIDEST_GAP = 3
 
 # The language model predicts a symbol from the three before it in its word. Symbol 0 is the word boundary,
 # 1 to 26 are a to z, and all other letters share the last five.
@@ -37,10 +54,11 @@ STATES = SYMBOLS ** (ORDER - 1)
 # Doubtful stretches longer than this, which no word is, are decoded in consecutive parts.
 LONGEST_STRETCH = 128
 
-AS_WRITTEN, FIRST_LETTER, SECOND_LETTER, DROPPED = range(4)
+AS_WRITTEN, DROPPED, FIRST_LETTER = range(3)
+READINGS = FIRST_LETTER + max(map(len, (LEET | LOOKALIKES | MASKS).values()))
 IMPOSSIBLE = -1
 _COST_BITS = 24
-_LETTER, _LEET, _SEPARATOR = 1, 2, 4
+_LETTER, _LEET, _SEPARATOR, _LOOKALIKE = 1, 2, 4, 8
 
 
 @dataclass(frozen=True)
@@ -52,6 +70,9 @@ class Channel:
     digit_beside_word: int = 700
     symbol_before_word: int = 600
     symbol_after_word: int = 0
+    lookalike_among_latin: int = 2000
+    mask_as_letter: int = 300
+    mask_inside_word: int = 700
     drop_from_pair: int = 700
     drop_from_run: int = 50
     join_single_letters: int = 50
@@ -59,7 +80,7 @@ class Channel:
 
 
 class Lattice(NamedTuple):
-    """The ``positions`` that have to be decoded, with the code ``points`` and ``costs`` of their four readings."""
+    """The ``positions`` that have to be decoded, with the code ``points`` and ``costs`` of their readings."""
 
     positions: np.ndarray
     points: np.ndarray
@@ -69,11 +90,9 @@ class Lattice(NamedTuple):
     def of(cls, points: np.ndarray, channel: Channel) -> Lattice:
         """The doubtful characters of a lower-cased batch, and those within the language model's reach after them."""
         roles = _roles().take(points)
-        is_letter, in_word, is_separator = roles == _LETTER, roles & (_LETTER | _LEET) > 0, roles == _SEPARATOR
+        is_letter, in_word, is_separator = roles & _LETTER > 0, roles & (_LETTER | _LEET) > 0, roles == _SEPARATOR
         follows, precedes = shifted(in_word, 1), shifted(in_word, -1)
-        single = in_word & ~follows & ~precedes
-        spacing = is_separator & shifted(single, 1) & shifted(single, -1)
-        spacing &= shifted(spacing, 2) | shifted(spacing, -2)
+        spacing = _spacing(in_word & ~follows & ~precedes, is_separator)
         inner_mark = is_separator & (points != ord(" ")) & follows & precedes
         # A symbol can be a letter only in the company of one, so that numbers stay numbers.
         starts, ends = runs(in_word | spacing | inner_mark)
@@ -88,23 +107,31 @@ class Lattice(NamedTuple):
             [channel.symbol_inside_word, 0, channel.digit_beside_word, channel.symbol_before_word],
             channel.symbol_after_word,
         )
+        is_lookalike = _among_latin(roles & _LOOKALIKE > 0, is_letter & (points <= ord("z")), starts)
+        is_mask = inner_mark & ~spacing & np.isin(points, list(map(ord, MASKS)))
+        is_mask &= shifted(is_letter, 1) | shifted(is_letter, -1)
+        as_written[is_lookalike], as_written[is_mask] = channel.lookalike_among_latin, channel.mask_inside_word
+        stands_in = is_leet | is_lookalike | is_mask
         repeats = (points == shifted(points, 1)) & (is_letter | is_leet)
         in_run = repeats & (shifted(repeats, 1) | shifted(repeats, -1))
-        doubtful = is_leet | repeats | spacing | inner_mark
+        doubtful = stands_in | repeats | spacing | inner_mark
         positions = np.flatnonzero(np.logical_or.reduce([doubtful, *(shifted(doubtful, by) for by in range(1, ORDER))]))
-        own, costs = points[positions], np.full((len(positions), 4), IMPOSSIBLE, np.int16)
-        readings = np.repeat(own[:, None], 4, axis=1)
+        own, costs = points[positions], np.full((len(positions), READINGS), IMPOSSIBLE, np.int16)
+        readings = np.repeat(own[:, None], READINGS, axis=1)
         costs[:, AS_WRITTEN] = as_written[positions]
         costs[:, DROPPED] = np.select(
             [mask[positions] for mask in (in_run, repeats, spacing, inner_mark)],
             [channel.drop_from_run, channel.drop_from_pair, channel.join_single_letters, channel.join_at_mark],
             IMPOSSIBLE,
         )
-        rows = np.flatnonzero(is_leet[positions])
-        for symbol, letters in LEET.items():
+        # A gap is paid for at its first separator.
+        costs[(spacing & shifted(spacing, 1))[positions], DROPPED] = 0
+        rows = np.flatnonzero(stands_in[positions])
+        for symbol, letters in (LEET | LOOKALIKES | MASKS).items():
             matching = rows[own[rows] == ord(symbol)]
+            cost = channel.mask_as_letter if symbol in MASKS else channel.symbol_as_letter
             for reading, letter in enumerate(letters, FIRST_LETTER):
-                readings[matching, reading], costs[matching, reading] = ord(letter), channel.symbol_as_letter
+                readings[matching, reading], costs[matching, reading] = ord(letter), cost
         return cls(positions, readings, costs)
 
 
@@ -140,13 +167,11 @@ class Deobfuscator:
 
     def restore(self, texts: Sequence[str]) -> TextBatch:
         """The likeliest originals of ``texts``, in lower case, with a gap of ``ORDER`` after each."""
-        batch = TextBatch.of(texts, ORDER)
-        points = characters().lower.take(batch.points)
-        lattice = Lattice.of(points, self.channel)
-        readings = self.viterbi(points, lattice)
-        points[lattice.positions] = lattice.points[np.arange(len(readings)), readings]
-        dropped = lattice.positions[readings == DROPPED]
-        return TextBatch(np.delete(points, dropped), batch.starts - np.searchsorted(dropped, batch.starts))
+        batch = _undecorated(texts, ORDER)
+        lattice = Lattice.of(batch.points, self.channel)
+        readings = self.viterbi(batch.points, lattice)
+        batch.points[lattice.positions] = lattice.points[np.arange(len(readings)), readings]
+        return _without(batch, lattice.positions[readings == DROPPED])
 
     def viterbi(self, points: np.ndarray, lattice: Lattice) -> np.ndarray:
         """The best reading of every position of the lattice.
@@ -164,7 +189,7 @@ class Deobfuscator:
         while len(rows):
             allowed = lattice.costs.take(rows, axis=0) != IMPOSSIBLE
             allowed[:, DROPPED] &= states != 0
-            parents, readings = np.divmod(np.flatnonzero(allowed), 4)
+            parents, readings = np.divmod(np.flatnonzero(allowed), READINGS)
             rows, states, is_read = rows[parents], states[parents], readings != DROPPED
             read = symbols[rows, readings]
             costs = costs[parents] + lattice.costs[rows, readings] + is_read * self.gram_costs[states * SYMBOLS + read]
@@ -189,7 +214,7 @@ def advance(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 def character_grams(texts: Sequence[str]) -> np.ndarray:
     """The state and symbol, as one number, of every letter and every end of a word."""
-    symbols = symbol_table().take(TextBatch.of(texts).points)
+    symbols = symbol_table().take(_undecorated(texts, 1).points)
     grams, earlier = symbols.astype(np.int32), shifted(symbols, 1)
     for back in range(1, ORDER):
         grams |= earlier.astype(np.int32) << SYMBOL_BITS * back
@@ -205,10 +230,54 @@ def symbol_table() -> np.ndarray:
     return (letters * characters().is_letter).astype(np.uint8)
 
 
+def _spacing(is_single: np.ndarray, is_separator: np.ndarray) -> np.ndarray:
+    """The separators within three or more single characters that stand equally far apart."""
+    singles = np.flatnonzero(is_single)
+    starts, widths = singles[:-1] + 1, np.diff(singles) - 1
+    is_gap = widths <= WIDEST_GAP
+    for offset in range(WIDEST_GAP):
+        is_gap &= (offset >= widths) | is_separator.take(starts + offset, mode="clip")
+    widths = widths * is_gap
+    regular = (widths == shifted(widths, 1)) | (widths == shifted(widths, -1))
+    spacing = np.zeros(len(is_single), bool)
+    spacing[ranges(starts[regular], widths[regular])] = True
+    return spacing
+
+
+def _among_latin(is_lookalike: np.ndarray, is_latin: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
+    """The lookalikes in words with a Latin letter, so that Russian and Greek words stay as they are."""
+    places, among = np.flatnonzero(is_lookalike), np.zeros(len(is_lookalike), bool)
+    if len(places):
+        among[places] = np.logical_or.reduceat(is_latin, word_starts)[np.searchsorted(word_starts, places, "right") - 1]
+    return among
+
+
+def _undecorated(texts: Sequence[str], gap: int) -> TextBatch:
+    """The texts in plain lower-case letters, without invisible characters."""
+    batch = TextBatch.of(texts, gap)
+    points = _plain_forms().take(batch.points)
+    return _without(TextBatch(points, batch.starts), np.flatnonzero(points == ord(INVISIBLE[0])))
+
+
+def _without(batch: TextBatch, positions: np.ndarray) -> TextBatch:
+    return TextBatch(np.delete(batch.points, positions), batch.starts - np.searchsorted(positions, batch.starts))
+
+
+@cache
+def _plain_forms() -> np.ndarray:
+    """The plain lower-case form of every code point. All invisible ones become the first of them."""
+    plain = characters().lower.copy()
+    for block in DECORATIVE:
+        plain[block] = [ord(unicodedata.normalize("NFKC", chr(point)).lower()[0]) for point in block]
+    plain[list(map(ord, INVISIBLE))] = ord(INVISIBLE[0])
+    return plain
+
+
 @cache
 def _roles() -> np.ndarray:
     roles = np.zeros(sys.maxunicode + 1, np.uint8)
     roles[characters().is_letter] = _LETTER
     roles[list(map(ord, LEET))] = _LEET
+    roles[list(map(ord, LOOKALIKES))] |= _LOOKALIKE
     roles[list(map(ord, SEPARATORS))] = _SEPARATOR
     return roles

@@ -40,6 +40,13 @@ def test_every_state_has_a_distribution_over_the_next_symbol(decoder):
         ("the i d i o t and the s.c.u.m", "the idiot and the scum"),
         ("5 1 l l y  stuuuuupid id-iot", "silly  stupid idiot"),
         ("I will see all 1337 for $5, good!", "i will see all 1337 for $5, good!"),
+        ("the i. d. i. o. t and the s - c - u - m", "the idiot and the scum"),
+        ("the l  o  s  e  r and the s/c/u/m", "the loser and the scum"),
+        ("y o u  i d i o t", "you  idiot"),
+        ("id\u200bi\u00adot Ｌｏｓｅｒ ⓢⓒⓤⓜ", "idiot loser scum"),
+        ("\u0456d\u0456\u043et l\u03bfser", "idiot loser"),
+        ("st*pid sc*m l*o*s*e*r", "stupid scum loser"),
+        ("сорок и τόπος, *good* and/or 2*3", "сорок и τόπος, *good* and/or 2*3"),
         ("", ""),
     ],
 )
@@ -48,7 +55,7 @@ def test_disguises_are_undone_and_plain_text_is_left(decoder, disguised, restore
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.text("il1!0o$s .", max_size=8))
+@given(st.text("il1!0o$s .*\u043e", max_size=8))
 def test_viterbi_finds_the_cheapest_of_all_paths(decoder, text):
     points = TextBatch.of([text], ORDER).points
     lattice = Lattice.of(points, decoder.channel)
@@ -75,7 +82,7 @@ def test_a_model_of_plain_insults_catches_disguised_ones_in_long_texts(spark):
     rows = [(n, prose(n) + (" You idiot." if n % 5 == 0 else " You friend."), None) for n in range(300)]
     docs = documents(spark, rows).withColumn("toxic", F.col("doc_id") % 5 == 0)
     model = ToxicityModel.fit(docs, Deobfuscator.fit(docs), params=ToxicityParams(max_examples=120))
-    long, insults = prose(0, 20_000), ("1d10t", "I D I O T", "idiooooot", "i.d.!.0.t")
+    long, insults = prose(0, 20_000), ("1d10t", "I D I O T", "idiooooot", "i.d.!.0.t", "i - d - i - o - t", "id*ot")
     assert (model.scores([f"{long} {insult}" for insult in insults]) > 0.8).all()
     assert (model.scores([long, "", "You friend."]) < 0.05).all()
 
