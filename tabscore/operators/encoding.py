@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.names import column, constant
 from tabscore.functions.text import flag_name
-from tabscore.operators.joins import as_lookup
+from tabscore.operators.joins import join_lookups
 from tabscore.operators.ordering import with_position
 from tabscore.operators.profiling import FEW_LEVELS, cardinality_profile
 from tabscore.operators.reshaping import to_long
@@ -70,7 +70,7 @@ def align_flags(rows: DataFrame, flags: str, layout: Sequence[str]) -> DataFrame
         "aligned": F.transform(shared, lambda name: F.array_contains(flags, name).cast("int")),
         "dropped": F.filter(flags, lambda name: ~F.array_contains(names, name)),
     }
-    return rows.join(as_lookup(combinations.withColumns(conformed)), flags)
+    return join_lookups(rows, [combinations.withColumns(conformed)])
 
 
 def fit_ordinal_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,17 +89,18 @@ def ordinal_code_counts(rows: DataFrame, columns: Sequence[str], keep: Sequence[
 
 
 def ordinal_encode(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace the columns by their fitted codes; a null or unknown level gets -1."""
-    lookup = as_lookup(codes)
-    for name in columns:
-        own = lookup.where(F.col("column_name") == name).selectExpr("level AS _level", "code AS _code")
-        rows = (
-            rows.withColumn("_level", column(name).cast("string"))
-            .join(own, "_level", "left")
-            .withColumn(name, F.coalesce("_code", F.lit(NULL_CODE)))
-            .drop("_level", "_code")
-        )
-    return rows
+    """Replace the columns by their fitted codes; a null or unknown level gets -1.
+
+    Only a column whose own levels are too many to broadcast costs a shuffle.
+    """
+    stored, places = materialize(codes), dict(enumerate(columns))
+    keyed = rows.withColumns({f"_level_{place}": column(name).cast("string") for place, name in places.items()})
+    lookups = [
+        stored.where(F.col("column_name") == name).selectExpr(f"level AS _level_{place}", f"code AS _code_{place}")
+        for place, name in places.items()
+    ]
+    coded = {name: F.coalesce(f"_code_{place}", F.lit(NULL_CODE)) for place, name in places.items()}
+    return join_lookups(keyed, lookups).withColumns(coded).select(*map(column, rows.columns))
 
 
 def _number_levels(levels: DataFrame) -> DataFrame:

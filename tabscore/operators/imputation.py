@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.operators.joins import as_lookup
+from tabscore.operators.joins import join_lookups
 from tabscore.operators.profiling import frequencies
 from tabscore.operators.reshaping import without_nans
-from tabscore.session import map_concurrently
 from tabscore.storage import child, matching_paths, own_output
 
 
@@ -43,12 +42,10 @@ class FillValues:
         """
         names, output = sorted(self.tables), rows.columns
         grouped = [name for name in names if len(self.tables[name].columns) > 1]
-        lookups = map_concurrently(rows.sparkSession, as_lookup, [self.tables[name] for name in grouped])
-        rows = without_nans(rows).withColumns(
+        lookups = [self.tables[name].withColumnRenamed("fill", f"_fill_{name}") for name in grouped]
+        rows = join_lookups(without_nans(rows), lookups).withColumns(
             {f"_fill_{name}": self.tables[name].scalar() for name in names if name not in grouped}
         )
-        for name, lookup in zip(grouped, lookups, strict=True):
-            rows = rows.join(lookup.withColumnRenamed("fill", f"_fill_{name}"), lookup.columns[0], "left")
         columns = {name: F.coalesce(name, f"_fill_{name}") for name in names}
         if filled:
             changes = [F.when(F.col(name).isNull() & columns[name].isNotNull(), name) for name in names]

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tabscore.functions.names import quoted
+from tabscore.functions.names import column, quoted
+from tabscore.session import map_concurrently
 from tabscore.storage import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -37,14 +38,27 @@ def join_summary(
     stored = materialize(summary)
     if _fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, "left")
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (total,) = stored.agg(F.sum(size)).first()
-    heavy = stored.where(F.col(size) > (total or 0) / parts).select(F.xxhash64(key))
-    is_hot = F.col(key).isNull() | F.xxhash64(key).isin([digest for (digest,) in heavy.collect()])
-    salts = F.when(is_hot, parts).otherwise(1).cast("long")
-    copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return _join_salted(rows, stored, key, stored.select(column(key), column(size)), spread_by)
+
+
+def join_lookups(rows: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+    """Left-join each lookup on its first column, which ``rows`` have too and which holds no value twice.
+
+    Every lookup is measured on its own and broadcast if it is small. For a larger one the rows are counted by key,
+    and the hot keys are salted by the rows' content, as in :func:`join_summary`.
+    """
+
+    def measure(lookup: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        stored = materialize(lookup)
+        return stored, None if _fits_broadcast(stored) else materialize(rows.groupBy(column(stored.columns[0])).count())
+
+    joined, content = rows, F.struct(*map(column, rows.columns)).cast("string")
+    for stored, sizes in map_concurrently(rows.sparkSession, measure, lookups):
+        if sizes is None:
+            joined = joined.join(F.broadcast(stored), stored.columns[0], "left")
+        else:
+            joined = _join_salted(joined, stored, stored.columns[0], sizes, [content])
+    return joined
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
@@ -90,6 +104,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, sizes: DataFrame, spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """A left join that spreads the keys which ``sizes``, a table of key and number of rows, shows to be hot."""
+    parts, sizes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), sizes.toDF("key", "size")
+    (total,) = sizes.agg(F.sum("size")).first()
+    heavy = sizes.where(F.col("size") > (total or 0) / parts).select(F.xxhash64("key"))
+    is_hot = column(key).isNull() | F.xxhash64(column(key)).isin([digest for (digest,) in heavy.collect()])
+    salts = F.when(is_hot, parts).otherwise(1).cast("long")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def _fits_broadcast(stored: DataFrame) -> bool:
     fixed_size = _BYTES_PER_FIELD * len(stored.columns)
     sizes = [str(fixed_size)] + [

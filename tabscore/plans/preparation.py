@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabscore.functions.text import title_of
 from tabscore.operators import encoding, splitting
 from tabscore.operators.imputation import FillValues
-from tabscore.operators.joins import as_lookup
+from tabscore.operators.joins import join_lookups
 from tabscore.operators.metrics import regression_error
 from tabscore.operators.ordering import with_position
 from tabscore.operators.reshaping import explode_named, small_table, split_labelled, stack_named
@@ -124,9 +124,10 @@ def age_imputation_error(spark: SparkSession, data: Data) -> DataFrame:
     known = passengers.training_table(spark, data).where("age IS NOT NULL")
     fits = splitting.training_rule(known, [F.col(ID)])
     methods = {"title": title_of("name"), "pclass": F.col("pclass").cast("string"), "overall": F.lit("all")}
-    grouped = known.select(ID, "age", explode_named(methods, "method", "level"))
-    means = grouped.where(fits).groupBy("method", "level").agg(F.avg("age").alias("prediction"))
-    predicted = grouped.where(~fits).join(as_lookup(means), ["method", "level"], "left")
+    levels = known.select(ID, "age", explode_named(methods, "method", "level"))
+    grouped = levels.withColumn("group", F.concat("method", F.lit(" "), "level"))
+    means = grouped.where(fits).groupBy("group").agg(F.avg("age").alias("prediction"))
+    predicted = join_lookups(grouped.where(~fits), [means])
     errors = regression_error(predicted, ["method"], "prediction", "age")
     every_method = small_table(spark, [[name] for name in methods], "method string")
     return every_method.join(errors, "method", "left").fillna(0, ["n", "unpredicted"])
