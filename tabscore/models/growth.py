@@ -114,6 +114,26 @@ class NodeSums(NamedTuple):
     totals: np.ndarray
 
 
+class _Level(NamedTuple):
+    """Some ``nodes`` of one ``depth`` that wait for histograms, of which only those at ``summed`` are added up.
+
+    Below the root the nodes are pairs of siblings, and the heavier one gets what is left of its ``parents``.
+    """
+
+    depth: int
+    nodes: np.ndarray
+    summed: np.ndarray
+    parents: np.ndarray | None = None
+
+    def histograms(self, summed: np.ndarray, noise: float) -> np.ndarray:
+        if self.parents is None:
+            return summed
+        both, rest = np.repeat(summed, 2, axis=0), self.parents - summed
+        # Rounding must leave nothing in an empty bin, where it would break ties between thresholds.
+        both[self.summed ^ 1] = np.where(np.abs(rest) > noise, rest, 0)
+        return both
+
+
 class Grower:
     """One tree that is grown level by level: ask for :meth:`wanted` nodes, then :meth:`accept` their sums.
 
@@ -124,7 +144,7 @@ class Grower:
         self.candidates, self.rules, self.rng = candidates, rules, rng
         self.tree = Tree(leaf_nodes(np.arange(1), np.zeros(1)), np.zeros((1, candidates.widest), bool), 0)
         self.sums = np.zeros(1, complex)
-        self._waiting = [(0, np.arange(1))]
+        self._waiting = [_Level(0, np.arange(1), np.arange(1))]
         drawn = rng.permutation(candidates.feature_count) < max(1, int(rules.feature_share * candidates.feature_count))
         self._allowed = np.flatnonzero(drawn[candidates.feature])
 
@@ -134,7 +154,7 @@ class Grower:
 
     def wanted(self) -> np.ndarray:
         """The nodes whose histograms are needed next."""
-        return self._waiting[-1][1] if self._waiting else np.arange(0)
+        return self._waiting[-1].nodes[self._waiting[-1].summed] if self._waiting else np.arange(0)
 
     def accept(self, result: NodeSums) -> None:
         """Update the leaf values, split the nodes that were wanted, and queue their children."""
@@ -142,16 +162,23 @@ class Grower:
         self.tree = self.tree.with_values(self.rules.criterion.value(self._with_inner_nodes(self.sums)))
         if self.is_complete:
             return
-        depth, nodes = self._waiting.pop()
+        level = self._waiting.pop()
+        depth, nodes = level.depth, level.nodes
         is_open = self.sums[nodes].imag >= 2 * self.rules.min_child_weight
         if not (is_open.any() and len(self._allowed)):
             return
-        self._split(nodes[is_open], result.histograms[is_open], depth)
+        histograms = level.histograms(result.histograms, NOISE * self.sums.imag.sum())
+        self._split(nodes[is_open], histograms[is_open], depth)
         growing = self._prune() if self.rules.leaves else self.tree.nodes["feature"] != NO_FEATURE
         if depth + 1 < self.rules.depth:
-            children = (self.tree.nodes["left"][nodes[growing[nodes]], None] + (0, 1)).reshape(-1)
-            size = self.candidates.nodes_per_pass
-            self._waiting += [(depth + 1, children[start : start + size]) for start in range(0, len(children), size)]
+            self._queue_children(nodes[growing[nodes]], histograms[growing[nodes]], depth + 1)
+
+    def _queue_children(self, parents: np.ndarray, histograms: np.ndarray, depth: int) -> None:
+        size = self.candidates.nodes_per_pass
+        for start in range(0, len(parents), size):
+            pairs = self.tree.nodes["left"][parents[start : start + size], None] + (0, 1)
+            lighter = 2 * np.arange(len(pairs)) + self.sums[pairs].imag.argmin(axis=1)
+            self._waiting.append(_Level(depth, pairs.reshape(-1), lighter, histograms[start : start + size]))
 
     def _with_inner_nodes(self, leaf_sums: np.ndarray) -> np.ndarray:
         """Add the leaves' sums up the tree, where pruning may turn an inner node back into a leaf."""
