@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.missing import nan_to_null
@@ -19,6 +19,7 @@ from tabscore.models.features import FLAGS, NUMBER, FeatureSpace, Field
 from tabscore.models.leaves import leaf_numbers
 from tabscore.models.patterns import Patterns
 from tabscore.operators.encoding import set_flags
+from tabscore.sources.sinks import read_document, write_document
 from tabscore.storage import materialize
 
 # The inverse strength of the L1 penalty, and the iteration limit.
@@ -39,17 +40,52 @@ class LogisticModel(NamedTuple):
     iterations: int
 
 
+class LogisticClassifier(NamedTuple):
+    """A logistic ``model`` with the layout that it was fitted on."""
+
+    space: FeatureSpace
+    model: LogisticModel
+
+    def transform(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the probability of label 1 to rows with ``codes``, ``leaves`` and no gaps in their numbers."""
+        return with_logistic_probability(rows, self.space, [self.model], F.lit(0), name)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the weights and the layout as JSON under ``folder``."""
+        write_document(spark, {"space": self.space.to_dict(), **self.model._asdict()}, folder, "logistic")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LogisticClassifier:
+        """Read what :meth:`save` wrote."""
+        saved = read_document(spark, folder, "logistic")
+        model = LogisticModel(saved["intercept"], tuple(saved["weights"]), saved["iterations"])
+        return cls(FeatureSpace.from_dict(saved["space"]), model)
+
+
+def column_means(rows: DataFrame, numbers: Sequence[str], basis: str = "true") -> dict[str, float]:
+    """The means of ``numbers`` over the rows that meet ``basis``, or 0 for one that has no value there."""
+    means = rows.where(basis).agg(*[F.avg(_known(name)) for name in numbers]).first()
+    return {name: mean or 0.0 for name, mean in zip(numbers, means, strict=True)}
+
+
+def fill_numbers(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
+    """Fill the gaps of each named column with its value."""
+    return rows.withColumns({name: F.coalesce(_known(name), F.lit(value)) for name, value in values.items()})
+
+
 def fill_with_means(rows: DataFrame, numbers: Sequence[str], basis: str = "true") -> DataFrame:
-    """Fill gaps in ``numbers`` with their means over the rows that meet ``basis``, or with 0 without one."""
-    values = {name: nan_to_null(column(name).cast("double")) for name in numbers}
-    means = rows.where(basis).agg(*[F.avg(value).alias(name) for name, value in values.items()]).first()
-    return rows.withColumns({name: F.coalesce(value, F.lit(means[name] or 0.0)) for name, value in values.items()})
+    """Fill gaps in ``numbers`` with their :func:`column_means`."""
+    return fill_numbers(rows, column_means(rows, numbers, basis))
+
+
+def with_leaves(coded: DataFrame, space: FeatureSpace) -> DataFrame:
+    """Give coded rows the ``leaves`` that :func:`with_vectors` needs if the space has leaf flags."""
+    return coded.withColumn("leaves", leaf_numbers(space)) if space.leaf_trees else coded
 
 
 def rows_with_leaves(patterns: Patterns) -> DataFrame:
-    """The rows, with the ``leaves`` that :func:`with_vectors` needs if the space has leaf flags."""
-    rows, space = patterns.rows, patterns.space
-    return rows.withColumn("leaves", leaf_numbers(space)) if space.leaf_trees else rows
+    """The rows of ``patterns``, :func:`with_leaves`."""
+    return with_leaves(patterns.rows, patterns.space)
 
 
 def with_vectors(rows: DataFrame, space: FeatureSpace, name: str = "features") -> DataFrame:
@@ -142,5 +178,9 @@ def fit_least_squares(vectors: DataFrame, target: str, prediction: str) -> Linea
     return estimator.fit(vectors.where(column(target).isNotNull()))
 
 
+def _known(name: str) -> Column:
+    return nan_to_null(column(name).cast("double"))
+
+
 def _as_number(field: Field) -> Column:
     return (column(field.name) if field.kind == NUMBER else field.code()).cast("double")

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, get_type_hints
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.numeric import weighted_mean
 from tabscore.models.blocks import Blocks
 from tabscore.models.boosting import BoostParams, boost_splits
 from tabscore.models.ensembles import TreeEnsemble
+from tabscore.models.features import FeatureSpace
 from tabscore.models.forests import MAX_DEPTH, DeepForest, ForestParams, shallow_forests
-from tabscore.models.linear import LogisticModel, LogisticTrainer, with_logistic_probability
+from tabscore.models.linear import LogisticClassifier, LogisticTrainer
 from tabscore.models.patterns import Patterns, Split
 from tabscore.operators.blending import VOTE_WEIGHTS
 from tabscore.session import run_concurrently
+from tabscore.storage import child
 
 
 @dataclass(frozen=True)
@@ -36,14 +38,18 @@ class Ensemble(NamedTuple):
     """The five fitted members."""
 
     forest: TreeEnsemble
-    logistic: LogisticModel
+    logistic: LogisticClassifier
     boosting: TreeEnsemble
     extra_trees: DeepForest
     tree: DeepForest
 
+    @property
+    def space(self) -> FeatureSpace:
+        return self.forest.space
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``members``' probabilities, and their weighted mean ``probability``, to rows like the fitted."""
-        voted = with_logistic_probability(rows, self.forest.space, [self.logistic], F.lit(0), "logistic")
+        voted = self.logistic.transform(rows, "logistic")
         voted = self.tree.transform(self.extra_trees.transform(voted, "extra_trees"), "tree")
         votes = [F.col(name) for name in VOTE_WEIGHTS]
         return voted.withColumns({"forest": self.forest.prediction(), "boosting": self.boosting.prediction()}).select(
@@ -52,6 +58,16 @@ class Ensemble(NamedTuple):
             weighted_mean(votes, list(VOTE_WEIGHTS.values())).alias("probability"),
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write every member in a folder of its own under ``folder``."""
+        for name, member in self._asdict().items():
+            member.save(spark, child(folder, "members", name))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Ensemble:
+        """Read what :meth:`save` wrote."""
+        return cls(*(kind.load(spark, child(folder, "members", name)) for name, kind in get_type_hints(cls).items()))
+
 
 def fit_ensembles(
     patterns: Patterns, row_id: str, trains: Sequence[str], members: Members, deep_bins: int
@@ -66,10 +82,10 @@ def fit_ensembles(
         with Blocks(patterns, splits) as blocks:
             return shallow_forests(blocks, members.forest)
 
-    def logistic() -> list[LogisticModel]:
+    def logistic() -> list[LogisticClassifier]:
         used = rows.where(" OR ".join(f"({train})" for train in trains))
         with LogisticTrainer(used, space, patterns.target, patterns.keys) as trainer:
-            return [trainer.fit(train) for train in trains]
+            return [LogisticClassifier(space, trainer.fit(train)) for train in trains]
 
     def deep(params: ForestParams) -> list[DeepForest]:
         return [DeepForest.fit(rows.where(own), space, patterns.target, row_id, params, deep_bins) for own in trains]

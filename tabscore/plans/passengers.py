@@ -112,11 +112,16 @@ def fit_fill_values(features: DataFrame) -> FillValues:
     return FillValues.fit(features, modes=["embarked"], means_by={"age": "title", "fare": "pclass"})
 
 
+def with_bands(passengers: DataFrame) -> DataFrame:
+    """Add the bands of the two counts of relatives."""
+    bands = {"sibsp_class": band(F.col("sibsp"), SIBSP_BANDS), "parch_class": band(F.col("parch"), PARCH_BANDS)}
+    return passengers.withColumns(bands)
+
+
 def imputed_set(passengers: DataFrame) -> DataFrame:
     """The base features with their gaps filled, and the two family bands."""
     features = materialize(base_set(passengers))
-    bands = {"sibsp_class": band(F.col("sibsp"), SIBSP_BANDS), "parch_class": band(F.col("parch"), PARCH_BANDS)}
-    return fit_fill_values(features).transform(features).withColumns(bands)
+    return with_bands(fit_fill_values(features).transform(features))
 
 
 def one_hot_columns(passengers: DataFrame) -> tuple[list[str], list[str]]:

@@ -1,6 +1,7 @@
 """End-to-end jobs, from the raw passengers to an evaluation or a prediction file.
 
 Where a job takes ``selection_dir``, it can reuse the features that ``select_multi_model`` saved there.
+Every job that writes predictions saves its fitted chain beside them, ready to score later passengers.
 """
 
 from __future__ import annotations
@@ -52,10 +53,7 @@ def one_hot_boost_evaluate(
 def one_hot_boost_predict(
     spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Boost on selected one-hot and leaf features of all labelled passengers, and write the predictions.
-
-    The fitted chain is saved beside them, ready to score later deliveries.
-    """
+    """Boost on selected one-hot and leaf features of all labelled passengers, and write the predictions."""
     folder = output_folder(spark, output_dir, "one_hot_boost_predict")
     patterns = modelling.one_hot_selection(spark, data, settings).patterns
     model = boost(patterns, settings.one_hot, IS_LABELLED)
@@ -67,10 +65,7 @@ def one_hot_boost_predict(
 def categorical_boost_predict(
     spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Boost on categories and leaf flags with fixed parameters, log the run and write the predictions.
-
-    The fitted chain is saved beside them, ready to score later deliveries.
-    """
+    """Boost on categories and leaf flags with fixed parameters, log the run and write the predictions."""
     folder = output_folder(spark, output_dir, "categorical_boost_predict")
     patterns = modelling.categorical_selection(spark, data, settings).patterns
     model = boost(patterns, settings.categorical, TRAINS)
@@ -90,7 +85,7 @@ def leaf_logistic_predict(
 ) -> DataFrame:
     """Impute, add leaf flags, select features, and predict with the best of five L1 logistic fold models."""
     patterns = modelling.selected_imputed_patterns(spark, data, settings, FOLDS, selection_dir)
-    rows = _linear_inputs(patterns)
+    rows, means = _linear_inputs(patterns)
     with linear.LogisticTrainer(rows, patterns.space, LABEL, ["fold"]) as trainer:
         models = list(map_concurrently(spark, trainer.fit, [split.train for split in fold_splits(FOLDS)], FOLDS))
 
@@ -98,7 +93,11 @@ def leaf_logistic_predict(
         scored = linear.with_logistic_probability(some, patterns.space, models, F.col("fold"))
         return scored.select(*_FOLD_COLUMNS, "probability")
 
-    return _predict_with_best_fold(rows, score, output_folder(spark, output_dir, "leaf_logistic_predict"))
+    folder = output_folder(spark, output_dir, "leaf_logistic_predict")
+    scored, fold = _predict_with_best_fold(rows, score, folder)
+    winner = linear.LogisticClassifier(patterns.space, models[fold])
+    Chain.of_imputed(winner, passengers.stacked(spark, data), means).save(folder)
+    return scored
 
 
 def leaf_boost_ks_cutoff_predict(
@@ -125,6 +124,7 @@ def leaf_boost_ks_cutoff_predict(
     best_rows = validation.where(F.col("fold") == best.fold)
     own = metrics.accuracy(best_rows, [], "probability", LABEL, [best.cutoff]).first()
     modelling.report(spark, folder, fold=best.fold, ks_pct=best.ks_pct, cutoff=best.cutoff, accuracy=own.accuracy)
+    Chain.of_imputed(models[best.fold], passengers.stacked(spark, data), {}, best.cutoff).save(folder)
     scored = (
         stack([validation, score(_rows_to_score(rows, best.fold))])
         .join(F.broadcast(folds.select("fold", "ks_pct", "cutoff")), "fold")
@@ -143,13 +143,17 @@ def voting_best_fold_predict(
 ) -> DataFrame:
     """Validate the five-model voting ensemble on five folds, and predict with the most accurate fold's."""
     patterns = modelling.selected_imputed_patterns(spark, data, settings, FOLDS, selection_dir)
-    rows, ensembles = _fit_ensembles(patterns, [split.train for split in fold_splits(FOLDS, TRAINS)], settings)
+    rows, means = _linear_inputs(patterns)
+    ensembles = _fit_ensembles(patterns, rows, [split.train for split in fold_splits(FOLDS, TRAINS)], settings)
 
     def score(some: DataFrame) -> DataFrame:
         by_fold = [ensemble.transform(some.where(F.col("fold") == fold)) for fold, ensemble in enumerate(ensembles)]
         return stack(by_fold).select(*_FOLD_COLUMNS, "members", "probability")
 
-    return _predict_with_best_fold(rows, score, output_folder(spark, output_dir, "voting_best_fold_predict"))
+    folder = output_folder(spark, output_dir, "voting_best_fold_predict")
+    scored, fold = _predict_with_best_fold(rows, score, folder)
+    Chain.of_imputed(ensembles[fold], passengers.stacked(spark, data), means).save(folder)
+    return scored
 
 
 def voting_holdout_predict(
@@ -158,7 +162,9 @@ def voting_holdout_predict(
     """Fit the five-model voting ensemble on a random 80%, measure it on the rest, and write predictions."""
     folder = output_folder(spark, output_dir, "voting_holdout_predict")
     patterns = modelling.imputed_selection(spark, data, modelling.random_share_trains, settings).patterns
-    rows, (ensemble,) = _fit_ensembles(patterns, [TRAINS], settings)
+    rows, means = _linear_inputs(patterns)
+    (ensemble,) = _fit_ensembles(patterns, rows, [TRAINS], settings)
+    Chain.of_imputed(ensemble, passengers.stacked(spark, data), means).save(folder)
     classified = modelling.with_class(ensemble.transform(rows).select(ID, "role", LABEL, "members", "probability"))
     scored = modelling.hand_over(classified, folder)
     holdout = metrics.accuracy(scored.where(F.col("role") == HOLDOUT), [], "probability", LABEL).first()
@@ -187,15 +193,14 @@ def log_entry(params: BoostParams, training_accuracy: float, holdout_accuracy: f
     }
 
 
-def _linear_inputs(patterns: Patterns) -> DataFrame:
-    """The rows with their leaves, and with the gaps closed that no group mean could fill."""
-    filled = linear.fill_with_means(patterns.rows, patterns.space.field_names(NUMBER), TRAINS)
-    return materialize(linear.rows_with_leaves(replace(patterns, rows=filled)))
+def _linear_inputs(patterns: Patterns) -> tuple[DataFrame, dict[str, float]]:
+    """The rows with their leaves, and the training means that close the gaps which no group mean could fill."""
+    means = linear.column_means(patterns.rows, patterns.space.field_names(NUMBER), TRAINS)
+    return materialize(linear.with_leaves(linear.fill_numbers(patterns.rows, means), patterns.space)), means
 
 
-def _fit_ensembles(patterns: Patterns, trains: list[str], settings: Settings) -> tuple[DataFrame, list[Ensemble]]:
-    rows = _linear_inputs(patterns)
-    return rows, fit_ensembles(replace(patterns, rows=rows), ID, trains, settings.members, settings.deep_bins)
+def _fit_ensembles(patterns: Patterns, rows: DataFrame, trains: list[str], settings: Settings) -> list[Ensemble]:
+    return fit_ensembles(replace(patterns, rows=rows), ID, trains, settings.members, settings.deep_bins)
 
 
 def _validation_rows(rows: DataFrame) -> DataFrame:
@@ -206,11 +211,13 @@ def _rows_to_score(rows: DataFrame, fold: int) -> DataFrame:
     return rows.where(TO_SCORE).withColumn("fold", F.lit(fold))
 
 
-def _predict_with_best_fold(rows: DataFrame, score: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
-    """Score labelled rows with their own fold's model, and the others with the most accurate; no refit."""
+def _predict_with_best_fold(
+    rows: DataFrame, score: Callable[[DataFrame], DataFrame], folder: str
+) -> tuple[DataFrame, int]:
+    """Score labelled rows with their own fold's model and the others with the most accurate fold, and name it."""
     validation = materialize(score(_validation_rows(rows)))
     by_fold = metrics.accuracy(validation, ["fold"], "probability", LABEL)
     best = by_fold.orderBy(fraction_key(F.col("correct"), F.col("n")).desc(), "fold").first()
     modelling.report(rows.sparkSession, folder, fold=best.fold, accuracy=best.accuracy)
     everyone = stack([validation, score(_rows_to_score(rows, best.fold))])
-    return modelling.hand_over(modelling.with_class(everyone), folder)
+    return modelling.hand_over(modelling.with_class(everyone), folder), best.fold

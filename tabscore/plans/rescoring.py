@@ -1,12 +1,14 @@
-"""Jobs that fit the boosting chains once, and score later deliveries from what was saved."""
+"""Jobs that fit chains once, and score later passengers from what was saved."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabscore.functions.numeric import to_class
 from tabscore.operators.joins import as_lookup, latest_per_key
 from tabscore.operators.reshaping import stack_named
-from tabscore.plans import deliveries, modelling, predictions
+from tabscore.plans import deliveries, modelling, passengers, predictions
 from tabscore.plans.chain import Chain
 from tabscore.plans.modelling import DEFAULTS, Settings
 from tabscore.plans.passengers import ID, LABEL
@@ -48,6 +50,19 @@ def score_deliveries(spark: SparkSession, data: Data, chain_dir: str, output_dir
     return stack_named(dict(zip(CHAINS, map_concurrently(spark, score, CHAINS), strict=True)), "chain")
 
 
+def score_passengers(spark: SparkSession, data: Data, chain_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score ``passengers_test`` with the chain that any prediction job left in its output folder ``chain_dir``.
+
+    The training table is not read. The scores and a prediction file are written, at the chain's own cut-off.
+    """
+    folder, chain = output_folder(spark, output_dir, "score_passengers"), Chain.load(spark, chain_dir)
+    scored = chain.transform(passengers.scoring_table(spark, data))
+    predicted = to_class(F.col("probability"), F.lit(chain.cutoff)).alias("predicted")
+    stored = write_table(scored.select(ID, "probability", predicted), folder, "scores")
+    write_predictions(stored, folder, ID, "predicted")
+    return stored
+
+
 def saved_chain_score(
     spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

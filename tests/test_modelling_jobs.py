@@ -434,6 +434,25 @@ def test_saved_chains_score_delivered_files_as_they_scored_in_the_fit(spark, sma
     assert len(read_csv_parts(tmp_path / "out" / "one_hot" / "predictions")) == len(known) + 2
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        predictions.leaf_logistic_predict,
+        predictions.leaf_boost_ks_cutoff_predict,
+        predictions.voting_best_fold_predict,
+        predictions.voting_holdout_predict,
+    ],
+)
+def test_an_imputing_chain_repeats_its_predictions_from_files(spark, awkward_data, tmp_path, job, shared_selection):
+    fitted = job(spark, awkward_data, str(tmp_path / "fit"), QUICK).toPandas()
+    later = {"passengers_test": str(Path(awkward_data) / "passengers_test.parquet")}
+    scored = rescoring.score_passengers(spark, later, str(tmp_path / "fit"), str(tmp_path / "out")).toPandas()
+    columns = ["passenger_id", "probability", "predicted"]
+    expected = fitted[fitted.passenger_id.isin(pd.read_parquet(later["passengers_test"]).passenger_id)]
+    np.testing.assert_allclose(scored.sort_values(columns), expected[columns].sort_values(columns), atol=1e-9)
+    assert len(read_csv_parts(tmp_path / "out" / "predictions")) == len(expected) > 0
+
+
 def test_a_table_of_ones_own_is_modelled_from_its_training_rows_alone(spark, awkward_data, tmp_path):
     cases = pd.read_parquet(Path(awkward_data) / "feature_matrix.parquet")
     table = cases[["case_id", "label", "x01", "x04", "x05"]].set_axis(["the id", "y", "f0", "a.b", "role"], axis=1)
