@@ -1,8 +1,8 @@
 """Training text for the secret tagger.
 
 Real secrets are too rare and too sensitive to label. Random strings in the formats of common credentials
-are therefore planted in passages of the corpus and in made-up settings files, beside harmless values that
-resemble them. None of them is a working credential.
+are therefore planted in passages of the corpus, in made-up settings files and in made-up source code, beside
+harmless values that resemble them. None of them is a working credential.
 """
 
 from __future__ import annotations
@@ -25,14 +25,23 @@ _ASSIGNMENTS = (
 _ANNOUNCEMENTS = (
     ("Authorization: Bearer ", ""), ("the password is ", ""), ("use the key ", ""), ("https://admin:", "@example.org/"),
 )
+# Assignments in prose, where only the name tells a password from a version or a user.
+_STATEMENTS = (("the {} is ", ""), ("my {} is ", ""), ("your {} is ", "."), ("the {} was ", ","))
+# What stands between the names and literals of source code.
+_CODE_GAPS = (
+    " ", " ", ".", ", ", "(", ")", "()", "), ", " = ", "=", ": ", "[", "]", " == ", " + ", " | ", "('", "')", "', '",
+    '("', '")', '": "', "': '", " = '", ' = "', ", *", "->", "::", "; ", " {", "}", "<", ">", " `", "` ",
+)
 # Publicly documented prefixes of access keys and tokens.
 _KEY_PREFIXES = ("ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk-", "xoxb-", "npm_", "hf_", "AIza")
 
 
 def planted_passage(passage: str, rng: Random) -> tuple[str, list[tuple[int, int]]]:
-    """The passage with a secret or a look-alike, or a settings file made of its words; and the secrets' spans."""
+    """The passage with a secret or a look-alike, or else a settings file or source code; and the secrets' spans."""
     words = passage.split(" ")
-    if rng.random() < 0.25:
+    if (kind := rng.random()) < 0.25:
+        entries, separator = [_code_line(words, rng) for _ in range(rng.randint(2, 8))], "\n"
+    elif kind < 0.45:
         entries, separator = [_entry(words, rng, assigned=True) for _ in range(rng.randint(1, 6))], "\n"
     else:
         entries, separator = [(word, "", "") for word in words], " "
@@ -55,6 +64,8 @@ def filler_passage(rng: Random) -> str:
 def _entry(words: list[str], rng: Random, assigned: bool) -> tuple[str, str, str]:
     """What stands before a secret, the secret, and what follows. A look-alike has an empty secret."""
     before, after = rng.choice(_ASSIGNMENTS) if assigned else ("", rng.choice(["", "", ".", ","]))
+    if not assigned and rng.random() < 0.25:
+        before, after = rng.choice(_STATEMENTS)
     case = rng.choice([str.lower, str.lower, str.upper, str.title])
     if rng.random() < 0.55:
         return before.format(case(rng.choice([*_OTHER_NAMES, _word(rng)]))) + _look_alike(words, rng), "", after
@@ -65,10 +76,41 @@ def _entry(words: list[str], rng: Random, assigned: bool) -> tuple[str, str, str
     return before.format(case(rng.choice([*_SECRET_NAMES, _word(rng)]))), _key(rng), after
 
 
+def _code_line(words: list[str], rng: Random) -> tuple[str, str, str]:
+    """An indented line of names and literals, some with a key among them, or now and then an :func:`_entry`."""
+    indent = " " * rng.choice([0, 2, 4, 4, 8, 12, rng.randrange(40)])
+    if rng.random() < 0.2:
+        before, secret, after = _entry(words, rng, assigned=True)
+        return indent + before, secret, after
+    gaps = [*_CODE_GAPS, rng.choice(["", "'", ",", ")"]) + " " * rng.randint(1, 8) + rng.choice(["# ", "#  ", "// "])]
+    line = indent + "".join(_code_term(rng) + rng.choice(gaps) for _ in range(rng.randint(1, 5)))
+    return (line, _key(rng), rng.choice(gaps)) if rng.random() < 0.15 else (line, "", "")
+
+
+def _code_term(rng: Random) -> str:
+    """A name or literal. Names mix cases and digits as keys do, but change between them far less often."""
+
+    def part() -> str:
+        acronym, number = _random(rng, ascii_uppercase, 2, 4), _random(rng, digits, 1, 3)
+        return rng.choice([_word(rng).title()] * 4 + [acronym]) + rng.choice([""] * 5 + [number, f"v{number[0]}"])
+
+    parts, case = [part() for _ in range(rng.randint(1, 4))], rng.choice([str.upper, str.lower])
+    formats = (
+        lambda: _word(rng),
+        lambda: "".join(parts),
+        lambda: _word(rng) + "".join(parts),
+        lambda: rng.choice(["", "", "_"]) + rng.choice([case, str])("_".join(parts)),
+        lambda: case("_".join(parts)),
+        lambda: rng.choice(["0x", "\\x", "\\u", "\\U", "#"]) + case(_random(rng, _HEX, 2, 8)),
+    )
+    return rng.choice(formats)()
+
+
 def _key(rng: Random) -> str:
     """A machine-made credential, which its shape alone gives away."""
     formats = (
         lambda: rng.choice(_KEY_PREFIXES) + _random(rng, _ALPHANUMERIC, 20, 48),
+        lambda: "".join(f"{_word(rng)[:4]}_" for _ in range(rng.randint(1, 2))) + _random(rng, _ALPHANUMERIC, 20, 40),
         lambda: rng.choice(["AKIA", "ASIA"]) + _random(rng, ascii_uppercase + digits, 16, 16),
         lambda: _random(rng, _HEX, 32, 64),
         lambda: _random(rng, _ALPHANUMERIC, 20, 64),
@@ -81,7 +123,9 @@ def _key(rng: Random) -> str:
 
 def _password(rng: Random) -> str:
     """A short secret, which only its context gives away."""
-    chosen = _word(rng).title() + rng.choice(["", "", "!", "#", "_", "-"]) + _word(rng) + _random(rng, digits, 1, 4)
+    second_word = rng.choice(["", "", "!", "#", "_", "-"]) + _word(rng) if rng.random() < 0.7 else ""
+    chosen = _word(rng).title() + second_word + _random(rng, digits, 1, 4)
+    chosen += rng.choice("!#$%&*") + _random(rng, digits, 1, 2) if rng.random() < 0.2 else ""
     return rng.choice([chosen, chosen.lower(), _random(rng, _ALPHANUMERIC, 8, 20)])
 
 

@@ -12,7 +12,7 @@ import numpy as np
 from tabscore.llm.arrays import first_of_equals, runs, shifted
 from tabscore.llm.text import SpanHashes, TextBatch, characters
 
-TEMPLATES = 13
+TEMPLATES = 14
 _TEMPLATE_BITS = 15
 FEATURES = TEMPLATES << _TEMPLATE_BITS
 
@@ -23,6 +23,8 @@ _CLASSES = _LOWER | _UPPER | _DIGIT | _FOREIGN
 _JOINERS = "-_./+!#$%&*"
 _LENGTH_CUTS = (2, 4, 6, 8, 12, 16, 20, 28, 36, 48)
 _SWITCH_CUTS = (1, 2, 3, 5, 9)
+# The kind of character changes at about six in ten places of a random key, and three in ten of a camel-case name.
+_SWITCH_RATE_STEPS = 12
 _SHARE_CUTS = (0.04, 0.15)
 
 
@@ -75,13 +77,16 @@ def _features(
 
     gap_after = hashed(ends, np.minimum(shifted(starts, -1, len(batch.points)), batch.starts[owners + 1]))
     tokens_per_text = np.maximum(np.bincount(owners, minlength=batch.size), 1)
+    inner_gaps = following * same_text[-1]
     assignments, lines = (
-        np.digitize(np.bincount(owners[following & flag > 0], minlength=batch.size) / tokens_per_text, _SHARE_CUTS)
+        np.digitize(np.bincount(owners[inner_gaps & flag > 0], minlength=batch.size) / tokens_per_text, _SHARE_CUTS)
         for flag in (_ASSIGNS, _NEW_LINE)
     )
     file_kind = (assignments * (len(_SHARE_CUTS) + 1) + lines).take(owners)
+    switch_rate = np.minimum(lengths >> 3, 3) * _SWITCH_RATE_STEPS + _SWITCH_RATE_STEPS * switches // lengths
     templates = [
         shape,
+        switch_rate * (_CLASSES + 1) + (inside & _CLASSES),
         compound_shape.take(compounds),
         compound_classes.take(compounds).astype(np.int32) * 2 + continues,
         word,

@@ -35,6 +35,8 @@ PATTERNS = {
 }
 TAGGED = "tagged"
 KINDS = (*PATTERNS, TAGGED)
+# A shorter tagged span is taken for a fragment of a name or number.
+SHORTEST_TAGGED = 6
 PLACEHOLDER = "<SECRET>"
 MAX_EXAMPLES = 6_000
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -124,7 +126,8 @@ class SecretScanner:
         tags = self.tagger.viterbi(tokens.features, tokens.is_first)
         continues = (tags == INSIDE) & (shifted(tags, 1) != OUTSIDE) & ~tokens.is_first
         firsts, lasts = (tags != OUTSIDE) & ~continues, (tags != OUTSIDE) & ~shifted(continues, -1)
-        return np.column_stack([tokens.owners[firsts], tokens.starts[firsts], tokens.ends[lasts]]).tolist()
+        spans = np.column_stack([tokens.owners[firsts], tokens.starts[firsts], tokens.ends[lasts]])
+        return spans[spans[:, 2] - spans[:, 1] >= SHORTEST_TAGGED].tolist()
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -4,7 +4,10 @@ Every key and password here is made up for the tests and opens nothing.
 """
 
 import hashlib
+import inspect
+import ipaddress
 import re
+from encodings import cp1252
 from itertools import product
 from random import Random
 from string import ascii_letters, digits
@@ -86,6 +89,13 @@ def test_context_decides_about_short_values_and_look_alikes_are_left(scanner):
     assert not any(scanner.scan([f"{prose(n, 9)} {value} {prose(-n, 9)}" for n, value in enumerate(harmless.split())]))
 
 
+def test_real_source_code_is_left_nearly_alone_but_a_key_in_it_is_found(scanner):
+    code, key = inspect.getsource(ipaddress) + inspect.getsource(cp1252), "q7Lw2ZpX9vK4mT1bR8yN3cH6"
+    clean, planted = scanner.scan([code, f'{code}\n    client = connect("{key}")\n'])
+    assert len(clean) < code.count("\n") / 500 and planted[-1].end - planted[-1].start == len(key)
+    assert planted[-1].start > len(code)
+
+
 def test_the_report_of_the_sample_documents(spark, medium_data, corpus):
     rows = jobs.secret_report(spark, medium_data).collect()
     assert len(rows) == len(corpus) and sum(row.n_assign for row in rows) > 0
