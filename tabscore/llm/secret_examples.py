@@ -141,6 +141,7 @@ def _look_alike(words: list[str], rng: Random) -> str:
         lambda: ".".join(str(rng.randrange(256)) for _ in range(4)),
         lambda: numbers(f"{_word(rng)}{rng.choice(['', '.00', '00'])}@{_word(rng)}{rng.choice(['', '0'])}.example.com"),
         lambda: f"https://{_word(rng)}.example.org/{_word(rng)}/{rng.randrange(10**5)}-{_word(rng)}.html",
+        lambda: f"https://example.com/{_word(rng)}?{rng.choice(ascii_lowercase)}={_random(rng, _ALPHANUMERIC, 6, 12)}",
         lambda: "-".join(_random(rng, _HEX, length, length) for length in (8, 4, 4, 4, 12)),
         lambda: _random(rng, _HEX, 6, 12),
         lambda: _word(rng) + "".join(_word(rng).title() for _ in range(rng.randint(1, 3))),
