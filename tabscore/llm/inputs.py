@@ -2,7 +2,7 @@
 
 ``data`` is a folder of Parquet tables, or a mapping from table name to location: ``documents`` (doc_id, text,
 lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html),
-``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
+``embeddings`` (vec_id, embedding, label) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
