@@ -51,7 +51,7 @@ def recompress(tokens: np.ndarray, longest: int) -> Iterator[Symbols]:
 def anchors(tokens: np.ndarray, window: int) -> np.ndarray:
     """For every stretch of ``window`` tokens, the name of its highest interior symbol. Equal stretches share it.
 
-    Symbols stop growing at half a window, so that one of them serves several windows in a row.
+    Symbols stop growing at two fifths of a window, so that one of them serves several windows in a row.
     """
     firsts = range(0, len(tokens) - window + 1, _WINDOWS_AT_ONCE)
     parts = [_anchors(tokens[first : first + _WINDOWS_AT_ONCE + window - 1], window) for first in firsts]
@@ -59,7 +59,7 @@ def anchors(tokens: np.ndarray, window: int) -> np.ndarray:
 
 
 def _anchors(tokens: np.ndarray, window: int) -> np.ndarray:
-    longest = min(window // 2, (1 << int(_LENGTH_BITS)) - 1)
+    longest = min(2 * window // 5, (1 << int(_LENGTH_BITS)) - 1)
     by_length = np.zeros((longest, len(tokens)), np.uint64)
     for starts, lengths, names in recompress(tokens, longest):
         by_length[lengths - 1, starts] = lengths.astype(np.uint64) << 64 - _LENGTH_BITS | names >> _LENGTH_BITS

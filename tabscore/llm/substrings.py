@@ -1,9 +1,11 @@
 """Removing the passages of a document that an earlier document has too.
 
 1. Texts are parsed by :mod:`tabscore.llm.recompression`, and every window of words is represented by its highest
-   interior symbol. Windows in a row mostly have the same one, so there are far fewer symbols than windows.
-2. The symbols are shuffled by name. A window whose symbol no other document has cannot be a repeat.
-3. The remaining windows are verified by a 128-bit digest of their words, which also finds their first document.
+   interior symbol. Windows in a row mostly have the same one, and together make up that symbol's *stretch*.
+2. The symbols are shuffled by name. One that no other document has clears its windows. One whose first document
+   has the same stretch around it proves them repeats.
+3. That leaves the shared symbols whose stretches differ, as they do at the ends of a repeat. Their windows are
+   verified one by one, by a 128-bit digest of their words.
 
 Both comparisons begin inside the tasks, and only a task's first document of a symbol is sent to meet the others.
 A passage that a third of the corpus shares thus makes no large group. The texts themselves are shuffled once.
@@ -17,21 +19,24 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tabscore.functions.names import column
 from tabscore.llm.arrays import first_of_equals, ranges, runs
 from tabscore.llm.recompression import anchors
-from tabscore.llm.text import prepare_workers, text_of, text_slices
+from tabscore.llm.text import SpanHashes, prepare_workers, text_of, text_slices
 
 WINDOW = 13
 # A task compares this many symbols or windows among themselves before they are shuffled.
 COMBINED_ROWS = 1 << 19
 
+# Symbols are compared by this many bits. Names that collide only send a few more windows to be verified.
+_NAME_BITS = 48
 # A text is known by its id and by a hash, which tells apart the texts of a repeated id.
 _TEXT = ["doc_id", "version"]
+_FOUND = "doc_id long, version int, content long, name long, start int, count int, copied boolean"
 _TRIMMED = "n_words long, n_removed long, starts array<long>, ends array<long>, text binary"
 
 # DuckDB's statement of what is left of the table ``documents``, by comparing all windows of 13 words.
@@ -69,19 +74,17 @@ def remove_repeated_passages(
     texts = docs.select(column(doc_id).cast("long").alias("doc_id"), text_of(text).cast("binary").alias("text"))
     texts = texts.withColumn("version", F.hash("text"))
 
-    symbols = _compare(texts.where("doc_id IS NOT NULL"), partial(_symbols, window), ["symbol"], "start int, count int")
-    suspects = symbols.where("earlier OR later").groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "count")))
-    suspected = texts.join(suspects.toDF(*_TEXT, "suspects"), _TEXT, "left")
+    symbols = _compare(texts.where("doc_id IS NOT NULL"), partial(_symbols, window), ["name"])
+    stretch = F.struct("start", "count", "copied")
+    shared = symbols.where("copied OR varied").groupBy(*_TEXT).agg(F.collect_list(stretch).alias("shared"))
     # Unlike a filter, blanking the other texts lets both joins read the same shuffle.
-    wanted = suspected.withColumn("text", F.when(F.col("suspects").isNotNull(), F.col("text")))
+    wanted = texts.join(shared, _TEXT, "left").withColumn("text", F.expr("if(shared IS NULL, NULL, text)"))
 
-    windows = _compare(wanted, partial(_digests, window), ["high", "low"], "start int")
-    repeats = windows.where("earlier").groupBy(*_TEXT).agg(F.collect_list("start").alias("repeats"))
+    windows = _compare(wanted, partial(_windows, window), ["name", "content"])
+    span = F.array("start", F.col("start") + F.col("count") + (window - 1))
+    repeats = windows.where("copied").groupBy(*_TEXT).agg(F.flatten(F.collect_list(span)).alias("repeats"))
 
-    def trim(sources: pa.Array, starts: pa.Array) -> pa.Array:
-        return _trim(window, sources, starts)
-
-    trimmed = texts.join(repeats, _TEXT, "left").select("doc_id", F.arrow_udf(trim, _TRIMMED)("text", "repeats"))
+    trimmed = texts.join(repeats, _TEXT, "left").select("doc_id", F.arrow_udf(_trim, _TRIMMED)("text", "repeats"))
     return trimmed.toDF("doc_id", "kept").selectExpr(
         "doc_id",
         "kept.n_words",
@@ -92,85 +95,108 @@ def remove_repeated_passages(
 
 
 def _compare(
-    texts: DataFrame, extract: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], key: Sequence[str], fields: str
+    texts: DataFrame, extract: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], key: Sequence[str]
 ) -> DataFrame:
-    """What ``extract`` finds in the texts, and whether an ``earlier`` or a ``later`` document has the same ``key``."""
+    """The stretches of ``count`` windows from word ``start`` that ``extract`` finds, compared by ``key``.
+
+    One is ``copied`` if an earlier document was seen to have the same ``content`` too. It is ``varied`` if its key
+    comes with several documents and several contents.
+    """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
-        for found in (found for batch in batches for found in extract(batch)):
-            waiting, rows = [*waiting, found], rows + len(found)
+        for found in (found for batch in batches for found in extract(batch) if len(found)):
+            waiting.append(found)
+            rows += len(found)
             if rows >= COMBINED_ROWS:
                 yield _compare_locally(pa.concat_batches(waiting), key)
                 waiting, rows = [], 0
         if rows:
             yield _compare_locally(pa.concat_batches(waiting), key)
 
-    keys = ", ".join(f"{name} long" for name in key)
-    found = texts.mapInArrow(combine, f"doc_id long, version int, {keys}, {fields}, earlier boolean, later boolean")
-    own = F.col("doc_id")
-    peers = Window.partitionBy(*key, F.when(F.col("earlier"), own))
-    return found.withColumns(
-        {
-            "earlier": F.col("earlier") | (F.min(own).over(peers) < own),
-            "later": F.col("later") | (F.max(own).over(peers) > own),
-        }
-    )
+    own, content = F.col("doc_id"), F.col("content")
+    peers = Window.partitionBy(*key, F.when(F.col("follows"), own))
+
+    def several(value: Column) -> Column:
+        return F.min(value).over(peers) < F.max(value).over(peers)
+
+    like_first = (F.min(own).over(peers) < own) & (F.min_by(content, own).over(peers) == content)
+    varied = F.max("varied").over(peers) | (several(own) & several(content))
+    found = texts.mapInArrow(combine, f"{_FOUND}, follows boolean, varied boolean")
+    return found.withColumns({"copied": F.col("copied") | like_first, "varied": varied})
 
 
 def _compare_locally(found: pa.RecordBatch, key: Sequence[str]) -> pa.RecordBatch:
-    ids, order = found["doc_id"].to_numpy(), np.argsort(found[key[0]].to_numpy())
+    """Settle every stretch that ``follows`` another document's with its key, so that it need not meet any more."""
+    ids, content, copied = (found[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "content", "copied"))
+    order = np.argsort(found["name"].to_numpy())
     is_first = np.logical_or.reduce([first_of_equals(found[name].to_numpy()[order]) for name in key])
     firsts, group = np.flatnonzero(is_first), np.empty_like(order)
     group[order] = np.cumsum(is_first) - 1
-    lowest, highest = (extreme.reduceat(ids[order], firsts)[group] for extreme in (np.minimum, np.maximum))
-    return found.append_column("earlier", pa.array(lowest < ids)).append_column("later", pa.array(highest > ids))
+    follows, leading = ids > np.minimum.reduceat(ids[order], firsts)[group], np.empty_like(firsts)
+    leading[group[~follows]] = content[~follows]
+    differs = content != leading[group]
+    varied = np.bincount(group[follows & differs], minlength=len(firsts))[group] > 0
+    return _beside(found.drop_columns("copied"), copied=copied | follows & ~differs, follows=follows, varied=varied)
 
 
 def _symbols(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """One row for every ``count`` windows in a row, from the word ``start`` on, that have the same ``symbol``."""
+    """Every symbol's ``name`` with its stretch, whose words are hashed into ``content``."""
     for rows, texts in text_slices(batch["text"]):
-        tokens = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
-        sizes = np.array([len(own) for own in tokens])
-        counts = np.maximum(sizes - window + 1, 0)
-        starts, owners = ranges(0, counts), np.repeat(np.arange(len(texts)), counts)
-        symbols = anchors(np.concatenate(tokens), window)[(np.cumsum(sizes) - sizes)[owners] + starts]
+        by_text = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
+        tokens, sizes = np.concatenate(by_text), np.array([len(own) for own in by_text])
+        windows = np.maximum(sizes - window + 1, 0)
+        starts, owners = ranges(0, windows), np.repeat(np.arange(len(texts)), windows)
+        places = (np.cumsum(sizes) - sizes)[owners] + starts
+        symbols = anchors(tokens, window)[places]
         firsts = np.flatnonzero(first_of_equals(symbols) | (starts == 0))
-        yield _found_in(
+        counts = np.diff(firsts, append=len(symbols))
+        yield _beside(
             batch.select(_TEXT)[rows].take(owners[firsts]),
-            symbol=symbols[firsts].view(np.int64),
+            content=SpanHashes(tokens)(places[firsts], places[firsts] + counts + window - 1).view(np.int64),
+            name=symbols[firsts].view(np.int64) & (1 << _NAME_BITS) - 1,
             start=starts[firsts].astype(np.int32),
-            count=np.diff(firsts, append=len(symbols)).astype(np.int32),
+            count=counts.astype(np.int32),
+            copied=np.zeros(len(firsts), bool),
         )
 
 
-def _digests(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """One row for every suspect window, with the ``high`` and ``low`` half of its digest."""
-    firsts, counts = (field.to_numpy() for field in batch["suspects"].flatten().flatten())
-    starts, owners = ranges(firsts, counts), np.repeat(batch["suspects"].value_parent_indices().to_numpy(), counts)
-    digests, bounds = bytearray(), np.searchsorted(owners, np.arange(len(batch) + 1))
-    for row in np.flatnonzero(np.diff(bounds)).tolist():
+def _windows(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The windows in doubt one by one, and the copied stretches joined up, with a digest in two halves."""
+    found, digests = [], bytearray()
+    for row in np.flatnonzero(batch["shared"].is_valid()).tolist():
         words = batch["text"][row].as_py().split()
-        for start in starts[bounds[row] : bounds[row + 1]].tolist():
-            digests += xxh3_128_digest(b" ".join(words[start : start + window]))
-    high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-    yield _found_in(batch.select(_TEXT).take(owners), high=high, low=low, start=starts.astype(np.int32))
+        starts, counts, copied = (np.asarray(field) for field in batch["shared"][row].values.flatten())
+        firsts, lasts = runs(_covered(starts[copied], (starts + counts)[copied], len(words)))
+        stretches = [(row, first, last - first, True) for first, last in zip(firsts, lasts, strict=True)]
+        stretches += [(row, start, 1, False) for start in ranges(starts[~copied], counts[~copied]).tolist()]
+        for _, start, count, _ in stretches:
+            digests += xxh3_128_digest(b" ".join(words[start : start + count + window - 1]))
+        found.append(np.array(stretches, np.int32))
+    if found:
+        (owners, starts, counts, copied), halves = np.concatenate(found).T, np.frombuffer(digests, "<i8")
+        texts = batch.select(_TEXT).take(owners)
+        yield _beside(texts, content=halves[::2], name=halves[1::2], start=starts, count=counts, copied=copied > 0)
+
+
+def _beside(rows: pa.RecordBatch, **columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({**{name: rows[name] for name in rows.column_names}, **columns})
 
 
-def _found_in(texts: pa.RecordBatch, **columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({**{name: texts[name] for name in _TEXT}, **columns})
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """A mask of the places that lie in any of the spans."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:-1] > 0
 
 
-def _trim(window: int, texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    """Each text without the windows that start at its ``repeats``."""
-    rows, nothing = [], np.zeros(0, np.int64)
-    for text, starts in zip(texts.to_pylist(), repeats, strict=True):
+def _trim(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+    """Each text without its ``repeats``, which are listed as start and end in turn."""
+    rows = []
+    for text, spans in zip(texts.to_pylist(), repeats, strict=True):
         words = text.split()
-        if not starts.is_valid:
-            rows.append((len(words), 0, nothing, nothing, b" ".join(words)))
+        if not spans.is_valid:
+            rows.append((len(words), 0, [], [], b" ".join(words)))
             continue
-        opened = np.cumsum(np.bincount(starts.values.to_numpy() + window, minlength=len(words) + window))
-        removed = opened[window:] > opened[:-window]
+        removed = _covered(*spans.values.to_numpy().reshape(-1, 2).T, len(words))
         rows.append((len(words), int(removed.sum()), *runs(removed), b" ".join(compress(words, (~removed).tolist()))))
     counts, places = pa.int64(), pa.list_(pa.int64())
     fields = {"n_words": counts, "n_removed": counts, "starts": places, "ends": places, "text": pa.binary()}
