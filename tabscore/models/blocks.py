@@ -25,6 +25,7 @@ from tabscore.models.growth import Candidates, Grower, NodeSums
 from tabscore.models.patterns import Patterns, Split, code_matrix
 from tabscore.models.trees import Tree
 from tabscore.storage import materialize
+from tabscore.workers import settle_worker
 
 MAX_BLOCK_PATTERNS = 100_000
 # A task costs about as much to schedule as this many patterns cost to sum.
@@ -44,7 +45,7 @@ Weigher = Callable[[np.ndarray, np.ndarray, np.random.Generator], np.ndarray]
 
 
 class Block(NamedTuple):
-    """Some patterns. ``train``, ``test`` and ``margins`` have a row per split.
+    """Some patterns. ``train`` and ``test`` have a row per split, and ``margins`` one per model.
 
     In the first two, a pattern's target total is the real and its row count the imaginary part.
     """
@@ -57,11 +58,15 @@ class Block(NamedTuple):
 
 
 class Sapling(NamedTuple):
-    """A tree to be grown on the training rows of a ``split``, weighed with draws from ``seed``."""
+    """A tree to be grown for a ``model``, on training rows that ``weigh`` weighs with draws from ``seed``.
+
+    Models are numbered through the splits, and through them again for every further candidate.
+    """
 
     grower: Grower
-    split: int
+    model: int
     seed: tuple[int, ...]
+    weigh: Weigher
 
 
 class _PackedSums(NamedTuple):
@@ -121,15 +126,15 @@ class Blocks:
 
 
 class Margins:
-    """The blocks with the running score of one ensemble per split. Use it in a ``with`` block.
+    """The blocks with the running score of one ensemble per candidate and split. Use it in a ``with`` block.
 
     New trees travel with each job and are applied on the fly, until that has cost as much as writing
     them into the margins. Each rewrite is cached, and every tenth is checkpointed to shared storage.
     """
 
-    def __init__(self, blocks: Blocks):
+    def __init__(self, blocks: Blocks, candidates: int = 1):
         self._offsets = blocks.candidates.offsets
-        self._stored = blocks.rdd
+        self._stored = blocks.rdd if candidates == 1 else blocks.rdd.map(partial(_for_candidates, candidates))
         self._block_count = blocks.count
         self._cached: list[RDD] = []
         self._pending: list[tuple[int, Tree]] = []
@@ -143,9 +148,9 @@ class Margins:
         for rdd in self._cached:
             rdd.unpersist()
 
-    def add(self, split: int, tree: Tree) -> None:
-        """Add a finished tree's values to the margins of its split."""
-        self._pending.append((split, tree))
+    def add(self, model: int, tree: Tree) -> None:
+        """Add a finished tree's values to the margins of its model."""
+        self._pending.append((model, tree))
 
     def current(self) -> RDD:
         """The blocks with every added tree applied."""
@@ -154,20 +159,20 @@ class Margins:
             self._rewrite()
         return self._stored.map(partial(_advance, tuple(self._pending)))
 
-    def step(self, saplings: Sequence[Sapling], weigh: Weigher) -> None:
+    def step(self, saplings: Sequence[Sapling]) -> None:
         """Run one job that grows each tree by a level."""
-        requests = [(split, seed, grower.tree, grower.wanted()) for grower, split, seed in saplings]
+        requests = [(grower.tree, grower.wanted(), *rest) for grower, *rest in saplings]
         width, nodes = self._offsets[-1], [len(sapling.grower.wanted()) for sapling in saplings]
-        parts = self.current().flatMap(partial(_sum_block, self._offsets, weigh, requests))
-        added = _add_up(parts, self._block_count, sum(nodes) * width * _ENTRY_BYTES)
+        parts = self.current().flatMap(partial(_sum_block, self._offsets, requests))
+        added = _add_up(parts, len(saplings), self._block_count, sum(nodes) * width * _ENTRY_BYTES)
         for sapling, count, sums in zip(saplings, nodes, added, strict=True):
             histograms = sums.dense()[: count * width].reshape(count, width)
             sapling.grower.accept(NodeSums(histograms, sums.totals))
 
-    def grow(self, saplings: Sequence[Sapling], weigh: Weigher) -> None:
+    def grow(self, saplings: Sequence[Sapling]) -> None:
         """Grow trees to their end together."""
         while growing := [sapling for sapling in saplings if not sapling.grower.is_complete]:
-            self.step(growing, weigh)
+            self.step(growing)
 
     def _rewrite(self) -> None:
         self._stored = self._stored.map(partial(_advance, tuple(self._pending))).persist(StorageLevel.MEMORY_AND_DISK)
@@ -190,19 +195,25 @@ def _pack_block(space: FeatureSpace, splits: int, batches: Iterator[pa.RecordBat
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
+def _for_candidates(count: int, block: Block) -> Block:
+    return block._replace(margins=np.tile(block.margins, (count, 1)))
+
+
 def _advance(trees: Sequence[tuple[int, Tree]], block: Block) -> Block:
     margins = block.margins.copy()
-    for split, tree in trees:
-        margins[split] += tree.predict(block.codes)
+    for model, tree in trees:
+        margins[model] += tree.predict(block.codes)
     return block._replace(margins=margins)
 
 
-def _sum_block(offsets: np.ndarray, weigh: Weigher, requests: Sequence[tuple], block: Block) -> Iterator[_Part]:
+def _sum_block(offsets: np.ndarray, requests: Sequence[tuple], block: Block) -> Iterator[_Part]:
     """For each requested tree, the block's histograms of the wanted nodes and the totals of all leaves."""
+    settle_worker()
     width = offsets[-1]
     bins = block.codes + offsets[:-1].astype(np.min_scalar_type(-width))
-    for request, (split, seed, tree, nodes) in enumerate(requests):
-        sums = weigh(block.train[split], block.margins[split], np.random.default_rng([*seed, 1 + block.number]))
+    for request, (tree, nodes, model, seed, weigh) in enumerate(requests):
+        rng = np.random.default_rng([*seed, 1 + block.number])
+        sums = weigh(block.train[model % len(block.train)], block.margins[model], rng)
         leaf = tree.route(block.codes)
         totals, histogram_starts = np.zeros(len(tree.nodes), complex), np.full(len(tree.nodes), -1)
         np.add.at(totals, leaf, sums)
@@ -216,14 +227,15 @@ def _sum_block(offsets: np.ndarray, weigh: Weigher, requests: Sequence[tuple], b
         yield (request, block.number), _PackedSums.of(histograms, totals)
 
 
-def _add_up(parts: RDD, copies: int, bytes_per_copy: int) -> list[_PackedSums]:
+def _add_up(parts: RDD, requests: int, copies: int, bytes_per_copy: int) -> list[_PackedSums]:
     """Add the blocks' sums per request, on the executors until few and small enough copies are left.
 
     Unlike ``treeReduce`` this adds in a fixed order, so rounding cannot tip a tie differently next time.
     """
     while copies > FAN_IN or (copies > 1 and copies * bytes_per_copy > MAX_COLLECTED_BYTES):
-        grouped = parts.groupBy(lambda part: (part[0][0], part[0][1] // FAN_IN), copies)
-        parts, copies = grouped.mapValues(_add_in_order), math.ceil(copies / FAN_IN)
+        fewer = math.ceil(copies / FAN_IN)
+        grouped = parts.groupBy(lambda part: (part[0][0], part[0][1] // FAN_IN), min(copies, requests * fewer))
+        parts, copies = grouped.mapValues(_add_in_order), fewer
     by_request = groupby(sorted(parts.collect(), key=itemgetter(0)), lambda part: part[0][0])
     return [_add_in_order(own) for _, own in by_request]
 

@@ -1,6 +1,7 @@
 """Gradient-boosted trees (Friedman, 2001), fitted for all splits of a cross-validation at once.
 
-A tree is begun when the one before it is complete, and takes one Spark job per level.
+A tree is begun when the one before it is complete, and takes one Spark job per level. Several sets of parameters
+can share those jobs too.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from statistics import fmean
 from typing import Self
 
@@ -31,8 +33,9 @@ class BoostParams:
     """How to boost.
 
     With ``leaves``, trees grow best split first up to that many leaves. ``min_child_weight`` is the
-    least summed curvature of the loss in a leaf. Rows and features are sampled per tree, and
-    ``split_features`` (a number or ``"sqrt"``) per node. ``l1`` and ``l2`` penalise leaf values.
+    least summed curvature of the loss in a leaf. A sample of the rows serves ``trees_per_sample`` trees.
+    Features are sampled per tree, and ``split_features`` (a number or ``"sqrt"``) per node. ``l1`` and
+    ``l2`` penalise leaf values.
     """
 
     trees: int = 100
@@ -48,6 +51,7 @@ class BoostParams:
     l2: float = 1.0
     loss: str = "logistic"
     seed: int = 0
+    trees_per_sample: int = 1
 
     def __post_init__(self) -> None:
         if self.loss not in LOGIT_SCALES:
@@ -56,6 +60,8 @@ class BoostParams:
             raise ValueError("A tree needs a depth of at least 1 and at least 2 leaves.")
         if not all(0 < share <= 1 for share in (self.rate, self.row_share, self.feature_share)):
             raise ValueError("rate, row_share and feature_share must be above 0 and at most 1.")
+        if self.trees_per_sample < 1:
+            raise ValueError("A sample of the rows must serve at least one tree.")
         if self.loss == "squared" and self.row_share < 1:
             raise ValueError("Rows can be sampled only for a 0/1 target, whose patterns keep both class counts.")
 
@@ -76,14 +82,18 @@ class BoostParams:
 
 
 class Booster:
-    """One growing model per split of ``blocks``. Use it in a ``with`` block."""
+    """One growing model per candidate and split of ``blocks``. Use it in a ``with`` block.
 
-    def __init__(self, blocks: Blocks, params: BoostParams):
-        self._blocks, self._params, self._margins = blocks, params, Margins(blocks)
-        self._starts = [_start(params.loss, mean) for mean in blocks.target_means]
-        self._trees: list[list[Tree]] = [[] for _ in blocks.splits]
-        for split, start in enumerate(self._starts):
-            self._margins.add(split, Tree(leaf_nodes(np.arange(1), np.array([start])), np.zeros((1, 1), bool), 0))
+    Models and scores are listed candidate by candidate. A model is the same as if it had been fitted alone.
+    """
+
+    def __init__(self, blocks: Blocks, *candidates: BoostParams):
+        self._blocks, self._margins = blocks, Margins(blocks, len(candidates))
+        self._fits = list(product(candidates, range(len(blocks.splits))))
+        self._starts = [_start(params.loss, blocks.target_means[split]) for params, split in self._fits]
+        self._trees: list[list[Tree]] = [[] for _ in self._fits]
+        for model, start in enumerate(self._starts):
+            self._margins.add(model, Tree(leaf_nodes(np.arange(1), np.array([start])), np.zeros((1, 1), bool), 0))
 
     def __enter__(self) -> Self:
         return self
@@ -93,38 +103,37 @@ class Booster:
 
     def grow_to(self, trees: int) -> None:
         """Go on until every model has ``trees`` of its trees. Pausing there does not change the result."""
-        params = self._params
-        weigh = partial(_gradients, params.loss, params.row_share)
-        for number in range(len(self._trees[0]), min(trees, params.trees)):
-            saplings = self._plant(number)
-            self._margins.grow(saplings, weigh)
-            for grower, split, _ in saplings:
-                self._trees[split].append(grower.tree.with_values(grower.tree.nodes["value"] * params.rate))
-                self._margins.add(split, self._trees[split][-1])
+        for number in range(max(map(len, self._trees)), min(trees, max(params.trees for params, _ in self._fits))):
+            unfinished = [model for model, (params, _) in enumerate(self._fits) if number < params.trees]
+            saplings = [self._plant(model, number) for model in unfinished]
+            self._margins.grow(saplings)
+            for grower, model, *_ in saplings:
+                tree = grower.tree.with_values(grower.tree.nodes["value"] * self._fits[model][0].rate)
+                self._trees[model].append(tree)
+                self._margins.add(model, tree)
 
     def models(self) -> list[TreeEnsemble]:
-        scale = LOGIT_SCALES[self._params.loss]
         return [
-            TreeEnsemble(self._blocks.space, tuple(trees), start, scale)
-            for trees, start in zip(self._trees, self._starts, strict=True)
+            TreeEnsemble(self._blocks.space, tuple(trees), start, LOGIT_SCALES[params.loss])
+            for trees, start, (params, _) in zip(self._trees, self._starts, self._fits, strict=True)
         ]
 
     def scores(self, stages: int = 1) -> list[list[Score]]:
-        """The splits' validation scores after each of the last ``stages`` trees."""
+        """The models' validation scores after each of the last ``stages`` trees."""
         return staged_scores(self._blocks, self.models(), stages)
 
     def merits(self, stages: int = 1) -> list[list[float]]:
         """Like :meth:`scores`, as one figure of which more is better: the AUC, or minus a regression's RMSE."""
-        if self._params.loss == "squared":
+        if all(params.loss == "squared" for params, _ in self._fits):
             return [[-error for error in stage] for stage in staged_errors(self._blocks, self.models(), stages)]
         return [[score.auc for score in stage] for stage in self.scores(stages)]
 
-    def _plant(self, number: int) -> list[Sapling]:
-        rules, seeds = self._params.growth_rules(), [(self._params.seed, number, i) for i in range(len(self._trees))]
-        return [
-            Sapling(Grower(self._blocks.candidates, rules, np.random.default_rng(seed)), split, seed)
-            for split, seed in enumerate(seeds)
-        ]
+    def _plant(self, model: int, number: int) -> Sapling:
+        params, split = self._fits[model]
+        rng = np.random.default_rng((params.seed, number, split))
+        sample = (params.seed, number - number % params.trees_per_sample, split)
+        weigh = partial(_gradients, params.loss, params.row_share)
+        return Sapling(Grower(self._blocks.candidates, params.growth_rules(), rng), model, sample, weigh)
 
 
 def boost_splits(patterns: Patterns, params: BoostParams, splits: list[Split]) -> list[TreeEnsemble]:

@@ -1,20 +1,24 @@
 """Random forests, unbagged forests and single classification trees. Every tree is grown on its own.
 
-Shallow forests come from the same histograms as boosted trees, which serve all folds in one job. Deep ones
-are MLlib's.
+Shallow forests come from the same histograms as boosted trees, which serve all folds in one job. Deep ones are
+MLlib's. As they grow with the data, they are kept in storage and only ever pass through memory in parts.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import threading
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.missing import nan_to_null
@@ -24,9 +28,14 @@ from tabscore.models.ensembles import TreeEnsemble
 from tabscore.models.features import NUMBER, FeatureSpace
 from tabscore.models.growth import Grower, GrowthRules, Impurity
 from tabscore.models.linear import with_vectors
+from tabscore.models.node_tables import LoadedTrees, read_nodes
+from tabscore.models.unpruned import UnprunedForestClassifier
+from tabscore.operators.fingerprints import fingerprint
+from tabscore.operators.reshaping import stack
 from tabscore.session import map_concurrently
-from tabscore.sources.sinks import read_document, write_document
-from tabscore.storage import child, materialize, own_output
+from tabscore.sources.sinks import read_document, write_document, write_table
+from tabscore.storage import child, matching_paths, materialize, shared_folder, write_new_file
+from tabscore.workers import ship_library
 
 # The deepest tree that MLlib grows.
 MAX_DEPTH = 30
@@ -35,15 +44,17 @@ MAX_DEPTH = 30
 DEEP_BINS = 1024
 # The most histogram entries that one job returns for a batch of shallow trees.
 MAX_PASS_ENTRIES = 2_000_000
-# MLlib sends whole trees with every task. A deep forest is therefore fitted in parts of this many trees, and
-# one scoring pass carries about this many nodes.
-PART_TREES = 30
-PASS_NODES = 300_000
-
-_ROWS_PER_TASK = 200_000
+# A deep forest is fitted in parts of this many trees, and one scoring pass loads parts up to this many nodes.
+PART_TREES = 50
+PASS_NODES = 2_000_000
+# The most parts, of all forests together, that the application fits and so holds at a time.
+PARTS_AT_ONCE = 8
+
+_FITTING = threading.BoundedSemaphore(PARTS_AT_ONCE)
+_FITTED, _NODES, _LAYOUT = "_FITTED", "forest_nodes", "forest"
+_ROWS_PER_TASK = 100_000
 # Stands in for infinity, which MLlib refuses. A gap is a number below all others.
 _HUGE = 1e300
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -57,17 +68,19 @@ class ForestParams:
     split_features: int | str | None = "sqrt"
     min_rows_per_leaf: int = 1
     seed: int = 42
+    min_rows_to_split: int = 2
 
 
 @dataclass(frozen=True)
 class DeepForest:
-    """MLlib forests whose trees vote together, and the layout that they were fitted on.
+    """Unpruned trees as a stored table of ``nodes``, each with its ``part``, and the layout they were fitted on.
 
-    If the layout has leaf flags, rows need their ``leaves``.
+    If the layout has leaf flags, rows need their ``leaves``. A category counts as its ordinal code.
     """
 
     space: FeatureSpace
-    parts: tuple[RandomForestClassificationModel, ...]
+    nodes: DataFrame
+    trees: int
 
     @classmethod
     def fit(
@@ -75,68 +88,94 @@ class DeepForest:
     ) -> DeepForest:
         """Fit on all of ``rows``, cutting each number at up to ``max_bins`` quantiles.
 
+        Every part is written to shared storage as soon as it is fitted, under a fingerprint of the rows and the
+        parameters. A fit that was stopped, or is repeated with more trees, grows only the parts that are not there.
         The rows are laid out by ``row_id``, so the forest depends on neither their order nor the cluster.
         """
-        tasks = max(2, math.ceil(rows.count() / _ROWS_PER_TASK))
-        ordered = _with_inputs(rows, space).repartition(tasks, row_id).sortWithinPartitions(row_id)
-        training = materialize(ordered.select("_inputs", column(label).alias("label", metadata=_TWO_CLASSES)))
-
-        def fit_part(first_tree: int) -> RandomForestClassificationModel:
-            return RandomForestClassifier(
-                featuresCol="_inputs",
-                rawPredictionCol="_votes",
-                probabilityCol="",
-                predictionCol="",
-                numTrees=min(PART_TREES, params.trees - first_tree),
-                maxDepth=params.depth,
-                maxBins=max_bins,
-                impurity=params.impurity,
-                bootstrap=params.bootstrap,
-                featureSubsetStrategy=str(params.split_features or "all"),
-                minInstancesPerNode=params.min_rows_per_leaf,
-                # MLlib seeds a partition's sample with the seed plus its number.
-                seed=params.seed + first_tree * tasks,
-            ).fit(training)
-
-        return cls(space, tuple(map_concurrently(rows.sparkSession, fit_part, range(0, params.trees, PART_TREES))))
-
-    @property
-    def trees(self) -> int:
-        return sum(part.getNumTrees for part in self.parts)
+        spark, tasks = rows.sparkSession, math.ceil(rows.count() / _ROWS_PER_TASK)
+        if not tasks:
+            raise ValueError("No rows to train on.")
+        inputs = F.col("_inputs").alias("features", metadata={"ml_attr": {"num_attrs": len(space.features)}})
+        narrow = with_finite_vectors(rows, space, "_inputs").select(
+            column(row_id).alias("id"), column(label).alias("label"), inputs
+        )
+        training = materialize(narrow.repartition(tasks, "id").sortWithinPartitions("id"))
+        # In single precision, because the last digit of an imputed mean may differ from run to run.
+        content = training.withColumn("features", vector_to_array("features", "float32"))
+        recipe = fingerprint(content, replace(params, trees=0, min_rows_to_split=0), max_bins)
+        folder = child(shared_folder(spark), "forests", recipe)
+
+        def part(first_tree: int) -> DataFrame:
+            # MLlib seeds a partition's sample with the seed plus its number.
+            size, seed = min(PART_TREES, params.trees - first_tree), params.seed + first_tree * tasks
+            own = replace(params, trees=size, seed=seed)
+            nodes = read_nodes(spark, _stored_part(training, own, max_bins, folder))
+            return nodes.withColumns({"tree": F.col("tree") + first_tree, "part": F.lit(first_tree)})
+
+        parts = map_concurrently(spark, part, range(0, params.trees, PART_TREES), PARTS_AT_ONCE)
+        return cls(space, stack(parts), params.trees).splitting_from(params.min_rows_to_split)
+
+    def splitting_from(self, min_rows: int) -> DeepForest:
+        """The forest in which no node of fewer than ``min_rows`` is split. Growth is top-down, so nothing is refitted.
+
+        The nodes below such a one stay in ``nodes`` as leaves that cannot be reached.
+        """
+        split = ("feature", "left", "right", "threshold", "codes", "gain")
+        cut = self.nodes.withColumns({name: F.when(F.col("n") >= min_rows, F.col(name)) for name in split})
+        return replace(self, nodes=cut)
 
     def transform(self, rows: DataFrame, name: str = "probability", leaf: str | None = None) -> DataFrame:
         """Add the mean over the trees of the share of positives in the leaf reached.
 
-        ``leaf`` names a further column with the number of that leaf in the first tree.
+        ``leaf`` names a further column with the number of that leaf in the first tree. A forest of more than
+        :data:`PASS_NODES` takes several passes over the rows, of which only a row's number and votes are kept.
         """
-        scored, carried = _with_inputs(rows, self.space).withColumn(name, F.lit(0.0)), 0
+        ship_library(rows.sparkSession)
+        context, scored = rows.sparkSession.sparkContext, with_finite_vectors(rows, self.space, "_inputs")
         if leaf:
-            routed = self.parts[0].copy().setLeafCol("_leaves").transform(scored)
-            scored = routed.withColumn(leaf, vector_to_array("_leaves")[0].cast("long")).drop("_votes", "_leaves")
-        for part in self.parts:
-            if carried > PASS_NODES:
-                scored, carried = materialize(scored), 0
-            scored = part.transform(scored).withColumn(name, F.col(name) + vector_to_array("_votes")[1]).drop("_votes")
-            carried += part.totalNumNodes
-        return scored.withColumn(name, F.least(F.col(name) / self.trees, F.lit(1.0))).drop("_inputs")
+            first = context.broadcast(LoadedTrees.of(self.nodes.where("part = 0 AND tree = 0")))
+            scored = scored.withColumn(leaf, _walk(first, lambda tree, inputs: tree.leaves(inputs)[0], "long"))
+        if len(passes := list(self._passes())) == 1:
+            votes = _walk(context.broadcast(LoadedTrees.of(self.nodes)), LoadedTrees.votes, "double")
+        else:
+            scored, tallies = materialize(scored.withColumn("_row", F.monotonically_increasing_id())), []
+            for number, nodes in enumerate(passes):
+                trees = context.broadcast(LoadedTrees.of(nodes))
+                tally = F.struct(F.lit(number).alias("pass"), _walk(trees, LoadedTrees.votes, "double").alias("votes"))
+                tallies.append(materialize(scored.select("_row", tally.alias("tally"))))
+                trees.destroy()
+            in_order = stack(tallies).groupBy("_row").agg(F.sort_array(F.collect_list("tally")).alias("_tallies"))
+            scored = scored.join(in_order, "_row")
+            votes = F.aggregate("_tallies.votes", F.lit(0.0), lambda total, more: total + more)
+        return scored.withColumn(name, F.least(votes / self.trees, F.lit(1.0))).drop("_inputs", "_row", "_tallies")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the fall in impurity, averaged over the trees."""
-        shares = sum(part.featureImportances.toArray() * part.getNumTrees for part in self.parts)
-        return dict(zip(self.space.names, (shares / (shares.sum() or 1)).tolist(), strict=True))
+        gains = self.nodes.where("gain > 0").groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
+        of_tree = gains.selectExpr("feature", "gain / sum(gain) OVER (PARTITION BY tree) AS share")
+        shares = dict(of_tree.groupBy("feature").agg(F.sum("share")).collect())
+        total = math.fsum(shares.values()) or 1
+        return {name: shares.get(place, 0.0) / total for place, name in enumerate(self.space.names)}
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the parts in MLlib's format, and the layout beside them."""
-        for number, part in enumerate(self.parts):
-            part.write().overwrite().save(own_output(spark, folder, f"forest_part_{number}"))
-        write_document(spark, {"space": self.space.to_dict(), "parts": len(self.parts)}, folder, "forest")
+        """Write the nodes as one table under ``folder``, and the layout beside it."""
+        write_table(self.nodes, folder, _NODES)
+        write_document(spark, {"space": self.space.to_dict(), "trees": self.trees}, folder, _LAYOUT)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DeepForest:
-        """Read what :meth:`save` wrote."""
-        saved = read_document(spark, folder, "forest")
-        locations = [child(folder, f"forest_part_{number}") for number in range(saved["parts"])]
-        return cls(FeatureSpace.from_dict(saved["space"]), tuple(map(RandomForestClassificationModel.load, locations)))
+        """Open what :meth:`save` wrote. No tree is read until it is needed."""
+        saved = read_document(spark, folder, _LAYOUT)
+        return cls(FeatureSpace.from_dict(saved["space"]), spark.read.parquet(child(folder, _NODES)), saved["trees"])
+
+    def _passes(self) -> Iterator[DataFrame]:
+        parts, carried = [], 0
+        for part, nodes in sorted(self.nodes.groupBy("part").count().collect()):
+            if parts and carried + nodes > PASS_NODES:
+                yield self.nodes.where(F.col("part").isin(parts))
+                parts, carried = [], 0
+            parts, carried = [*parts, part], carried + nodes
+        yield self.nodes.where(F.col("part").isin(parts))
 
 
 def shallow_forests(blocks: Blocks, params: ForestParams) -> list[TreeEnsemble]:
@@ -146,16 +185,17 @@ def shallow_forests(blocks: Blocks, params: ForestParams) -> list[TreeEnsemble]:
         params.depth,
         min_child_weight=params.min_rows_per_leaf,
         split_features=params.split_features,
+        min_split_weight=params.min_rows_to_split,
     )
-    saplings = []
+    saplings, weigh = [], partial(_resample, params.bootstrap)
     for split, number in product(range(len(blocks.splits)), range(params.trees)):
         seed = (params.seed, number, split)
-        saplings.append(Sapling(Grower(blocks.candidates, rules, np.random.default_rng(seed)), split, seed))
+        saplings.append(Sapling(Grower(blocks.candidates, rules, np.random.default_rng(seed)), split, seed, weigh))
     widest_level = min(blocks.candidates.nodes_per_pass, 2 ** (params.depth - 1))
     batch = max(1, MAX_PASS_ENTRIES // (widest_level * blocks.candidates.offsets[-1]))
     with Margins(blocks) as margins:
         for start in range(0, len(saplings), batch):
-            margins.grow(saplings[start : start + batch], partial(_resample, params.bootstrap))
+            margins.grow(saplings[start : start + batch])
     trees = [grower.tree.with_values(grower.tree.nodes["value"] / params.trees) for grower, _, _ in saplings]
     return [
         TreeEnsemble(blocks.space, tuple(trees[start : start + params.trees]))
@@ -171,10 +211,43 @@ def _resample(bootstrap: bool, sums: np.ndarray, margins: np.ndarray, rng: np.ra
     return positives + 1j * (positives + rng.poisson(sums.imag - sums.real))
 
 
-def _with_inputs(rows: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Add the vector ``_inputs``, in which every number is finite."""
-    numbers = space.field_names(NUMBER)
-    bounded = {name: F.least(F.greatest(column(name), F.lit(-_HUGE)), F.lit(_HUGE)) for name in numbers}
-    filled = {name: F.when(nan_to_null(column(name)).isNull(), -2 * _HUGE).otherwise(bounded[name]) for name in numbers}
+def with_finite_vectors(rows: DataFrame, space: FeatureSpace, name: str) -> DataFrame:
+    """Add a feature vector for MLlib's trees, in which infinity is a huge number and a gap lies below all others."""
+    filled = {field: _finite(nan_to_null(column(field).cast("double"))) for field in space.field_names(NUMBER)}
     staged = rows.withColumns({"_row": F.struct("*"), **filled})
-    return with_vectors(staged, space, "_inputs").select("_row.*", "_inputs")
+    return with_vectors(staged, space, name).select("_row.*", name)
+
+
+def _finite(number: Column) -> Column:
+    return F.when(number.isNull(), -2 * _HUGE).otherwise(F.least(F.greatest(number, F.lit(-_HUGE)), F.lit(_HUGE)))
+
+
+def _stored_part(training: DataFrame, params: ForestParams, max_bins: int, folder: str) -> str:
+    """The location of a forest of a few trees in ``folder``. It is fitted unless an earlier run completed it."""
+    spark, name = training.sparkSession, f"seed-{params.seed}-trees-{params.trees}"
+    if completed := matching_paths(spark, child(folder, f"{name}-*", _FITTED)):
+        return completed[0].removesuffix(f"/{_FITTED}")
+    location = child(folder, f"{name}-{uuid.uuid4().hex}")
+    learner = UnprunedForestClassifier(
+        numTrees=params.trees,
+        maxDepth=params.depth,
+        maxBins=max_bins,
+        impurity=params.impurity,
+        bootstrap=params.bootstrap,
+        featureSubsetStrategy=str(params.split_features or "all"),
+        minInstancesPerNode=params.min_rows_per_leaf,
+        seed=params.seed,
+        # Without this, every task of every level would be sent all trees so far.
+        cacheNodeIds=True,
+    )
+    with _FITTING:
+        learner.fit(training).save(location)
+    write_new_file(spark, child(location, _FITTED), b"")
+    return location
+
+
+def _walk(trees: Broadcast, result: Callable[[LoadedTrees, np.ndarray], np.ndarray], data_type: str) -> Column:
+    def run(vectors: pa.Array) -> pa.Array:
+        return pa.array(result(trees.value, vectors.flatten().to_numpy().reshape(len(vectors), -1)))
+
+    return F.arrow_udf(run, data_type)(vector_to_array("_inputs"))

@@ -75,6 +75,7 @@ class GrowthRules:
     min_gain: float = 0.0
     feature_share: float = 1.0
     split_features: int | str | None = None
+    min_split_weight: float = 0.0
 
 
 def features_tried(split_features: int | str | None, available: int) -> int:
@@ -164,7 +165,7 @@ class Grower:
             return
         level = self._waiting.pop()
         depth, nodes = level.depth, level.nodes
-        is_open = self.sums[nodes].imag >= 2 * self.rules.min_child_weight
+        is_open = self.sums[nodes].imag >= max(2 * self.rules.min_child_weight, self.rules.min_split_weight)
         if not (is_open.any() and len(self._allowed)):
             return
         histograms = level.histograms(result.histograms, NOISE * self.sums.imag.sum())

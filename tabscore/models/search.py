@@ -7,34 +7,24 @@ import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
-from statistics import NormalDist, fmean
-from typing import Any, NamedTuple
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tabscore.models.trials import Candidate, Trial, TrialLog
 from tabscore.operators.reshaping import small_table
 from tabscore.session import map_concurrently
 
-Candidate = dict[str, Any]
 Grid = Mapping[str, Sequence]
+# Gives a candidate's scores by fold, or its whole trial.
+Objective = Callable[[Candidate], list[float] | Trial]
 
 # The surrogate's length scale on the unit cube, its noise relative to the scores' variance, and the
 # number of random points from which the next trial is picked.
 _LENGTH_SCALE, _NOISE, _OPTIONS = 0.5, 0.01, 1000
 
 
-class Trial(NamedTuple):
-    """One set of parameters and its score in each fold; higher is better."""
-
-    candidate: Candidate
-    fold_scores: list[float]
-
-    @property
-    def mean(self) -> float:
-        return fmean(self.fold_scores)
-
-
 @dataclass(frozen=True)
 class Range:
     """The values from ``low`` to ``high``: integers if both ends are, and optionally on a log scale."""
@@ -43,11 +33,14 @@ class Range:
     high: float
     log: bool = False
 
+    @property
+    def sql_type(self) -> str:
+        return "int" if isinstance(self.low, int) and isinstance(self.high, int) and not self.log else "double"
+
     def draw(self, rng: random.Random) -> float:
         if self.log:
             return min(self.low * (self.high / self.low) ** rng.random(), self.high)
-        integral = isinstance(self.low, int) and isinstance(self.high, int)
-        return rng.randint(self.low, self.high) if integral else rng.uniform(self.low, self.high)
+        return rng.randint(self.low, self.high) if self.sql_type == "int" else rng.uniform(self.low, self.high)
 
     def place(self, value: float) -> float:
         """Where ``value`` lies in the range, from 0 to 1."""
@@ -81,25 +74,29 @@ def random_candidates(grid: Grid, count: int, seed: int) -> list[Candidate]:
 
 
 def run_trials(
-    spark: SparkSession, candidates: Sequence[Candidate], evaluate: Callable[[Candidate], list[float]]
+    spark: SparkSession, candidates: Sequence[Candidate], evaluate: Objective, log: TrialLog | None = None
 ) -> list[Trial]:
-    """Evaluate independent candidates, several at a time."""
-    return list(map_concurrently(spark, lambda candidate: Trial(candidate, evaluate(candidate)), candidates))
+    """Evaluate independent candidates, several at a time. Those that a ``log`` holds are not fitted again."""
+    return list(map_concurrently(spark, lambda turn: _try(*turn, evaluate, log), enumerate(candidates, start=1)))
 
 
 def guided_search(
     spark: SparkSession,
     ranges: Mapping[str, Range],
-    evaluate: Callable[[Candidate], list[float]],
+    evaluate: Objective,
     random_trials: int,
     guided_trials: int,
     seed: int,
     constrain: Callable[[Candidate], Candidate] = dict,
+    log: TrialLog | None = None,
 ) -> list[Trial]:
     """Try random points, then one by one the point with the highest expected improvement.
 
     The expectation comes from a Gaussian process on the scores so far (Snoek, Larochelle and Adams,
     2012). ``constrain`` moves a drawn point to the nearest allowed one.
+
+    Every trial goes into the ``log`` as it ends. Each choice follows from the seed and the scores before it, so a
+    search that is started again retraces the stored trials without fitting, and goes on as if never stopped.
     """
     rng = random.Random(seed)
 
@@ -109,13 +106,13 @@ def guided_search(
     def places(candidates: Sequence[Candidate]) -> np.ndarray:
         return np.array([[span.place(candidate[name]) for name, span in ranges.items()] for candidate in candidates])
 
-    trials = run_trials(spark, draw(random_trials), evaluate)
+    trials = run_trials(spark, draw(random_trials), evaluate, log)
     for _ in range(guided_trials):
         tried = [trial.candidate for trial in trials]
         options = [candidate for candidate in draw(_OPTIONS) if candidate not in tried] or tried
         scores = np.nan_to_num([trial.mean for trial in trials])
         chosen = options[first_best(_expected_improvement(places(tried), scores, places(options)))]
-        trials.append(Trial(chosen, evaluate(chosen)))
+        trials.append(_try(len(trials) + 1, chosen, evaluate, log))
     return trials
 
 
@@ -142,6 +139,14 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial], number: str) -> Da
     return small_table(spark, rows, ", ".join([*columns, scores]))
 
 
+def _try(number: int, candidate: Candidate, evaluate: Objective, log: TrialLog | None) -> Trial:
+    outcome = (log and log.find(candidate)) or evaluate(candidate)
+    trial = outcome if isinstance(outcome, Trial) else Trial(candidate, outcome)
+    if log:
+        log.append(number, trial)
+    return trial
+
+
 def _expected_improvement(tried: np.ndarray, scores: np.ndarray, options: np.ndarray) -> np.ndarray:
     def similarity(points: np.ndarray) -> np.ndarray:
         distance = math.sqrt(5) * np.linalg.norm(points[:, None] - tried, axis=2) / _LENGTH_SCALE

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import product
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.functions.names import column
+from tabscore.functions.numeric import to_class
 from tabscore.models.adaboost import adaboost
 from tabscore.models.blocks import Blocks
 from tabscore.models.boosting import BoostParams, boost
+from tabscore.models.features import CATEGORY, FLAGS, NUMBER, FeatureSpace
 from tabscore.models.forests import DeepForest, ForestParams
 from tabscore.models.leaves import leaf_counts, leaf_value_counts
 from tabscore.models.linear import rows_with_leaves
 from tabscore.models.patterns import Patterns, Split, fold_splits
 from tabscore.models.search import first_best
-from tabscore.operators import feature_tables, metrics, selection
-from tabscore.operators.reshaping import small_table, stack_named
+from tabscore.operators import feature_tables, selection
+from tabscore.operators.fingerprints import fingerprint
+from tabscore.operators.reshaping import small_table, stack, stack_named
 from tabscore.session import map_concurrently, run_concurrently
-from tabscore.storage import materialize
+from tabscore.sources.sinks import read_document, write_document
+from tabscore.storage import child, is_complete, materialize, shared_folder
 
 
 @dataclass(frozen=True)
@@ -34,18 +39,31 @@ class Selection:
 
 @dataclass(frozen=True)
 class Panel:
-    """The three models whose importances choose features, each with the settings that it picks from."""
+    """The three models whose importances choose features, each with the settings that it picks from.
+
+    A forest's setting is the fewest rows that a node needs to be split.
+    """
 
     forest: ForestParams = ForestParams(trees=500, depth=20)
-    forest_leaf_sizes: Sequence[int] = (1, 2)
+    forest_split_sizes: Sequence[int] = (2, 3)
     adaboost_rules: int = 500
     adaboost_rates: Sequence[float] = (0.5, 0.6)
     extra_trees: ForestParams = ForestParams(trees=500, depth=15, bootstrap=False)
-    extra_trees_leaf_sizes: Sequence[int] = (1, 2)
+    extra_trees_split_sizes: Sequence[int] = (3, 4)
     folds: int = 10
     top: int = selection.TOP_FEATURES
 
 
+def field_counts(rows: DataFrame, space: FeatureSpace, label: str, train: str) -> DataFrame:
+    """Value counts, where ``train`` holds, of all features but the leaf flags. A category counts by ordinal code."""
+    counters = {
+        NUMBER: lambda names: feature_tables.numeric_counts(rows.where(train), names, label),
+        FLAGS: lambda names: feature_tables.one_hot_counts(rows, names, label, F.expr(train)),
+        CATEGORY: lambda names: feature_tables.ordinal_counts(rows, names, label, F.expr(train)),
+    }
+    return stack(count(space.field_names(kind)) for kind, count in counters.items() if space.field_names(kind))
+
+
 def select_combined(patterns: Patterns, base_counts: DataFrame, train: str, params: BoostParams) -> Selection:
     """Keep the features that pass the IV or KS test, or that a model boosted on all of them splits on.
 
@@ -71,7 +89,8 @@ def select_by_panel(patterns: Patterns, row_id: str, train: str, panel: Panel, m
     """Tune a forest, AdaBoost and an unbagged forest, and chain their lists of most important features.
 
     Each model takes the setting with the best cross-validated accuracy, and is refitted on all training rows.
-    The column ``fold`` must deal those into ``panel.folds`` folds.
+    The column ``fold`` must deal those into ``panel.folds`` folds. Like the parts of a forest, each model's verdict
+    is kept in shared storage under a fingerprint of its input, and is not worked out a second time.
     """
     spark, label, splits = patterns.spark, patterns.target, [*fold_splits(panel.folds, train), Split(train)]
     inputs = materialize(rows_with_leaves(patterns).where(train))
@@ -79,16 +98,16 @@ def select_by_panel(patterns: Patterns, row_id: str, train: str, panel: Panel, m
     def fit_forest(params: ForestParams, rows: DataFrame) -> DeepForest:
         return DeepForest.fit(rows, patterns.space, label, row_id, params, max_bins)
 
-    def fold_accuracy(trial: tuple[ForestParams, Split]) -> float:
-        params, split = trial
-        scored = fit_forest(params, inputs.where(split.train)).transform(inputs.where(split.test))
-        return sum(row.accuracy for row in metrics.accuracy(scored, [], "probability", label).dropna().collect())
+    def fold_accuracies(params: ForestParams, sizes: Sequence[int], split: Split) -> list[float]:
+        forest = fit_forest(params, inputs.where(split.train))
+        scored = (forest.splitting_from(size).transform(inputs.where(split.test)) for size in sizes)
+        is_right = (to_class(F.col("probability")) == column(label)).cast("int")
+        return [rows.agg(F.avg(is_right)).first()[0] or 0.0 for rows in scored]
 
-    def tune_forest(base: ForestParams, leaf_sizes: Sequence[int]) -> tuple[float, dict[str, float]]:
-        settings = [replace(base, min_rows_per_leaf=size) for size in leaf_sizes]
-        scores = list(map_concurrently(spark, fold_accuracy, product(settings, splits[:-1])))
-        best = first_best([fmean(scores[start : start + panel.folds]) for start in range(0, len(scores), panel.folds)])
-        return leaf_sizes[best], fit_forest(settings[best], inputs).importances()
+    def tune_forest(params: ForestParams, sizes: Sequence[int]) -> tuple[float, dict[str, float]]:
+        by_fold = map_concurrently(spark, partial(fold_accuracies, params, sizes), splits[:-1], 2)
+        best = sizes[first_best([fmean(scores) for scores in zip(*by_fold, strict=True)])]
+        return best, fit_forest(params, inputs).splitting_from(best).importances()
 
     def tune_adaboost() -> tuple[float, dict[str, float]]:
         rates = panel.adaboost_rates
@@ -98,12 +117,20 @@ def select_by_panel(patterns: Patterns, row_id: str, train: str, panel: Panel, m
         best = first_best([fmean(fit.score.accuracy for fit in own if fit.score.n) for own in by_rate])
         return rates[best], by_rate[best][-1].importances()
 
-    tuned = run_concurrently(
-        spark,
-        lambda: tune_forest(panel.forest, panel.forest_leaf_sizes),
+    tuners = [
+        partial(tune_forest, panel.forest, panel.forest_split_sizes),
         tune_adaboost,
-        lambda: tune_forest(panel.extra_trees, panel.extra_trees_leaf_sizes),
-    )
+        partial(tune_forest, panel.extra_trees, panel.extra_trees_split_sizes),
+    ]
+    used = inputs.select(*map(column, [row_id, label, "fold", *(field.name for field in patterns.space.fields)]))
+    folder = child(shared_folder(spark), "panels", fingerprint(used, patterns.space.to_dict(), panel, max_bins))
+
+    def verdict(model: str, tune: Callable[[], tuple]) -> list:
+        if not is_complete(spark, child(folder, model)):
+            write_document(spark, {"verdict": tune()}, folder, model)
+        return read_document(spark, folder, model)["verdict"]
+
+    tuned = map_concurrently(spark, lambda turn: verdict(*turn), zip(selection.SELECTION_MODELS, tuners, strict=True))
     rows = [
         (model, feature, float(setting), importance)
         for model, (setting, importances) in zip(selection.SELECTION_MODELS, tuned, strict=True)

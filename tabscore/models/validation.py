@@ -61,7 +61,7 @@ class _Tally(NamedTuple):
 
 
 def staged_scores(blocks: Blocks, models: Sequence[TreeEnsemble], stages: int = 1) -> list[list[Score]]:
-    """For each of the last ``stages`` tree counts, oldest first, the score of every split's classifier."""
+    """For the last ``stages`` tree counts, oldest first, the scores of classifiers that take the splits in turn."""
     tallies = blocks.rdd.flatMap(partial(_tallies, models, stages, blocks.count))
     totals = defaultdict(partial(np.zeros, 4))
     for key, counts in tallies.reduceByKey(_Tally.merge, blocks.count).map(_count).collect():
@@ -77,17 +77,18 @@ def staged_errors(blocks: Blocks, models: Sequence[TreeEnsemble], stages: int =
 
 
 def _staged_predictions(models: Sequence[TreeEnsemble], stages: int, block: Block) -> Iterator[tuple]:
-    """Stage, split, and the predictions and sums of the block's test patterns.
+    """Stage, model, and the predictions and sums of the block's test patterns.
 
     The trees are added in order, as in scoring, so that patterns which reach the same leaves tie exactly.
     """
-    for split, model in enumerate(models):
-        tested, early = np.flatnonzero(block.test[split]), len(model.trees) - stages + 1
+    for number, model in enumerate(models):
+        sums = block.test[number % len(block.test)]
+        tested, early = np.flatnonzero(sums), len(model.trees) - stages + 1
         codes, margins = block.codes[tested], np.full(len(tested), model.start)
         for stage, trees in enumerate([model.trees[:early], *zip(model.trees[early:])]):
             for tree in trees:
                 margins = margins + tree.predict(codes)
-            yield stage, split, to_prediction(margins, model.logit_scale), block.test[split, tested]
+            yield stage, number, to_prediction(margins, model.logit_scale), sums[tested]
 
 
 def _tallies(models: Sequence[TreeEnsemble], stages: int, shards: int, block: Block) -> Iterator[tuple[tuple, _Tally]]:

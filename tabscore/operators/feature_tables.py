@@ -16,6 +16,7 @@ from tabscore.functions.information import feature_information
 from tabscore.functions.missing import MISSING_MARKER, present
 from tabscore.functions.names import column, constant
 from tabscore.operators.binning import DEFAULT_BINS, StrideCuts, bin_number, cumulate, fit_bins
+from tabscore.operators.encoding import ordinal_code_counts
 from tabscore.operators.joins import as_lookup
 from tabscore.operators.reshaping import small_table, stack, to_long
 
@@ -64,6 +65,16 @@ def one_hot_counts(rows: DataFrame, columns: Sequence[str], label: str, counted:
     return flag_counts(set_counts, *marked.agg(*tallies).first())
 
 
+def ordinal_counts(rows: DataFrame, columns: Sequence[str], label: str, counted: Column) -> DataFrame:
+    """Value counts, over the labelled rows where ``counted`` holds, of the ordinal codes that all ``rows`` give."""
+    return (
+        ordinal_code_counts(rows.withColumn("_outcome", F.when(counted, column(label))), columns, ["_outcome"])
+        .where("_outcome IS NOT NULL")
+        .groupBy("feature", "value")
+        .agg(F.sum("n").alias("n"), F.expr("sum(if(_outcome = 1, n, 0)) AS positives"))
+    )
+
+
 def numeric_bins(counts: DataFrame, groups: Sequence[str] = FEATURE, bins: int = DEFAULT_BINS) -> DataFrame:
     """One row per feature and equal-frequency bin, with its bounds, class counts, KS and IV."""
     missing_bin = """struct(

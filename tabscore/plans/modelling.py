@@ -59,7 +59,7 @@ class Settings:
         trees=40, depth=5, rate=0.09, min_split_gain=0.01, row_share=0.8, feature_share=0.8
     )
     categorical: BoostParams = BoostParams(
-        trees=100, depth=2, leaves=3, rate=0.182191218, min_child_weight=2.0, row_share=0.7, seed=88
+        trees=100, depth=2, leaves=3, rate=0.182191218, min_child_weight=2.0, row_share=0.7, seed=88, trees_per_sample=2
     )
     ks_cutoff: BoostParams = BoostParams(trees=800, depth=3, rate=0.3)
     panel: Panel = Panel()

@@ -178,7 +178,7 @@ def run_log(spark: SparkSession, folder: str) -> RunLog:
 
 
 def log_entry(params: BoostParams, training_accuracy: float, holdout_accuracy: float | None) -> dict[str, object]:
-    """A boosting run under the run log's column names. Rows are sampled anew for every tree."""
+    """A boosting run under the run log's column names."""
     return {
         "learning_rate": params.rate,
         "max_depth": params.depth,
@@ -186,7 +186,7 @@ def log_entry(params: BoostParams, training_accuracy: float, holdout_accuracy: f
         "min_child_weight": params.min_child_weight,
         "subsample": params.row_share,
         "colsample_bytree": params.feature_share,
-        "bagging_freq": 1,
+        "bagging_freq": params.trees_per_sample,
         "num_boost_round": params.trees,
         "train_acc": training_accuracy,
         "test_acc": holdout_accuracy,

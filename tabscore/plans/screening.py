@@ -156,13 +156,7 @@ def one_hot_counts(features: DataFrame, numbers: Sequence[str], flagged: Sequenc
 
 def categorical_counts(features: DataFrame, trains: Column) -> DataFrame:
     """Like :func:`one_hot_counts` for the categorical features, each text standing for its ordinal code."""
-    outcomes = features.withColumn(LABEL, F.when(trains, F.col(LABEL)))
-    texts = (
-        ordinal_code_counts(outcomes, passengers.CATEGORIES, [LABEL])
-        .where(F.col(LABEL).isNotNull())
-        .groupBy("feature", "value")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col(LABEL)).alias("positives"))
-    )
+    texts = feature_tables.ordinal_counts(features, passengers.CATEGORIES, LABEL, trains)
     return stack([feature_tables.numeric_counts(features.where(trains), passengers.CATEGORICAL_NUMBERS, LABEL), texts])
 
 

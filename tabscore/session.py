@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -24,11 +25,15 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Between the JVM and Python, these sockets answer faster than TCP does, which counts for many short jobs. They are
+# not the default on a cluster, whose working folders can have longer paths than a socket may.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also runs in any other session."""
-    builder = SparkSession.builder.appName("tabscore").config(map={**SESSION_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tabscore").config(map={**SESSION_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
 import uuid
 import zipfile
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -35,3 +37,13 @@ def ship_library(spark: SparkSession) -> None:
         (full_uri,) = matching_paths(spark, location)
         context.addPyFile(full_uri)
         _shipped_to.add(context.applicationId)
+
+
+@cache
+def settle_worker() -> None:
+    """Take the modules that this worker has loaded out of garbage collection.
+
+    A worker collects after every task, and walking NumPy, pandas and Arrow takes longer than a short task does.
+    """
+    gc.collect()
+    gc.freeze()
