@@ -7,14 +7,18 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabscore.models.expressions import margin
 from tabscore.models.features import FeatureSpace
 from tabscore.models.patterns import from_codes
 from tabscore.models.trees import NODE, Tree
 from tabscore.operators.reshaping import small_table
 from tabscore.sources.sinks import read_document, write_document
 from tabscore.storage import child, is_complete
-from tabscore.workers import ship_library
+
+# Spark takes seconds to plan an expression of this many splits, and sends it along with every task.
+MAX_COMPILED_SPLITS = 3_000
 
 _SAVED_AS = "model"
 
@@ -40,12 +44,17 @@ class TreeEnsemble:
         return to_prediction(margins, self.logit_scale)
 
     def prediction(self) -> Column:
-        """The prediction for rows that have their ``codes``."""
-        return from_codes(self.space, self.predict, "double")
+        """The prediction for rows that have their ``codes``, as a column expression that runs in the JVM.
+
+        A model with more than :data:`MAX_COMPILED_SPLITS` is applied to Arrow batches instead.
+        """
+        if sum(len(tree.splits()) for tree in self.trees) > MAX_COMPILED_SPLITS:
+            return from_codes(self.space, self.predict, "double")
+        total = margin(self.space, self.trees, self.start)
+        return total if self.logit_scale is None else 0.5 + 0.5 * F.tanh(total * (self.logit_scale / 2))
 
     def transform(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Code and score new rows, or a stream of them. Each row is scored on its own, without a shuffle."""
-        ship_library(rows.sparkSession)
         return rows.withColumn("codes", self.space.codes()).withColumn(name, self.prediction()).drop("codes")
 
     def importance(self, spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ cost no more than the few columns they come from.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -29,6 +30,8 @@ from tabscore.session import run_concurrently
 NUMBER, FLAGS, CATEGORY = "number", "flags", "category"
 # As in MLlib. More bins give finer splits but leave more distinct patterns to train on.
 MAX_BINS = 32
+# What a category's code 0 is called among its levels.
+NO_LEVEL = "(missing or unseen)"
 
 
 class Field(NamedTuple):
@@ -128,10 +131,15 @@ class FeatureSpace:
         leaves = [np.searchsorted(tree.leaves(), tree.route(codes)).astype(np.int16) + 1 for tree in self.leaf_trees]
         return np.column_stack([codes, *leaves])
 
-    def leaf_flags(self, codes: np.ndarray) -> np.ndarray:
-        """The numbers of the leaf flags that each row of expanded codes sets, in tree order."""
-        sizes = np.array(self.widths[len(self.fields) :]) - 1
-        return (codes[:, len(self.fields) :] - 1 + np.cumsum(sizes) - sizes).astype(np.int32)
+    def attributes(self) -> dict:
+        """The column metadata by which MLlib knows a vector's features by name, and a category's levels by code."""
+        kinds = defaultdict(list)
+        for place, (name, source, level) in enumerate(self.features):
+            if level or self.fields[source].kind == NUMBER:
+                kinds["binary" if level else "numeric"].append({"idx": place, "name": name})
+            else:
+                kinds["nominal"].append({"idx": place, "name": name, "vals": [NO_LEVEL, *self.fields[source].values]})
+        return {"ml_attr": {"attrs": kinds, "num_attrs": len(self.features)}}
 
     def with_leaves(self, trees: Sequence[Tree]) -> FeatureSpace:
         """Add a flag for every leaf of ``trees``, named ``f0``, ``f1`` and so on, tree after tree."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.models.boosting import BoostParams, boost
 from tabscore.models.ensembles import TreeEnsemble
+from tabscore.models.expressions import leaf_numbers
 from tabscore.models.features import FeatureSpace
-from tabscore.models.patterns import Patterns, from_codes
+from tabscore.models.patterns import Patterns
 from tabscore.operators.feature_tables import flag_counts
 
 LEAF_PARAMS = BoostParams(trees=50, depth=3, rate=0.1, row_share=0.8, feature_share=0.8, seed=2019)
@@ -24,11 +25,6 @@ def with_leaf_flags(patterns: Patterns, train: str, params: BoostParams = LEAF_P
     return patterns.with_space(leaf_space(boost(patterns, params, train)))
 
 
-def leaf_numbers(space: FeatureSpace) -> Column:
-    """The numbers of the flags that a coded row sets, one per tree."""
-    return from_codes(space, space.leaf_flags, "array<int>")
-
-
 def leaf_counts(patterns: Patterns, train: str) -> DataFrame:
     """``(feature, tree, n, positives)`` of the rows that meet ``train`` and set each leaf flag."""
     return (

@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.missing import nan_to_null
 from tabscore.functions.names import column, constant
+from tabscore.models.expressions import leaf_numbers
 from tabscore.models.features import FLAGS, NUMBER, FeatureSpace, Field
-from tabscore.models.leaves import leaf_numbers
 from tabscore.models.patterns import Patterns
 from tabscore.operators.encoding import set_flags
 from tabscore.sources.sinks import read_document, write_document
@@ -25,7 +25,7 @@ from tabscore.storage import materialize
 # The inverse strength of the L1 penalty, and the iteration limit.
 DEFAULT_C, DEFAULT_ITERATIONS = 2, 100
 # Past this relative gain, hundreds of further passes only creep along the weights of very rare flags.
-_TOLERANCE = 1e-4
+TOLERANCE = 1e-4
 # Complete sets of flags are collinear. This penalty is just enough to make least squares unique.
 _RIDGE = 1e-6
 # Log-odds that stand in for the infinite intercept of a training set with one class.
@@ -89,7 +89,10 @@ def rows_with_leaves(patterns: Patterns) -> DataFrame:
 
 
 def with_vectors(rows: DataFrame, space: FeatureSpace, name: str = "features") -> DataFrame:
-    """Add a sparse vector of the space's features in their order: numbers as they are, NaN for a gap."""
+    """Add a sparse vector of the space's features in their order: numbers as they are, NaN for a gap.
+
+    The features' names and the categories' levels travel in its metadata, so MLlib's trees split those as sets.
+    """
     whole = [feature for feature in space.features if not feature.level]
     flags = [feature.name for feature in space.features if feature.level]
     inputs = {f"_input_{feature.column}": _as_number(space.fields[feature.column]) for feature in whole}
@@ -103,7 +106,7 @@ def with_vectors(rows: DataFrame, space: FeatureSpace, name: str = "features") -
     staged = VectorAssembler(inputCols=parts, outputCol="_vector", handleInvalid="keep").transform(staged)
     places = {feature: place for place, feature in enumerate([*(feature.name for feature in whole), *flags])}
     slicer = VectorSlicer(inputCol="_vector", outputCol=name, indices=[places[feature] for feature in space.names])
-    return slicer.transform(staged).select(*map(column, rows.columns), name)
+    return slicer.transform(staged).select(*map(column, rows.columns), name).withMetadata(name, space.attributes())
 
 
 class LogisticTrainer:
@@ -139,13 +142,18 @@ class LogisticTrainer:
             elasticNetParam=1.0,
             regParam=1 / (c * rows),
             maxIter=max_iterations,
-            tol=_TOLERANCE,
+            tol=TOLERANCE,
             standardization=False,
             family="binomial",
         )
         model = estimator.fit(training)
-        intercept = min(max(model.intercept, -_CERTAIN), _CERTAIN)
-        return LogisticModel(intercept, tuple(model.coefficients.toArray().tolist()), model.summary.totalIterations)
+        weights = tuple(model.coefficients.toArray().tolist())
+        return LogisticModel(finite_intercept(model), weights, model.summary.totalIterations)
+
+
+def finite_intercept(model: LogisticRegressionModel) -> float:
+    """The model's intercept, which MLlib makes infinite if all training rows are of one class."""
+    return min(max(model.intercept, -_CERTAIN), _CERTAIN)
 
 
 def with_logistic_probability(
