@@ -13,12 +13,14 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tabscore.plans import (
+    audits,
     classifiers,
     compact,
     deliveries,
     experiments,
     learned_features,
     own_tables,
+    pipelines,
     predictions,
     preparation,
     profiles,
@@ -26,6 +28,7 @@ from tabscore.plans import (
     scores,
     screening,
     streams,
+    table_searches,
     tuning,
 )
 from tabscore.session import build_session
@@ -41,8 +44,11 @@ JOB_MODULES = (
     tuning,
     predictions,
     rescoring,
+    pipelines,
+    audits,
     compact,
     own_tables,
+    table_searches,
     scores,
     experiments,
     streams,

@@ -90,6 +90,26 @@ def split_shared_amount(rows: DataFrame, amount: str, key: str, row_id: str) ->
     return counted.withColumn(amount, each).drop("_sharers")
 
 
+def count_amounts(rows: DataFrame, amount: str, key: str, name: str = "amounts") -> DataFrame:
+    """Each key that has an ``amount``, with the number of its rows that do."""
+    paid = rows.where(column(key).isNotNull() & column(amount).isNotNull())
+    return paid.groupBy(column(key)).agg(F.count("*").alias(name))
+
+
+def split_as_counted(rows: DataFrame, counts: DataFrame, amount: str, sharer: str, row_id: str) -> DataFrame:
+    """Divide ``amount`` by an earlier :func:`count_amounts`, or on a new key by its distinct sharers in ``rows``."""
+    key = counts.columns[0]
+    sharers = (
+        rows.where(column(key).isNotNull() & column(amount).isNotNull())
+        .groupBy(column(key))
+        .agg(F.count_distinct(column(sharer)).alias("_new"), F.count("*").alias("_rows"))
+        .join(counts.toDF(key, "_known"), key, "left")
+        .selectExpr(quoted(key), "_rows", "coalesce(_known, _new) AS _sharers")
+    )
+    joined = join_summary(rows, sharers, key, "_rows", [column(row_id)])
+    return joined.withColumn(amount, F.try_divide(column(amount), "_sharers")).select(*map(column, rows.columns))
+
+
 def repeated_key_rows(rows: DataFrame, key: str, row_id: str, name: str = "key_rows") -> DataFrame:
     """The rows whose key occurs more than once, with the number of its rows."""
     return with_key_count(rows, key, row_id, name).where(F.col(name).isNotNull())

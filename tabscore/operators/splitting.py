@@ -60,6 +60,12 @@ def random_holdout(rows: DataFrame, row_id: str, share: float = TRAIN_SHARE, see
     return rows.withColumn("role", role(training_rule(rows, shuffled(row_id, seed), share)))
 
 
+def ordered_folds(rows: DataFrame, order: Sequence[Column | str], strata: Sequence[str], folds: int) -> DataFrame:
+    """Add a ``fold`` from 0 that cuts each stratum, in ``order``, into stretches whose sizes differ by at most 1."""
+    numbered = with_position(rows, order, strata, "_place", "_rows")
+    return numbered.withColumn("fold", F.expr(f"CAST({folds} * (_place - 1) div _rows AS int)")).drop("_place", "_rows")
+
+
 def stratified_folds(
     rows: DataFrame, row_id: str, strata: Sequence[str], folds: Mapping[str, int], seed: int = DEFAULT_SEED
 ) -> DataFrame:

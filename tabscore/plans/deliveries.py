@@ -15,9 +15,10 @@ from tabscore.plans import passengers
 from tabscore.plans.passengers import ID, LABEL
 from tabscore.session import run_concurrently
 from tabscore.sources import csv_lines
+from tabscore.sources.csv_records import read_records
 from tabscore.sources.sinks import read_predictions, write_predictions, write_table
 from tabscore.sources.snapshots import KEPT, SnapshotTable
-from tabscore.sources.tables import PASSENGER_COLUMNS, Data, read_table
+from tabscore.sources.tables import PASSENGER_COLUMNS, SCHEMAS, Data, read_table
 from tabscore.storage import child, output_folder
 
 # Only training files carry the outcome.
@@ -61,6 +62,14 @@ def csv_infer_types(spark: SparkSession, data: Data) -> DataFrame:
     return csv_lines.infer_types(delivered_lines(spark, data), MANIFEST_LAYOUT)
 
 
+def csv_multiline_scan(
+    spark: SparkSession, data: str, output_dir: str | None = None, schema: str = SCHEMAS["passengers_train"]
+) -> DataFrame:
+    """Turn the one CSV file ``data``, whose quoted fields may hold line breaks, into a typed table."""
+    folder = output_folder(spark, output_dir, "csv_multiline_scan")
+    return write_table(read_records(spark, data, schema), folder, "records")
+
+
 def manifest_upsert(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Merge delivered new and corrected passengers into the stored table, the latest delivery winning.
 

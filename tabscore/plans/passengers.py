@@ -27,6 +27,7 @@ COUNTS = ("pclass", "sibsp", "parch", "family")
 BANDS = ("sibsp_class", "parch_class")
 TEXTS = ("embarked", "sex", "title", "sexpclass")
 CATEGORIES = ("cabin_letter", "cabin_number", *TEXTS)
+FILLED_BY_MODE, FILLED_BY_MEAN = ("embarked",), {"age": "title", "fare": "pclass"}
 
 BASE_FEATURES = ("pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "title", "sexpclass", "family")
 CATEGORICAL_FEATURES = (*BASE_FEATURES, "parch_sibsp_ratio", "adult", "cabin_letter", "cabin_number", "cabin_count")
@@ -109,7 +110,7 @@ def category_codes(passengers: DataFrame) -> DataFrame:
 
 def fit_fill_values(features: DataFrame) -> FillValues:
     """The commonest port, the mean age per title and the mean fare per class."""
-    return FillValues.fit(features, modes=["embarked"], means_by={"age": "title", "fare": "pclass"})
+    return FillValues.fit(features, FILLED_BY_MODE, FILLED_BY_MEAN)
 
 
 def with_bands(passengers: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def check_by_header(lines: DataFrame, layout: CsvLayout, titles: Mapping[str, st
     left out of the result. Under an invalid one, all lines of the file have the reason ``header``.
     """
     header = F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("line")
-    files = lines.groupBy("file_name").agg(header, F.count("*").alias("_lines")).withColumn("_pieces", _pieces())
+    files = lines.groupBy("file_name").agg(header, F.count("*").alias("_lines"))
+    files = files.withColumn("_pieces", split_fields(F.col("line")))
     is_valid, places = F.lit(True), []
     for name in layout.fields:
         times = F.array_size("_pieces") - F.array_size(F.array_remove("_pieces", titles[name]))
@@ -132,6 +133,12 @@ def infer_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+def split_fields(record: Column) -> Column:
+    """The fields of a record, with their inner quotes still doubled, or null if its quoting is not sound."""
+    pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_TEXT), 1)
+    return F.when(record.rlike(SOUND_LINE), pieces)
+
+
 def _split(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """:func:`_fields` in the order of the layout, below a header that is not read."""
     optional = list(layout.fields).index(layout.optional) if layout.optional else len(layout.fields)
@@ -154,16 +161,10 @@ def _fields(lines: DataFrame, is_header: str, width: str, places: Sequence[str])
         f"if(reason IS NULL AND get(_pieces, {place}) <> '', get(_pieces, {place}), NULL) AS _field_{number}"
         for number, place in enumerate(places)
     ]
-    judged = lines.select("*", _once(_pieces=_pieces())).selectExpr("*", reason)
+    judged = lines.select("*", _once(_pieces=split_fields(F.col("line")))).selectExpr("*", reason)
     return judged.selectExpr(*lines.columns, "reason", *texts)
 
 
-def _pieces() -> Column:
-    """The fields of ``line``, or null if its quoting is not sound."""
-    pieces = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD_TEXT), 1)
-    return F.when(F.col("line").rlike(SOUND_LINE), pieces)
-
-
 def _check_fields(split: DataFrame, layout: CsvLayout) -> DataFrame:
     """Turn the fields' texts into typed columns, and add the reasons that concern their values."""
     texts = {name: f"_field_{place}" for place, name in enumerate(layout.fields)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -74,7 +74,8 @@ def read_csv(spark: SparkSession, location: str, schema: str | None = None) -> D
 
     Columns are matched by name, in any order and regardless of case and underscores. The read fails if a
     column is missing or if the files' headers differ. Files that may hold bad lines, or each have their own
-    order, belong in :mod:`tabscore.sources.csv_lines`.
+    order, belong in :mod:`tabscore.sources.csv_lines`, and one with line breaks inside its fields in
+    :mod:`tabscore.sources.csv_records`.
     """
     if schema is None:
         return spark.read.options(**_STRICT_CSV, inferSchema="true").csv(location)
@@ -98,6 +99,14 @@ def stream_table(spark: SparkSession, data: Data, table: str, batch_bytes: int =
     return _by_header(spark, reader, pattern, SCHEMAS[table]) if _is_csv(location) else reader.parquet(pattern)
 
 
+def header_places(header: Sequence[str], names: Sequence[str], location: str) -> list[int]:
+    """Where a file's header has each of ``names``, regardless of case and underscores."""
+    keys = [_name_key(name) for name in header]
+    if unclear := [name for name in names if keys.count(_name_key(name)) != 1]:
+        raise ValueError(f"The header of {location} does not name {unclear} exactly once.")
+    return [keys.index(_name_key(name)) for name in names]
+
+
 def _by_header(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str, schema: str
 ) -> DataFrame:
@@ -105,12 +114,11 @@ def _by_header(
     lines = spark.read.text(location)
     declared, first = StructType.fromDDL(schema), lines.where("_metadata.file_block_start = 0").first()
     header = next(csv.reader([first.value])) if first else declared.names
-    keys, types = [_name_key(name) for name in header], {_name_key(field.name): field.dataType for field in declared}
-    if unclear := [name for name in declared.names if keys.count(_name_key(name)) != 1]:
-        raise ValueError(f"The header of {location} does not name {unclear} exactly once.")
+    places = header_places(header, declared.names, location)
+    types = {_name_key(field.name): field.dataType for field in declared}
     fields = [StructField(name, types.get(_name_key(name), StringType())) for name in header]
     rows = reader.options(**_STRICT_CSV).schema(StructType(fields)).csv(location)
-    return rows.select(*[column(header[keys.index(_name_key(name))]).alias(name) for name in declared.names])
+    return rows.select(*[column(header[place]) for place in places]).toDF(*declared.names)
 
 
 def _name_key(name: str) -> str:
