@@ -196,7 +196,7 @@ def shallow_forests(blocks: Blocks, params: ForestParams) -> list[TreeEnsemble]:
     with Margins(blocks) as margins:
         for start in range(0, len(saplings), batch):
             margins.grow(saplings[start : start + batch])
-    trees = [grower.tree.with_values(grower.tree.nodes["value"] / params.trees) for grower, _, _ in saplings]
+    trees = [grower.tree.with_values(grower.tree.nodes["value"] / params.trees) for grower, *_ in saplings]
     return [
         TreeEnsemble(blocks.space, tuple(trees[start : start + params.trees]))
         for start in range(0, len(trees), params.trees)

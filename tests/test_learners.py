@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tabscore.models import blocks as block_module
-from tabscore.models import forests, growth
+from tabscore.models import ensembles, forests, growth
 from tabscore.models.adaboost import adaboost
 from tabscore.models.blocks import Blocks
 from tabscore.models.boosting import Booster, BoostParams, best_tree_count, boost, cross_validate, merit_curve
@@ -20,8 +20,10 @@ from tabscore.models.grids import boosting_grid
 from tabscore.models.leaves import leaf_counts, leaf_space
 from tabscore.models.linear import rows_with_leaves, with_vectors
 from tabscore.models.patterns import Patterns, Split, fold_splits
+from tabscore.models.unpruned import UnprunedForestClassifier
 from tabscore.models.validation import staged_scores
 from tests import brute_force
+from tests.support import plan_of
 
 SINGLE_TREE = ForestParams(trees=1, depth=MAX_DEPTH, impurity="entropy", bootstrap=False, split_features=None)
 
@@ -211,10 +213,41 @@ def test_grid_candidates_that_share_a_fit_score_as_if_fitted_alone(folds):
     base = BoostParams(leaves=3, row_share=0.8)
     trials = boosting_grid(folds, base, {"trees": (5, 2), "depth": (1, 4, 8)}, "auc")
     assert [tuple(trial.candidate.values()) for trial in trials] == [(2, 1), (2, 4), (2, 8), (5, 1), (5, 4), (5, 8)]
-    for candidate, fold_scores in trials[::2]:
+    for candidate, fold_scores, _ in trials[::2]:
         assert fold_scores == pytest.approx([score.auc for score in cross_validate(folds, replace(base, **candidate))])
 
 
+def test_a_batch_of_candidates_takes_no_more_jobs_than_one(spark, folds):
+    def search(grid):
+        spark.sparkContext.setJobGroup(repr(grid), "a grid search")
+        trials = boosting_grid(folds, base, grid, "auc")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return trials, len(spark.sparkContext.statusTracker().getJobIdsForGroup(repr(grid)))
+
+    base = BoostParams(trees=3, depth=2)
+    (_, single), (trials, jobs) = search({}), search({"rate": (0.1, 0.3), "row_share": (0.5, 0.9), "l2": (0.0, 9.0)})
+    assert jobs == single > 0 and len({trial.mean for trial in trials}) == 8
+    assert trials[5].fold_scores == [score.auc for score in cross_validate(folds, replace(base, **trials[5].candidate))]
+
+
+def test_a_sample_of_rows_serves_as_many_trees_as_asked(patterns):
+    model = boost(patterns, BoostParams(trees=4, depth=1, rate=1e-9, row_share=0.5, trees_per_sample=2))
+    first, second, third, fourth = (tree.nodes["gain"][0] for tree in model.trees)
+    assert second == pytest.approx(first) != third and fourth == pytest.approx(third)
+
+
+def test_compiled_trees_score_in_the_jvm_as_their_arrays_do(spark, table, monkeypatch):
+    rows = spark.createDataFrame(table)
+    base = Patterns.of(rows, FeatureSpace.fit(rows, ["x", "noise"], ["colour"], ["town"]), "y")
+    extended = base.with_space(leaf_space(boost(base, BoostParams(trees=3, feature_share=0.6))))
+    model = boost(extended, BoostParams(trees=5, depth=5, leaves=12, feature_share=0.5))
+    splits, compiled = np.concatenate([tree.splits() for tree in model.trees]), model.transform(rows.repartition(2))
+    assert (splits["subset"] > 0).any() and (splits["column"] > 3).any() and "Python" not in plan_of(compiled)
+    monkeypatch.setattr(ensembles, "MAX_COMPILED_SPLITS", 0)
+    found, expected = (scored.orderBy("id").toPandas().probability for scored in (compiled, model.transform(rows)))
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
+
+
 def test_a_saved_model_scores_odd_rows_as_before(spark, patterns, tmp_path):
     extended = patterns.with_space(leaf_space(boost(patterns, BoostParams(trees=2))))
     model = boost(extended, BoostParams(trees=3))
@@ -278,7 +311,7 @@ def test_a_deep_tree_starts_with_the_greedy_splits(patterns, table):
     _, scored = deep_forest(patterns, replace(SINGLE_TREE, depth=2), "true", flags)
     questions = [(table[column] == level).to_numpy() for column, level in (name.split("_") for name in flags.names)]
     expected = entropy_tree_shares(questions, table.y.to_numpy(), np.ones(len(table), bool), 2)
-    np.testing.assert_array_equal(scored.probability > 0.5, expected > 0.5)
+    np.testing.assert_allclose(scored.probability, expected)
 
 
 def test_an_unpruned_tree_fits_every_training_row_that_can_be_told_apart(patterns):
@@ -286,16 +319,16 @@ def test_an_unpruned_tree_fits_every_training_row_that_can_be_told_apart(pattern
     training = scored[scored.fold != 0]
     np.testing.assert_allclose(scored.probability, scored.leaf.map(training.groupby("leaf").y.mean()))
     alike = training.groupby(["x", "noise", "colour", "town"], dropna=False).y
-    majorities = np.maximum(alike.sum(), alike.size() - alike.sum())
-    assert ((training.probability > 0.5) == training.y).sum() == majorities.sum()
+    np.testing.assert_allclose(training.probability, alike.transform("mean"))
 
 
 def test_unbagged_trees_draw_their_own_roots_and_keep_the_training_mean(spark, patterns, tmp_path, monkeypatch):
     monkeypatch.setattr(forests, "PART_TREES", 10)
     monkeypatch.setattr(forests, "PASS_NODES", 1)
     forest, scored = deep_forest(patterns, ForestParams(trees=23, depth=8, bootstrap=False, min_rows_per_leaf=5))
-    trains, trees = scored.fold != 0, [tree.toDebugString.splitlines()[1:] for p in forest.parts for tree in p.trees]
-    assert len({tree[0] for tree in trees}) >= 4 and len(set(map(tuple, trees))) >= 20
+    trains, nodes = scored.fold != 0, forest.nodes.where("feature IS NOT NULL").orderBy("tree", "id").toPandas()
+    trees = [tuple(zip(own.feature, own.threshold, strict=True)) for _, own in nodes.groupby("tree")]
+    assert len({tree[0] for tree in trees}) >= 4 and len(set(trees)) >= 20
     assert scored.probability[trains].mean() == pytest.approx(scored.y[trains].mean())
     assert brute_force.auc(scored.y[~trains], scored.probability[~trains]) > 0.7
     importances = forest.importances()
@@ -306,6 +339,29 @@ def test_unbagged_trees_draw_their_own_roots_and_keep_the_training_mean(spark, p
     np.testing.assert_allclose(a_few.probability, scored.probability[:9])
 
 
+def test_a_stopped_forest_resumes_and_votes_as_mllib_does(patterns, monkeypatch):
+    monkeypatch.setattr(forests, "PART_TREES", 2)
+    monkeypatch.setattr(forests, "PARTS_AT_ONCE", 1)
+    params, parts, fit = ForestParams(trees=6, depth=9, seed=7), [], UnprunedForestClassifier.fit
+
+    def fit_up_to(limit, learner, rows):
+        if len(parts) == limit:
+            raise InterruptedError
+        parts.append(fit(learner, rows))
+        return parts[-1]
+
+    monkeypatch.setattr(UnprunedForestClassifier, "fit", lambda learner, rows: fit_up_to(2, learner, rows))
+    with pytest.raises(InterruptedError):
+        deep_forest(patterns, params)
+    monkeypatch.setattr(UnprunedForestClassifier, "fit", lambda learner, rows: fit_up_to(3, learner, rows))
+    _, scored = deep_forest(patterns, params)
+    vectors = forests.with_finite_vectors(patterns.rows, patterns.space, "features").orderBy("id")
+    votes = [[row.probability[1] for row in part.transform(vectors).collect()] for part in parts]
+    np.testing.assert_allclose(scored.probability, np.mean(votes, axis=0))
+    with pytest.raises(InterruptedError):
+        deep_forest(patterns, params, "fold <> 2")
+
+
 def test_bagged_forests_beat_chance_on_held_out_rows(patterns, folds, table, codes):
     for fold, model in enumerate(shallow_forests(folds, ForestParams(trees=40, depth=3, min_rows_per_leaf=2))):
         assert brute_force.auc(table.y[table.fold == fold], model.predict(codes[table.fold == fold])) > 0.7

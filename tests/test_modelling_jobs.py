@@ -16,7 +16,7 @@ from tabscore.plans.preparation_sql import AGE_IMPUTATION_ERROR, ONE_HOT_FEATURE
 from tabscore.plans.screening_sql import FEATURE_RANKING_REPORT
 from tests import brute_force
 from tests.awkward_tables import TRAINING_LINES, awkward_rows, write_rows
-from tests.support import read_csv_parts, sql_frame
+from tests.support import read_csv_parts, recorded_plans, sql_frame
 
 
 def fewer(params, trees):
@@ -158,7 +158,9 @@ def test_forests_generalise(spark, small_data, job):
 
 
 def test_a_saved_model_scores_without_the_training_table(spark, small_data, tmp_path):
-    first = classifiers.batch_score(spark, small_data, str(tmp_path), QUICK).toPandas().set_index("passenger_id")
+    with recorded_plans(spark) as plans:
+        first = classifiers.batch_score(spark, small_data, str(tmp_path), QUICK).toPandas().set_index("passenger_id")
+    assert not any("EvalPython" in plan for plan in plans)
     only_new = {"passengers_test": str(Path(small_data) / "passengers_test.parquet")}
     again = classifiers.score_with_saved_model(spark, only_new, str(tmp_path)).toPandas().set_index("passenger_id")
     pd.testing.assert_frame_equal(first.sort_index(), again.sort_index())
@@ -231,7 +233,7 @@ def test_selection_keeps_what_either_test_accepts(spark, awkward_data, tmp_path,
 def test_three_models_chain_their_top_features(spark, small_data, tmp_path, shared_selection):
     table = learned_features.select_multi_model(spark, small_data, str(tmp_path), QUICK).toPandas()
     chain = []
-    for model, settings in [("forest", {1, 2}), ("adaboost", {0.5, 0.6}), ("extra_trees", {1, 2})]:
+    for model, settings in [("forest", {2, 3}), ("adaboost", {0.5, 0.6}), ("extra_trees", {3, 4})]:
         own = table[table.model_name == model].sort_values(["importance", "feature"], ascending=[False, True])
         assert own.importance.sum() == pytest.approx(1) and set(own.setting) < settings
         assert list(own["rank"]) == list(range(1, len(table) // 3 + 1))
@@ -364,7 +366,7 @@ def test_a_sweep_logs_each_run_as_it_ends_and_starts_none_after_settling(
 ):
     started = []
 
-    def tune(patterns, blocks, settings, ranges, guided_trials):
+    def tune(patterns, blocks, settings, ranges, guided_trials, folder):
         started.append(ranges["min_child_weight"].high)
         if len(started) == 3:
             raise InterruptedError

@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -9,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from tabscore.models.grids import estimator_scores
 from tabscore.models.patterns import fold_splits
 from tabscore.models.search import Range, best_trial, first_best, grid_candidates, guided_search, random_candidates
+from tabscore.models.trials import TrialLog
 from tabscore.plans.tuning import BOOST_GRID, LOGISTIC_GRID, ONE_HOT_GRID
 
 
@@ -39,6 +41,29 @@ def test_guided_trials_close_in_on_a_peak(spark):
     assert best_trial(trials).mean > -0.1 > best_trial(trials[:3]).mean
 
 
+def test_a_search_that_fails_in_trial_eight_resumes_to_the_same_trials(spark, tmp_path):
+    ranges, fitted = {"rate": Range(1e-4, 1.0, log=True), "depth": Range(1, 21)}, []
+
+    def search(log, limit=math.inf):
+        def evaluate(candidate):
+            if len(fitted) >= limit:
+                raise InterruptedError
+            fitted.append(candidate)
+            return [candidate["rate"], -abs(candidate["depth"] - 9)]
+
+        return guided_search(spark, ranges, evaluate, 2, 10, seed=0, log=log)
+
+    def log_for(rows=9, setting=1):
+        return TrialLog.open(str(tmp_path), spark.range(rows), setting)
+
+    with pytest.raises(InterruptedError):
+        search(log_for(), 7)
+    resumed = search(log_for(), 12)
+    assert resumed == search(None)
+    assert log_for().read().orderBy("trial").toPandas().attempt.tolist() == [1] * 7 + [2] * 5
+    assert log_for(rows=10).read().isEmpty() and log_for(setting=2).find(resumed[0].candidate) is None
+
+
 def test_any_mllib_estimator_can_be_tuned_on_an_error(spark):
     line = spark.range(40).selectExpr("id", "3.0D * id + 1 AS label", "id % 2 AS fold")
     rows = VectorAssembler(inputCols=["id"], outputCol="features").transform(line)
