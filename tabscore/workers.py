@@ -32,13 +32,17 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        location = child(shared_folder(spark), f"{package.name}-{uuid.uuid4().hex}.zip")
-        write_new_file(spark, location, content.getvalue())
-        (full_uri,) = matching_paths(spark, location)
-        context.addPyFile(full_uri)
+        context.addPyFile(_share(spark, f"{package.name}-{uuid.uuid4().hex}.zip", content.getvalue()))
         _shipped_to.add(context.applicationId)
 
 
+def ship_file(spark: SparkSession, content: bytes) -> str:
+    """Have every executor, present or future, fetch a file. Returns the name by which ``SparkFiles`` finds it."""
+    name = f"shipped-{uuid.uuid4().hex}"
+    spark.sparkContext.addFile(_share(spark, name, content))
+    return name
+
+
 @cache
 def settle_worker() -> None:
     """Take the modules that this worker has loaded out of garbage collection.
@@ -47,3 +51,10 @@ def settle_worker() -> None:
     """
     gc.collect()
     gc.freeze()
+
+
+def _share(spark: SparkSession, name: str, content: bytes) -> str:
+    location = child(shared_folder(spark), name)
+    write_new_file(spark, location, content)
+    (full_uri,) = matching_paths(spark, location)
+    return full_uri
