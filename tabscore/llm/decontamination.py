@@ -6,26 +6,32 @@ Shared q-grams are therefore counted in diagonal bands that overlap by ``e`` (Ra
 2006), and only regions that reach the bound are aligned. The filter loses no match.
 
 Texts are compared in lower case, with every run of other characters than letters and digits as one space.
-The benchmark travels to the documents, in shards of bounded size; the documents are only scanned.
+The benchmark is indexed in shards of bounded size, which travel to the executors as files and are mapped into
+memory there. The documents are scanned once, however many shards there are.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.names import column
 from tabscore.llm.arrays import distinct, ranges, shifted, slices_by_weight
 from tabscore.llm.text import TextBatch, characters, from_texts, text_of
-from tabscore.operators.joins import join_summary
 from tabscore.storage import materialize
+from tabscore.workers import ship_file
+
+logger = logging.getLogger(__name__)
 
 _SPACE = ord(" ")
 # Stands between texts and equals no character of a passage.
@@ -42,14 +48,13 @@ _ALIGNMENTS_AT_ONCE = 2_048
 class MatchParams:
     """What counts as a leak: a passage of an item that occurs with at most ``error_rate`` edits per character.
 
-    The passages of an item are its stretches of ``passage`` characters, taken every ``stride`` characters and
-    at its end. A shorter item is one passage, whose budget is lowered until a q-gram must survive. Items
-    under ``min_length``, such as a bare answer, would match by chance and are no evidence. The benchmark is
-    searched in shards of about ``shard_characters``, which does not affect the result.
+    The passages of an item are all its stretches of ``passage`` characters. A shorter item is one passage, whose
+    budget is lowered until a q-gram must survive. Items under ``min_length``, such as a bare answer, would match
+    by chance; they are no evidence, and a warning names them. The benchmark is indexed in shards of about
+    ``shard_characters``, which does not affect the result.
     """
 
     passage: int = 80
-    stride: int = 10
     error_rate: float = 0.1
     q: int = 8
     min_length: int = 20
@@ -67,12 +72,6 @@ class MatchParams:
         """The edits allowed in a passage of ``length``."""
         return min(int(self.error_rate * length), length // self.q - 1)
 
-    def passages(self, length: int) -> list[tuple[int, int]]:
-        """The offset and length of each passage of an item of ``length``."""
-        size = min(length, self.passage)
-        offsets = [*range(0, length - size, self.stride), length - size]
-        return [(offset, size) for offset in offsets] if length >= self.min_length else []
-
 
 class PassageIndex:
     """The passages of some benchmark items, and the places of their q-grams by hash.
@@ -83,26 +82,40 @@ class PassageIndex:
     def __init__(self, item_ids: pa.Array, items: Sequence[str], params: MatchParams):
         self.item_ids, self.params = item_ids, params
         (self.points, item_starts), _ = normalise(items, 1)
-        rows = [
-            (item, item_starts[item] + offset, size, params.budget(size))
-            for item, length in enumerate(np.diff(item_starts) - 1)
-            for offset, size in params.passages(int(length))
-        ]
-        self.items, self.starts, self.lengths, self.budgets = np.array(rows, np.int64).reshape(-1, 4).T.copy()
+        item_lengths = np.diff(item_starts) - 1
+        sizes, is_evidence = np.minimum(item_lengths, params.passage), item_lengths >= params.min_length
+        budgets = np.array([params.budget(size) for size in sizes.tolist()], np.int64)
+        thresholds, counts = sizes + 1 - params.q * (budgets + 1), (item_lengths - sizes + 1) * is_evidence
+        self.skipped = item_ids.filter(~is_evidence).to_pylist()
+        self.items, self.starts = np.repeat(np.arange(len(sizes)), counts), ranges(item_starts[:-1], counts)
+        self.lengths, self.budgets, self.thresholds = np.repeat(np.int32([sizes, budgets, thresholds]), counts, axis=1)
         self.last_grams = self.starts + self.lengths - params.q
-        self.thresholds = self.lengths + 1 - params.q * (self.budgets + 1)
-        self.threshold_at = np.zeros(len(self.points), np.int32)
-        for start, last, threshold in zip(self.starts, self.last_grams, self.thresholds, strict=True):
-            self.threshold_at[start : last + 1] = threshold
+        self.threshold_at, grams = np.zeros(len(self.points), np.int32), (item_lengths - params.q + 1) * is_evidence
+        self.threshold_at[ranges(item_starts[:-1], grams)] = np.repeat(thresholds, grams)
         self.bits = min(len(self.points).bit_length() + 4, 23)
         places = np.flatnonzero(self.threshold_at)
         buckets = self._buckets(self.points)[places]
         self.places = places[np.argsort(buckets, kind="stable")].astype(np.int32)
         self.bucket_starts = np.cumsum(np.bincount(buckets + 1, minlength=(1 << self.bits) + 1), dtype=np.int32)
 
-    def search(self, texts: Sequence[str]) -> pa.Array:
-        """For each text, the items that it leaks, with the extent of the matches and their fewest edits."""
+    def to_bytes(self) -> bytes:
+        """The index as a file for :func:`_mapped`, with every array in a place of its own."""
+        arrays, sink = [], pa.BufferOutputStream()
+        parts = [pickle.dumps(self, protocol=5, buffer_callback=arrays.append), *map(bytes, arrays)]
+        row = pa.record_batch({str(number): pa.array([part], pa.large_binary()) for number, part in enumerate(parts)})
+        with pa.ipc.new_file(sink, row.schema) as writer:
+            writer.write(row)
+        return sink.getvalue().to_pybytes()
+
+    def search(self, texts: Sequence[str], *further: PassageIndex) -> pa.Array:
+        """For each text, the items of this and ``further`` shards that it leaks, where, and with how few edits."""
         batch, origins = normalise(texts, self.params.max_edits + 1)
+        by_shard, leaks = zip(*(shard._leaks(batch, origins) for shard in (self, *further)), strict=True)
+        owners = np.concatenate(by_shard)
+        offsets = np.searchsorted(np.sort(owners), np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(leaks).take(np.argsort(owners, kind="stable")))
+
+    def _leaks(self, batch: TextBatch, origins: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         leaks: dict[tuple[int, int], tuple[int, int, int]] = {}
         for passages, ends, edits in self._matches(batch.points):
             owners = np.searchsorted(batch.starts, ends - 1, "right") - 1
@@ -114,10 +127,9 @@ class PassageIndex:
                 leaks[owner, item] = (min(start, known[0]), max(end, known[1]), min(cost, known[2]))
         rows = sorted((*key, *extent) for key, extent in leaks.items())
         owners, items, starts, ends, edits = np.array(rows, np.int64).reshape(-1, 5).T
-        values = pa.StructArray.from_arrays(
+        return owners, pa.StructArray.from_arrays(
             [self.item_ids.take(items), starts, ends, edits], ["item_id", "start", "end", "edits"]
         )
-        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32), values)
 
     def _buckets(self, points: np.ndarray) -> np.ndarray:
         """The bucket of the q-gram that starts at each place."""
@@ -208,7 +220,8 @@ def find_leaks(
     A leak has the ``item_id``, the code points from ``start`` to ``end`` that the item's matches span (exact
     up to their edits), and the fewest ``edits`` of a passage. Null and empty texts on either side match
     nothing. Repeated documents are repeated in the result, repeated items count once, null ids are passed
-    on, and other columns are ignored.
+    on, and other columns are ignored. A very long text is searched whole, in one task. No documents give no rows,
+    and an empty benchmark no leaks.
     """
     searched = _with_leaks(docs, column(doc_id), text, benchmark, params)
     return searched.selectExpr("row AS doc_id", "size(leaks) > 0 AS contaminated", "leaks")
@@ -222,34 +235,30 @@ def drop_contaminated(
 
 
 def _with_leaks(docs: DataFrame, row: Column, text: str, benchmark: DataFrame, params: MatchParams) -> DataFrame:
-    """``row`` and ``leaks``. Every shard after the first takes a scan of its own, whose finds are joined in."""
-    rows = docs.select(row.alias("row"), column(text).alias("text"))
-    items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
+    items = materialize(benchmark.select("item_id", text_of("text").alias("text")).distinct())
     (size,) = items.agg(F.sum(F.length("text") + 1)).first()
     shards = math.ceil((size or 1) / params.shard_characters)
-    id_type = items.schema["item_id"].dataType.simpleString()
-    data_type = f"array<struct<item_id: {id_type}, start: long, end: long, edits: long>>"
 
-    def leaks(shard: int) -> Column:
+    def ship(shard: int) -> str:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
         index = PassageIndex(own["item_id"].combine_chunks(), own["text"].to_pylist(), params)
-        return from_texts("text", index.search, data_type)
-
-    if shards == 1:
-        return rows.select("row", F.sort_array(leaks(0)).alias("leaks"))
-    rows = rows.withColumn("digest", F.sha2(text_of("text"), 256))
-    finds = [
-        materialize(rows.select("digest", F.posexplode(leaks(shard))).groupBy("digest", "pos", "col").count())
-        for shard in range(1, shards)
-    ]
-    by_text = (
-        reduce(DataFrame.union, finds)
-        .groupBy("digest")
-        .agg(F.collect_list("col").alias("further"), F.max("count").alias("copies"))
-    )
-    everything = F.sort_array(F.concat(leaks(0), F.coalesce("further", F.array())))
-    joined = join_summary(rows, by_text, "digest", "copies", [F.col("row").cast("string")])
-    return joined.select("row", everything.alias("leaks"))
+        if index.skipped:
+            logger.warning("Benchmark items %s are too short to be evidence and are not searched for.", index.skipped)
+        return ship_file(docs.sparkSession, index.to_bytes())
+
+    first, *further = map(ship, range(shards))
+    id_type = items.schema["item_id"].dataType.simpleString()
+    data_type = f"array<struct<item_id: {id_type}, start: long, end: long, edits: long>>"
+    leaks = from_texts(text, lambda texts: _mapped(first).search(texts, *map(_mapped, further)), data_type)
+    return docs.select(row.alias("row"), F.sort_array(leaks).alias("leaks"))
+
+
+@cache
+def _mapped(name: str) -> PassageIndex:
+    """A shipped shard. Its arrays stay in the file, whose pages all workers of a machine share."""
+    parts = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0).columns
+    head, *arrays = (part[0].as_buffer() for part in parts)
+    return pickle.loads(head, buffers=arrays)
 
 
 @cache

@@ -13,6 +13,7 @@ from tabscore.llm import decontamination, jobs
 from tabscore.llm.decontamination import MatchParams, PassageIndex, drop_contaminated, find_leaks
 from tabscore.operators.reshaping import small_table
 from tests.llm.samples import ODD_ROWS, documents, ids_of, prose
+from tests.support import plan_of
 
 
 def plain(text):
@@ -43,7 +44,7 @@ def benchmark_of(spark, rows):
 
 
 @pytest.mark.parametrize("hits_at_once", [300, 1_000_000])
-@pytest.mark.parametrize("params", [MatchParams(), MatchParams(passage=30, stride=4, error_rate=0.2, q=3)])
+@pytest.mark.parametrize("params", [MatchParams(), MatchParams(passage=30, error_rate=0.2, q=3)])
 def test_the_filter_loses_no_match_and_the_band_no_edit(monkeypatch, params, hits_at_once):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
     rng, items = Random(hits_at_once), [plain(prose(-number, words)) for number, words in enumerate([2, 6, 9, 15, 22])]
@@ -55,13 +56,22 @@ def test_the_filter_loses_no_match_and_the_band_no_edit(monkeypatch, params, hit
     for text, leaks in zip(texts, found, strict=True):
         expected = {}
         for item_id, item in enumerate(items):
-            for offset, size in params.passages(len(item)):
+            size = min(len(item), params.passage)
+            for offset in range(len(item) - size + 1 if len(item) >= params.min_length else 0):
                 if (edits := fewest_edits(item[offset : offset + size], plain(text))) <= params.budget(size):
                     expected[item_id] = min(edits, expected.get(item_id, edits))
         assert {leak["item_id"]: leak["edits"] for leak in leaks} == expected
     assert 20 < sum(map(bool, found)) < 90
 
 
+def test_an_excerpt_from_any_offset_is_found_with_its_whole_budget_of_edits():
+    rng, item = Random(0), plain(prose(0, 60))
+    texts = [f"0{edited(item[offset : offset + 80], 8, rng)}0" for offset in range(len(item) - 79)]
+    within = [fewest_edits(item[offset : offset + 80], plain(text)) <= 8 for offset, text in enumerate(texts)]
+    found = PassageIndex(pa.array([0]), [item], MatchParams()).search(texts).to_pylist()
+    assert all(leaks for leaks, wanted in zip(found, within, strict=True) if wanted) and sum(within) > 200
+
+
 def test_a_leak_is_located_despite_case_and_punctuation_but_never_across_texts():
     item = prose(0, 13)
     shouted = item.upper().replace(" ", "!!\n")
@@ -83,13 +93,14 @@ def test_a_benchmark_in_shards_gives_the_same_leaks(spark, without_broadcasts):
     benchmark = benchmark_of(spark, [(number, prose(number, 20)) for number in range(6)])
     docs = documents(spark, [(n // 2, f"{prose(n % 9, 20)} {prose(n % 4, 20)}", None) for n in range(40)])
     whole, sharded = (find_leaks(docs, benchmark, params=MatchParams(shard_characters=size)) for size in (10**6, 300))
-    assert sorted(sharded.collect()) == sorted(whole.collect())
+    assert sorted(sharded.collect()) == sorted(whole.collect()) and "Join" not in plan_of(sharded)
 
 
-def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
+def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs, caplog):
     benchmark = benchmark_of(spark, [(None, prose(1)), (None, prose(1)), (2, None), (3, ""), (4, "46"), (5, "x" * 25)])
     rows = find_leaks(odd_docs, benchmark).collect()
     assert ids_of(rows) == ids_of(ODD_ROWS) and ids_of(row for row in rows if len(row.leaks) == 1) == [1, 1, 2, 8]
+    assert "too short" in caplog.text
     kept = drop_contaminated(odd_docs, benchmark_of(spark, []))
     assert kept.columns == odd_docs.columns and kept.count() == len(ODD_ROWS)
     assert find_leaks(no_docs, benchmark).collect() == []
