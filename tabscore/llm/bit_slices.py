@@ -75,7 +75,7 @@ def top_rows(numbers: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndar
     return np.divmod(np.flatnonzero((to_flags(above) | admitted).view(bool)), boundary.shape[1])
 
 
-def read(numbers: np.ndarray, which: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The values, modulo ``2^64``, at pairs of a number in the batch and a row."""
-    bits = numbers[:64, which, rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)
-    return (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64)
+def read(numbers: np.ndarray, which: np.ndarray, rows: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """The values, as a ``dtype`` that can hold them, at pairs of a number in the batch and a row."""
+    bits = numbers[:, which, rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)
+    return (bits.astype(dtype) << np.arange(len(bits)).astype(dtype)[:, None]).sum(axis=0)

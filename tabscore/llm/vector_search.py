@@ -3,16 +3,14 @@
 Vectors are quantised to integers and indexed in blocks of rows, with one bitmap per dimension and bit. A
 query's scores are the weighted sum of the dimensions, added up with bitmap arithmetic, and its best rows are
 picked from the sum's most significant slice downward.
-
-Exact search has to show every query every block. Blocks are dealt into shards and queries into groups, both
-of bounded size, and a task takes one shard and one group. It returns ``k`` rows per query, so no pair of
-vectors is ever shuffled, and copies of one vector cost no more than any others.
+The blocks meet the queries in the grid of :mod:`tabscore.llm.vectors`.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,20 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscore.functions.names import column
-from tabscore.llm import bit_slices
-from tabscore.llm.arrays import first_of_equals, ranges
-from tabscore.operators.joins import latest_per_key
+from tabscore.llm import bit_slices, vectors
+from tabscore.llm.arrays import first_of_equals
 from tabscore.storage import materialize
 from tabscore.workers import ship_library
 
 SCALE = 64
-# The most components in a block of the index, in a shard of blocks, and in a group of queries.
-BLOCK_COMPONENTS = 1 << 18
-SHARD_COMPONENTS = 1 << 25
-GROUP_COMPONENTS = 1 << 20
-# Below this squared length, the inner product of any two vectors fits a long.
-MAX_SQUARED_LENGTH = 2.0**62
 # The most words per slice in the products of a block's dimensions, and in the terms that are being added.
 _PRODUCT_WORDS = 1 << 18
 _TERM_WORDS = 1 << 15
@@ -62,117 +52,81 @@ class Block(NamedTuple):
     slices: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Block:
-        order, lows = np.argsort(ids), vectors.min(axis=0)
-        return cls(ids[order], lows, bit_slices.to_slices(np.ascontiguousarray((vectors[order] - lows).T)))
+    def of(cls, ids: np.ndarray, rows: np.ndarray) -> Block:
+        order, exact = np.argsort(ids), vectors.integers(rows, np.abs(rows).max())
+        raised = np.ascontiguousarray((exact[order] - exact.min(axis=0)).T)
+        return cls(ids[order], rows.min(axis=0).astype(float), bit_slices.to_slices(raised))
 
     @classmethod
     def from_bytes(cls, ids: bytes, lows: bytes, slices: bytes) -> Block:
-        rows, offsets = np.frombuffer(ids, np.int64), np.frombuffer(lows, np.int64)
+        rows, offsets = np.frombuffer(ids, np.int64), np.frombuffer(lows)
         return cls(rows, offsets, np.frombuffer(slices, np.uint64).reshape(-1, len(offsets), math.ceil(len(rows) / 64)))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
         """Rows of query id, row id and score: the ``k`` best for each query, apart from its own id."""
-        weights = queries[:, : len(self.lows)]
-        dimensions, words = weights.shape[1], self.slices.shape[2]
+        dimensions, words = min(queries.shape[1], len(self.lows)), self.slices.shape[2]
+        largest_value = int(np.abs(self.lows).max()) + (1 << len(self.slices))
+        largest_sum = (int(np.abs(queries).max()) + 1) * dimensions * largest_value
+        weights, lows = (vectors.integers(own[..., :dimensions], largest_sum) for own in (queries, self.lows))
         # Queries share few distinct weights, so each dimension is multiplied by each of its weights only once.
         terms, term_numbers = np.unique(weights * dimensions + np.arange(dimensions), return_inverse=True)
         if len(terms) * words > _PRODUCT_WORDS and len(queries) > 1:
             for half in np.array_split(np.arange(len(queries)), 2):
                 yield from self.search(query_ids[half], queries[half], k)
             return
-        factors, of_dimension = np.divmod(terms, dimensions)
+        factors, of_dimension = terms // dimensions, (terms % dimensions).astype(np.intp)
         # A negative weight takes the complement of the slices, which shifts all of a query's scores alike.
         signed = self.slices[:, of_dimension] ^ np.where(factors < 0, bit_slices.ALL, 0)[:, None]
         products = bit_slices.multiply(np.ascontiguousarray(signed), np.abs(factors))
-        shifts = weights @ self.lows[:dimensions] + np.minimum(weights, 0).sum(axis=1) * ((1 << len(self.slices)) - 1)
+        shifts = weights @ lows + np.minimum(weights, 0).sum(axis=1) * ((1 << len(self.slices)) - 1)
         at_once = max(_TERM_WORDS // (dimensions * words), 1)
         for first in range(0, len(queries), at_once):
             some = slice(first, first + at_once)
             sums = bit_slices.add_up(products.take(term_numbers[some].T, axis=1))
             which, rows = bit_slices.top_rows(sums, bit_slices.to_bitmaps(self.ids != query_ids[some, None]), k)
-            scores = bit_slices.read(sums, which, rows) + shifts[some][which]
+            scores = bit_slices.read(sums, which, rows, weights.dtype) + shifts[some][which]
             yield np.column_stack([query_ids[some][which], self.ids[rows], scores])
 
 
 def quantise(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", scale: float = SCALE) -> DataFrame:
-    """``vec_id`` and ``vector``, with ``floor(scale * x)`` for every component.
-
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is
-    so long that a score could overflow. Of the rows that repeat an id, the one with the greatest vector stays.
-    Other columns are ignored.
-    """
-    scaled = rows.select(
-        column(vec_id).cast("long").alias("vec_id"),
-        F.transform(column(vector), lambda x: x.cast("double") * scale).alias("vector"),
-    )
-    # The sum is null, infinite or NaN as soon as one component is.
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = scaled.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-    floored = usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
-    return latest_per_key(floored, ["vec_id"], ["vector"])
+    """``vec_id`` and ``vector`` of the rows that take part, as :func:`tabscore.llm.vectors.quantise` describes."""
+    return vectors.quantise(rows, vec_id, vector, scale)
 
 
-def build_index(vectors: DataFrame) -> DataFrame:
-    """The blocks of quantised ``vectors``, as a table that can be stored and searched any number of times."""
-    ship_library(vectors.sparkSession)
-    return vectors.mapInArrow(_to_blocks, "components long, ids binary, lows binary, slices binary")
+def build_index(quantised: DataFrame) -> DataFrame:
+    """The blocks of ``quantised`` vectors, as a table that can be stored and searched any number of times."""
+    ship_library(quantised.sparkSession)
+    return quantised.mapInArrow(_to_blocks, "components long, ids binary, lows binary, slices binary")
 
 
 def top_k(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` highest inner products of each quantised query.
 
     A query never finds its own id, ties go to the smaller id, and with fewer candidates it gets them all.
-    A shorter vector counts as padded with zeros. An empty index or no queries give no rows.
+    A shorter vector counts as padded with zeros. Vectors may be of any size, and only a returned score that does not
+    fit a long is an error. An empty index or no queries give no rows.
     """
-    index, queries = materialize(index), materialize(queries)
-    (indexed,), (asked,) = index.agg(F.sum("components")).first(), queries.agg(F.sum(F.size("vector") + k)).first()
-    tasks = 2 * index.sparkSession.sparkContext.defaultParallelism
-    shards = math.ceil(max((indexed or 1) / SHARD_COMPONENTS, min(tasks, (indexed or 1) / BLOCK_COMPONENTS)))
-    groups = math.ceil(max((asked or 1) / GROUP_COMPONENTS, tasks / shards))
-
-    def deal(rows: DataFrame, by: str, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        # A fixed number of partitions, because a cell takes far longer than its few bytes suggest.
-        return copied.repartition(min(2 * shards * groups, 50 * tasks), "shard", "group")
-
-    found = (
-        deal(index, "ids", "shard", shards, "group", groups)
-        .groupBy("shard", "group")
-        .cogroup(deal(queries, "vec_id", "group", groups, "shard", shards).groupBy("shard", "group"))
-        .applyInArrow(lambda blocks, group: _search_cell(blocks, group, k), "query_id long, vec_id long, score long")
-    )
+    schema, size = dict.fromkeys(["query_id", "vec_id", "score"], "long"), F.size("vector") + k
+    found = vectors.search_cells(materialize(index), materialize(queries), size, partial(_search_cell, k), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", vectors.checked_score("score"))
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        widest = batch["vector"].value_lengths().to_numpy().max(initial=1)
-        size = math.ceil(len(batch) / math.ceil(len(batch) * int(widest) / BLOCK_COMPONENTS))
-        for start in range(0, len(batch), size):
-            rows = batch.slice(start, size)
-            block = Block.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"]))
-            parts = {name: [values.tobytes()] for name, values in block._asdict().items()}
-            yield pa.record_batch({"components": [len(block.ids) * len(block.lows)], **parts})
+    for rows in vectors.in_blocks(batches):
+        block = Block.of(rows["vec_id"].to_numpy(), vectors.matrix(rows["vector"]))
+        parts = {name: [values.tobytes()] for name, values in block._asdict().items()}
+        yield pa.record_batch({"components": [len(block.ids) * len(block.lows)], **parts})
 
 
-def _search_cell(blocks: pa.Table, group: pa.Table, k: int) -> pa.Table:
+def _search_cell(k: int, blocks: pa.Table, group: pa.Table) -> pa.Table:
     """The ``k`` best rows of one shard for each query of one group."""
     best = np.zeros((0, 3), np.int64)
     if len(group):
-        query_ids, queries = group["vec_id"].to_numpy(), _matrix(group["vector"].combine_chunks())
+        query_ids, queries = group["vec_id"].to_numpy(), vectors.matrix(group["vector"].combine_chunks())
         for stored in blocks.select(Block._fields).to_pylist():
             found = np.concatenate([best, *Block.from_bytes(**stored).search(query_ids, queries, k)])
             found, places = found[np.lexsort((found[:, 1], -found[:, 2], found[:, 0]))], np.arange(len(found))
             best = found[places - np.maximum.accumulate(places * first_of_equals(found[:, 0])) < k]
-    return pa.table(list(best.T), ["query_id", "vec_id", "score"])
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors as rows, padded with zeros to one width."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=1)), np.int64)
-    matrix[np.repeat(np.arange(len(vectors)), lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
-    return matrix
+    return pa.table([*best[:, :2].astype(np.int64).T, vectors.as_longs(best[:, 2])], ["query_id", "vec_id", "score"])

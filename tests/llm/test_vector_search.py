@@ -3,14 +3,18 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tabscore.llm import jobs, vector_search
 from tabscore.llm.vector_search import Block, build_index, quantise, top_k
 from tests.llm.samples import with_clashing_columns
 from tests.support import assert_matches_sql
 
+SPREADS = st.sampled_from([1, 3, 100, 2**28, 2**50])
+
 
 def best_rows(vectors, query_id, k):
     scores = {other: sum(a * b for a, b in zip(vectors[query_id], vector)) for other, vector in vectors.items()}
@@ -19,7 +23,7 @@ def best_rows(vectors, query_id, k):
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(1, 150), st.integers(1, 9), st.sampled_from([1, 3, 100, 2**28]), st.integers(1, 70), st.integers(0))
+@given(st.integers(1, 150), st.integers(1, 9), SPREADS, st.integers(1, 70), st.integers(0))
 def test_a_block_finds_what_multiplying_out_finds(rows, dimensions, spread, k, seed):
     rng = np.random.default_rng(seed)
     ids, matrix = rng.permutation(rows) - 5, rng.integers(-spread, spread, (rows, dimensions))
@@ -34,11 +38,12 @@ def test_the_sample_embeddings_match_sql(spark, medium_data):
 
 
 def test_odd_vectors_and_a_hot_one_over_many_shards_and_groups(spark, monkeypatch, spread_out):
-    monkeypatch.setattr(vector_search, "SHARD_COMPONENTS", 100)
+    monkeypatch.setattr("tabscore.llm.vectors.SHARD_COMPONENTS", 100)
     rng = np.random.default_rng(0)
     usable = {number: rng.normal(size=3).tolist() if number % 3 else [2.0, 2.0, -0.001] for number in range(-40, 80)}
     usable |= {100: [], 101: [0.5], 102: [1.0, 1.0, 1.0, 9.0], 120: [1e6, -1e6, 0.0]}
-    unusable = [(140, None), (160, [None, 1.0]), (161, [math.nan]), (162, [math.inf]), (163, [1e30]), (None, [1.0])]
+    usable |= {163: [4e7], 164: [0.0, 0.0, 0.0, 0.0, 1e30]}
+    unusable = [(140, None), (160, [None, 1.0]), (161, [math.nan]), (162, [math.inf]), (None, [1.0])]
     table = spark.createDataFrame([*usable.items(), (0, usable[0]), *unusable], "vec_id long, embedding array<double>")
     vectors = quantise(with_clashing_columns(table))
     found = top_k(build_index(vectors), vectors.where("vec_id % 20 = 0"), 5).orderBy("query_id", "rank").drop("rank")
@@ -46,6 +51,13 @@ def test_odd_vectors_and_a_hot_one_over_many_shards_and_groups(spark, monkeypatc
     assert found.collect() == [row for query in sorted(exact) if query % 20 == 0 for row in best_rows(exact, query, 5)]
 
 
+@pytest.mark.parametrize("huge", [1e30, -1e30])
+def test_a_returned_score_beyond_a_long_is_an_error(spark, huge):
+    vectors = quantise(spark.createDataFrame([(0, [1.0]), (1, [huge])], "vec_id long, embedding array<double>"))
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        top_k(build_index(vectors), vectors, 1).collect()
+
+
 def test_nothing_to_search_or_nothing_asked(spark):
     one = quantise(spark.sql("SELECT 0 AS vec_id, array(1.0) AS embedding"))
     for indexed, asked in (one, one), (one.limit(0), one), (one, one.limit(0)):
