@@ -51,13 +51,10 @@ WIDEST_GAP = 3
 ORDER, SYMBOL_BITS = 4, 5
 SYMBOLS = 1 << SYMBOL_BITS
 STATES = SYMBOLS ** (ORDER - 1)
-# Doubtful stretches longer than this, which no word is, are decoded in consecutive parts.
-LONGEST_STRETCH = 128
 
 AS_WRITTEN, DROPPED, FIRST_LETTER = range(3)
 READINGS = FIRST_LETTER + max(map(len, (LEET | LOOKALIKES | MASKS).values()))
 IMPOSSIBLE = -1
-_COST_BITS = 24
 _LETTER, _LEET, _SEPARATOR, _LOOKALIKE = 1, 2, 4, 8
 
 
@@ -176,12 +173,13 @@ class Deobfuscator:
     def viterbi(self, points: np.ndarray, lattice: Lattice) -> np.ndarray:
         """The best reading of every position of the lattice.
 
-        All paths meet again after ``ORDER - 1`` certain characters, so the doubtful stretches are independent.
-        They advance together, a character per step, each with the cheapest path into every state.
+        All paths meet again after ``ORDER - 1`` certain characters, or one certain word boundary, so the doubtful
+        stretches between those are independent. They advance together, a character per step, each with the
+        cheapest path into every state.
         """
         symbols, places = symbol_table().take(lattice.points), np.arange(len(lattice.positions))
-        heads = np.maximum.accumulate(places * first_of_equals(lattice.positions - places))
-        is_first = (places - heads) % LONGEST_STRETCH == 0
+        is_boundary = (symbols[:, AS_WRITTEN] == 0) & (lattice.costs[:, DROPPED:] == IMPOSSIBLE).all(axis=1)
+        is_first = first_of_equals(lattice.positions - places) | shifted(is_boundary, 1)
         is_last, rows = shifted(is_first, -1, True), np.flatnonzero(is_first)
         states, costs, trail = np.zeros_like(rows), np.zeros_like(rows), []
         for back in range(ORDER - 1, 0, -1):
@@ -195,7 +193,7 @@ class Deobfuscator:
             costs = costs[parents] + lattice.costs[rows, readings] + is_read * self.gram_costs[states * SYMBOLS + read]
             states = np.where(is_read, advance(states, read), states) * ~is_last[rows]
             targets = rows * STATES + states
-            order = np.argsort(targets << _COST_BITS | costs, kind="stable")
+            order = np.lexsort((costs, targets))
             best = order[first_of_equals(targets[order])]
             ended, going_on = best[is_last[rows[best]]], best[~is_last[rows[best]]]
             trail.append((rows, readings, parents, ended, going_on))

@@ -35,6 +35,8 @@ _CUES_PER_COUNT = 2_000_000
 # The chances that a fit tries for each cue, as hazards: minus the log of the chance to fail.
 _HAZARDS = -np.log1p(-np.array([0, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.96, 0.99]))
 _BASE_HAZARDS = np.geomspace(1e-3, 5, 60)
+# The log of the likelihood ratio that chance exceeds for one cue in a hundred.
+_SIGNIFICANT = 3.32
 # A cue stands on its own if this share of its texts is toxic, in more kinds of text than luck would give.
 _SURE_SHARE, _LUCK = 0.9, 1e-5
 
@@ -43,12 +45,11 @@ _SURE_SHARE, _LUCK = 0.9, 1e-5
 class ToxicityParams:
     """A fit takes at most ``max_examples`` labelled texts, half of each class.
 
-    It weighs the ``candidates`` cues that go most clearly with toxicity on their own, and keeps those that
-    raise the log-likelihood by more than ``min_gain`` beside the others.
+    It weighs every cue that goes significantly with toxicity on its own, and keeps those that raise the
+    log-likelihood by more than ``min_gain`` beside the others.
     """
 
     max_examples: int = 20_000
-    candidates: int = 2_000
     min_gain: float = 4.5
 
 
@@ -83,7 +84,7 @@ class ToxicityModel:
         # Otherwise every rare word of one much copied toxic text would look like an insult.
         signed = sample.withColumn("signature", from_texts("text", _min_hashes, "long"))
         sample = materialize(latest_per_key(signed, ["label", "signature"], ["rank"]).repartition(SAMPLE_TASKS))
-        candidates = _candidates(sample, deobfuscator, params.candidates)
+        candidates = _candidates(sample, deobfuscator)
 
         def present(texts: list[str]) -> pa.Array:
             owners, places = _occurrences(deobfuscator.restore(texts), candidates)
@@ -109,7 +110,8 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row, repeated or without an id.
 
-    A null or empty text scores as any text without cues. Other columns are ignored.
+    A null or empty text scores as any text without cues. A very long text is decoded whole, in one task. An empty
+    table gives no rows, and other columns are ignored.
     """
     return docs.select(column(doc_id).alias("doc_id"), model.score(text).alias("score"))
 
@@ -152,8 +154,8 @@ def _occurrences(batch: TextBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return found >> 32, (found & 0xFFFFFFFF).astype(np.int32)
 
 
-def _candidates(sample: DataFrame, deobfuscator: Deobfuscator, count: int) -> np.ndarray:
-    """The cues whose texts are most significantly more toxic than the sample, by the likelihood-ratio test."""
+def _candidates(sample: DataFrame, deobfuscator: Deobfuscator) -> np.ndarray:
+    """The cues whose texts are significantly more toxic than the sample, by the likelihood-ratio test."""
     taken = dict(sample.groupBy("label").count().collect())
     if len(taken) < 2:
         return np.zeros(0, np.int64)
@@ -168,8 +170,8 @@ def _candidates(sample: DataFrame, deobfuscator: Deobfuscator, count: int) -> np
         F.col(name) * F.log(F.greatest(name, F.lit(1)) / texts / expected)
         for name, expected in (("toxic", share), ("clean", 1 - share))
     )
-    best = counts.where(F.col("toxic") > F.greatest(texts * share, F.lit(1))).orderBy(evidence.desc(), "cue")
-    return np.sort(np.array([row.cue for row in best.take(count)], np.int64))
+    significant = counts.where((F.col("toxic") > F.greatest(texts * share, F.lit(1))) & (evidence > _SIGNIFICANT))
+    return np.sort(significant.select("cue").toArrow()["cue"].to_numpy())
 
 
 def _count_cues(deobfuscator: Deobfuscator, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,30 @@ def test_disguises_are_undone_and_plain_text_is_left(decoder, disguised, restore
     assert decoder.restore(["a a", disguised, "1d"]).texts(ORDER)[1] == restored
 
 
+@pytest.mark.parametrize("joint", [" ", ".", ""])
+def test_a_thousand_characters_of_leetspeak_cost_no_more_than_under_a_plain_decoder(decoder, joint):
+    words = Random(0).choices(["1d107", "5111y", "$7up1d", "105333r", "5cum", "600d"], k=200)
+    points = TextBatch.of([joint.join(words)], ORDER).points
+    lattice = Lattice.of(points, decoder.channel)
+    rows, chosen = dict(zip(lattice.positions.tolist(), range(len(points)))), decoder.viterbi(points, lattice)
+
+    def least_cost(readings_of):
+        paths = {0: 0}
+        for position, point in enumerate(points):
+            row, reached = rows.get(position), {}
+            for (state, total), reading in product(paths.items(), [None] if row is None else readings_of(row)):
+                read, cost = (point, 0) if row is None else (lattice.points[row, reading], lattice.costs[row, reading])
+                if reading != DROPPED:
+                    gram = state * SYMBOLS + int(deobfuscation.symbol_table()[read])
+                    state, total = gram % STATES if gram % SYMBOLS else 0, total + int(decoder.gram_costs[gram])
+                if state or reading != DROPPED:
+                    reached[state] = min(reached.get(state, np.inf), total + int(cost))
+            paths = reached
+        return min(paths.values())
+
+    assert least_cost(lambda row: [chosen[row]]) == least_cost(lambda row: np.flatnonzero(lattice.costs[row] >= 0))
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.text("il1!0o$s .*\u043e", max_size=8))
 def test_viterbi_finds_the_cheapest_of_all_paths(decoder, text):
@@ -92,7 +116,7 @@ def test_every_insult_counts_alone_but_no_word_of_a_much_copied_toxic_text_does(
     rows = [(n, " ".join([prose(n), *Random(n).sample(insults, 4 * (n % 5 == 0))]), None) for n in range(600)]
     rows += [(-5 * n, f"{copied} idiot {prose(n, 2)}", None) for n in range(1, 300)]
     docs = documents(spark, rows).withColumn("toxic", F.col("doc_id") % 5 == 0)
-    model = ToxicityModel.fit(docs, Deobfuscator.fit(docs), params=ToxicityParams(candidates=100))
+    model = ToxicityModel.fit(docs, Deobfuscator.fit(docs))
     assert (model.scores(insults) > 0.5).all() and model.scores([copied])[0] < 0.05
 
 
