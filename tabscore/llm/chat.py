@@ -15,10 +15,6 @@ from tabscore.functions.names import column
 from tabscore.operators.joins import as_lookup, join_groups
 from tabscore.operators.ordering import with_running_totals
 
-PART_CHARACTERS = 1_000_000
-# What a turn is taken to need beside its text and speaker, so that a part holds a bounded number of turns.
-_TURN_OVERHEAD = 200
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -33,7 +29,11 @@ class ChatTemplate:
     unknown: str = "unknown"
 
 
-# DuckDB's statement of the examples of the table ``conversations``, for conversations of one part.
+# The running sums of the array ``starts``. Each step doubles the number of elements that a sum covers.
+_RUNNING_SUMS = """aggregate(sequence(0, int(log2(size(starts)))), starts, (sums, step) ->
+    transform(sums, (own, place) -> own + coalesce(get(sums, place - shiftleft(1, step)), 0)))"""
+
+# DuckDB's statement of the examples of the table ``conversations``.
 ROTATED_DIALOGUES_SQL = """
 WITH participants AS (SELECT DISTINCT conv_id, role AS perspective FROM conversations WHERE role <> 'system'),
 turns AS (
@@ -57,7 +57,7 @@ def rotate_perspectives(
     speaker: str = "role",
     text: str = "text",
     template: ChatTemplate = ChatTemplate(),
-    part_characters: int = PART_CHARACTERS,
+    part_characters: int | None = None,
 ) -> DataFrame:
     """One row per ``conv_id``, ``perspective`` (the speaker cast as assistant) and ``part``.
 
@@ -66,13 +66,13 @@ def rotate_perspectives(
     ``train`` on them; ``trained_chars`` adds those up. Offsets come from lengths, so markers inside a turn
     cannot shift a mask.
 
-    A conversation is part 0 unless it is longer than ``part_characters``. It is then cut between turns into
-    parts with ascending numbers, whose texts in a row are the whole dialogue, and no task holds all of it.
+    A conversation of any length is whole, as part 0, and so is held by one task. Give ``part_characters`` to have
+    longer ones cut between turns into parts with ascending numbers, each of which repeats the first system turn.
 
     Turns without a number come last, and ties are ordered by speaker and text. Repeated rows are repeated
     turns. A null text is empty. The system and null speakers are no participants, the latter being the user
     ``unknown``; a conversation without participants has one example with a null perspective and nothing to
-    train on. Null conversation ids form one conversation. Other columns are ignored.
+    train on. Null conversation ids form one conversation. An empty table gives no rows. Other columns are ignored.
     """
     rows = turns.select(
         column(conversation).alias("conv_id"),
@@ -80,24 +80,31 @@ def rotate_perspectives(
         column(order).alias("turn"),
         column(speaker).cast("string").alias("speaker"),
         F.coalesce(column(text).cast("string"), F.lit("")).alias("said"),
-    ).withColumn("size", F.length("said") + F.coalesce(F.length("speaker"), F.lit(0)) + _TURN_OVERHEAD)
+    )
     sequence = ["unnumbered", "turn", "speaker", "said"]
     in_order = F.sort_array(F.collect_list(F.struct(*sequence))).alias("turns")
-    sizes = rows.groupBy("conv_id").agg(F.sum("size").alias("size"))
-    long_ones = as_lookup(sizes.where(F.col("size") > part_characters).select("conv_id"))
 
-    whole = join_groups(rows, long_ones, ["conv_id"], "left_anti").groupBy("conv_id").agg(in_order)
-    speakers = F.filter(F.array_distinct("turns.speaker"), lambda name: name != template.system)
-    examples = whole.select("*", F.expr("0L AS part"), F.explode_outer(speakers).alias("perspective"))
+    def whole(some: DataFrame) -> DataFrame:
+        speakers = F.filter(F.array_distinct("turns.speaker"), lambda name: name != template.system)
+        dialogues = some.groupBy("conv_id").agg(in_order)
+        return dialogues.select("*", F.expr("0L AS part"), F.explode_outer(speakers).alias("perspective"))
 
-    if not long_ones.isEmpty():
-        long_rows = join_groups(rows, long_ones, ["conv_id"], "left_semi")
-        part = F.expr(f"(cum_size - size) div {part_characters} AS part")
-        parts = with_running_totals(long_rows, sequence, ["conv_id"], ["size"]).groupBy("conv_id", part).agg(in_order)
-        spoken = long_rows.where(F.col("speaker") != template.system)
-        participants = as_lookup(spoken.selectExpr("conv_id", "speaker AS perspective").distinct())
-        examples = examples.unionByName(join_groups(parts, participants, ["conv_id"], "left"))
-    return _render(examples, template)
+    if part_characters is None:
+        return _render(whole(rows), template)
+
+    markup = len(f"{template.opening}user name=\n{template.closing}\n")
+    sized = rows.withColumn("size", F.length(F.concat("said", F.coalesce("speaker", F.lit(template.unknown)))) + markup)
+    sizes = sized.groupBy("conv_id").agg(F.sum("size").alias("size"))
+    long_ones = as_lookup(sizes.where(F.col("size") > part_characters).select("conv_id"))
+    long_rows, short_rows = (join_groups(sized, long_ones, ["conv_id"], how) for how in ("left_semi", "left_anti"))
+    part = F.expr(f"(cum_size - size) div {part_characters} AS part")
+    parts = with_running_totals(long_rows, sequence, ["conv_id"], ["size"]).groupBy("conv_id", part).agg(in_order)
+    is_system = F.col("speaker") == template.system
+    prompts = long_rows.where(is_system).groupBy("conv_id").agg(F.min(F.struct(*sequence)).alias("prompt"))
+    for shared in prompts, long_rows.where(~is_system).selectExpr("conv_id", "speaker AS perspective").distinct():
+        parts = join_groups(parts, as_lookup(shared), ["conv_id"], "left")
+    prompted = parts.withColumn("turns", F.expr("if(prompt < turns[0], array_prepend(turns, prompt), turns)"))
+    return _render(whole(short_rows).unionByName(prompted.drop("prompt")), template)
 
 
 def _render(examples: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -110,9 +117,6 @@ def _render(examples: DataFrame, template: ChatTemplate) -> DataFrame:
         origin = turn.turn.alias("turn"), turn.speaker.alias("speaker")
         return F.struct(*origin, role.otherwise("user").alias("role"), header.alias("header"), body.alias("body"))
 
-    def with_next_start(starts: Column, message: Column) -> Column:
-        return F.array_append(starts, F.element_at(starts, -1) + F.length(message.header) + F.length(message.body) + 1)
-
     def mask_entry(message: Column, place: Column) -> Column:
         return (
             message.dropFields("header", "body")
@@ -127,7 +131,8 @@ def _render(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     lines = F.transform("messages", lambda message: F.concat(message.header, message.body, F.lit("\n")))
     return (
         examples.withColumn("messages", F.transform("turns", cast))
-        .withColumn("starts", F.aggregate("messages", F.expr("CAST(array(0) AS array<long>)"), with_next_start))
+        .withColumn("starts", F.transform(lines, lambda line: F.length(line).cast("long")))
+        .withColumn("starts", F.array_prepend(F.expr(_RUNNING_SUMS), 0))
         .withColumns({"text": F.array_join(lines, ""), "mask": F.transform("messages", mask_entry)})
         .withColumn("trained_chars", F.aggregate("mask", F.lit(0).cast("long"), add_trained))
         .select("conv_id", "perspective", "part", "text", "mask", "trained_chars")

@@ -1,6 +1,7 @@
 """Perspective rotation by hand and against SQL. The conversations are made up for the tests."""
 
 from itertools import groupby
+from random import Random
 
 from tabscore.llm import chat, jobs
 from tabscore.llm.chat import ChatTemplate, rotate_perspectives
@@ -28,6 +29,26 @@ def test_each_participant_is_the_assistant_once(spark):
     assert [entry.role for entry in cy.mask] == ["system", "user", "assistant", "user"]
 
 
+def test_up_to_six_speakers_and_thousands_of_turns_equal_a_plain_renderer(spark):
+    rng, dialogues = Random(0), {}
+    for speakers, turns in (3, 9), (4, 16), (5, 33), (6, 6_000):
+        said = [(rng.choice("abcdef"[:speakers]), rng.choice(["ok", "", "é]\n["])) for _ in range(turns)]
+        dialogues[speakers] = [("system", "Be kind"), *said]
+    rows = [(key, number, *turn) for key, turns in dialogues.items() for number, turn in enumerate(turns)]
+    examples = rotate_perspectives(turns_of(spark, rows), template=BRACKETS).collect()
+    assert sorted(row[:2] for row in examples) == sorted({row[::2] for row in rows if row[2] != "system"})
+    for example in examples:
+        text, mask = "", []
+        for number, (speaker, said) in enumerate(dialogues[example.conv_id]):
+            role = {example.perspective: "assistant", "system": "system"}.get(speaker, "user")
+            text += f"[user name={speaker}\n" if role == "user" else f"[{role}\n"
+            mask.append((number, speaker, role, len(text), len(text) + len(said) + 1, role == "assistant"))
+            text += f"{said}]\n"
+        assert (example.text, example.mask) == (text, mask)
+    parts = rotate_perspectives(turns_of(spark, rows[:27]), template=BRACKETS, part_characters=60).collect()
+    assert max(part.part for part in parts) > 2 and all(part.text.count("[system\nBe kind]") == 1 for part in parts)
+
+
 def test_the_sample_conversations_match_sql_without_any_python(spark, medium_data):
     with recorded_plans(spark) as plans:
         examples = jobs.chat_perspectives(spark, medium_data).select("conv_id", "perspective", "text", "trained_chars")
@@ -39,7 +60,7 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, without_bro
     rows = [(None, number // 4, "abc"[number % 3], f"line {number % 7}") for number in range(300)]
     turns = turns_of(spark, [*rows, *[(None, None, "a", "again")] * 100, (None, 0, "once", "x"), (2, 0, "a", "y")])
     whole = rotate_perspectives(turns).orderBy("conv_id", "perspective").collect()
-    parts = rotate_perspectives(turns, part_characters=5_000).orderBy("conv_id", "perspective", "part").collect()
+    parts = rotate_perspectives(turns, part_characters=1_000).orderBy("conv_id", "perspective", "part").collect()
     assert max(len(part.mask) for part in parts) <= 25
     for example, (_, own) in zip(whole, groupby(parts, lambda part: part[:2]), strict=True):
         texts, masked = zip(*((part.text, trained(part)) for part in own), strict=True)
