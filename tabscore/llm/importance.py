@@ -8,6 +8,7 @@ proportion to its weight (Kool, van Hoof and Welling, 2019).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
@@ -68,9 +69,11 @@ def resample(
 
     The noise is a hash of the seed, id and text, so a draw can be repeated on any cluster. Ties go to the
     smaller id, null first; repeated rows tie and take consecutive ranks. Other columns are ignored. ``k`` may
-    be of any size, since the ranks are found over range partitions.
+    be of any size, since the ranks are found over range partitions. Null and blank texts are drawn after all
+    others, a very long text is weighed whole, and an empty table gives no rows.
     """
     noise = -F.log(-F.log(uniform(F.lit(seed), column(doc_id), text_of(text))))
+    noise = F.when(text_of(text).rlike(r"(?U)\S"), noise).otherwise(-math.inf)
     weighed = docs.select(column(doc_id), model.log_weight(text), noise).toDF("doc_id", "log_weight", "noise")
     keyed = materialize(weighed.selectExpr("doc_id", "log_weight", "log_weight + noise AS gumbel_key"))
     ranked = with_position(keyed, [F.desc("gumbel_key"), "doc_id"], name="rank")

@@ -33,8 +33,8 @@ def test_weights_are_the_ratio_of_the_two_bag_of_ngram_models(spark):
 
 
 def test_rows_are_drawn_in_proportion_to_their_weights_whatever_the_layout(spark, spread_out):
-    model = ImportanceModel(np.array([math.log(3)]))
-    docs = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'heavy', '') AS text")
+    model = ImportanceModel(np.array([math.log(3) / 2]))
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'three grams', 'one') AS text")
     drawn, again = (
         {row.doc_id for row in resample(rows, model, 1_000).where("selected").collect()}
         for rows in (docs, docs.repartition(3))
@@ -56,4 +56,5 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     rows = resample(odd_docs, ImportanceModel(np.ones(7)), 99).collect()
     assert ids_of(rows) == ids_of(ODD_ROWS) and all(row.selected for row in rows)
     assert {row.doc_id for row in rows if row.log_weight == 0} == {3, 4, 5, None}
+    assert {row.doc_id for row in rows if row.rank > len(rows) - 4} == {3, 4, 5, None}
     assert resample(no_docs, ImportanceModel.fit(no_docs, no_docs), 5).collect() == []
