@@ -8,6 +8,8 @@ from string import ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tabscore.llm.arrays import first_of_equals, runs, shifted
 from tabscore.llm.text import SpanHashes, TextBatch, characters
@@ -41,18 +43,34 @@ class Tokens(NamedTuple):
         return first_of_equals(self.owners)
 
     @classmethod
-    def of(cls, texts: Sequence[str]) -> Tokens:
-        """No feature looks beyond its own text, so the batching does not matter."""
+    def of(cls, texts: Sequence[str], around: Sequence[Sequence[int]] | None = None) -> Tokens:
+        """No feature looks beyond its own text, so the batching does not matter.
+
+        If the texts are passages, ``around`` gives the :func:`file_counts` of the file that each stands in.
+        """
         batch = TextBatch.of(texts)
         properties = _properties().take(batch.points)
         starts, ends = map(np.ascontiguousarray, runs(properties & _CLASSES > 0))
         owners = batch.owners(starts)
-        features = _features(batch, properties, owners, starts, ends) if len(starts) else np.zeros((TEMPLATES, 0), int)
+        files, features = np.array(around or [(0, 0, 0)]).T, np.zeros((TEMPLATES, 0), int)
+        if len(starts):
+            features = _features(batch, properties, files, owners, starts, ends)
         return cls(owners, starts - batch.starts[owners], ends - batch.starts[owners], features)
 
 
+def file_counts(text: Column) -> Column:
+    """The numbers of a text's tokens, and of those that an assignment or a line break follows."""
+    inside, gap = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]*?"
+    return F.array(*[F.regexp_count(text, F.lit(inside + after)) for after in ("++", f"{gap}[:=]", f"{gap}\n")])
+
+
 def _features(
-    batch: TextBatch, properties: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    batch: TextBatch,
+    properties: np.ndarray,
+    files: np.ndarray,
+    owners: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
 ) -> np.ndarray:
     same_text = {by: shifted(owners, by, -1) == owners for by in (2, 1, -1)}
 
@@ -76,11 +94,11 @@ def _features(
     compound_shape = _shape(compound_classes, np.add.reduceat(lengths, heads), np.add.reduceat(switches, heads))
 
     gap_after = hashed(ends, np.minimum(shifted(starts, -1, len(batch.points)), batch.starts[owners + 1]))
-    tokens_per_text = np.maximum(np.bincount(owners, minlength=batch.size), 1)
+    tokens_per_text = np.maximum(np.bincount(owners, minlength=batch.size) + files[0], 1)
     inner_gaps = following * same_text[-1]
     assignments, lines = (
-        np.digitize(np.bincount(owners[inner_gaps & flag > 0], minlength=batch.size) / tokens_per_text, _SHARE_CUTS)
-        for flag in (_ASSIGNS, _NEW_LINE)
+        np.digitize((np.bincount(owners, inner_gaps & flag > 0, batch.size) + others) / tokens_per_text, _SHARE_CUTS)
+        for flag, others in zip((_ASSIGNS, _NEW_LINE), files[1:], strict=True)
     )
     file_kind = (assignments * (len(_SHARE_CUTS) + 1) + lines).take(owners)
     switch_rate = np.minimum(lengths >> 3, 3) * _SWITCH_RATE_STEPS + _SWITCH_RATE_STEPS * switches // lengths

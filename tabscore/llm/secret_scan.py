@@ -24,7 +24,7 @@ from tabscore.llm.arrays import shifted
 from tabscore.llm.crf import LinearChainCrf, Tagged
 from tabscore.llm.sampling import uniform
 from tabscore.llm.secret_examples import filler_passage, planted_passage
-from tabscore.llm.secret_features import FEATURES, Tokens
+from tabscore.llm.secret_features import FEATURES, Tokens, file_counts
 from tabscore.llm.text import from_texts, text_of
 
 # The well-known forms by kind: a pattern whose group is the secret, and the least length of that group.
@@ -35,8 +35,6 @@ PATTERNS = {
 }
 TAGGED = "tagged"
 KINDS = (*PATTERNS, TAGGED)
-# A shorter tagged span is taken for a fragment of a name or number.
-SHORTEST_TAGGED = 6
 PLACEHOLDER = "<SECRET>"
 MAX_EXAMPLES = 6_000
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -81,14 +79,15 @@ class SecretScanner:
     ) -> SecretScanner:
         """Train on ``max_examples`` short passages, each from a random place of a random document.
 
-        They are labelled by the patterns and by planting made-up secrets. If the corpus has fewer documents,
-        or none, passages are used again and random words fill in.
+        They are labelled by the patterns and by planting made-up secrets, and have the file features of their whole
+        document. If the corpus has fewer documents, or none, passages are used again and random words fill in.
         """
         rng, passages = Random(seed), _sample_passages(docs, doc_id, text, max_examples, seed)
-        examples = [
-            planted_passage(passages[number % len(passages)] if passages and number % 10 else filler_passage(rng), rng)
+        drawn = (
+            passages[number % len(passages)] if passages and number % 10 else (filler_passage(rng), (0, 0, 0))
             for number in range(max_examples)
-        ]
+        )
+        examples = [(*planted_passage(passage, rng), around) for passage, around in drawn]
         batches = [_tagged(examples[at : at + _EXAMPLES_PER_STEP]) for at in range(0, max_examples, _EXAMPLES_PER_STEP)]
         return cls(LinearChainCrf.fit(batches, FEATURES, 3))
 
@@ -126,14 +125,14 @@ class SecretScanner:
         tags = self.tagger.viterbi(tokens.features, tokens.is_first)
         continues = (tags == INSIDE) & (shifted(tags, 1) != OUTSIDE) & ~tokens.is_first
         firsts, lasts = (tags != OUTSIDE) & ~continues, (tags != OUTSIDE) & ~shifted(continues, -1)
-        spans = np.column_stack([tokens.owners[firsts], tokens.starts[firsts], tokens.ends[lasts]])
-        return spans[spans[:, 2] - spans[:, 1] >= SHORTEST_TAGGED].tolist()
+        return np.column_stack([tokens.owners[firsts], tokens.starts[firsts], tokens.ends[lasts]]).tolist()
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``spans`` for every row, repeated or without an id.
 
-    A null or empty text has no spans. Spans of different kinds may overlap. Other columns are ignored.
+    A null or empty text has no spans. Spans of different kinds may overlap. A very long text is tagged whole, in one
+    task. An empty table gives no rows, and other columns are ignored.
     """
     return docs.select(column(doc_id).alias("doc_id"), scanner.spans(text).alias("spans"))
 
@@ -154,20 +153,21 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner, text: str = "text",
     return scanned.select(*values).toDF(*docs.columns)
 
 
-def _sample_passages(docs: DataFrame, doc_id: str, text: str, count: int, seed: int) -> list[str]:
-    """At most ``count`` passages without the words that their ends cut through."""
+def _sample_passages(docs: DataFrame, doc_id: str, text: str, count: int, seed: int) -> list[tuple[str, list[int]]]:
+    """At most ``count`` passages without the words that their ends cut through, each with its document's counts."""
     rows = docs.select(uniform(F.lit(seed), column(doc_id)).alias("draw"), text_of(text).alias("text"))
     start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - _PASSAGE_LENGTH, F.lit(1))) + 1
     passages = rows.where(F.col("draw") < 1.2 * count / max(docs.count(), 1)).select(
-        "draw", F.substring("text", start.cast("int"), _PASSAGE_LENGTH).alias("passage")
+        "draw", F.substring("text", start.cast("int"), _PASSAGE_LENGTH).alias("passage"), file_counts(F.col("text"))
     )
-    return [" ".join(passage.split(" ")[1:-1]) for _, passage in passages.orderBy("draw", "passage").take(count)]
+    taken = passages.orderBy(*map(column, passages.columns)).take(count)
+    return [(" ".join(passage.split(" ")[1:-1]), around) for _, passage, around in taken]
 
 
-def _tagged(examples: Sequence[tuple[str, list[tuple[int, int]]]]) -> Tagged:
-    tokens = Tokens.of([text for text, _ in examples])
+def _tagged(examples: Sequence[tuple[str, list[tuple[int, int]], Sequence[int]]]) -> Tagged:
+    tokens = Tokens.of([text for text, _, _ in examples], [around for _, _, around in examples])
     tags, bounds = np.full(len(tokens.starts), OUTSIDE), np.searchsorted(tokens.owners, np.arange(len(examples) + 1))
-    for (text, planted), first, stop in zip(examples, bounds, bounds[1:]):
+    for (text, planted, _), first, stop in zip(examples, bounds, bounds[1:]):
         for start, end in [*(span[1:] for span in pattern_spans(text)), *planted]:
             own = first + np.flatnonzero((tokens.ends[first:stop] > start) & (tokens.starts[first:stop] < end))
             tags[own], tags[own[:1]] = INSIDE, BEGIN
