@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Sequence
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,11 +29,16 @@ from tabscore.operators.joins import join_summary
 _MIN_DATA_SHARE = 0.1
 # A slot after the title needs this share of the fullest slot's data to be the article rather than a byline.
 _MIN_BODY_SHARE = 0.25
+# A slot after the main one needs this share of its data to be a further part rather than a sidebar.
+_MIN_PART_SHARE = 0.4
 # A box with this share of its text in links is a menu.
 _MENU_LINK_SHARE = 0.75
 # What sites call the opening paragraph when they set it apart from the body.
 _LEAD_NAME = re.compile(r"(?<![a-z])(?:intro|lead|lede|standfirst)(?![a-z])")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LISTS = ("ol", "ul")
+# A field of a record that is short enough for an author or a date, and is not just the record's number.
+_SIGNATURE = re.compile(r"(?!\D{0,12}\d{1,2}\W?$).{1,60}")
 
 
 def extract_articles(
@@ -43,6 +49,7 @@ def extract_articles(
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in
     page order by two line breaks. Null or empty HTML gives an empty text. A page whose URL is null or has no
     host is read on its own. Repeated rows are repeated, null ids are passed on, and other columns are ignored.
+    A very long page is parsed whole, and an empty table gives no rows.
     """
 
     def extract(sources: pa.Array, own_templates: pa.Array) -> pa.Array:
@@ -83,36 +90,59 @@ class _Page:
         self.title = max(headings, key=lambda block: (self.content[block] > 0, not nodes[block].link_chars), default=0)
 
     def article_blocks(self) -> list[int]:
-        """The blocks of the main slot and of the article around it, the title, and a lead between them."""
+        """The blocks of the main slot and of the article around it, the title, a lead and any further parts."""
         slot = self._main_slot()
         article = enclosing(self.nodes, (node.tag == "article" for node in self.nodes))[slot]
         titled = self.slot_of[self.title]
         inside = self._within(article or (titled if titled and self._within(titled)[slot] else slot))
         for number in range(self.title + 1, slot) if self.title else ():
             inside[number] |= bool(_LEAD_NAME.search(self.nodes[number].name)) or inside[self.nodes[number].parent]
+        if not article:
+            parts = self._further_parts(slot)
+            continued = enclosing(self.nodes, (number in parts for number in range(len(self.nodes))))
+            inside = [within or part > 0 for within, part in zip(inside, continued, strict=True)]
         # Where most of the slot recurs on all pages, they are near copies, and what recurs is the article itself.
         copied = self.members[slot] and self.members[slot].fixed_chars > self.members[slot].data_chars
         boxed = self._boxes(slot)
-        return [
-            block
-            for block in self.blocks
-            if block == self.title or (inside[block] and not boxed[block] and (copied or block not in self.fixed))
-        ]
+        body = [block for block in self.blocks if block == self.title or (inside[block] and not boxed[block])]
+        return [block for block, after in zip_longest(body, body[1:]) if copied or self._is_own(block, after)]
+
+    def _is_own(self, block: int, after: int | None) -> bool:
+        """Whether a block is data, or a heading of the template that leads from the title into more data."""
+        is_subheading = block > self.title and self.nodes[self.nodes[block].parent].tag in _HEADINGS
+        return block not in self.fixed or (is_subheading and after is not None and after not in self.fixed)
+
+    def _further_parts(self, slot: int) -> set[int]:
+        """The slots beside and after the main one that go on with its paragraphs.
+
+        Outside an element that is declared to be content, one must also be well filled across the site.
+        """
+        nodes, data = self.nodes, self._slot_data()
+        in_paragraphs = (block for block in self.blocks if nodes[nodes[block].parent].tag == "p")
+        return {
+            other
+            for other in {self.slot_of[block] for block in in_paragraphs if block not in self.fixed}
+            if other > slot and (nodes[other].parent, nodes[other].tag) == (nodes[slot].parent, nodes[slot].tag)
+            if self.content[slot] or data[other] >= _MIN_PART_SHARE * data[slot]
+        }
 
     def _is_fixed(self, block: int) -> bool:
         """Template text, unless it comes and goes in a bare element, like a subheading of a much copied article."""
         own, slot = self.members[block], self.members[self.slot_of[block]]
         return bool(own and (self.nodes[self.nodes[block].parent].name or (slot and slot.group == own.group)))
 
-    def _main_slot(self) -> int:
+    def _slot_data(self) -> dict[int, float]:
         """A slot's data is its mean over the site if the template has it once, and else what it holds here."""
-        data, lasts = dict.fromkeys(self.slot_of, 0.0), {}
+        data = dict.fromkeys(self.slot_of, 0.0)
         for block in self.blocks:
             data[self.slot_of[block]] += 0 if block in self.fixed else running_text(self.nodes[block])
-            lasts[self.slot_of[block]] = block
         for slot, member in ((slot, self.members[slot]) for slot in data):
             if member and not member.repeats:
                 data[slot] = member.data_chars
+        return data
+
+    def _main_slot(self) -> int:
+        data, lasts = self._slot_data(), {self.slot_of[block]: block for block in self.blocks}
         declared = self._within(self.content[self.title])
         slots = [slot for slot in data if declared[slot] and lasts.get(slot, slot) >= self.title]
         fullest = max(slots, key=data.get, default=self.content[self.title])
@@ -125,8 +155,8 @@ class _Page:
     def _boxes(self, slot: int) -> list[int]:
         """For each node, the box around it that only its make-up shows to be furniture, or else 0.
 
-        Such a box is mostly links. Or it follows the body and is mostly a series of records, as comments are, or
-        has only a heading beside its furniture.
+        Such a box or list is mostly links. Or it follows the body and is mostly a series of records, as comments
+        are, or has only a heading beside its furniture. Within an article, records must be signed or dated.
         """
         nodes = self.nodes
         chars = totals(nodes, (len(node.text) for node in nodes))
@@ -135,18 +165,26 @@ class _Page:
         holds_slot = totals(nodes, (number == slot for number in range(len(nodes))))
         fields = Counter(parent for parent, _ in {(node.parent, node.token) for node in nodes})
         body_end = max((block for block in self.blocks if self.slot_of[block] == slot), default=slot)
-        records = Counter()
+        records, article = Counter(), enclosing(nodes, (node.tag == "article" for node in nodes))
+        signed = totals(nodes, map(self._is_signature, nodes))
         for number, node in enumerate(nodes):
             if self.repeated[number] and node.tag in ("div", "article") and fields[number] > 1:
-                records[self.slot_of[number]] += chars[number]
+                records[self.slot_of[number]] += chars[number] if signed[number] or not article[node.parent] else 0
 
         def is_box(number: int) -> bool:
             is_cell = nodes[number].tag == "td"
             is_menu = links[number] > _MENU_LINK_SHARE * chars[number] and not is_cell
             is_appendage = 2 * records[number] > chars[number] or not (prose[number] or is_cell)
-            return not holds_slot[number] and (is_menu or (number > body_end and is_appendage))
+            is_late_slot = number > body_end and self.slot_of[number] == number
+            return not holds_slot[number] and (is_menu or (is_late_slot and is_appendage))
+
+        groups = (self.slot_of[number] == number or node.tag in _LISTS for number, node in enumerate(nodes))
+        return enclosing(nodes, (is_group and is_box(number) for number, is_group in enumerate(groups)))
 
-        return enclosing(nodes, (own == number and is_box(number) for number, own in enumerate(self.slot_of)))
+    def _is_signature(self, node: Node) -> bool:
+        field = self.nodes[node.parent]
+        is_prose = field.tag in _HEADINGS or (field.tag in ("li", "p") and not field.name)
+        return not is_prose and bool(_SIGNATURE.fullmatch(node.text))
 
     def _within(self, element: int) -> list[bool]:
         marks = (number == element for number in range(len(self.nodes)))

@@ -31,6 +31,12 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share sharing "
     "sidebar social subscribe widget".split()
 )
+# Furniture words that a topic can have too, and words that say what kind of box something is or where it stands.
+_TOPICAL_WORDS = frozenset("navigation related share sharing social".split())
+_BOX_WORDS = frozenset(
+    "area article articles bar block bottom box buttons container content icons items links list main media post "
+    "posts section site stories this tools top wrap wrapper".split()
+)
 # Inline elements whose text is left out of its block if they are hidden or an advert.
 _INLINE_BOXES = frozenset("a ins small span".split())
 _MAY_MUTE = re.compile(r"\b(?:class|hidden|id|style)\b", re.IGNORECASE)
@@ -78,6 +84,13 @@ class Node:
     text: str = ""
     link_chars: int = 0
 
+    @property
+    def may_name_topic(self) -> bool:
+        """Whether a name that sounds like furniture may be a subject instead, as ``related-work`` is."""
+        words = set(re.findall("[a-z]+", self.name))
+        is_ambiguous = words & _TOPICAL_WORDS and words & FURNITURE_WORDS <= _TOPICAL_WORDS
+        return bool(is_ambiguous and words - FURNITURE_WORDS - _BOX_WORDS and self.tag not in FURNITURE_TAGS)
+
 
 def parse(html: str) -> list[Node]:
     """The nodes of a page. Missing end tags are implied and stray ones are ignored."""
@@ -115,12 +128,17 @@ def totals(nodes: Sequence[Node], values: Iterable[int]) -> list[int]:
 def _spread_furniture(nodes: Sequence[Node]) -> None:
     """Pass the mark down the tree, and give it to replies and to headers that are not an article's.
 
-    An element with a misleading name is let off if it holds the title, and is an article or most of the text.
+    An element with a misleading name is let off if it holds the title, and is an article or most of the text. So
+    is one whose name may be a topic, if it is mostly paragraphs; the template then judges its text.
     """
     chars = totals(nodes, (len(node.text) for node in nodes))
     titled = totals(nodes, (node.tag in ("h1", "main") for node in nodes))
     content = enclosing(nodes, (node.tag in CONTENT_TAGS for node in nodes))
     replies = _replies(nodes)
+    if topical := [number for number, node in enumerate(nodes) if node.is_furniture and node.may_name_topic]:
+        prose = totals(nodes, ((len(node.text) - node.link_chars) * (nodes[node.parent].tag == "p") for node in nodes))
+        for number in topical:
+            nodes[number].is_furniture = 2 * prose[number] <= chars[number]
     for number, node in enumerate(nodes):
         if node.tag == "header" and not content[number]:
             node.is_furniture |= not _ARTICLE_NAME.search(f"{node.name} {nodes[node.parent].name}")
@@ -201,6 +219,8 @@ class _Builder:
             self._muted.unclosed += tag == self._muted.tag
         elif tag in _INLINE_BOXES and _MAY_MUTE.search(attributes) and _describe(tag, attributes).is_hidden_or_advert:
             self._muted = _Muted(tag, len(self._open))
+        elif tag in WIDGET_TAGS and not attributes.endswith("/") and any(map(str.strip, self._pieces)):
+            self._muted = _Muted(tag, len(self._open))
         if tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "hr" or (tag == "br" and self._after_break):
@@ -208,7 +228,7 @@ class _Builder:
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        elif tag in BLOCK_TAGS or (tag in WIDGET_TAGS and not attributes.endswith("/")):
+        elif tag in BLOCK_TAGS or (tag in WIDGET_TAGS and not attributes.endswith("/") and not self._muted):
             self.end_block()
             if tag in BLOCK_TAGS:
                 self._end_implied(tag)

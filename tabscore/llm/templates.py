@@ -36,15 +36,10 @@ _OCCURRENCE = "struct<token: long, parent: long, is_text: boolean, count: long,
 
 @dataclass(frozen=True)
 class TemplateParams:
-    """A token is frequent if it is on at least ``min_pages`` pages and on ``min_share`` of its host's pages.
-
-    Text among the data of a slot, such as a last paragraph that every article has, needs more evidence to count
-    as template: ``min_pages_in_slot`` pages.
-    """
+    """A token is frequent if it is on at least ``min_pages`` pages and on ``min_share`` of its host's pages."""
 
     min_pages: int = 3
     min_share: float = 0.1
-    min_pages_in_slot: int = 12
 
 
 class Member(NamedTuple):
@@ -112,7 +107,7 @@ def deduce_templates(
     host_sizes = as_lookup(recurring.where("parent IS NULL").selectExpr("host", "pages AS host_pages"))
 
     def nest(hosts: pa.Array) -> pa.Array:
-        templates = (nest_classes([TokenStats(**token) for token in own.as_py()], params) for own in hosts)
+        templates = (nest_classes([TokenStats(**token) for token in own.as_py()]) for own in hosts)
         return pa.array(map(json.dumps, templates), pa.string())
 
     return (
@@ -124,7 +119,7 @@ def deduce_templates(
     )
 
 
-def nest_classes(tokens: Sequence[TokenStats], params: TemplateParams) -> dict[int, Member]:
+def nest_classes(tokens: Sequence[TokenStats]) -> dict[int, Member]:
     """Group one host's frequent tokens by occurrence vector, and nest the classes from the page downward.
 
     A valid class lies within one slot of the class around it, so tokens that share a vector by chance, in
@@ -145,7 +140,7 @@ def nest_classes(tokens: Sequence[TokenStats], params: TemplateParams) -> dict[i
             nest = around if around[-1:] == (vector,) else (*around, vector)
             classes[nest].append(stats)
             pending += [(child, nest, stats.token if stats.chars else container) for child in children[stats.token]]
-        elif vector == around[-1] or (vector in around and stats.pages >= params.min_pages_in_slot):
+        elif vector in around:
             classes[around[: len(around) - around[::-1].index(vector)]].append(stats)
             fixed[container] = min(fixed[container] + stats.chars, by_token[container].chars)
     return {

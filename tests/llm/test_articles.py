@@ -3,10 +3,12 @@
 import html
 import json
 import re
+from itertools import product
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tabscore.llm import jobs
 from tabscore.llm.articles import article_text, extract_articles
@@ -136,6 +138,36 @@ def test_single_pages_in_common_layouts(layout):
     assert article_text(layout.format(*blocks)) == "\n\n".join(blocks)
 
 
+SITE_LAYOUTS = [
+    "<main><div class=t><h1>{0}</h1></div><div class=a><p>{1}</div><div class=b><p>{2}<p>{3}</div></main>",
+    "<div class=a><h1>{0}</h1><p>{1}</div><div class=b><p>{2}<p>{3}</div>" + COMMENTS,
+    "<article><h1>{0}</h1><p>{1}<section id=related-work><p>{2}</section><div id=market-share><p>{3}</div></article>",
+    "<article><h1>{0}</h1><p>{1}<div class=s>" + "<div class=step><h3>{2}</h3><p>{3}</div>" * 2 + "</div></article>",
+    "<div class=a><ul><li><a href=/>{0}</a><li><a href=/x>{0} more</a></ul><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div>",
+    "<article><h1>{0}</h1><p>{1} <svg><text>no</text></svg> too<p>{2}<p>{3}</article>",
+    "<article><h1>{0}</h1><p>{1}<h2>Ingredients</h2><p>{2}<p>{3}<h3>Tell a friend</h3></article>",
+]
+
+
+def test_sites_of_any_size_give_their_whole_articles(spark):
+    rows, expected = [], []
+    for (layout, source), size in product(enumerate(SITE_LAYOUTS), (3, 11, 12, 30)):
+        for number in range(size):
+            title, first, *rest = blocks = [prose(f"{number} {part}", 30 if part else 4) for part in range(4)]
+            rows.append((len(rows), f"//site{layout}.size{size}.example/{number}", source.format(*blocks)))
+            special = {3: blocks + rest, 5: [title, f"{first} too", *rest], 6: [title, first, "Ingredients", *rest]}
+            expected.append("\n\n".join(special.get(layout, blocks)))
+    assert extracted(pages_of(spark, rows)) == dict(enumerate(expected))
+
+
+def test_the_sample_pages_come_out_alike_without_their_landmarks(spark, medium_data):
+    pages = spark.read.parquet(str(Path(medium_data) / "pages.parquet"))
+    neutral = F.regexp_replace(F.regexp_replace("html", "</(nav|article|footer)>", "</div>"), 'class="ad"', "class=q")
+    for tag, name in {"nav": "u", "article": "v", "footer": "w"}.items():
+        neutral = F.regexp_replace(neutral, f"<{tag}>", f"<div class={name}>")
+    assert extracted(pages.withColumn("html", neutral)) == extracted(pages)
+
+
 def test_a_lead_between_title_and_body_is_kept_but_a_byline_is_not():
     source = f"<div><h1>T</h1></div><div class=by>Ann</div><div class=lead><p>Lead</div><div class=b>{prose(0)}</div>"
     assert article_text(source) == f"T\n\nLead\n\n{prose(0)}"
