@@ -183,7 +183,10 @@ class LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``language`` and ``score`` for every row, repeated or without an id. Other columns are ignored."""
+    """``doc_id``, ``language`` and ``score`` for every row, repeated or without an id. Other columns are ignored.
+
+    A null text or one without letters is ``und``, a very long one is read whole, and an empty table gives no rows.
+    """
     predicted = docs.select(column(doc_id).alias("doc_id"), model.prediction(text).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 

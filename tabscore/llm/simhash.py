@@ -82,6 +82,7 @@ def near_duplicate_groups(
 
     Null and blank texts link like any others, through the fingerprint 0. Repeated rows are repeated in the
     result. A null id links too, but names a component only if it has no other. Other columns are ignored.
+    A very long text is hashed whole, and an empty table gives no rows.
     """
     prints = docs.select(column(doc_id).alias("key"), fingerprint(text, params.shingle_words).alias("fingerprint"))
     return _with_smallest_key(prints, params).selectExpr("key AS doc_id", "fingerprint", "smallest AS component_id")

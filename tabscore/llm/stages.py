@@ -1,7 +1,8 @@
 """The steps from raw documents to packed training sequences.
 
 A stage takes a session, the documents that the stage before it kept, and the location of the other tables.
-All but the last return documents with the columns that they were given.
+All but the last return documents with the columns that they were given. Every stage takes a text of any length
+whole, ignores columns that it does not need, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -17,12 +18,16 @@ from tabscore.llm.language import LanguageModel, keep_identified
 from tabscore.llm.packing import pack_documents
 from tabscore.llm.secret_scan import SecretScanner, redact_secrets
 from tabscore.llm.simhash import drop_near_duplicates
+from tabscore.operators.fingerprints import fingerprint
+from tabscore.operators.reshaping import stack
 from tabscore.sources.sinks import write_table
 from tabscore.sources.tables import Data
-from tabscore.storage import child, is_complete, output_folder
+from tabscore.storage import child, exists, output_folder, write_new_file
 
 Stage = Callable[[SparkSession, DataFrame, Data], DataFrame]
 
+_INPUTS = ("documents", "benchmark")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data: Data) -> DataFrame:
     """Drop the documents that have no letters, or resemble none of the languages named in ``lang``."""
@@ -30,7 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data: Data) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data: Data) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of repeated rows one stays. Null, empty and blank texts are near duplicates of each other.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -40,12 +48,18 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data: Data) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data: Data) -> DataFrame:
-    """Keep every document, with a placeholder for each secret and ``n_chars`` brought up to date."""
+    """Keep every document, with a placeholder for each secret and ``n_chars`` brought up to date.
+
+    Null and empty texts and repeated rows stay as they are.
+    """
     return redact_secrets(docs, SecretScanner.fit(docs), length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data: Data) -> DataFrame:
-    """The pieces of the training sequences, with their token ``ids`` and a checksum of them."""
+    """The pieces of the training sequences, with their token ``ids`` and a checksum of them.
+
+    A null or empty text is just the end id, and a repeated row is packed again.
+    """
     return pack_documents(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -58,11 +72,20 @@ def run_stages(
 ) -> DataFrame:
     """Apply ``stages`` to the table ``documents``, writing each result as Parquet under its name.
 
-    With ``resume``, the stages that an earlier run in ``output_dir`` finished are not run again.
+    With ``resume``, the stages that an earlier run in ``output_dir`` finished are not run again, unless a file of
+    the documents or the benchmark has changed since.
     """
     folder, docs = output_folder(spark, output_dir, "corpus"), read_corpus_table(spark, data, "documents")
+    made_from = f"_FROM_{_input_version(spark, data)}" if output_dir else "_FINISHED"
     for name, stage in stages:
-        location = child(folder, name)
-        resume = resume and is_complete(spark, location)
-        docs = spark.read.parquet(location) if resume else write_table(stage(spark, docs, data), folder, name)
+        if resume := resume and exists(spark, child(folder, name, made_from)):
+            docs = spark.read.parquet(child(folder, name))
+        else:
+            docs = write_table(stage(spark, docs, data), folder, name)
+            write_new_file(spark, child(folder, name, made_from), b"")
     return docs
+
+
+def _input_version(spark: SparkSession, data: Data) -> str:
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    return fingerprint(stack(read_corpus_table(spark, data, table).select(*facts) for table in _INPUTS))

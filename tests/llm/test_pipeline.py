@@ -40,6 +40,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer
 
     stopped = [(name, fails) for name, _ in corpus_pipeline.STAGES]
     assert run_stages(spark, data, stopped, str(output), resume=True).count() == pieces.count()
+    pd.DataFrame({"item_id": [1], "text": ["changed"]}).to_parquet(tmp_path / "benchmark.parquet")
+    with pytest.raises(pytest.fail.Exception):
+        run_stages(spark, data, stopped, str(output), resume=True)
+
+
+def test_the_later_stages_take_odd_rows_too(spark, tmp_path, odd_docs, tokenizer_dir):
+    data = write_tables(spark, tmp_path, [])
+    unique, clean, masked, pieces = (stage(spark, odd_docs, data) for _, stage in corpus_pipeline.STAGES[1:])
+    assert ids_of(unique.where("doc_id BETWEEN 1 AND 5").collect()) == [1, 3]
+    for kept in clean, masked, pieces.where("start = 0"):
+        assert ids_of(kept.collect()) == ids_of(ODD_ROWS)
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path, tokenizer_dir):
