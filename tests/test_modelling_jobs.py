@@ -1,5 +1,6 @@
 """The passenger modelling jobs from end to end, with few trees so that they run in seconds."""
 
+import inspect
 import math
 from dataclasses import replace
 from pathlib import Path
@@ -10,7 +11,8 @@ import pytest
 
 from tabscore.models.ensembles import TreeEnsemble
 from tabscore.models.search import Range
-from tabscore.plans import classifiers, learned_features, modelling, own_tables, predictions, rescoring, tuning
+from tabscore.operators.experiments import PATIENCE
+from tabscore.plans import classifiers, compact, learned_features, modelling, own_tables, predictions, rescoring, tuning
 from tabscore.plans.modelling import DEFAULTS
 from tabscore.plans.preparation_sql import AGE_IMPUTATION_ERROR, ONE_HOT_FEATURES
 from tabscore.plans.screening_sql import FEATURE_RANKING_REPORT
@@ -475,3 +477,22 @@ def test_a_table_of_ones_own_is_modelled_from_its_training_rows_alone(spark, awk
     assert list(pd.read_parquet(tmp_path / "out" / "holdout_ks_table").upper.sort_values()) == list(cuts)
     flipped = report(table.assign(y=table.y.mask(table["the id"].isin(holdout.index), 1 - table.y)))
     np.testing.assert_array_equal(flipped.probability, first.probability)
+
+
+@pytest.mark.parametrize(
+    ("preset", "job"),
+    [
+        (compact.compact_multi_model_selection, learned_features.select_multi_model),
+        (compact.compact_leaf_logistic_predict, predictions.leaf_logistic_predict),
+        (compact.compact_ks_cutoff_predict, predictions.leaf_boost_ks_cutoff_predict),
+        (compact.compact_voting_holdout_predict, predictions.voting_holdout_predict),
+        (compact.compact_voting_best_fold_predict, predictions.voting_best_fold_predict),
+        (compact.compact_boost_grid_search, tuning.boost_grid_search),
+        (compact.compact_child_weight_sweep, tuning.child_weight_sweep),
+    ],
+)
+def test_a_compact_preset_hands_its_settings_to_the_full_job(monkeypatch, preset, job):
+    monkeypatch.setattr(f"{job.__module__}.{job.__name__}", inspect.signature(job).bind)
+    given = preset("session", "tables").arguments
+    assert (given["spark"], given["data"], given["settings"]) == ("session", "tables", compact.COMPACT)
+    assert compact.COMPACT.max_trees > compact.COMPACT.categorical.trees > PATIENCE
