@@ -76,7 +76,7 @@ def remove_repeated_passages(
 
     symbols = _compare(texts.where("doc_id IS NOT NULL"), partial(_symbols, window), ["name"])
     stretch = F.struct("start", "count", "copied")
-    shared = symbols.where("copied OR varied").groupBy(*_TEXT).agg(F.collect_list(stretch).alias("shared"))
+    shared = symbols.groupBy(*_TEXT).agg(F.collect_list(stretch).alias("shared"))
     # Unlike a filter, blanking the other texts lets both joins read the same shuffle.
     wanted = texts.join(shared, _TEXT, "left").withColumn("text", F.expr("if(shared IS NULL, NULL, text)"))
 
@@ -100,7 +100,7 @@ def _compare(
     """The stretches of ``count`` windows from word ``start`` that ``extract`` finds, compared by ``key``.
 
     One is ``copied`` if an earlier document was seen to have the same ``content`` too. It is ``varied`` if its key
-    comes with several documents and several contents.
+    comes with several documents and several contents. All others are left out.
     """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,22 +122,32 @@ def _compare(
 
     like_first = (F.min(own).over(peers) < own) & (F.min_by(content, own).over(peers) == content)
     varied = F.max("varied").over(peers) | (several(own) & several(content))
-    found = texts.mapInArrow(combine, f"{_FOUND}, follows boolean, varied boolean")
-    return found.withColumns({"copied": F.col("copied") | like_first, "varied": varied})
+    found = texts.mapInArrow(combine, f"{_FOUND}, follows boolean, varied boolean, again array<int>")
+    compared = found.withColumns({"copied": F.col("copied") | like_first, "varied": varied}).where("copied OR varied")
+    return compared.withColumn("start", F.explode(F.array_append("again", F.col("start"))))
 
 
 def _compare_locally(found: pa.RecordBatch, key: Sequence[str]) -> pa.RecordBatch:
-    """Settle every stretch that ``follows`` another document's with its key, so that it need not meet any more."""
-    ids, content, copied = (found[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "content", "copied"))
+    """Settle every stretch that ``follows`` another document's with its key, so that it need not meet any more.
+
+    Where the first document has its stretch ``again``, those starts are listed in one row.
+    """
+    ids, version, content, start, copied = (np.asarray(found[name]) for name in (*_TEXT, "content", "start", "copied"))
     order = np.argsort(found["name"].to_numpy())
     is_first = np.logical_or.reduce([first_of_equals(found[name].to_numpy()[order]) for name in key])
     firsts, group = np.flatnonzero(is_first), np.empty_like(order)
     group[order] = np.cumsum(is_first) - 1
     follows, leading = ids > np.minimum.reduceat(ids[order], firsts)[group], np.empty_like(firsts)
-    leading[group[~follows]] = content[~follows]
-    differs = content != leading[group]
+    leading[group[~follows]] = np.flatnonzero(~follows)
+    leader = leading[group]
+    differs = content != content[leader]
     varied = np.bincount(group[follows & differs], minlength=len(firsts))[group] > 0
-    return _beside(found.drop_columns("copied"), copied=copied | follows & ~differs, follows=follows, varied=varied)
+    is_twin = ~follows & ~differs & (version == version[leader]) & (copied == copied[leader])
+    is_twin[leading] = False
+    offsets = np.cumsum(np.bincount(leader[is_twin] + 1, minlength=len(ids) + 1), dtype=np.int32)
+    again = pa.ListArray.from_arrays(offsets, start[is_twin][np.argsort(leader[is_twin])])
+    settled = _beside(found, copied=copied | follows & ~differs, follows=follows, varied=varied, again=again)
+    return settled.filter(~is_twin)
 
 
 def _symbols(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -179,7 +189,7 @@ def _windows(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield _beside(texts, content=halves[::2], name=halves[1::2], start=starts, count=counts, copied=copied > 0)
 
 
-def _beside(rows: pa.RecordBatch, **columns: np.ndarray) -> pa.RecordBatch:
+def _beside(rows: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch({**{name: rows[name] for name in rows.column_names}, **columns})
 
 
