@@ -10,7 +10,7 @@ that is run again gives the same sequences.
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -39,9 +39,9 @@ _NO_WINDOW = np.iinfo(np.int32).max
 class PackingParams:
     """Windows hold ``window`` tokens, and ``end_id`` follows every document.
 
-    The open windows are closed when a stream ends, or when there are more than ``max_open_windows``, which
-    bounds a task's memory. With ``top_up``, the emptiest of them are then cut up to fill the others, which
-    leaves one short window; without it, they are all left to be padded.
+    While more than ``max_open_windows`` are open, the fullest is closed, which bounds a task's memory. So are all
+    that remain when a stream ends. With ``top_up``, the emptiest windows are cut up to fill the one that is closed,
+    which leaves one short window per stream; without it, a closed window is left to be padded.
     """
 
     window: int = 2048
@@ -84,35 +84,40 @@ class SumOfSquaresPacker:
 
     def place(self, piece: Piece) -> list[Piece] | None:
         """Add a piece, and return its window if that is now full."""
-        level, pieces = self.best_level(piece.length), []
-        if level:
-            pieces = self._windows[level].pop()
-            self.counts[level] -= 1
-            self.open_windows -= 1
+        level = self.best_level(piece.length)
+        pieces = self._take(level) if level else []
         pieces.append(piece)
         if level + piece.length == self.window:
             return pieces
-        self._windows[level + piece.length].append(pieces)
-        self.counts[level + piece.length] += 1
-        self.open_windows += 1
+        self._keep(level + piece.length, pieces)
         return None
 
-    def close(self, top_up: bool) -> Iterator[list[Piece]]:
-        """Give up all open windows, fullest first."""
-        windows = deque(pieces for level in sorted(self._windows, reverse=True) for pieces in self._windows.pop(level))
-        self.counts[:], self.open_windows = 0, 0
-        while windows:
-            pieces = windows.popleft()
-            gap = self.window - sum(piece.length for piece in pieces)
-            while top_up and gap and windows:
-                donor = windows[-1].pop()
-                pieces.append(donor.part(0, gap))
-                if donor.length > gap:
-                    windows[-1].append(donor.part(gap, donor.length))
-                elif not windows[-1]:
-                    windows.pop()
-                gap -= pieces[-1].length
-            yield pieces
+    def close_fullest(self, top_up: bool) -> list[Piece]:
+        """Give up the fullest open window, after filling it from the emptiest ones if asked to."""
+        level = int(np.flatnonzero(self.counts)[-1])
+        pieces = self._take(level)
+        while top_up and level < self.window and self.open_windows:
+            lowest = int(np.flatnonzero(self.counts)[0])
+            donors = self._take(lowest)
+            donor = donors.pop()
+            moved = donor.part(0, self.window - level)
+            if donor.length > moved.length:
+                donors.append(donor.part(moved.length, donor.length))
+            if donors:
+                self._keep(lowest - moved.length, donors)
+            pieces.append(moved)
+            level += moved.length
+        return pieces
+
+    def _take(self, level: int) -> list[Piece]:
+        self.counts[level] -= 1
+        self.open_windows -= 1
+        return self._windows[level].pop()
+
+    def _keep(self, level: int, pieces: list[Piece]) -> None:
+        self.counts[level] += 1
+        self.open_windows += 1
+        self._windows[level].append(pieces)
 
 
 def pack_stream(documents: Iterable[Piece], params: PackingParams) -> Iterator[list[Piece]]:
@@ -122,9 +127,10 @@ def pack_stream(documents: Iterable[Piece], params: PackingParams) -> Iterator[l
         for skip in range(0, document.length, params.window):
             if full := packer.place(document.part(skip, params.window)):
                 yield full
-        if packer.open_windows > params.max_open_windows:
-            yield from packer.close(params.top_up)
-    yield from packer.close(params.top_up)
+        while packer.open_windows > params.max_open_windows:
+            yield packer.close_fullest(params.top_up)
+    while packer.open_windows:
+        yield packer.close_fullest(params.top_up)
 
 
 def pack_documents(

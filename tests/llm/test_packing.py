@@ -88,6 +88,15 @@ def test_documents_that_never_combine_do_not_pile_up():
     assert len(taken) == 21
 
 
+@pytest.mark.parametrize("top_up", [False, True])
+def test_the_limit_closes_one_window_and_keeps_the_other_gaps_in_stock(top_up):
+    lengths = [9, *[7] * 20, *[3] * 20]
+    windows = list(pack_stream(map(blank, range(41), lengths), PackingParams(10, max_open_windows=20, top_up=top_up)))
+    layouts = [[piece.length for piece in window] for window in windows]
+    assert layouts[0] == ([9, 1] if top_up else [9]) and layouts.count([7, 3]) == 20 - top_up
+    assert sum(map(sum, layouts)) == sum(lengths) and len(layouts) == 21
+
+
 def test_the_sample_documents_are_covered_exactly_with_little_padding(spark, medium_data, corpus, tokenizer_dir):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / TOKENIZER))
     pieces = jobs.packing_layout(spark, medium_data).toPandas()
