@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tabscore.llm.text import prepare_workers, text_of, text_slices
 
 
-def count_buckets(docs: DataFrame, text: str, buckets_of: Callable[[list[str]], np.ndarray], size: int) -> np.ndarray:
-    """How often ``buckets_of`` gives each number below ``size``, over all texts.
+def count_buckets(
+    docs: DataFrame, text: str, buckets_of: Callable[[list[str]], Iterable[np.ndarray]], size: int
+) -> np.ndarray:
+    """How often each number below ``size`` is in the arrays that ``buckets_of`` gives, over all texts.
 
     Every task fills a table of its own, so the shuffle holds at most ``size`` rows per task however skewed
     the features are, and at most ``size`` rows are collected.
@@ -23,7 +25,8 @@ def count_buckets(docs: DataFrame, text: str, buckets_of: Callable[[list[str]],
         table = np.zeros(size, np.int64)
         for batch in batches:
             for _, texts in text_slices(batch["text"]):
-                np.add.at(table, buckets_of(texts), 1)
+                for buckets in buckets_of(texts):
+                    np.add.at(table, buckets, 1)
         yield pa.record_batch({"bucket": np.flatnonzero(table), "n": table[table > 0]})
 
     prepare_workers(docs.sparkSession)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -78,23 +79,49 @@ class LinearChainCrf:
         """
         if not len(is_first):
             return np.zeros(0, np.intp)
-        emissions = np.ascontiguousarray(self.emissions(features).T, float)
-        scores = self.transitions[:, :, None] + emissions
+        scores = self._steps(self.emissions(features))
         scores[:, :, is_first] = scores[:1, :, is_first]
-        levels = []
-        while scores.shape[2] > 1:
-            levels.append(scores)
-            paired = scores.shape[2] // 2 * 2
-            left, right = (np.ascontiguousarray(scores[:, :, side:paired:2]) for side in (0, 1))
-            scores = np.concatenate([(left[:, :, None] + right).max(axis=1), scores[:, :, paired:]], axis=2)
-        tags = np.array([0, scores[0, :, 0].argmax()])
-        for scores in reversed(levels):
-            lefts = np.arange(0, scores.shape[2] - 1, 2)
-            entering, leaving = tags[: len(lefts)], tags[1 : len(lefts) + 1]
-            tags = np.full(scores.shape[2] + 1, tags[-1])
-            tags[lefts], tags[lefts + 2] = entering, leaving
-            tags[lefts + 1] = (scores[entering, :, lefts] + scores[:, leaving, lefts + 1].T).argmax(axis=1)
-        return tags[1:]
+        return _best_path(scores, 0)[1:]
+
+    def viterbi_in_blocks(self, emissions: Sequence[np.ndarray]) -> np.ndarray:
+        """The best tags of one long sequence, given the :meth:`emissions` of its consecutive blocks.
+
+        Each block is multiplied into a single step. The best path over those fixes the tags at the borders, between
+        which the blocks are then decoded one at a time.
+        """
+        if not (blocks := [block for block in emissions if len(block)]):
+            return np.zeros(0, np.int8)
+        borders = _best_path(np.concatenate([_products(self._steps(block))[-1] for block in blocks], axis=2), 0)
+        paths = (_best_path(self._steps(block), *ends) for block, ends in zip(blocks, pairwise(borders), strict=True))
+        return np.concatenate([path[1:].astype(np.int8) for path in paths])
+
+    def _steps(self, emissions: np.ndarray) -> np.ndarray:
+        """The scores by previous tag, tag and token."""
+        return self.transitions[:, :, None] + np.ascontiguousarray(emissions.T, float)
+
+
+def _products(scores: np.ndarray) -> list[np.ndarray]:
+    """The steps, the max-plus products of their pairs, and so on up to a single step."""
+    levels = [scores]
+    while scores.shape[2] > 1:
+        paired = scores.shape[2] // 2 * 2
+        left, right = (np.ascontiguousarray(scores[:, :, side:paired:2]) for side in (0, 1))
+        scores = np.concatenate([(left[:, :, None] + right).max(axis=1), scores[:, :, paired:]], axis=2)
+        levels.append(scores)
+    return levels
+
+
+def _best_path(steps: np.ndarray, first: int, last: int | None = None) -> np.ndarray:
+    """The tags before, between and after the steps. The ``last`` one is free unless it is given."""
+    *levels, whole = _products(steps)
+    tags = np.array([first, whole[first, :, 0].argmax() if last is None else last])
+    for scores in reversed(levels):
+        lefts = np.arange(0, scores.shape[2] - 1, 2)
+        entering, leaving = tags[: len(lefts)], tags[1 : len(lefts) + 1]
+        tags = np.full(scores.shape[2] + 1, tags[-1])
+        tags[lefts], tags[lefts + 2] = entering, leaving
+        tags[lefts + 1] = (scores[entering, :, lefts] + scores[:, leaving, lefts + 1].T).argmax(axis=1)
+    return tags
 
 
 def _normalised(values: np.ndarray, axis: int | tuple[int, ...]) -> np.ndarray:

@@ -18,6 +18,7 @@ import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.names import column
 from tabscore.llm.arrays import distinct, ranges, shifted, slices_by_weight
-from tabscore.llm.text import TextBatch, characters, from_texts, text_of
+from tabscore.llm.text import TextBatch, characters, from_texts, is_long, text_of, windows
 from tabscore.storage import materialize
 from tabscore.workers import ship_file
 
@@ -73,6 +74,19 @@ class MatchParams:
         return min(int(self.error_rate * length), length // self.q - 1)
 
 
+class _Window(NamedTuple):
+    """Normalised text and its points' ``origins``. It answers for the matches that end from ``low`` until ``high``."""
+
+    batch: TextBatch
+    origins: np.ndarray
+    low: float = -math.inf
+    high: float = math.inf
+
+
+# For a text and an item, the start and end of their matches, and the fewest edits of one.
+_Leaks = dict[tuple[int, int], tuple[int, int, int]]
+
+
 class PassageIndex:
     """The passages of some benchmark items, and the places of their q-grams by hash.
 
@@ -109,15 +123,20 @@ class PassageIndex:
 
     def search(self, texts: Sequence[str], *further: PassageIndex) -> pa.Array:
         """For each text, the items of this and ``further`` shards that it leaks, where, and with how few edits."""
-        batch, origins = normalise(texts, self.params.max_edits + 1)
-        by_shard, leaks = zip(*(shard._leaks(batch, origins) for shard in (self, *further)), strict=True)
+        found: list[tuple[PassageIndex, _Leaks]] = [(shard, {}) for shard in (self, *further)]
+        for window in _normalised_windows(texts, self.params):
+            for shard, own in found:
+                shard._add_leaks(window, own)
+        by_shard, leaks = zip(*(shard._tabulate(own) for shard, own in found), strict=True)
         owners = np.concatenate(by_shard)
         offsets = np.searchsorted(np.sort(owners), np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.concat_arrays(leaks).take(np.argsort(owners, kind="stable")))
 
-    def _leaks(self, batch: TextBatch, origins: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        leaks: dict[tuple[int, int], tuple[int, int, int]] = {}
+    def _add_leaks(self, window: _Window, leaks: _Leaks) -> None:
+        batch, origins, low, high = window
         for passages, ends, edits in self._matches(batch.points):
+            is_own = (low <= ends) & (ends < high)
+            passages, ends, edits = passages[is_own], ends[is_own], edits[is_own]
             owners = np.searchsorted(batch.starts, ends - 1, "right") - 1
             firsts = np.maximum(ends - self.lengths[passages], batch.starts[owners])
             lasts = np.minimum(ends, batch.starts[owners + 1] - self.params.max_edits - 1) - 1
@@ -125,6 +144,8 @@ class PassageIndex:
             for owner, item, start, end, cost in zip(*(values.tolist() for values in found), strict=True):
                 known = leaks.get((owner, item), (start, end, cost))
                 leaks[owner, item] = (min(start, known[0]), max(end, known[1]), min(cost, known[2]))
+
+    def _tabulate(self, leaks: _Leaks) -> tuple[np.ndarray, pa.Array]:
         rows = sorted((*key, *extent) for key, extent in leaks.items())
         owners, items, starts, ends, edits = np.array(rows, np.int64).reshape(-1, 5).T
         return owners, pa.StructArray.from_arrays(
@@ -220,8 +241,8 @@ def find_leaks(
     A leak has the ``item_id``, the code points from ``start`` to ``end`` that the item's matches span (exact
     up to their edits), and the fewest ``edits`` of a passage. Null and empty texts on either side match
     nothing. Repeated documents are repeated in the result, repeated items count once, null ids are passed
-    on, and other columns are ignored. A very long text is searched whole, in one task. No documents give no rows,
-    and an empty benchmark no leaks.
+    on, and other columns are ignored. A very long text is searched whole, window by window. No documents give no
+    rows, and an empty benchmark no leaks.
     """
     searched = _with_leaks(docs, column(doc_id), text, benchmark, params)
     return searched.selectExpr("row AS doc_id", "size(leaks) > 0 AS contaminated", "leaks")
@@ -234,6 +255,32 @@ def drop_contaminated(
     return _with_leaks(docs, F.struct("*"), text, benchmark, params).where("size(leaks) = 0").select("row.*")
 
 
+def _normalised_windows(texts: Sequence[str], params: MatchParams) -> Iterator[_Window]:
+    """A batch as one window, or a long text as several that overlap.
+
+    A window holds the whole band of every match that it answers for, and begins where a band does. So its
+    alignments are those of the whole text.
+    """
+    fence, band = params.max_edits + 1, 1 << _BAND_BITS
+    if not is_long(texts):
+        yield _Window(*normalise(texts, fence))
+        return
+
+    def fenced(points: np.ndarray) -> TextBatch:
+        return TextBatch(np.pad(points, (0, fence), constant_values=_FENCE), np.array([0, len(points) + fence]))
+
+    reach = params.passage + band + params.max_edits
+    points, origins, low, last = np.zeros(0, np.uint32), np.zeros(0, np.intp), 0, _FENCE
+    for start, stop in windows(texts[0]):
+        more = _folded().take(TextBatch.of([texts[0][start:stop]], 0).points)
+        kept = np.flatnonzero((more != _SPACE) | (shifted(more, 1, last) > _SPACE))
+        points, origins, last = np.append(points, more.take(kept)), np.append(origins, start + kept), more[-1]
+        if (done := (len(points) - 2 * reach) // band * band) > 0:
+            yield _Window(fenced(points), origins, low, len(points) - reach)
+            points, origins, low = points[done:], origins[done:], len(points) - reach - done
+    yield _Window(fenced(points[:-1] if last == _SPACE else points), origins, low)
+
+
 def _with_leaks(docs: DataFrame, row: Column, text: str, benchmark: DataFrame, params: MatchParams) -> DataFrame:
     items = materialize(benchmark.select("item_id", text_of("text").alias("text")).distinct())
     (size,) = items.agg(F.sum(F.length("text") + 1)).first()

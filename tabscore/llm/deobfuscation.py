@@ -11,9 +11,10 @@ two longer pieces, as in ``id iot``, is always a word boundary.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 
 from tabscore.llm.arrays import first_of_equals, ranges, runs, shifted
 from tabscore.llm.counting import count_buckets
-from tabscore.llm.text import TextBatch, characters, from_texts
+from tabscore.llm.text import TextBatch, characters, from_texts, in_windows
 
 # The letters that a symbol can stand for, and the marks that are put between the letters of a word.
 LEET = {
@@ -56,6 +57,8 @@ AS_WRITTEN, DROPPED, FIRST_LETTER = range(3)
 READINGS = FIRST_LETTER + max(map(len, (LEET | LOOKALIKES | MASKS).values()))
 IMPOSSIBLE = -1
 _LETTER, _LEET, _SEPARATOR, _LOOKALIKE = 1, 2, 4, 8
+# Word boundaries that no reading can drop: marks without another role, and a space after more than one letter.
+_CERTAIN_BOUNDARY = re.compile(r"[\t\n,;?、。]|[A-Za-zА-я]{2} ")
 
 
 @dataclass(frozen=True)
@@ -142,7 +145,7 @@ class Deobfuscator:
     @classmethod
     def fit(cls, docs: DataFrame, text: str = "text", channel: Channel = Channel()) -> Deobfuscator:
         """Count the character n-grams of all texts."""
-        return cls.of_counts(count_buckets(docs, text, character_grams, STATES * SYMBOLS), channel)
+        return cls.of_counts(count_buckets(docs, text, _grams_by_window, STATES * SYMBOLS), channel)
 
     @classmethod
     def of_counts(cls, counts: np.ndarray, channel: Channel = Channel()) -> Deobfuscator:
@@ -160,7 +163,16 @@ class Deobfuscator:
 
     def restored(self, text: str = "text") -> Column:
         """The restored form of a text column, in lower case. Null becomes empty."""
-        return from_texts(text, lambda texts: pa.array(self.restore(texts).texts(ORDER), pa.string()), "string")
+
+        def compute(texts: list[str]) -> pa.Array:
+            parts = zip(*(batch.texts(ORDER) for batch in self.restore_windows(texts)), strict=True)
+            return pa.array(list(map("".join, parts)), pa.string())
+
+        return from_texts(text, compute, "string")
+
+    def restore_windows(self, texts: Sequence[str]) -> Iterator[TextBatch]:
+        """Like :meth:`restore`, but a long text comes in windows. They end where all paths meet, so none is lost."""
+        return map(self.restore, in_windows(texts, _CERTAIN_BOUNDARY))
 
     def restore(self, texts: Sequence[str]) -> TextBatch:
         """The likeliest originals of ``texts``, in lower case, with a gap of ``ORDER`` after each."""
@@ -228,6 +240,10 @@ def symbol_table() -> np.ndarray:
     return (letters * characters().is_letter).astype(np.uint8)
 
 
+def _grams_by_window(texts: Sequence[str]) -> Iterator[np.ndarray]:
+    return map(character_grams, in_windows(texts, _CERTAIN_BOUNDARY))
+
+
 def _spacing(is_single: np.ndarray, is_separator: np.ndarray) -> np.ndarray:
     """The separators within three or more single characters that stand equally far apart."""
     singles = np.flatnonzero(is_single)

@@ -9,6 +9,7 @@ proportion to its weight (Kool, van Hoof and Welling, 2019).
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
@@ -22,12 +23,13 @@ from tabscore.functions.names import column
 from tabscore.llm.arrays import first_of_equals
 from tabscore.llm.counting import count_buckets
 from tabscore.llm.sampling import uniform
-from tabscore.llm.text import SpanHashes, TextBatch, characters, from_texts, mix, text_of
+from tabscore.llm.text import SpanHashes, TextBatch, characters, from_texts, in_windows, mix, text_of
 from tabscore.operators.ordering import with_position
 from tabscore.storage import materialize
 
 BUCKETS = 10_000
 _SPACE, _WORD, _PUNCTUATION = range(3)
+_TOKEN_END = re.compile(r"\s|[^\W_](?=[\W_])")
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,7 +72,7 @@ def resample(
     The noise is a hash of the seed, id and text, so a draw can be repeated on any cluster. Ties go to the
     smaller id, null first; repeated rows tie and take consecutive ranks. Other columns are ignored. ``k`` may
     be of any size, since the ranks are found over range partitions. Null and blank texts are drawn after all
-    others, a very long text is weighed whole, and an empty table gives no rows.
+    others, a very long text is weighed whole, window by window, and an empty table gives no rows.
     """
     noise = -F.log(-F.log(uniform(F.lit(seed), column(doc_id), text_of(text))))
     noise = F.when(text_of(text).rlike(r"(?U)\S"), noise).otherwise(-math.inf)
@@ -81,22 +83,30 @@ def resample(
 
 
 def hashed_ngrams(texts: Sequence[str], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and bucket of every unigram, then of every bigram.
+    """The text and bucket of every unigram, then of every bigram; for a long text, window by window.
 
     A token is a run of letters and digits, or a run of other visible characters. Case is kept.
     """
+    owners, tokens = np.zeros(0, np.intp), np.zeros(0, np.uint64)
+    for unigrams in map(_tokens, in_windows(texts, _TOKEN_END)):
+        # The last token of a window begins the first bigram of the next.
+        owners, tokens = np.append(owners[-1:], unigrams[0]), np.append(tokens[-1:], unigrams[1])
+        together = owners[1:] == owners[:-1]
+        for texts_of, hashes in unigrams, (owners[1:][together], (mix(tokens[:-1]) + tokens[1:])[together]):
+            yield texts_of, ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.intp)
+
+
+def _tokens(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every token."""
     batch = TextBatch.of(texts)
     kinds = _kinds().take(batch.points)
     edges = np.flatnonzero(first_of_equals(kinds))
     tokens = np.flatnonzero(kinds.take(edges) != _SPACE)
-    owners, unigrams = batch.owners(edges[tokens]), SpanHashes(batch.points)(edges[tokens], edges[tokens + 1])
-    together = owners[1:] == owners[:-1]
-    for texts_of, hashes in (owners, unigrams), (owners[1:][together], (mix(unigrams[:-1]) + unigrams[1:])[together]):
-        yield texts_of, ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.intp)
+    return batch.owners(edges[tokens]), SpanHashes(batch.points)(edges[tokens], edges[tokens + 1])
 
 
-def _buckets(buckets: int, texts: Sequence[str]) -> np.ndarray:
-    return np.concatenate([own for _, own in hashed_ngrams(texts, buckets)])
+def _buckets(buckets: int, texts: Sequence[str]) -> Iterator[np.ndarray]:
+    return (own for _, own in hashed_ngrams(texts, buckets))
 
 
 @cache

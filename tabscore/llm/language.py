@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from tabscore.functions.names import column
 from tabscore.llm.arrays import distinct, shifted
 from tabscore.llm.sampling import sample_per_label
-from tabscore.llm.text import MAX_BATCH_TEXTS, TextBatch, characters, from_texts, text_of, text_slices
+from tabscore.llm.text import (
+    MAX_BATCH_TEXTS,
+    TextBatch,
+    characters,
+    from_texts,
+    in_windows,
+    is_long,
+    text_of,
+    text_slices,
+)
 
 UNDETERMINED = "und"
 # N-grams are hashed to the bits that a text's number in its batch leaves free in 32.
@@ -56,6 +65,8 @@ class Spectra(NamedTuple):
     @classmethod
     def of(cls, texts: Sequence[str], longest: int) -> Spectra:
         """The n-grams of lower-cased words with one space around each. A text without letters has none."""
+        if is_long(texts):
+            return cls._of_windows(in_windows(texts), longest)
         batch = TextBatch.of([f" {text}" for text in texts])
         points = _letters().take(batch.points)
         wanted = (points != _SPACE) | (shifted(points, 1) != _SPACE)
@@ -64,15 +75,24 @@ class Spectra(NamedTuple):
         wanted[batch.starts[:-1][lengths == 1]] = False
         points, lengths = points[wanted], np.where(lengths == 1, 0, lengths)
         numbers = np.arange(batch.size, dtype=np.uint32) << np.uint32(_GRAM_BITS)
-        owners, hashes, keys = np.repeat(numbers, lengths), np.zeros(len(points) + 1, np.uint32), []
-        for last in range(longest):
-            hashes = ((hashes[:-1] ^ (hashes[:-1] >> np.uint32(15))) + points[last:]) * _HASH_FACTOR
-            inside = owners[: len(hashes)] == owners[last:]
-            keys.append((owners[last:] | (hashes >> np.uint32(32 - _GRAM_BITS)))[inside])
+        owners, keys = np.repeat(numbers, lengths), []
+        for last, grams in enumerate(_grams(points, longest)):
+            keys.append((owners[last:] | grams)[owners[: len(grams)] == owners[last:]])
         present = distinct(np.concatenate(keys))
         offsets = np.append(np.searchsorted(present, numbers), len(present))
         return cls((present & np.uint32((1 << _GRAM_BITS) - 1)).astype(np.int32), offsets)
 
+    @classmethod
+    def _of_windows(cls, windows: Iterator[Sequence[str]], longest: int) -> Spectra:
+        """The spectrum of one text. Each window is read after the last characters of the one before."""
+        present, points = np.zeros(1 << _GRAM_BITS, bool), np.uint32([_SPACE])
+        for window in chain(windows, [[" "]]):
+            points = np.append(points[-longest:], _letters().take(TextBatch.of(window, 0).points))
+            points = points[(points != _SPACE) | (shifted(points, 1) != _SPACE)]
+            if len(points) > 1:
+                present[np.concatenate(list(_grams(points, longest)))] = True
+        return cls(np.flatnonzero(present).astype(np.int32), np.array([0, present.sum()]))
+
     @property
     def norms(self) -> np.ndarray:
         return np.sqrt(np.maximum(np.diff(self.offsets), 1))
@@ -185,7 +205,8 @@ class LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``language`` and ``score`` for every row, repeated or without an id. Other columns are ignored.
 
-    A null text or one without letters is ``und``, a very long one is read whole, and an empty table gives no rows.
+    A null text or one without letters is ``und``. A very long one is read whole, window by window. An empty table
+    gives no rows.
     """
     predicted = docs.select(column(doc_id).alias("doc_id"), model.prediction(text).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
@@ -235,6 +256,14 @@ def _normal_equations(
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
+def _grams(points: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length from 1, the hashed n-gram that starts at every place."""
+    hashes = np.zeros(len(points) + 1, np.uint32)
+    for last in range(longest):
+        hashes = ((hashes[:-1] ^ (hashes[:-1] >> np.uint32(15))) + points[last:]) * _HASH_FACTOR
+        yield hashes >> np.uint32(32 - _GRAM_BITS)
+
+
 def _row_numbers(vocabulary: np.ndarray) -> np.ndarray:
     """For every hashed n-gram, its place in ``vocabulary`` counted from 1, or 0."""
     rows = np.zeros(1 << _GRAM_BITS, np.int32)

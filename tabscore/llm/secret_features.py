@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import cache
 from string import ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabscore.llm.arrays import first_of_equals, runs, shifted
-from tabscore.llm.text import SpanHashes, TextBatch, characters
+from tabscore.llm.text import SpanHashes, TextBatch, characters, windows
 
 TEMPLATES = 14
 _TEMPLATE_BITS = 15
@@ -23,6 +24,8 @@ _LOWER, _UPPER, _DIGIT, _FOREIGN, _NOT_HEX, _BREAKS_WORD, _ASSIGNS, _NEW_LINE =
 _CLASSES = _LOWER | _UPPER | _DIGIT | _FOREIGN
 # The punctuation that occurs inside keys and passwords.
 _JOINERS = "-_./+!#$%&*"
+_TOKEN = re.compile(r"[^\W_]*")
+_BEFORE_COMPOUND = re.compile(rf"[^\w{re.escape(_JOINERS)}](?=[^\W_])")
 _LENGTH_CUTS = (2, 4, 6, 8, 12, 16, 20, 28, 36, 48)
 _SWITCH_CUTS = (1, 2, 3, 5, 9)
 # The kind of character changes at about six in ten places of a random key, and three in ten of a camel-case name.
@@ -57,6 +60,20 @@ class Tokens(NamedTuple):
             features = _features(batch, properties, files, owners, starts, ends)
         return cls(owners, starts - batch.starts[owners], ends - batch.starts[owners], features)
 
+    @classmethod
+    def by_window(cls, text: str) -> Iterator[Tokens]:
+        """What :meth:`of` gives for one long text, a window at a time.
+
+        A window is read with two tokens before it and one after, and with the counts of the rest of the file.
+        """
+        cuts = [(start, stop, _TOKEN.match(text, stop).end()) for start, stop in windows(text, _BEFORE_COMPOUND)]
+        whole, first = sum(_counts(text[start:end]) - (end > stop, 0, 0) for start, stop, end in cuts), 0
+        for start, stop, end in cuts:
+            owners, starts, ends, features = cls.of([text[first:end]], [whole - _counts(text[first:end])])
+            own = slice(*np.searchsorted(starts + first, (start, stop)))
+            yield cls(owners[own], starts[own] + first, ends[own] + first, features[:, own])
+            first = min(starts[: own.stop][-2:] + first, default=stop)
+
 
 def file_counts(text: Column) -> Column:
     """The numbers of a text's tokens, and of those that an assignment or a line break follows."""
@@ -64,6 +81,14 @@ def file_counts(text: Column) -> Column:
     return F.array(*[F.regexp_count(text, F.lit(inside + after)) for after in ("++", f"{gap}[:=]", f"{gap}\n")])
 
 
+def _counts(text: str) -> np.ndarray:
+    """The numbers of a text's tokens, and of the gaps between them that hold an assignment or a line break."""
+    properties = _properties().take(TextBatch.of([text]).points)
+    starts, _ = runs(properties & _CLASSES > 0)
+    gaps = np.bitwise_or.reduceat(properties, starts)[:-1]
+    return np.array([len(starts), np.count_nonzero(gaps & _ASSIGNS), np.count_nonzero(gaps & _NEW_LINE)])
+
+
 def _features(
     batch: TextBatch,
     properties: np.ndarray,

@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.names import column
-from tabscore.llm.arrays import shifted
+from tabscore.llm.arrays import first_of_equals, shifted
 from tabscore.llm.crf import LinearChainCrf, Tagged
 from tabscore.llm.sampling import uniform
 from tabscore.llm.secret_examples import filler_passage, planted_passage
 from tabscore.llm.secret_features import FEATURES, Tokens, file_counts
-from tabscore.llm.text import from_texts, text_of
+from tabscore.llm.text import from_texts, is_long, text_of
 
 # The well-known forms by kind: a pattern whose group is the secret, and the least length of that group.
 PATTERNS = {
@@ -121,18 +121,31 @@ class SecretScanner:
         return from_texts(text, compute, "string")
 
     def _tagged_spans(self, texts: Sequence[str]) -> list[list[int]]:
-        tokens = Tokens.of(texts)
-        tags = self.tagger.viterbi(tokens.features, tokens.is_first)
-        continues = (tags == INSIDE) & (shifted(tags, 1) != OUTSIDE) & ~tokens.is_first
+        tags, owners, starts, ends = self._tag_long(texts[0]) if is_long(texts) else self._tag(texts)
+        continues = (tags == INSIDE) & (shifted(tags, 1) != OUTSIDE) & ~first_of_equals(owners)
         firsts, lasts = (tags != OUTSIDE) & ~continues, (tags != OUTSIDE) & ~shifted(continues, -1)
-        return np.column_stack([tokens.owners[firsts], tokens.starts[firsts], tokens.ends[lasts]]).tolist()
+        return np.column_stack([owners[firsts], starts[firsts], ends[lasts]]).tolist()
+
+    def _tag(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """Every token's tag, text, start and end."""
+        tokens = Tokens.of(texts)
+        return self.tagger.viterbi(tokens.features, tokens.is_first), tokens.owners, tokens.starts, tokens.ends
+
+    def _tag_long(self, text: str) -> tuple[np.ndarray, ...]:
+        """Like :meth:`_tag`. Of a window, only its tokens' offsets and scores are kept."""
+        emissions, offsets = [], []
+        for tokens in Tokens.by_window(text):
+            emissions.append(self.tagger.emissions(tokens.features))
+            offsets.append(np.int32([tokens.starts, tokens.ends]))
+        tags = self.tagger.viterbi_in_blocks(emissions)
+        return tags, np.zeros_like(tags), *np.hstack(offsets)
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``spans`` for every row, repeated or without an id.
 
-    A null or empty text has no spans. Spans of different kinds may overlap. A very long text is tagged whole, in one
-    task. An empty table gives no rows, and other columns are ignored.
+    A null or empty text has no spans. Spans of different kinds may overlap. A very long text is tagged whole, window
+    by window. An empty table gives no rows, and other columns are ignored.
     """
     return docs.select(column(doc_id).alias("doc_id"), scanner.spans(text).alias("spans"))
 

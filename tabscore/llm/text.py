@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
@@ -21,6 +22,9 @@ from tabscore.workers import ship_library
 # Texts are scanned in batches of this size, whose temporary arrays stay in the processor's cache.
 BATCH_BYTES = 1 << 18
 MAX_BATCH_TEXTS = 1 << 10
+# A longer text is scanned in windows of about this many characters.
+WINDOW = BATCH_BYTES
+ANYWHERE = re.compile("")
 _USUAL_POINTS = 2 * BATCH_BYTES
 _ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -111,6 +115,29 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
         yield rows, texts[rows].to_pylist()
 
 
+def is_long(texts: Sequence[str]) -> bool:
+    """Whether a batch is a single text that has to be scanned in windows."""
+    return len(texts) == 1 and len(texts[0]) > WINDOW
+
+
+def windows(text: str, boundary: re.Pattern = ANYWHERE) -> Iterator[tuple[int, int]]:
+    """The starts and ends of consecutive windows. Once one is full, it ends after the next match of ``boundary``."""
+    start = 0
+    while start < len(text):
+        cut = boundary.search(text, start + WINDOW)
+        stop = cut.end() if cut else len(text)
+        yield start, stop
+        start = stop
+
+
+def in_windows(texts: Sequence[str], boundary: re.Pattern = ANYWHERE) -> Iterator[Sequence[str]]:
+    """A batch as it is, or the windows of a long text as a batch each."""
+    if is_long(texts):
+        yield from ([texts[0][start:stop]] for start, stop in windows(texts[0], boundary))
+    else:
+        yield texts
+
+
 def from_texts(name: str, compute: Callable[[list[str]], pa.Array], data_type: str) -> Column:
     """A column computed batch by batch from the text column ``name``. No other column leaves the JVM."""
     prepare_workers(SparkSession.active())

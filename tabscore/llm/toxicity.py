@@ -22,7 +22,17 @@ from tabscore.functions.names import column
 from tabscore.llm.arrays import first_of_equals, ranges, runs, shifted
 from tabscore.llm.deobfuscation import Deobfuscator
 from tabscore.llm.sampling import SAMPLE_TASKS, sample_per_label
-from tabscore.llm.text import MAX_BATCH_TEXTS, SpanHashes, TextBatch, characters, from_texts, text_of, text_slices
+from tabscore.llm.text import (
+    MAX_BATCH_TEXTS,
+    SpanHashes,
+    TextBatch,
+    characters,
+    from_texts,
+    is_long,
+    text_of,
+    text_slices,
+    windows,
+)
 from tabscore.operators.joins import latest_per_key
 from tabscore.storage import materialize
 
@@ -87,7 +97,7 @@ class ToxicityModel:
         candidates = _candidates(sample, deobfuscator)
 
         def present(texts: list[str]) -> pa.Array:
-            owners, places = _occurrences(deobfuscator.restore(texts), candidates)
+            owners, places = _occurrences(deobfuscator.restore_windows(texts), candidates)
             return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32), places)
 
         table = sample.select("label", from_texts("text", present, "array<int>").alias("cues")).toArrow()
@@ -99,7 +109,7 @@ class ToxicityModel:
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """The probability that each text is toxic."""
-        owners, places = _occurrences(self.deobfuscator.restore(texts), self.cues)
+        owners, places = _occurrences(self.deobfuscator.restore_windows(texts), self.cues)
         return -np.expm1(-self.base_hazard - np.bincount(owners, self.hazards[places], len(texts)))
 
     def score(self, text: str = "text") -> Column:
@@ -110,19 +120,26 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row, repeated or without an id.
 
-    A null or empty text scores as any text without cues. A very long text is decoded whole, in one task. An empty
-    table gives no rows, and other columns are ignored.
+    A null or empty text scores as any text without cues. A very long text is decoded whole, window by window. An
+    empty table gives no rows, and other columns are ignored.
     """
     return docs.select(column(doc_id).alias("doc_id"), model.score(text).alias("score"))
 
 
 def _min_hashes(texts: Sequence[str]) -> pa.Array:
     """The smallest hash of each text's stretches of a few words, which most of its near copies share."""
+    if not is_long(texts):
+        return pa.array(_smallest_hashes(texts))
+    overlapping = ([texts[0][max(start - _SIGNATURE_LENGTH, 0) : stop]] for start, stop in windows(texts[0]))
+    return pa.array(min(map(_smallest_hashes, overlapping)))
+
+
+def _smallest_hashes(texts: Sequence[str]) -> np.ndarray:
     batch = TextBatch.of(texts, _SIGNATURE_LENGTH)
     counts = np.maximum(np.diff(batch.starts) - 2 * _SIGNATURE_LENGTH, 0) + 1
     starts = ranges(batch.starts[:-1], counts)
     hashes = SpanHashes(batch.points)(starts, starts + _SIGNATURE_LENGTH)
-    return pa.array(np.minimum.reduceat(hashes.view(np.int64), np.cumsum(counts) - counts))
+    return np.minimum.reduceat(hashes.view(np.int64), np.cumsum(counts) - counts)
 
 
 def _stems(batch: TextBatch) -> Iterator[np.ndarray]:
@@ -136,19 +153,26 @@ def _stems(batch: TextBatch) -> Iterator[np.ndarray]:
         yield hashes(starts, starts + length).view(np.int64) & -_STEM | owners
 
 
-def _cues(stems: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _cues(stems_by_window: Iterable[Iterable[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of cue and text. A stem gives an even cue, and the next number if it occurs again."""
-    ordered = np.sort(np.concatenate(list(stems)))
-    first = first_of_equals(ordered)
-    found = np.concatenate([ordered[first], ordered[~first & shifted(first, 1)] + MAX_BATCH_TEXTS])
+    once = again = np.zeros(0, np.int64)
+    for stems in stems_by_window:
+        ordered = np.sort(np.concatenate([once, again, *stems]))
+        first = first_of_equals(ordered)
+        once, again = ordered[first], ordered[~first & shifted(first, 1)]
+    found = np.concatenate([once, again + MAX_BATCH_TEXTS])
     return found // MAX_BATCH_TEXTS, found % MAX_BATCH_TEXTS
 
 
-def _occurrences(batch: TextBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(restored: Iterable[TextBatch], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a text and the place in ``wanted`` of a cue that it holds, ordered by text."""
     may_be_wanted = np.zeros(_FILTER_SIZE, bool)
     may_be_wanted[wanted // 2 & _FILTER_SIZE - 1] = True
-    cues, owners = _cues(stems[may_be_wanted.take(stems // _STEM & _FILTER_SIZE - 1)] for stems in _stems(batch))
+
+    def screened(batch: TextBatch) -> Iterator[np.ndarray]:
+        return (stems[may_be_wanted.take(stems // _STEM & _FILTER_SIZE - 1)] for stems in _stems(batch))
+
+    cues, owners = _cues(map(screened, restored))
     places = np.searchsorted(wanted, cues)
     found = np.sort((owners << 32 | places)[wanted.take(places, mode="clip") == cues])
     return found >> 32, (found & 0xFFFFFFFF).astype(np.int32)
@@ -185,7 +209,7 @@ def _count_cues(deobfuscator: Deobfuscator, batches: Iterator[pa.RecordBatch]) -
 
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            cues, owners = _cues(_stems(deobfuscator.restore(texts)))
+            cues, owners = _cues(map(_stems, deobfuscator.restore_windows(texts)))
             pending.append(cues << 1 | batch["label"][rows].to_numpy()[owners])
             if sum(map(len, pending)) > _CUES_PER_COUNT:
                 yield counted()
