@@ -2,6 +2,7 @@
 
 They mix with MLlib's own in a ``Pipeline``, can be tuned by a ``CrossValidator``, and are saved and loaded with
 either. ``preparation`` has the stages that need no label, and ``learners`` those that learn from one.
+``forests`` has the forests and AdaBoost, and ``ensembles`` the stages that are made of other classifiers.
 
 ``FeatureCoder`` adds the column ``codes``. The feature layout travels in that column's metadata, where later stages
 extend it by leaf flags or narrow it to a selection without touching a row.
