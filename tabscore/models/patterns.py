@@ -50,8 +50,12 @@ class Patterns:
     @classmethod
     def of(cls, rows: DataFrame, space: FeatureSpace, target: str, keys: Sequence[str] = ()) -> Patterns:
         """Code and count ``rows``. ``keys``, such as the fold, are the columns that splits may refer to."""
-        ship_library(rows.sparkSession)
-        coded = rows.withColumn("codes", space.codes())
+        return cls.of_coded(rows.withColumn("codes", space.codes()), space, target, keys)
+
+    @classmethod
+    def of_coded(cls, coded: DataFrame, space: FeatureSpace, target: str, keys: Sequence[str] = ()) -> Patterns:
+        """Like :meth:`of`, for rows that keep the ``codes`` they have."""
+        ship_library(coded.sparkSession)
         value = F.coalesce(column(target).cast("double"), F.lit(0.0))
         sums = F.count("*").alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")
         return cls(coded, materialize(coded.groupBy("codes", *keys).agg(*sums)), space, target, tuple(keys))
