@@ -5,7 +5,8 @@ first well-filled slot from the title on, even on a page where an advert or the
 has too few pages for a template, the page's own slots decide. What the markup declares to be furniture is
 never part of an article.
 
-Pages are parsed twice and shuffled only if the templates are too large to broadcast, with large hosts salted.
+Pages are parsed twice, and once more to tell their layout if their host has several. They are shuffled only if the
+templates are too large to broadcast, with large sites salted.
 """
 
 from __future__ import annotations
@@ -21,9 +22,20 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.names import column
 from tabscore.llm.markup import CONTENT_TAGS, TEXT, Node, enclosing, parse, totals
-from tabscore.llm.templates import Member, containers, host_of, in_series, match, running_text
+from tabscore.llm.templates import (
+    Member,
+    containers,
+    host_of,
+    in_series,
+    layout_of,
+    layout_site,
+    match,
+    running_text,
+    site_host,
+)
 from tabscore.llm.text import prepare_workers, text_of
 from tabscore.operators.joins import join_summary
+from tabscore.storage import materialize
 
 # With less data than this share of their text, a host's pages are copies of one article and prove no template.
 _MIN_DATA_SHARE = 0.1
@@ -63,7 +75,7 @@ def extract_articles(
         host_of(url).alias("host"),
         text_of(html).alias("html"),
     )
-    joined = join_summary(rows, templates, "host", "pages", ["page_id", "url"])
+    joined = _with_template(rows, materialize(templates))
     return joined.select("page_id", "url", F.arrow_udf(extract, "string")("html", "template").alias("text"))
 
 
@@ -77,6 +89,24 @@ def article_text(html: str, template: str | None = None) -> str:
     return "\n\n".join(nodes[number].text for number in _Page(nodes, members).article_blocks())
 
 
+def _with_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the ``template`` of a page's layout if there is one, and else that of its host."""
+
+    def layouts(sources: pa.Array) -> pa.Array:
+        return pa.array([layout_of(parse(own.as_py())) if own.is_valid else None for own in sources], pa.int64())
+
+    spread_by, is_host = ["page_id", "url"], F.col("site") == site_host()
+    of_hosts = templates.where(is_host).withColumnRenamed("site", "host")
+    of_layouts = templates.where(~is_host).selectExpr("site", "pages AS own_pages", "template AS own_template")
+    if of_layouts.isEmpty():
+        return join_summary(rows, of_hosts, "host", "pages", spread_by)
+    varied = of_layouts.select(site_host().alias("host"), F.lit(True).alias("varied")).distinct()
+    by_host = join_summary(rows, of_hosts.join(varied, "host", "left"), "host", "pages", spread_by)
+    site = layout_site(F.arrow_udf(layouts, "long")(F.when(F.col("varied"), F.col("html"))))
+    by_layout = join_summary(by_host.withColumn("site", site), of_layouts, "site", "own_pages", spread_by)
+    return by_layout.withColumn("template", F.coalesce("own_template", "template"))
+
+
 class _Page:
     """The nodes of a page, each with the member of the template that produced it or None for data."""
 

@@ -4,8 +4,11 @@ A token's *occurrence vector* counts it on every page of its host. Tokens that o
 produced have the same vector, and form an equivalence class. Classes that are frequent and nest in one
 another make up the template; whatever else a page holds is data in its slots.
 
+A *site* is a whole host, or those of its pages that share one of its lesser layouts. Each has a template of its
+own, so a small section is not drowned out however much the rest of its host grows.
+
 A vector is never built. It is represented by the XOR of a hash of each (page, count), which Spark
-aggregates before the shuffle, so a host may have any number of pages. Only frequent tokens meet per host,
+aggregates before the shuffle, so a site may have any number of pages. Only frequent tokens meet per site,
 and there are at most ``1 / min_share`` times as many of them as an average page has tokens.
 """
 
@@ -16,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,7 +40,7 @@ _OCCURRENCE = "struct<token: long, parent: long, is_text: boolean, count: long,
 
 @dataclass(frozen=True)
 class TemplateParams:
-    """A token is frequent if it is on at least ``min_pages`` pages and on ``min_share`` of its host's pages."""
+    """A token is frequent if it is on at least ``min_pages`` pages and on ``min_share`` of its site's pages."""
 
     min_pages: int = 3
     min_share: float = 0.1
@@ -57,7 +61,7 @@ class Member(NamedTuple):
 
 
 class TokenStats(NamedTuple):
-    """A token's totals over its host. ``places`` adds up the number of its first node on each page."""
+    """A token's totals over its site. ``places`` adds up the number of its first node on each page."""
 
     token: int
     parent: int
@@ -75,6 +79,23 @@ def host_of(url: str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
+def layout_of(nodes: Sequence[Node]) -> int:
+    """What tells a host's layouts apart: the tag path to a page's last title, or else to its first paragraph."""
+    titles = (node.token for node in reversed(nodes) if node.tag == "h1" and not node.is_furniture)
+    paragraphs = (node.token for node in nodes if node.tag == "p" and not node.is_furniture)
+    return next(chain(titles, paragraphs), 0)
+
+
+def layout_site(layout: Column) -> Column:
+    """The name of the site that the pages of ``host`` with this layout form; null if either is null."""
+    return F.concat("host", F.lit("#"), layout.cast("string"))
+
+
+def site_host() -> Column:
+    """The host that ``site`` is, or is a part of."""
+    return F.substring_index("site", "#", 1)
+
+
 def deduce_templates(
     pages: DataFrame,
     page_id: str = "page_id",
@@ -82,19 +103,21 @@ def deduce_templates(
     html: str = "html",
     params: TemplateParams = TemplateParams(),
 ) -> DataFrame:
-    """``host``, its number of ``pages`` and its ``template`` as JSON, for the hosts with enough pages.
+    """``site``, its number of ``pages`` and its ``template`` as JSON, for the sites with enough pages.
 
+    A layout that most of a host's pages have is covered by the host's template, and gets no other.
     Pages without a host or without any content take no part.
     """
     prepare_workers(pages.sparkSession)
     rows = pages.select(
         host_of(url).alias("host"), F.xxhash64(column(page_id), column(url)).alias("page"), text_of(html).alias("html")
     ).where("host IS NOT NULL")
-    schema = StructType.fromDDL(f"host string, page long, tokens array<{_OCCURRENCE}>")
+    schema = StructType.fromDDL(f"host string, page long, layout long, tokens array<{_OCCURRENCE}>")
     recurring = materialize(
         rows.mapInArrow(partial(_occurrences, to_arrow_schema(schema)), schema)
-        .select("host", "page", F.inline("tokens"))
-        .groupBy("host", "token", "parent", "is_text")
+        .withColumn("site", F.explode(F.array("host", layout_site(F.col("layout")))))
+        .select("site", "page", F.inline("tokens"))
+        .groupBy("site", "token", "parent", "is_text")
         .agg(
             F.count("*").alias("pages"),
             F.sum("count").alias("occurrences"),
@@ -104,23 +127,28 @@ def deduce_templates(
         )
         .where(F.col("pages") >= params.min_pages)
     )
-    host_sizes = as_lookup(recurring.where("parent IS NULL").selectExpr("host", "pages AS host_pages"))
+    sizes = recurring.where("parent IS NULL").select("site", site_host().alias("host"), "pages")
+    site_sizes = as_lookup(
+        sizes.join(sizes.where("site = host").selectExpr("host", "pages AS host_pages"), "host")
+        .where("site = host OR 2 * pages <= host_pages")
+        .selectExpr("site", "pages AS site_pages")
+    )
 
-    def nest(hosts: pa.Array) -> pa.Array:
-        templates = (nest_classes([TokenStats(**token) for token in own.as_py()]) for own in hosts)
+    def nest(sites: pa.Array) -> pa.Array:
+        templates = (nest_classes([TokenStats(**token) for token in own.as_py()]) for own in sites)
         return pa.array(map(json.dumps, templates), pa.string())
 
     return (
-        recurring.join(host_sizes, "host")
-        .where(F.col("pages") >= params.min_share * F.col("host_pages"))
-        .groupBy("host", "host_pages")
+        recurring.join(site_sizes, "site")
+        .where(F.col("pages") >= params.min_share * F.col("site_pages"))
+        .groupBy("site", "site_pages")
         .agg(F.collect_list(F.struct(*TokenStats._fields)).alias("tokens"))
-        .select("host", F.col("host_pages").alias("pages"), F.arrow_udf(nest, "string")("tokens").alias("template"))
+        .select("site", F.col("site_pages").alias("pages"), F.arrow_udf(nest, "string")("tokens").alias("template"))
     )
 
 
 def nest_classes(tokens: Sequence[TokenStats]) -> dict[int, Member]:
-    """Group one host's frequent tokens by occurrence vector, and nest the classes from the page downward.
+    """Group one site's frequent tokens by occurrence vector, and nest the classes from the page downward.
 
     A valid class lies within one slot of the class around it, so tokens that share a vector by chance, in
     different slots, are split into a class per slot. Text that comes and goes without any markup is no class,
@@ -206,8 +234,8 @@ def _load(template: str | None) -> dict[int, Member]:
 def _occurrences(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, sources in text_slices(batch["html"]):
-            tokens = [_count_tokens(parse(source)) for source in sources]
-            yield pa.record_batch([batch["host"][rows], batch["page"][rows], tokens], schema=schema)
+            layouts, tokens = zip(*((layout_of(nodes), _count_tokens(nodes)) for nodes in map(parse, sources)))
+            yield pa.record_batch([batch["host"][rows], batch["page"][rows], layouts, tokens], schema=schema)
 
 
 def _count_tokens(nodes: Sequence[Node]) -> list[tuple]:

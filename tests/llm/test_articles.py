@@ -160,6 +160,25 @@ def test_sites_of_any_size_give_their_whole_articles(spark):
     assert extracted(pages_of(spark, rows)) == dict(enumerate(expected))
 
 
+@pytest.mark.parametrize("plans", ["spread_out", "without_broadcasts"])
+def test_a_rare_layout_has_its_own_template_however_large_the_host(spark, request, plans):
+    request.getfixturevalue(plans)
+    rows, expected = [], []
+    for others in (0, 5, 10, 400):
+        usual = [(prose(f"heading {number}", 4), prose(f"body {number}")) for number in range(others)]
+        usual = [("<main><h1>{}</h1><p>{}</main>".format(*blocks), "\n\n".join(blocks)) for blocks in usual]
+        for source, article in [*map(anonymous_page, range(10)), *usual]:
+            rows.append((len(rows), f"//beside{others}.example/{len(rows)}", source))
+            expected.append(article)
+    templates = deduce_templates(pages_of(spark, rows))
+    assert sorted(row.pages for row in templates.where("site LIKE 'beside400%'").collect()) == [10, 410]
+
+    later, article = anonymous_page(23)
+    rows += [(len(rows), "//beside400.example/later", later), (len(rows) + 1, "//beside400.example", None)]
+    found = extract_articles(pages_of(spark, rows), templates).orderBy("page_id").collect()
+    assert [row.text for row in found] == [*expected, article, ""]
+
+
 def test_the_sample_pages_come_out_alike_without_their_landmarks(spark, medium_data):
     pages = spark.read.parquet(str(Path(medium_data) / "pages.parquet"))
     neutral = F.regexp_replace(F.regexp_replace("html", "</(nav|article|footer)>", "</div>"), 'class="ad"', "class=q")
