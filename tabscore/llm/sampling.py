@@ -22,17 +22,21 @@ def sample_per_label(examples: DataFrame, max_rows: int) -> tuple[DataFrame, dic
 
     Each label has an equal quota, and ``rank`` numbers its rows from 1 in random order. Rows are thinned
     by a hash of their id in the scan, so only about the quota is shuffled. Repeated rows count once.
+    Rows are ranked by their digests, so the texts of one label never meet in one task.
     """
     sizes = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
     if len(sizes) > min(MAX_LABELS, max_rows):
         raise ValueError(f"There are more than {min(MAX_LABELS, max_rows)} distinct labels.")
     quota = max_rows // max(len(sizes), 1)
     shares = [F.when(F.col("label") == label, (1.2 * quota + 50) / size) for label, size in sizes.items()]
-    ranked = (
+    drawn = materialize(
         examples.withColumn("draw", uniform(F.coalesce(F.col("id").cast("string"), "text")))
         .where(F.col("draw") < F.coalesce(*shares, F.lit(0.0)))
         .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw", "text")))
+        .withColumn("digest", F.md5(F.to_json(F.struct(*examples.columns))))
     )
-    sample = ranked.where(F.col("rank") <= quota).select("label", "rank", "text")
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw", "digest"))
+    chosen = drawn.select("digest", rank.alias("rank")).where(F.col("rank") <= quota)
+    # There are at most ``max_rows`` of them.
+    sample = drawn.join(F.broadcast(chosen), "digest").select("label", "rank", "text")
     return materialize(sample.repartition(SAMPLE_TASKS)), sizes
