@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.operators.joins import join_lookups
 from tabscore.storage import materialize
 
 
@@ -48,6 +49,6 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _replace(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in the column ``name`` by their roots, where they have one."""
-    joined = rows.join(roots.select(F.col("node").alias(name), F.col("root").alias("new")), name, "left")
+    """Replace the nodes in the column ``name`` by their roots, where they have one. A hub's rows are salted."""
+    joined = join_lookups(rows, [roots.select(F.col("node").alias(name), F.col("root").alias("new"))])
     return joined.withColumn(name, F.coalesce("new", name)).select(*rows.columns)

@@ -55,6 +55,11 @@ def test_crowded_buckets_lose_no_link(spark, params):
     assert {value: found.get(value, value) for value in prints} == expected
 
 
+def test_a_hub_too_large_to_broadcast_is_one_component(spark, without_broadcasts):
+    roots = connected_components(spark.range(1, 200).selectExpr("0L AS a", "id AS b")).collect()
+    assert sorted(row.node for row in roots) == list(range(200)) and len({row.root for row in roots}) == 1
+
+
 def test_a_long_path_and_a_hub_are_one_component_each(spark):
     edges = spark.range(300).selectExpr("if(id < 200, id + 1, -1) AS a", "if(id < 200, id, id + 1000) AS b")
     sizes = connected_components(edges).groupBy("root").count().collect()
