@@ -22,7 +22,7 @@ from pyspark import RDD, StorageLevel, TaskContext
 
 from tabscore.models.features import FeatureSpace
 from tabscore.models.growth import Candidates, Grower, NodeSums
-from tabscore.models.patterns import Patterns, Split, code_matrix
+from tabscore.models.patterns import Patterns, Split
 from tabscore.models.trees import Tree
 from tabscore.storage import materialize
 from tabscore.workers import settle_worker
@@ -91,24 +91,41 @@ class _PackedSums(NamedTuple):
 _Part = tuple[tuple[int, int], _PackedSums]
 
 
+class _Layout(NamedTuple):
+    """The ``size`` patterns of some splits in ``block_count`` blocks, whose codes have no leaf columns yet."""
+
+    size: int
+    target_means: list[float]
+    block_count: int
+    blocks: RDD
+
+    @classmethod
+    def of(cls, patterns: Patterns, splits: Sequence[Split]) -> _Layout:
+        means = ", ".join(f"try_divide(sum(total[{index}]), sum(n[{index}]))" for index in range(len(splits)))
+        tallies = materialize(patterns.tally([split.train for split in splits] + [split.test for split in splits]))
+        size, target_means = tallies.selectExpr("count(*)", f"array({means})").first()
+        if None in target_means:
+            raise ValueError(f"No rows to train on where {splits[target_means.index(None)].train}.")
+        count = math.ceil(max(2, math.sqrt(size / TASK_COST_PATTERNS), size / MAX_BLOCK_PATTERNS))
+        laid_out = tallies.repartition(count, "codes").sortWithinPartitions("codes")
+        packed = laid_out.mapInArrow(partial(_pack_block, len(patterns.space.fields), len(splits)), "block binary")
+        return cls(size, target_means, count, packed.rdd.map(lambda row: pickle.loads(row.block)))
+
+
 class Blocks:
     """The patterns that some splits use, spread by hash over cached blocks. Use it in a ``with`` block.
 
-    The layout depends only on the patterns, so a seed gives the same model on any cluster.
+    The layout depends only on the patterns, so a seed gives the same model on any cluster. Fits on the same
+    splits share one tally and one shuffle, whatever leaf flags or selection they use.
     """
 
     def __init__(self, patterns: Patterns, splits: Sequence[Split]):
         self.spark, self.space, self.splits = patterns.spark, patterns.space, list(splits)
         self.candidates = Candidates(patterns.space)
-        means = ", ".join(f"try_divide(sum(total[{index}]), sum(n[{index}]))" for index in range(len(splits)))
-        tallies = materialize(patterns.tally([split.train for split in splits] + [split.test for split in splits]))
-        self.size, self.target_means = tallies.selectExpr("count(*)", f"array({means})").first()
-        if None in self.target_means:
-            raise ValueError(f"No rows to train on where {splits[self.target_means.index(None)].train}.")
-        self.count = math.ceil(max(2, math.sqrt(self.size / TASK_COST_PATTERNS), self.size / MAX_BLOCK_PATTERNS))
-        laid_out = tallies.repartition(self.count, "codes").sortWithinPartitions("codes")
-        packed = laid_out.mapInArrow(partial(_pack_block, self.space, len(splits)), "block binary")
-        self.rdd = packed.rdd.map(lambda row: pickle.loads(row.block))
+        if (key := tuple(splits)) not in patterns.layouts:
+            patterns.layouts[key] = _Layout.of(patterns, splits)
+        self.size, self.target_means, self.count, plain = patterns.layouts[key]
+        self.rdd = plain.map(partial(_with_leaf_columns, self.space))
         self._counts = patterns.counts
 
     @cached_property
@@ -184,17 +201,22 @@ class Margins:
             self._cached.pop(0).unpersist()
 
 
-def _pack_block(space: FeatureSpace, splits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_block(fields: int, splits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition's patterns as a single value, so that they reach the RDD without becoming Python rows."""
     if received := list(batches):
         table = pa.concat_batches(received)
         totals, counts = (table[name].flatten().to_numpy().reshape(len(table), -1) for name in ("total", "n"))
-        sums, codes = np.ascontiguousarray((totals + 1j * counts).T), code_matrix(table["codes"], space)
+        sums = np.ascontiguousarray((totals + 1j * counts).T)
+        codes = table["codes"].flatten().to_numpy().reshape(len(table), fields)
         margins = np.zeros((splits, len(codes)))
         block = Block(TaskContext.get().partitionId(), codes, sums[:splits], sums[splits:], margins)
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
+def _with_leaf_columns(space: FeatureSpace, block: Block) -> Block:
+    return block._replace(codes=space.expand(block.codes))
+
+
 def _for_candidates(count: int, block: Block) -> Block:
     return block._replace(margins=np.tile(block.margins, (count, 1)))
 

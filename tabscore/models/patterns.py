@@ -8,7 +8,7 @@ is a single pattern.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +39,7 @@ class Patterns:
     """``rows`` with their ``codes``, and their ``counts`` per codes and ``keys``.
 
     A count is the number ``n`` of rows, and the ``total`` of their ``target`` and of its ``squares``.
+    ``layouts`` holds the blocks that earlier fits have laid out, by their splits, for any space over the same codes.
     """
 
     rows: DataFrame
@@ -46,6 +47,7 @@ class Patterns:
     space: FeatureSpace
     target: str
     keys: tuple[str, ...]
+    layouts: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def of(cls, rows: DataFrame, space: FeatureSpace, target: str, keys: Sequence[str] = ()) -> Patterns:

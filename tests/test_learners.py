@@ -138,7 +138,9 @@ def test_many_blocks_are_added_on_the_executors_with_the_same_result(patterns, c
     expected = boost(patterns, params).predict(codes)
     for name, value in {"MAX_BLOCK_PATTERNS": 40, "FAN_IN": 3, "MAX_COLLECTED_BYTES": 1}.items():
         monkeypatch.setattr(block_module, name, value)
-    np.testing.assert_allclose(boost(patterns, params).predict(codes), expected)
+    scattered = replace(patterns, layouts={})
+    np.testing.assert_allclose(boost(scattered, params).predict(codes), expected)
+    assert [layout.block_count > 3 for layout in scattered.layouts.values()] == [True]
 
 
 def test_a_category_is_split_into_its_best_two_sets_of_levels(spark, table):
