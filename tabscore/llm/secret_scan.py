@@ -52,10 +52,13 @@ class Span(NamedTuple):
     end: int
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """Per kind, the leftmost matches that do not overlap, without those that are too short."""
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    """Per kind, the leftmost matches that do not overlap, without those that are too short.
+
+    The span of an assignment is its value, or with ``whole_matches`` runs from its name to the end of its value.
+    """
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= shortest
@@ -91,24 +94,26 @@ class SecretScanner:
         batches = [_tagged(examples[at : at + _EXAMPLES_PER_STEP]) for at in range(0, max_examples, _EXAMPLES_PER_STEP)]
         return cls(LinearChainCrf.fit(batches, FEATURES, 3))
 
-    def scan(self, texts: Sequence[str]) -> list[list[Span]]:
-        """Each text's pattern spans, and the tagged spans that none of them covers, by start and then kind."""
+    def scan(self, texts: Sequence[str], whole_matches: bool = False) -> list[list[Span]]:
+        """Each text's :func:`pattern_spans`, and the tagged spans outside their secrets, by start and then kind."""
         # Arrow's automaton rules out most texts many times faster than ``re``, but gives no offsets.
         suspects = pc.match_substring_regex(pa.array(texts, pa.string()), _ANY_PATTERN).to_pylist()
-        found = [pattern_spans(text) if suspect else [] for text, suspect in zip(texts, suspects, strict=True)]
+        found = [
+            pattern_spans(text, whole_matches) if suspect else [] for text, suspect in zip(texts, suspects, strict=True)
+        ]
         covered: dict[int, np.ndarray] = {}
         for owner, start, end in self._tagged_spans(texts):
             if owner not in covered:
-                covered[owner] = _mask(len(texts[owner]), found[owner])
+                covered[owner] = _mask(len(texts[owner]), pattern_spans(texts[owner]) if suspects[owner] else [])
             if not covered[owner][start:end].all():
                 found[owner].append(Span(TAGGED, start, end))
         return [sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind))) for spans in found]
 
-    def spans(self, text: str = "text") -> Column:
+    def spans(self, text: str = "text", whole_matches: bool = False) -> Column:
         """The result of :meth:`scan` for a text column, as an array of structs."""
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         data_type = "array<struct<kind: string, start: long, end: long>>"
-        return from_texts(text, lambda texts: pa.array(self.scan(texts), pa.list_(span)), data_type)
+        return from_texts(text, lambda texts: pa.array(self.scan(texts, whole_matches), pa.list_(span)), data_type)
 
     def redacted(self, text: str = "text", placeholder: str = PLACEHOLDER) -> Column:
         """The text with ``placeholder`` for every stretch of secrets, or null if it has none."""
@@ -141,13 +146,16 @@ class SecretScanner:
         return tags, np.zeros_like(tags), *np.hstack(offsets)
 
 
-def find_secrets(docs: DataFrame, scanner: SecretScanner, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, scanner: SecretScanner, doc_id: str = "doc_id", text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """``doc_id`` and ``spans`` for every row, repeated or without an id.
 
     A null or empty text has no spans. Spans of different kinds may overlap. A very long text is tagged whole, window
-    by window. An empty table gives no rows, and other columns are ignored.
+    by window. An empty table gives no rows, and other columns are ignored. With ``whole_matches``, the span of an
+    assignment begins at its name rather than at its value.
     """
-    return docs.select(column(doc_id).alias("doc_id"), scanner.spans(text).alias("spans"))
+    return docs.select(column(doc_id).alias("doc_id"), scanner.spans(text, whole_matches).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, text: str = "text", length: str | None = None) -> DataFrame:

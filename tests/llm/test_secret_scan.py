@@ -101,12 +101,21 @@ def test_the_report_of_the_sample_documents(spark, medium_data, corpus):
     assert len(rows) == len(corpus) and sum(row.n_assign for row in rows) > 0
     for row in rows:
         text = corpus.text[row.doc_id]
-        assigned = [(*match.span(1), "assign") for match in re.finditer(r'(?i)token = "(\w+)', text)]
+        assigned = [(*match.span(), "assign") for match in re.finditer(r'(?i)token = "(\w+)', text)]
         runs = [(*match.span(), "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(assigned + runs))
         assert row[1:] == (len(assigned), 0, len(runs), hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_the_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f"\U0001f600 Api_Key\" : '{HEX}' passwd=short AKIA{'X' * 12} secret:12345678"
+    documents(spark, [(1, text, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = jobs.secret_report(spark, str(tmp_path)).collect()
+    listed = "assign:2:46,hex:14:46,access:61:77,assign:78:93"
+    assert row[:5] == (1, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest())
+    assert [span for span in row.spans.split(",") if not span.startswith("tagged")] == listed.split(",")
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark, scanner):
     docs = documents(spark, [*ODD_ROWS, (20, f'{HEX} é token = "{HEX}" ka', None)])
     changed = redact_secrets(docs, scanner, length="n_chars")
