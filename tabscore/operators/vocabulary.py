@@ -47,6 +47,11 @@ class Vocabulary:
             raise ValueError(f"{list(columns)} have {size} levels, more than a vector can hold.")
         return cls(table, tuple(columns), size)
 
+    def level_counts(self) -> list[int]:
+        """The number of levels of each column."""
+        counts = dict(self.table.groupBy("column_name").count().collect())
+        return [counts.get(name, 0) for name in self.columns]
+
     def encode(self, rows: DataFrame, name: str = "features") -> DataFrame:
         """Add the sparse vector of the flags that each row sets. A null or unknown value sets none."""
         codes = self.table.selectExpr("column_name", "level", "CAST(position AS int) AS code")

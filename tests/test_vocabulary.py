@@ -4,7 +4,10 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from tabscore.ml import learners
+from tabscore.models import wide_logistic
 from tabscore.operators import joins
 from tabscore.operators.vocabulary import Vocabulary
 from tabscore.plans import classifiers
@@ -42,6 +45,31 @@ def test_the_wide_model_is_within_a_percent_of_the_least_objective(spark, medium
     assert polished <= found < 1.01 * polished
 
 
+def test_weights_too_many_for_one_machine_are_fitted_in_blocks_and_stay_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(learners, "MLLIB_FLAGS", 100)
+    monkeypatch.setattr(wide_logistic, "BLOCK_PATTERNS", 700)
+    monkeypatch.setattr(learners.LogisticRegression, "fit", lambda *_: pytest.fail("All weights were held at once."))
+    rng, size, names = np.random.default_rng(1), 2_000, ["deck", "ticket", "cabin"]
+    drawn = {name: rng.integers(count, size=size) for name, count in zip(names, (3, 500, 40), strict=True)}
+    drawn["ticket"][:600] %= 2
+    labels = (rng.logistic(size=size) < sum(rng.normal(size=500)[own] for own in drawn.values())).astype(int)
+    people = pd.DataFrame({name: np.where(own > 0, own.astype(str), None) for name, own in drawn.items()})
+    rows = spark.createDataFrame(people.assign(id=range(size), label=labels))
+    vocabulary = Vocabulary.fit(rows, names, "label")
+    vectors = vocabulary.encode(rows)
+    learners.L1Logistic(levelCounts=vocabulary.level_counts(), maxIter=500).fit(vectors).save(str(tmp_path / "model"))
+    model = learners.FlagWeightsModel.load(str(tmp_path / "model"))
+    table = vocabulary.table.join(model.state.table, "position", "left").fillna(0.0).orderBy("position").toPandas()
+    columns = [people[name].map(table[table.column_name == name].set_index("level").position) for name in names]
+    weights = np.append(table.coefficient, 0)
+    margins = model.state.intercept + sum(weights[own.fillna(-1).to_numpy(int)] for own in columns)
+    scored = model.transform(vectors).orderBy("id").select("probability", "prediction").toPandas()
+    np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-margins)))
+    assert list(scored.prediction) == list(scored.probability > 0.5)
+    found, polished = polish(margins, labels, columns, weights)
+    assert polished <= found < 1.001 * polished
+
+
 def polish(margins, labels, columns, weights, c=2, sweeps=400):
     """The objective before and after coordinate descent. The flags of a column share no row and move together."""
 
