@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabscore.models import forests, subtrees
+from tabscore.models import forests, selection, subtrees
 from tabscore.models.boosting import BoostParams
 from tabscore.models.features import FeatureSpace
 from tabscore.models.forests import DEEP_BINS, MAX_DEPTH, DeepForest, ForestParams
@@ -103,3 +103,16 @@ def test_a_bootstrap_draws_the_copies_of_a_row_one_by_one(spark):
     forest = DeepForest.fit(rows, FeatureSpace.fit(rows, flagged=["side"]), "y", "id", ForestParams(12, 3), 8)
     drawn = forest.nodes.where("id = 0").toPandas().n
     assert len(drawn) == 12 and drawn.nunique() > 9 and (abs(drawn - 20_000) < 700).all()
+
+
+def test_a_panel_stores_neither_leaves_nor_feature_vectors_per_row(cases, monkeypatch):
+    rows, space, *_ = cases
+    stored, checkpoint, small = set(), type(rows).checkpoint, ForestParams(trees=2, depth=2)
+    monkeypatch.setattr(type(rows), "checkpoint", lambda own: stored.update(own.columns) or checkpoint(own))
+    patterns = Patterns.of_coded(rows.drop("leaves").withColumn("fold", rows.id % 2), space, "y", ["fold"])
+    panel = selection.Panel(small, (2,), 2, (0.5,), replace(small, bootstrap=False), (2,), folds=2, top=2)
+    chosen = selection.select_by_panel(patterns, "id", "true", panel, 8)
+    assert 2 <= len(chosen.patterns.space.features) <= 6 and not stored & {"leaves", "features"}
+    assert dict(chosen.report.groupBy("model_name").sum("importance").collect()) == pytest.approx(
+        dict.fromkeys(selection.selection.SELECTION_MODELS, 1)
+    )
