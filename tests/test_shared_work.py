@@ -3,7 +3,9 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import RDD
 
+from tabscore.models import blocks as block_module
 from tabscore.models import grids
 from tabscore.models.blocks import Blocks
 from tabscore.models.boosting import Booster, BoostParams, boost
@@ -30,6 +32,16 @@ def test_a_fit_with_leaf_flags_reuses_the_blocks_of_the_leaf_trees(patterns, mon
     assert [tree.to_dict() for tree in reused.trees] == [tree.to_dict() for tree in afresh.trees]
 
 
+def test_a_long_fit_stops_fetching_every_block_and_gives_the_same_trees(patterns, monkeypatch):
+    params, fetched, collect = replace(SAMPLED, trees=4, depth=1), [], RDD.collect
+    expected = boost(patterns, params)
+    monkeypatch.setattr(block_module, "MAX_COLLECTED_BYTES", 3 * 16 * sum(patterns.space.widths))
+    monkeypatch.setattr(RDD, "collect", lambda rdd: fetched.append(collect(rdd)) or fetched[-1])
+    found = boost(patterns, params)
+    assert list(map(len, fetched)) == [2, 1, 1, 1]
+    assert [tree.to_dict() for tree in found.trees] == [tree.to_dict() for tree in expected.trees]
+
+
 def test_a_stopped_grid_search_fits_only_what_it_has_not_stored(patterns, tmp_path, monkeypatch):
     grid, fitted, stop_at = {"trees": (1, 2), "depth": (1, 2, 3)}, [], {3}
 
