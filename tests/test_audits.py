@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabscore.models import forests
+from tabscore.models import forests, subtrees
 from tabscore.models.features import NO_LEVEL
 from tabscore.plans import audits
 from tabscore.plans.preparation_sql import CATEGORICAL_FEATURE_TABLE
@@ -45,6 +45,18 @@ def test_counts_and_gains_equal_a_walk_of_the_trees(spark, awkward_data, tmp_pat
     assert set(ranking.feature) == set(features.columns) and ranking.splits.is_monotonic_decreasing
 
 
+def test_the_report_holds_for_a_forest_grown_from_pattern_counts(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(forests, "MLLIB_ROWS", 0)
+    monkeypatch.setattr(subtrees, "TASK_PATTERNS", 60)
+    monkeypatch.setattr(forests, "with_finite_vectors", lambda *_: pytest.fail("A vector was stored for every row."))
+    params = replace(audits.AUDITED_FOREST, trees=4)
+    report = audits.forest_split_report(spark, awkward_data, str(tmp_path), 9, params).toPandas()
+    features, labels = dense_features(awkward_data)
+    assert set(report.tree) == {1, 2, 3, 4} and report.dropna(subset="feature").n.min() >= 9
+    for _, nodes in report.groupby("tree"):
+        assert_rows_reach_their_nodes(nodes, labels, lambda node: (features[node.feature] <= node.threshold).to_numpy())
+
+
 def test_the_rules_name_the_levels_that_go_left(spark, small_data):
     rules = audits.category_split_rules(spark, small_data).toPandas()
     people = sql_frame(small_data, CATEGORICAL_FEATURE_TABLE).dropna(subset="survived")
