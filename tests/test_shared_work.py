@@ -42,6 +42,16 @@ def test_a_long_fit_stops_fetching_every_block_and_gives_the_same_trees(patterns
     assert [tree.to_dict() for tree in found.trees] == [tree.to_dict() for tree in expected.trees]
 
 
+def test_empty_bins_do_not_use_up_what_a_fit_may_fetch(patterns, monkeypatch):
+    unused = tuple(map(float, range(100, 600)))
+    fields = tuple(field._replace(values=field.values + unused) for field in patterns.space.fields)
+    sparse, fetched, collect = patterns.with_space(replace(patterns.space, fields=fields)), [], RDD.collect
+    monkeypatch.setattr(block_module, "MAX_COLLECTED_BYTES", 3 * 16 * sum(sparse.space.widths))
+    monkeypatch.setattr(RDD, "collect", lambda rdd: fetched.append(collect(rdd)) or fetched[-1])
+    boost(sparse, replace(SAMPLED, trees=4, depth=1))
+    assert list(map(len, fetched)) == [2, 2, 2, 2]
+
+
 def test_a_stopped_grid_search_fits_only_what_it_has_not_stored(patterns, tmp_path, monkeypatch):
     grid, fitted, stop_at = {"trees": (1, 2), "depth": (1, 2, 3)}, [], {3}
 
