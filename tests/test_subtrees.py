@@ -6,15 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabscore.models import forests, selection, subtrees
+from tabscore.models import forest_votes, forests, selection, subtrees
 from tabscore.models.boosting import BoostParams
 from tabscore.models.features import FeatureSpace
 from tabscore.models.forests import DEEP_BINS, MAX_DEPTH, DeepForest, ForestParams
 from tabscore.models.leaves import with_leaf_flags
 from tabscore.models.linear import rows_with_leaves
-from tabscore.models.node_tables import with_node_numbers
+from tabscore.models.node_tables import LoadedTrees, with_node_numbers
 from tabscore.models.patterns import Patterns
 from tabscore.models.unpruned import UnprunedForestClassifier
+from tabscore.operators import joins
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +117,17 @@ def test_a_panel_stores_neither_leaves_nor_feature_vectors_per_row(cases, monkey
     assert dict(chosen.report.groupBy("model_name").sum("importance").collect()) == pytest.approx(
         dict.fromkeys(selection.selection.SELECTION_MODELS, 1)
     )
+
+
+def test_a_large_forest_scores_rows_and_their_copies_without_being_fetched(cases, monkeypatch):
+    rows, space, *_ = cases
+    forest = DeepForest.fit(rows.where("id < 300"), space, "y", "id", ForestParams(trees=4, depth=6), 100)
+    twice = rows.union(rows)
+    expected = forest.transform(twice).orderBy("id").toPandas()
+    monkeypatch.setattr(forests, "PASS_NODES", 1)
+    monkeypatch.setattr(forest_votes, "PACK_NODES", 1)
+    monkeypatch.setattr(forest_votes, "BLOCK_PATTERNS", 150)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(LoadedTrees, "of", lambda *_: pytest.fail("The trees passed through the application."))
+    pd.testing.assert_frame_equal(forest.transform(twice).orderBy("id").toPandas(), expected, rtol=1e-12, atol=0)
+    assert forest.transform(twice.where("false")).select("probability").collect() == []
