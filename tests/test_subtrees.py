@@ -131,3 +131,12 @@ def test_a_large_forest_scores_rows_and_their_copies_without_being_fetched(cases
     monkeypatch.setattr(LoadedTrees, "of", lambda *_: pytest.fail("The trees passed through the application."))
     pd.testing.assert_frame_equal(forest.transform(twice).orderBy("id").toPandas(), expected, rtol=1e-12, atol=0)
     assert forest.transform(twice.where("false")).select("probability").collect() == []
+
+
+def test_condensed_validation_rows_score_as_the_rows_that_they_stand_for(cases):
+    rows, space, *_ = cases
+    trainer, tested = forests.DeepTrainer(rows.where("id % 4 = 0"), space, "y", "id", 6), rows.where("id % 4 > 0")
+    forest, condensed = trainer.fit(ForestParams(trees=2, depth=8)), trainer.condense(tested, "n")
+    expected = forest.transform(tested).groupBy("y", "probability").count().collect()
+    assert sorted(forest.transform(condensed).groupBy("y", "probability").sum("n").collect()) == sorted(expected)
+    assert condensed.count() < tested.count() - 70
