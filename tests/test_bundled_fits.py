@@ -5,6 +5,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from tabscore.models import blocks, bundles, voting
+from tabscore.models.adaboost import adaboost
 from tabscore.models.blocks import Blocks
 from tabscore.models.features import NUMBER, Feature, FeatureSpace, Field
 from tabscore.models.forests import ForestParams, shallow_forests
@@ -34,3 +35,14 @@ def test_the_shallow_forest_of_a_vote_is_summed_in_bundles_into_the_same_trees(p
     (ensemble,) = voting.fit_ensembles(patterns, "id", ["true"], voting.Members(forest=params), 8)
     assert all(block.bundles for block in grow.call_args.args[0].rdd.collect())
     assert [tree.to_dict() for tree in ensemble.forest.trees] == [tree.to_dict() for tree in expected.trees]
+
+
+def test_the_kept_fit_is_the_same_to_the_last_digit_beside_bundled_validation_fits(patterns):
+    splits = [Split("codes[2] < 25", "codes[2] >= 25"), Split()]
+
+    def fit(**options):
+        with Blocks(patterns, splits, **options) as own:
+            return adaboost(own, 4, [0.5, 0.5])
+
+    (validated, kept), (plainly_validated, plain) = fit(bundled=True, kept=Split()), fit()
+    assert len(kept.rules) == 4 and kept.rules == plain.rules and validated.score == plainly_validated.score
