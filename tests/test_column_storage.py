@@ -3,7 +3,8 @@
 import pytest
 
 from tabscore import storage
-from tabscore.operators import splitting
+from tabscore.operators import joins, splitting
+from tests.support import plan_of
 
 
 @pytest.fixture
@@ -30,3 +31,12 @@ def test_folds_and_holdouts_are_the_same_when_stored_by_column(rows, spread_out,
     monkeypatch.setattr(storage, "LARGE_INPUT_BYTES", 1)
     found = split()
     assert found.inputFiles() and found.orderBy("id").collect() == expected
+
+
+def test_the_key_counts_of_a_large_table_are_stored_by_column_and_not_broadcast_for_looking_small(rows, monkeypatch):
+    monkeypatch.setattr(storage, "LARGE_INPUT_BYTES", 1)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(type(rows), "checkpoint", lambda _: pytest.fail("The counts were stored by row."))
+    counted = joins.with_key_count(rows, "label", "id", "sharers").select("id", "sharers")
+    assert dict(counted.collect()) == {row: [None, 67, 66][row % 3] for row in range(200)}
+    assert "Broadcast" not in plan_of(counted)
