@@ -2,9 +2,16 @@
 
 from unittest.mock import MagicMock
 
+import pytest
+
 from tabscore.models import grids
+from tabscore.models import patterns as pattern_module
+from tabscore.models.boosting import BoostParams, boost
 from tabscore.models.features import NUMBER, Feature, FeatureSpace, Field
+from tabscore.models.patterns import Patterns
+from tabscore.operators import joins
 from tabscore.operators.metrics import roc_auc
+from tests.support import plan_of
 
 SPACE = FeatureSpace((Field("x", NUMBER, (0.5, 1.5, 2.5, 3.5)),), (Feature("x", 0),))
 
@@ -16,3 +23,15 @@ def test_a_logistic_grid_scores_distinct_rows_and_counts_their_copies(spark, mon
     (trial,) = grids.logistic_grid(rows, SPACE, "y", 2, {"c": [1], "max_iterations": [5]})
     assert trial.fold_scores == [row.auc for row in sorted(roc_auc(rows, ["fold"], "x", "y").collect())]
     assert measure.call_args.args[0].count() <= 5 * 2 * 2
+
+
+@pytest.mark.parametrize(("limit", "is_looked_up"), [(joins.BROADCAST_LIMIT_BYTES, True), (-1, False)])
+def test_a_large_table_looks_its_predictions_up_if_its_patterns_are_few(spark, monkeypatch, limit, is_looked_up):
+    rows = spark.range(0, 60, 1, 2).selectExpr("id div 2 AS id", "nullif(id % 5, 0) AS x", "id % 5 / 3 AS y")
+    patterns = Patterns.of(rows.selectExpr("*", "id < 20 AS fits"), SPACE, "y", ["fits"])
+    prediction = boost(patterns, BoostParams(trees=1, depth=2, loss="squared"), "fits").prediction()
+    monkeypatch.setattr(pattern_module, "is_large", lambda _: True)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    found = patterns.with_result(patterns.rows, "estimate", prediction)
+    assert found.collect() == patterns.rows.withColumn("estimate", prediction).collect()
+    assert ("aggregate(" not in plan_of(found)) == is_looked_up
