@@ -7,6 +7,7 @@ from tabscore.models.blocks import Blocks
 from tabscore.models.boosting import BoostParams, boost
 from tabscore.models.features import CATEGORY, NUMBER, Feature, FeatureSpace, Field
 from tabscore.models.patterns import Patterns, Split
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize(("cuts", "unit", "sizes"), [(254, 1, (1, 8)), (255, 0.1, (2, 16))])
@@ -21,3 +22,12 @@ def test_blocks_are_as_narrow_as_stays_exact_and_route_as_rows_do(spark, cuts, u
     for depth in (4, 14):
         (tree,) = boost(patterns, BoostParams(trees=1, depth=depth, loss="squared", l2=0)).trees
         np.testing.assert_array_equal(tree.route(blocks[0].codes), tree.route(blocks[0].codes.astype(np.int16, "C")))
+
+
+def test_patterns_without_keys_are_neither_shuffled_nor_stored_again_for_a_tally(spark, monkeypatch):
+    rows = spark.range(0, 30, 1, 2).selectExpr("id % 3 AS x", "int(id < 10) AS y")
+    patterns = Patterns.of(rows, FeatureSpace((Field("x", NUMBER, (0.5, 1.5)),), (Feature("x", 0),)), "y")
+    tally = patterns.tally(["codes[0] < 3", "codes[0] = 1"])
+    assert sorted(tally.collect()) == [([1], [10, 10], [4, 4]), ([2], [10, 0], [3, 0])]
+    monkeypatch.setattr(type(rows), "checkpoint", lambda _: pytest.fail("The patterns were stored again."))
+    assert "Exchange" not in plan_of(tally) and Blocks(patterns, [Split()]).target_means == [1 / 3]
