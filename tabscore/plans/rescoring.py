@@ -24,10 +24,10 @@ def fit_chains(
     spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit and save the one-hot and the categorical chain, each in a subfolder, and return their fitted scores."""
-    folder = output_folder(spark, output_dir, "fit_chains")
+    folder, prepared = output_folder(spark, output_dir, "fit_chains"), predictions.Prepared.of(spark, data)
 
     def fit(name: str) -> DataFrame:
-        return CHAINS[name](spark, data, child(folder, name), settings).select(ID, "probability")
+        return CHAINS[name](spark, data, child(folder, name), settings, prepared).select(ID, "probability")
 
     return stack_named(dict(zip(CHAINS, map_concurrently(spark, fit, CHAINS), strict=True)), "chain")
 
