@@ -1,6 +1,7 @@
 """Intermediate tables that are stored by column once their input is large."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabscore import storage
 from tabscore.operators import joins, splitting
@@ -40,3 +41,20 @@ def test_the_key_counts_of_a_large_table_are_stored_by_column_and_not_broadcast_
     counted = joins.with_key_count(rows, "label", "id", "sharers").select("id", "sharers")
     assert dict(counted.collect()) == {row: [None, 67, 66][row % 3] for row in range(200)}
     assert "Broadcast" not in plan_of(counted)
+
+
+@pytest.mark.parametrize(
+    ("key", "share", "sorted_rows"),
+    [("xxhash64(id)", 0.8, 1), ("id % 3", 0.1, 67), ("id % 3", 1.0, 66), ("id", 0.001, 1), ("7", 0.8, 200)],
+)
+def test_a_large_table_sorts_only_the_keys_near_its_last_training_row(rows, key, share, sorted_rows, monkeypatch):
+    order, number, sizes = [F.expr(key).cast("long"), F.col("id")], splitting.with_position, []
+
+    def recorded(keys, *others, **options):
+        sizes.append(keys.count())
+        return number(keys, *others, **options)
+
+    monkeypatch.setattr(storage, "LARGE_INPUT_BYTES", 1)
+    monkeypatch.setattr(splitting, "with_position", recorded)
+    training = rows.where(splitting.training_rule(rows, order, share)).orderBy(*order)
+    assert training.collect() == rows.orderBy(*order).take(int(200 * share)) and sizes == [sorted_rows]
