@@ -7,7 +7,7 @@ import numpy as np
 
 from tabscore.models import ensembles, expressions
 from tabscore.models.boosting import BoostParams, boost
-from tabscore.models.features import NUMBER, FeatureSpace, Field
+from tabscore.models.features import CATEGORY, NUMBER, FeatureSpace, Field
 from tabscore.models.leaves import leaf_counts, with_leaf_flags
 from tabscore.models.patterns import Patterns
 from tests.support import plan_of
@@ -49,3 +49,10 @@ def test_many_leaf_flags_are_worked_out_by_batch_with_the_same_result(spark, mon
         monkeypatch.setattr(module, "MAX_FLAG_COMPARISONS", math.inf)
     assert "lambdafunction((lambda sum" not in plan_of(by_batch) and "ArrowEvalPython" in plan_of(by_batch)
     assert "Python" not in plan_of(scored()) and by_batch.collect() == scored().collect()
+
+
+def test_one_of_many_levels_is_looked_up_by_its_checksum(spark):
+    levels = ("", " ", "é", *map(str, range(500)))
+    texts = spark.createDataFrame([[text] for text in (None, "unseen", "007", *levels)], "room string")
+    coded = texts.select(Field("room", CATEGORY, levels).code().alias("code"))
+    assert [code for (code,) in coded.collect()] == [0, 0, 0, *range(1, 504)] and "crc32" in plan_of(coded)
