@@ -58,3 +58,13 @@ def test_a_large_table_sorts_only_the_keys_near_its_last_training_row(rows, key,
     monkeypatch.setattr(splitting, "with_position", recorded)
     training = rows.where(splitting.training_rule(rows, order, share)).orderBy(*order)
     assert training.collect() == rows.orderBy(*order).take(int(200 * share)) and sizes == [sorted_rows]
+
+
+@pytest.mark.parametrize(("room", "method"), [(1000, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_rows_are_sorted_for_their_key_counts_only_if_those_are_too_many_to_hash(rows, room, method, monkeypatch):
+    monkeypatch.setattr(storage, "LARGE_INPUT_BYTES", 1)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "HASHED_PARTITION_BYTES", room)
+    counted = joins.with_key_count(rows, "label", "id", "sharers").select("id", "sharers")
+    assert dict(counted.collect()) == {row: [None, 67, 66][row % 3] for row in range(200)}
+    assert method in plan_of(counted)
